@@ -8,6 +8,7 @@ from collections.abc import Callable
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,15 +83,17 @@ def _telling_patches(pixels: np.ndarray) -> np.ndarray:
 
 def pretrain_patch_filters(pictures: DataFrame, pixels: str, filters: int = 48) -> bytes:
     """Learn convolution filters without labels, by k-means on patches (Coates and Ng, 2012)."""
-    start = F.explode(F.sequence(F.lit(0), F.lit(_PATCHES_PER_PICTURE - 1))).alias("no")
+    if pictures.isEmpty():
+        return array_to_bytes(np.zeros((filters, _PATCH_VALUES), np.float32))
+    patch_no = F.explode(F.sequence(F.lit(0), F.lit(_PATCHES_PER_PICTURE - 1)))
+    patch = F.slice("patches", F.col("patch_no") * _PATCH_VALUES + 1, _PATCH_VALUES)
     patches = (
         pictures.select(apply_model(lambda: _telling_patches, pixels).alias("patches"))
-        .select("patches", start)
-        .select(F.slice("patches", F.col("no") * _PATCH_VALUES + 1, _PATCH_VALUES).alias("features"))
+        .withColumn("patch_no", patch_no)
+        .select(array_to_vector(patch).alias("features"))
     )
-    if pictures.isEmpty():
-        return array_to_bytes(np.zeros((filters, _PATCH_VALUES), np.float32))
-    centres = np.array(KMeans(k=filters, maxIter=6, initMode="random", seed=0).fit(patches).clusterCenters())
+    clusters = KMeans(k=filters, maxIter=6, initMode="random", seed=0).fit(patches)
+    centres = np.array(clusters.clusterCenters())
     norms = np.linalg.norm(centres, axis=1, keepdims=True)
     return array_to_bytes((centres / np.maximum(norms, 1e-9)).astype(np.float32))
 

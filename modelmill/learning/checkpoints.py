@@ -21,28 +21,33 @@ def save_best(spark: SparkSession, model: TrainedNetwork, folder: str) -> None:
     model.write(spark, f"{folder}/best{_SUFFIX}")
 
 
-def restore(spark: SparkSession, folder: str, network: Network) -> TrainedNetwork | None:
-    """The folder's latest checkpoint, if it has one. Weights of another shape are refused."""
-    names = [
-        name
-        for name in files.list_names(spark, folder)
-        if name.endswith(_SUFFIX) and not name.startswith(".")
-    ]
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    names = files.list_names(spark, folder)
+    return [name for name in names if name.endswith(_SUFFIX) and not name.startswith(".")]
+
+
+def restore(spark: SparkSession, folder: str, network: Network | None = None) -> TrainedNetwork:
+    """The folder's latest checkpoint. Weights that do not have the shape of `network` are refused."""
+    names = _names(spark, folder)
     if not names:
-        return None
+        raise FileNotFoundError(f"no checkpoint in {folder}")
     saved = TrainedNetwork.read(spark, f"{folder}/{names[-1]}")
-    if (saved.network.loss, saved.network.shapes()) != (network.loss, network.shapes()):
+    if network and (saved.network.loss, saved.network.shapes()) != (network.loss, network.shapes()):
         raise ValueError(f"the checkpoint in {folder} has the shape {saved.network}, not {network}")
     return saved
 
 
 def resume_or_start(
-    spark: SparkSession, folder: str, network: Network, warm_start: str | None = None, seed: int = 0
-) -> TrainedNetwork:
-    """Continue from the run's own folder, else from the folder `warm_start`, else from scratch."""
-    model = restore(spark, folder, network)
-    if model is None and warm_start is not None:
-        model = restore(spark, warm_start, network)
-        if model is None:
-            raise FileNotFoundError(f"no checkpoint in {warm_start}")
-    return model or TrainedNetwork.untrained(network, seed)
+    spark: SparkSession, folder: str, network: Network, epochs: int, warm_start: str | None = None
+) -> tuple[TrainedNetwork, int]:
+    """Where a job of `epochs` epochs stands, and how many epochs its model will have at the end.
+
+    The job starts from scratch or from the folder `warm_start`. Checkpoints in its own `folder`
+    mean that it was stopped, and it continues from the latest.
+    """
+    if warm_start is None:
+        origin = TrainedNetwork.untrained(network)
+    else:
+        origin = restore(spark, warm_start, network)
+    current = restore(spark, folder, network) if _names(spark, folder) else origin
+    return current, len(origin.history) + epochs

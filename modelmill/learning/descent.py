@@ -12,7 +12,7 @@ _EPSILON = 1e-7
 
 # Table slots move faster than layers, because each is touched by few rows. Their accumulator
 # starts above zero, so the first rows of a rare category cannot pull its slot far.
-_TABLE_RATE_FACTOR = 10.0
+_TABLE_RATE_FACTOR = 5.0
 _INITIAL_ACCUMULATOR = 10.0
 
 

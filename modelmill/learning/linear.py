@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from modelmill.functions.numbers import all_finite, finite_or_zero
 from modelmill.sources import files
 
-_FILE_NAME = "linear_model.json"
 # Relative sizes below which a deviation, or a direction among the features, is rounding noise.
 _CONSTANT_BELOW = 1e-13
 _COLLINEAR_BELOW = 1e-11
@@ -23,6 +22,8 @@ _COLLINEAR_BELOW = 1e-11
 class LinearModel:
     """A linear model around the feature means, with the size and error of its training data."""
 
+    MAIN_FILE = "linear_model.json"
+
     weights: Mapping[str, float]
     means: Mapping[str, float]
     label_mean: float
@@ -72,12 +73,12 @@ class LinearModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as JSON."""
-        files.write_json(spark, f"{folder}/{_FILE_NAME}", asdict(self))
+        files.write_json(spark, f"{folder}/{self.MAIN_FILE}", asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:
         """Read what `save` wrote."""
-        return cls(**files.read_json(spark, f"{folder}/{_FILE_NAME}"))
+        return cls(**files.read_json(spark, f"{folder}/{cls.MAIN_FILE}"))
 
 
 def _solve(covariances: np.ndarray, with_label: np.ndarray, means: np.ndarray) -> np.ndarray:

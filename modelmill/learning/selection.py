@@ -28,23 +28,23 @@ from modelmill.operators.binary_metrics import operating_points, ranking_metrics
 from modelmill.operators.gates import lower_is_better
 from modelmill.operators.regression_metrics import regression_metrics
 from modelmill.operators.transforms import FeatureTransform, Vocabulary, ZScore
-from modelmill.session import run_concurrently, scratch_folder
-from modelmill.sources import files
+from modelmill.session import run_concurrently
 from modelmill.sources.datasets import NUMERIC, ColumnSpec
-from modelmill.sources.tables import spread, write_table
+from modelmill.sources.tables import materialize, spread
 
 REGRESSION_OBJECTIVES = ("rmse", "mae", "rmsle")
 _OPERATING_OBJECTIVES = ("recall_at_precision", "precision_at_recall")
 OBJECTIVES = (*REGRESSION_OBJECTIVES, "au_roc", "au_prc", "log_loss", *_OPERATING_OBJECTIVES)
 
 _VALIDATE_ONE_IN = 5
-_MLLIB_FOLDER = "mllib"
 
 
 @dataclass(frozen=True)
 class MllibModel:
     """An MLlib model behind a feature transform, scored like a `TabularModel`."""
 
+    MAIN_FILE = "mllib"
+
     transform: FeatureTransform
     stages: PipelineModel
 
@@ -60,18 +60,16 @@ class MllibModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the transform and the MLlib stages."""
         self.transform.save(spark, folder)
-        self.stages.save(f"{folder}/{_MLLIB_FOLDER}")
-
+        self.stages.save(f"{folder}/{self.MAIN_FILE}")
 
-Model = MllibModel | TabularModel
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> MllibModel:
+        """Read what `save` wrote."""
+        stages = PipelineModel.load(f"{folder}/{cls.MAIN_FILE}")
+        return cls(FeatureTransform.load(spark, folder), stages)
 
 
-def load_selected(spark: SparkSession, folder: str) -> Model:
-    """Read a saved winner of any family."""
-    if not files.exists(spark, f"{folder}/{_MLLIB_FOLDER}"):
-        return TabularModel.load(spark, folder)
-    stages = PipelineModel.load(f"{folder}/{_MLLIB_FOLDER}")
-    return MllibModel(FeatureTransform.load(spark, folder), stages)
+Model = MllibModel | TabularModel
 
 
 @dataclass(frozen=True)
@@ -199,7 +197,7 @@ def select_model(
     transform = fitted.without("label")
     encoded = transform.apply(spread(learning)).select(key, "label", *steps)
     problem = _Problem(
-        write_table(encoded, scratch_folder(spark, "candidates")),
+        materialize(encoded, "candidates"),
         key,
         objective in REGRESSION_OBJECTIVES,
         transform,

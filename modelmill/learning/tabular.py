@@ -16,8 +16,6 @@ from modelmill.learning.trained import TrainedNetwork
 from modelmill.operators.transforms import FeatureTransform
 from modelmill.sources import files
 
-_LAYOUT_FILE = "inputs.json"
-
 
 def decaying_layers(first: int, count: int, factor: float) -> tuple[int, ...]:
     """Layer sizes that shrink by `factor` from one layer to the next, down to two units."""
@@ -74,6 +72,8 @@ class InputLayout:
 class TabularModel:
     """Everything needed to score raw rows."""
 
+    MAIN_FILE = "inputs.json"
+
     transform: FeatureTransform
     layout: InputLayout
     trained: TrainedNetwork
@@ -92,11 +92,11 @@ class TabularModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the transform, the input layout and the network."""
         self.transform.save(spark, folder)
-        files.write_json(spark, f"{folder}/{_LAYOUT_FILE}", asdict(self.layout))
+        files.write_json(spark, f"{folder}/{self.MAIN_FILE}", asdict(self.layout))
         self.trained.save(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TabularModel:
         """Read what `save` wrote."""
-        layout = InputLayout(**files.read_json(spark, f"{folder}/{_LAYOUT_FILE}"))
+        layout = InputLayout(**files.read_json(spark, f"{folder}/{cls.MAIN_FILE}"))
         return cls(FeatureTransform.load(spark, folder), layout, TrainedNetwork.load(spark, folder))

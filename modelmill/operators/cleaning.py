@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from modelmill.functions.columns import column
-from modelmill.functions.numbers import finite
+from modelmill.functions.numbers import finite, finite_or_zero
 
 
 def _zero_of(kind: DataType) -> Column:
@@ -43,6 +43,11 @@ def fill_missing(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.coalesce(column(name), zero) for name, zero in zeros.items()})
 
 
+def fill_non_finite(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace null, NaN and infinite numbers by zero."""
+    return rows.withColumns({name: finite_or_zero(column(name)) for name in names})
+
+
 def choose_features(
     candidates: Sequence[str], include: Sequence[str] = (), exclude: Sequence[str] = ()
 ) -> list[str]:

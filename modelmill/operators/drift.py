@@ -20,7 +20,7 @@ from modelmill.sources.tables import materialize
 DRIFT_THRESHOLD = 0.01
 
 
-def has_drifted(divergence: Column, threshold: float = DRIFT_THRESHOLD) -> Column:
+def has_drifted(divergence: Column, threshold: Column | float = DRIFT_THRESHOLD) -> Column:
     """True where the divergence reaches the threshold; false where it could not be measured."""
     return F.coalesce(divergence >= threshold, F.lit(False))
 

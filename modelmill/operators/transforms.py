@@ -251,6 +251,11 @@ class FeatureTransform:
         """Write the steps with their fitted state."""
         files.write_json(spark, f"{folder}/{_FILE_NAME}", self._described())
 
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether the folder holds a transform."""
+        return files.exists(spark, f"{folder}/{_FILE_NAME}")
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureTransform:
         """Read what `save` wrote."""

@@ -11,8 +11,11 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
+from modelmill.functions.columns import column
 from modelmill.functions.delimited import split_quoted
+from modelmill.functions.numbers import finite
 from modelmill.operators.cleaning import numeric_values, string_values, value_counts
 from modelmill.operators.joins import lookup_join, null_safe_join
 from modelmill.operators.ordering import top_per_group
@@ -24,6 +27,7 @@ WHOLE_LINE = "*"
 
 FEATURE_TYPES = {"long": "INT", "double": "FLOAT", "string": "BYTES"}
 _KINDS = {feature_type: kind for kind, feature_type in FEATURE_TYPES.items()}
+_ANOMALY = "struct<feature: string, anomaly: string>"
 _SCHEMA = (
     "ordinal int, feature string, feature_type string, required boolean, "
     "domain_values array<string>"
@@ -48,7 +52,9 @@ def save_constraints(spark: SparkSession, constraints: Sequence[Constraint], pat
 
 def load_constraints(spark: SparkSession, path: str) -> list[Constraint]:
     """Read one declared or inferred schema, in field order."""
-    saved = spark.read.schema(_SCHEMA).parquet(path).collect()
+    saved = spark.read.schema(_SCHEMA).parquet(path, recursiveFileLookup=True).collect()
+    if len({row.feature for row in saved}) < len(saved):
+        raise ValueError(f"{path} holds several schemas; name the folder of one")
     return [Constraint(**row.asDict()) for row in sorted(saved, key=lambda row: row.ordinal)]
 
 
@@ -121,15 +127,45 @@ def _anomaly(feature: Column | str, anomaly: str) -> Column:
     return F.struct(name.alias("feature"), F.lit(anomaly).alias("anomaly"))
 
 
-def _count_anomalies(lines: DataFrame, anomalies: Column) -> DataFrame:
-    found = lines.select("file_path", F.explode(anomalies).alias("found")).dropna(subset="found")
+def _count_anomalies(
+    rows: DataFrame, anomalies: Column, by: Sequence[str] = ("file_path",), unit: str = "line"
+) -> DataFrame:
+    found = rows.select(*by, F.explode(anomalies).alias("found")).where(F.isnotnull("found"))
     return (
-        found.select("file_path", "found.*")
-        .groupBy("file_path", "feature", "anomaly")
-        .agg(F.count("*").alias("line_count"))
+        found.select(*by, "found.*")
+        .groupBy(*by, "feature", "anomaly")
+        .agg(F.count("*").alias(f"{unit}_count"))
     )
 
 
+def table_anomalies(
+    rows: DataFrame, constraints: Sequence[Constraint], by: Sequence[str] = ()
+) -> DataFrame:
+    """Count, per group and feature, the rows of a typed table that break each constraint.
+
+    Values can be 'missing', of the 'wrong_type' or 'out_of_domain'. A 'new_column', an
+    'absent_column' and a 'retyped_column' count every row.
+    """
+    declared = [rule.feature for rule in constraints]
+    checks = [_anomaly(name, "new_column") for name in rows.columns if name not in [*declared, *by]]
+    for rule in constraints:
+        name, is_text = rule.feature, rule.feature_type == "BYTES"
+        if name not in rows.columns:
+            checks.append(_anomaly(name, "absent_column"))
+        elif not isinstance(rows.schema[name].dataType, StringType if is_text else NumericType):
+            checks.append(_anomaly(name, "retyped_column"))
+        else:
+            value = column(name) if is_text else finite(column(name))
+            if rule.required:
+                checks.append(F.when(value.isNull(), _anomaly(name, "missing")))
+            if rule.feature_type == "INT":
+                checks.append(F.when(value != F.rint(value), _anomaly(name, "wrong_type")))
+            if rule.domain_values is not None:
+                unlisted = ~value.isin(*rule.domain_values)
+                checks.append(F.when(unlisted, _anomaly(name, "out_of_domain")))
+    return _count_anomalies(rows, F.array(*checks).cast(f"array<{_ANOMALY}>"), by, "row")
+
+
 def record_anomalies(records: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
     """Count, per file and feature, the CSV lines that break each constraint.
 

@@ -21,7 +21,7 @@ from modelmill.plans.taxi.extract import (
     THREE_YEARS,
     export_stages,
     extract_trips,
-    read_exported_stage,
+    read_export,
 )
 from modelmill.plans.taxi.ingest import archived_splits, ingest_split_files
 from modelmill.plans.taxi.preprocess import CALENDAR, LABEL, tip_features
@@ -87,7 +87,7 @@ def compare_windows(
     ]
     *models, _ = run_concurrently(spark, [*trainings, partial(export_stages, common, output, "eval")])
 
-    exported = read_exported_stage(spark, output, "eval")
+    exported = read_export(spark, output, "eval")
     scored = [_scored_examples(*named, exported, definition) for named in zip(windows, models)]
     write_sliced_metrics(spark, reduce(DataFrame.unionByName, scored), output)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelmill.functions.hashing import hash_split
+from modelmill.functions import hashing
 from modelmill.functions.times import Instant, calendar_fields, strictly_between
 from modelmill.operators import splits
 from modelmill.plans.taxi.schema import KEY, START, TRIP_CSV, load_trips
@@ -34,7 +34,7 @@ def extract_trips(
         derived.get(field.name, F.col(field.name)).cast(field.kind).alias(field.name)
         for field in TRIP_CSV.features
     ]
-    return trips.select(KEY, hash_split(KEY).alias("split"), *fields)
+    return trips.select(KEY, hashing.hash_split(KEY).alias("split"), *fields)
 
 
 def export_stages(extract: DataFrame, output: str, stage: str | None = None) -> None:
@@ -46,10 +46,11 @@ def export_stages(extract: DataFrame, output: str, stage: str | None = None) ->
         write_csv(rows, f"{output}/csv/split={stage}")
 
 
-def read_exported_stage(spark: SparkSession, output: str, stage: str) -> DataFrame:
-    """One stage of an export, typed again."""
+def read_export(spark: SparkSession, output: str, stage: str | None = None) -> DataFrame:
+    """An export, or one stage of it, typed again."""
     schema = ", ".join(f"{field.name} {field.kind}" for field in TRIP_CSV.features)
-    return read_csv(spark, f"{output}/csv/split={stage}", schema)
+    folder = f"{output}/csv" if stage is None else f"{output}/csv/split={stage}"
+    return read_csv(spark, folder, schema).drop("split")
 
 
 def export_training_extract(
@@ -79,6 +80,23 @@ def taxi_training_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     return export_training_extract(spark, load_trips(spark, sf_dir), output, *THREE_YEARS)
 
 
+def csv_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All usable trips as they read back from their CSV export."""
+    output = scratch_folder(spark, "taxi-export")
+    export_training_extract(spark, load_trips(spark, sf_dir), output)
+    return read_export(spark, output)
+
+
+def time_range_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The usable trips that start strictly inside the last month."""
+    return extract_trips(load_trips(spark, sf_dir), *LAST_MONTH).drop("split")
+
+
+def hash_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The split that each trip's key belongs to, in every extract and on every run."""
+    return load_trips(spark, sf_dir).select(KEY, hashing.hash_split(KEY).alias("split"))
+
+
 def row_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten thousand trips for a quick trial run."""
     trips = trial_extract(spark, load_trips(spark, sf_dir))

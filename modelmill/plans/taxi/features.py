@@ -5,16 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelmill.functions.times import utc_literal
+from modelmill.functions.columns import named
+from modelmill.functions.times import calendar_fields, utc_literal
 from modelmill.operators import cleaning
 from modelmill.operators.transforms import (
     FeatureTransform,
     IdentityBuckets,
     QuantileBuckets,
+    ZScore,
     fit_and_save,
 )
 from modelmill.operators.vocabulary import fit_vocabularies, unknown_id, with_known_id
-from modelmill.plans.taxi.schema import COORDINATES, KEY, NAMES, START, load_trips
+from modelmill.plans.taxi.schema import (
+    COORDINATES,
+    GENEROUS_TIP,
+    KEY,
+    MEASURES,
+    MODEST_TIP,
+    NAMES,
+    START,
+    load_trips,
+    tip_rule,
+)
 from modelmill.session import scratch_folder
 from modelmill.sources.tables import small_table, write_table
 
@@ -90,3 +102,27 @@ def falsy_to_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
     }
     trips = load_trips(spark, sf_dir).withColumn("trip_start_hour", F.hour(START))
     return cleaning.falsy_to_missing(trips, features, keep=[KEY])
+
+
+def fill_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The measures and names of every trip, with zero and the empty string in place of null."""
+    names = [*MEASURES, *NAMES]
+    return cleaning.fill_missing(load_trips(spark, sf_dir).select(KEY, *names), names)
+
+
+def zscore_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The miles, fare and seconds of every trip as z-scores over the whole table."""
+    trips, definition = load_trips(spark, sf_dir), {f"{name}_xf": ZScore(name) for name in MEASURES}
+    return FeatureTransform.fit(trips, definition).apply(trips).select(KEY, *definition)
+
+
+def calendar_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The month, hour, weekday and epoch second of every trip's start."""
+    return load_trips(spark, sf_dir).select(KEY, *named(calendar_fields(START, "trip_start")))
+
+
+def ratio_label(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each trip's tip is above 20% of the fare, and whether it is above 5%."""
+    ratios = {"generous_tip": GENEROUS_TIP, "modest_tip": MODEST_TIP}
+    labels = {name: F.expr(tip_rule(ratio)).cast("int") for name, ratio in ratios.items()}
+    return load_trips(spark, sf_dir).select(KEY, *named(labels))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from modelmill.functions.times import Instant, month_start, utc_literal
 from modelmill.operators import drift, profiling, validation
 from modelmill.plans.taxi.features import HISTORY_END
-from modelmill.plans.taxi.schema import COORDINATES, MEASURES, NAMES, START, ZONES, load_trips
+from modelmill.plans.taxi.schema import NAMES, NUMBERS, START, ZONES, load_trips
 from modelmill.session import scratch_folder
 from modelmill.sources.tables import Source, read_source, write_table
 
@@ -40,9 +40,14 @@ def table_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
     return overview_of(spark, load_trips(spark, sf_dir))
 
 
+def numeric_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The counts, mean, deviation and range of every numeric trip column."""
+    return profiling.numeric_profile(load_trips(spark, sf_dir), NUMBERS)
+
+
 def numeric_quantile_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The extremes and deciles of every numeric trip column."""
-    profile = profiling.quantile_profile(load_trips(spark, sf_dir), [*MEASURES, "tips", *COORDINATES])
+    profile = profiling.quantile_profile(load_trips(spark, sf_dir), NUMBERS)
     decile = F.col("quantile_no").alias("decile")
     return profile.select("feature", decile, "value_count", "quantile_value")
 

@@ -12,6 +12,7 @@ KEY = "unique_key"
 START = "trip_start_timestamp"
 COORDINATES = ("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude")
 MEASURES = ("trip_miles", "fare", "trip_seconds")
+NUMBERS = (*MEASURES, "tips", *COORDINATES)
 NAMES = ("payment_type", "company")
 ZONES = (
     "pickup_census_tract",

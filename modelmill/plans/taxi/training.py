@@ -70,7 +70,7 @@ def train_tip_model(
     held_out = read_examples(spark, eval_shards, transform_folder)
 
     folder = f"{output}/checkpoints/{transform.fingerprint()}"
-    start = resume_or_start(spark, folder, layout.network(LOGISTIC, hidden_units))
+    start, _ = resume_or_start(spark, folder, layout.network(LOGISTIC, hidden_units), epochs)
     key = learning.columns[0]
     data = TrainingSet.prepare(layout.examples(learning, LABEL, key), key, min_steps=50)
     (run,) = train(data, [Run(start, learning_rate, checkpoint_folder=folder)], epochs)

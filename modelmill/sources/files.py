@@ -60,18 +60,25 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def rename(spark: SparkSession, folder: str, name: str, new_name: str) -> None:
+    """Give a file that was just written its final name."""
+    system, location = _locate(spark, posixpath.join(folder, name))
+    if not system.rename(location, _locate(spark, posixpath.join(folder, new_name))[1]):
+        raise OSError(f"could not rename {name} to {new_name} in {folder}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file. A new file appears whole or not at all; an existing one is rewritten."""
-    system, location = _locate(spark, path)
-    is_new = not system.exists(location)
-    target = _locate(spark, _draft_name(path))[1] if is_new else location
-    stream = system.create(target, True)
+    folder, name = posixpath.split(path)
+    first_name = name if not content or exists(spark, path) else _draft_name(name)
+    system, location = _locate(spark, posixpath.join(folder, first_name))
+    stream = system.create(location, True)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if is_new and not system.rename(target, location):
-        raise OSError(f"could not move the finished file to {path}")
+    if first_name != name:
+        rename(spark, folder, first_name, name)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelmill.functions.text import last_segment, matching_prefix
 from modelmill.session import scratch_folder
 from modelmill.sources import files
 from modelmill.sources.tables import load_table
@@ -27,6 +28,7 @@ Lines = DataFrame | str | Sequence[str]
 ARCHIVE_SCHEMA = "line_id long, feed string, file_path string, line_no long, line_text string"
 LINES_SCHEMA = "line_id long, file_path string, first_line boolean, line_text string"
 LINES_PER_PART = 200_000
+SPLIT_FILES = "{train,test}*"
 
 
 def read_lines(
@@ -55,6 +57,12 @@ def read_lines(
     return blocks.mapInArrow(lambda batches: _number_lines(batches, path_of), LINES_SCHEMA)
 
 
+def read_split_lines(spark: SparkSession, source: Lines) -> DataFrame:
+    """The lines of the files whose name starts with 'train' or 'test', with that word as `split`."""
+    split = matching_prefix(last_segment("file_path"), ["train", "test"])
+    return read_lines(spark, source, SPLIT_FILES).withColumn("split", split).dropna(subset="split")
+
+
 def _number_lines(
     batches: Iterator[pa.RecordBatch], path_of: Callable[[str], str]
 ) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -15,7 +16,8 @@ from pyspark.sql.types import StructType, TimestampType
 
 from modelmill.functions.columns import column
 from modelmill.functions.times import utc_wall_clock
-from modelmill.session import scratch_folder
+from modelmill.session import run_concurrently, scratch_folder
+from modelmill.sources import files
 
 Source = DataFrame | str
 
@@ -128,6 +130,20 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     )
 
 
+def write_split_csv(rows: DataFrame, path: str) -> None:
+    """Write CSV files named `<split>-*.csv`, for readers that pick their files by name."""
+    spark = rows.sparkSession
+    write_csv(rows, path, partition_by=["split"])
+    renames = [
+        partial(files.rename, spark, f"{path}/{folder}", name, name.replace("part", split, 1))
+        for folder in files.list_names(spark, path)
+        if (split := folder.partition("split=")[2])
+        for name in files.list_names(spark, f"{path}/{folder}")
+        if name.startswith("part")
+    ]
+    run_concurrently(spark, renames, parallelism=32)
+
+
 def read_csv(
     spark: SparkSession, path: str | list[str], schema: StructType | str, **options: Any
 ) -> DataFrame:

@@ -26,12 +26,11 @@ _ARROW_SAMPLE_SCHEMA = pa.schema(
 )
 
 
-def pack_shards(samples: DataFrame, folder: str, members: Mapping[str, Column]) -> DataFrame:
+def pack_shards(samples: DataFrame, folder: str, members: Mapping[str, Column]) -> int:
     """Pack samples into one tar file per `shard_path` under `folder`, ordered by `sample_key`.
 
     `members` maps each extension to its content, as bytes or text; a null member is left out. A
-    task holds one shard at a time. The files are written when the returned table, with one row per
-    shard, is computed.
+    task holds one shard at a time. Returns the number of shards.
     """
     root = files.qualify(samples.sparkSession, folder)
     extensions = list(members)
@@ -47,11 +46,11 @@ def pack_shards(samples: DataFrame, folder: str, members: Mapping[str, Column])
                         archive.addfile(member, io.BytesIO(sample[extension]))
         path = shard["shard_path"][0].as_py()
         files.write_from_task(f"{root}/{path}", content.getvalue())
-        return pa.table({"shard_path": [path], "sample_count": [len(shard)]})
+        return pa.table({"shard_path": [path]})
 
     contents = named({extension: value.cast("binary") for extension, value in members.items()})
     shards = samples.select("shard_path", "sample_key", *contents).groupBy("shard_path")
-    return shards.applyInArrow(pack, "shard_path string, sample_count long")
+    return shards.applyInArrow(pack, "shard_path string").count()
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
