@@ -140,6 +140,7 @@ CANDIDATES = (
     ("random_forest", {"numTrees": 60, "maxDepth": 10, "featureSubsetStrategy": "0.6"}),
     ("boosted_trees", {"maxIter": 60, "maxDepth": 5, "stepSize": 0.05}),
 )
+_UNTRAINED = ("wide_and_deep", {"hidden": [], "epochs": 0})
 
 
 def _encoding(features: Sequence[ColumnSpec]) -> tuple[dict, InputLayout]:
@@ -210,7 +211,9 @@ def select_model(
         metrics = measure(model.score(validation), F.col("label"), objective)
         return model, {"trial_no": trial_no, "family": family, "settings": settings, **metrics}
 
-    attempts = [partial(attempt, no, *entry) for no, entry in enumerate(CANDIDATES[:budget], 1)]
+    # MLlib refuses to fit nothing, whereas an untrained network still gives a model to fail the gate.
+    candidates = [_UNTRAINED] if problem.rows.isEmpty() else CANDIDATES[:budget]
+    attempts = [partial(attempt, no, *entry) for no, entry in enumerate(candidates, 1)]
     models, trials = zip(*run_concurrently(spark, attempts, parallelism=len(attempts)))
     ranked = rank_trials(trials, objective, maximize=not lower_is_better(objective))
     return models[ranked[0]["trial_no"] - 1], ranked

@@ -18,6 +18,10 @@ KEY = "issue_id"
 SHARD_COUNTS = {"train": 90, "eval": 10}
 
 _CSV_SCHEMA = "issue_url string, issue_title string, issue_body string"
+_PAIR_SCHEMA = (
+    "issue_id long, inputs string, targets string, input_ids array<int>, target_ids array<int>, "
+    "split string, shard int"
+)
 
 
 def load_issues(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +84,11 @@ def prepare_corpus(
     return write_table(encoded, f"{output}/pairs", ["split", "shard"])
 
 
+def read_corpus(spark: SparkSession, output: str) -> DataFrame:
+    """The pairs that `prepare_corpus` wrote."""
+    return spark.read.schema(_PAIR_SCHEMA).parquet(f"{output}/pairs")
+
+
 def text_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every issue as a body-to-title pair of whole texts."""
     return text_pairs_of(load_issues(spark, sf_dir))

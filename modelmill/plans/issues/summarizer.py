@@ -21,7 +21,13 @@ from modelmill.learning.trainer import Run, TrainingSet, train
 from modelmill.operators.ordering import top_per_group
 from modelmill.operators.subwords import SubwordVocabulary
 from modelmill.operators.transforms import Expression, FeatureTransform, HashBuckets
-from modelmill.plans.issues.corpus import KEY, load_issues, prepare_corpus, text_pairs_of
+from modelmill.plans.issues.corpus import (
+    KEY,
+    load_issues,
+    prepare_corpus,
+    read_corpus,
+    text_pairs_of,
+)
 from modelmill.session import scratch_folder
 from modelmill.sources import files
 from modelmill.sources.tables import Source, read_source, spread, write_table
@@ -134,7 +140,7 @@ def train_summarizer(
     Checkpoints go to `<working>/checkpoints` and the model to `<working>/models`.
     """
     vocabulary = SubwordVocabulary.load(spark, f"{corpus}/vocabulary")
-    pairs = spark.read.parquet(f"{corpus}/pairs").where(F.col("split") == "train")
+    pairs = read_corpus(spark, corpus).where(F.col("split") == "train")
     titled = evaluate_once(pairs, {"title": _title_words("targets")}).where(F.size("title") > 0)
     mean_length = titled.agg(F.avg(F.size("title"))).first()[0]
 

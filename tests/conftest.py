@@ -39,9 +39,9 @@ def tables():
 
 
 @pytest.fixture(scope="session")
-def rough_tables(small_tables, tmp_path_factory):
+def rough_tables(tables, tmp_path_factory):
     folder = tmp_path_factory.mktemp("rough")
-    write_rough_copy(small_tables, folder)
+    write_rough_copy(tables, folder)
     return str(folder)
 
 
