@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from modelmill.functions import geo
 from modelmill.functions.hashing import hash_split
+from modelmill.functions.numbers import finite
 from modelmill.functions.times import (
     Instant,
     epoch_seconds,
@@ -18,7 +19,7 @@ from modelmill.functions.times import (
     utc_literal,
 )
 from modelmill.operators.joins import lookup_join, require_unique
-from modelmill.plans.bikes.schema import READINGS, RIDE_COLUMNS
+from modelmill.plans.bikes.schema import NUMBERS, READINGS, RIDE_COLUMNS
 from modelmill.session import run_concurrently, scratch_folder
 from modelmill.sources.tables import (
     Source,
@@ -67,7 +68,9 @@ def build_ride_dataset(
         hash_split("rental_id", test_one_in, "test").alias("split"),
         *[derived.get(name, F.col(name)).cast(kind).alias(name) for name, kind in RIDE_COLUMNS.items()],
     )
-    write_split_csv(rides.drop("rental_id"), f"{output}/rides")
+    # Readers of ride files take "NaN" for a malformed number, so such values are left empty.
+    exported = rides.drop("rental_id").withColumns({name: finite(name) for name in NUMBERS})
+    write_split_csv(exported, f"{output}/rides")
     return rides
 
 

@@ -33,11 +33,12 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session with the recommended settings; `settings` take precedence over them."""
+    """The running session, or a new one with the recommended settings and `settings` over them."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    configured = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    return SparkSession.getActiveSession() or configured.getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -180,6 +180,16 @@ class CsvSchema:
         return self.delimiter.join(self.field_names) if self.header else None
 
 
+def parse_schema(described: Mapping[str, Any]) -> CsvSchema:
+    """A schema from its JSON form, in which a feature's `form` is 'scalar', 'list' or 'sparse'."""
+    forms = {"scalar": Scalar, "list": ValueList, "sparse": SparsePair}
+
+    def parse(form: str = "scalar", **settings: Any) -> Scalar | ValueList | SparsePair:
+        return forms[form](**settings)
+
+    return CsvSchema(**{**described, "features": [parse(**one) for one in described["features"]]})
+
+
 def split_lines(lines: DataFrame, field_count: int, delimiter: str = ",") -> DataFrame:
     """Add `fields`, which is null for a blank line, broken quoting or another number of fields."""
     split = evaluate_once(lines, {"fields": split_quoted(F.col("line_text"), delimiter)})

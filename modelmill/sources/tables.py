@@ -120,12 +120,13 @@ def write_groups(rows: DataFrame, path: str, group: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write CSV files that each start with a header. Null is empty and nothing is trimmed."""
+    """Write CSV files that each start with a header. Missing values are empty; none is trimmed."""
     rows.write.partitionBy(*partition_by).csv(
         path,
         mode="overwrite",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        emptyValue="",
         **_CSV_DIALECT,
     )
 

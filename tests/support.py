@@ -18,6 +18,7 @@ from modelmill.sources.landing import LINES_SCHEMA
 from modelmill.sources.tables import small_table
 
 NAN, INF = math.nan, math.inf
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
@@ -50,6 +51,17 @@ def run_sql(tables: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def frame(tables: str, sql: str, index: str | None = None) -> pd.DataFrame:
+    """The result of a DuckDB statement as a pandas frame."""
+    rows = run_sql(tables, sql).to_pandas()
+    return rows.set_index(index) if index else rows
+
+
+def finite_values(numbers: pd.Series) -> np.ndarray:
+    """The finite values of a pandas column."""
+    return numbers[np.isfinite(numbers)].to_numpy()
+
+
 def _as_tuples(rows: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.columns)))
 
@@ -115,6 +127,3 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
-
-
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
