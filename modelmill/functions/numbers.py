@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.columns import as_column, bind
 
-# A cast alone would also take "NaN", "1d", "0x1p3" and values padded with tabs.
-_INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
-_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# A cast alone would also take "NaN", "1d", "0x1p3" and values padded with tabs. Within these
+# characters it takes exactly the decimal numbers.
+_INTEGER_CHARACTERS = "0123456789+- "
+_NUMBER_CHARACTERS = _INTEGER_CHARACTERS + ".eE"
 
 # Every decimal of up to 15 digits survives a trip through a double; 17 digits identify any double.
 _SAFE_DIGITS = 15
@@ -42,15 +43,21 @@ def finite_or_zero(value: Column | str) -> Column:
     return finite(value).otherwise(0)
 
 
+def _cast_if_made_of(text: Column, characters: str, kind: str) -> Column:
+    # Empty fields are common, and a failed cast is slow.
+    return F.when((text != "") & (F.btrim(text, F.lit(characters)) == ""), text.try_cast(kind))
+
+
 def parse_integer(text: Column) -> Column:
     """A signed 64-bit decimal integer, optionally padded with spaces; null for anything else."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+    return _cast_if_made_of(text, _INTEGER_CHARACTERS, "long")
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal with optional fraction, exponent and padding; null for anything else."""
-    value = text.try_cast("double")
-    return F.when(is_finite(value) & text.rlike(_NUMBER), value)
+    value = _cast_if_made_of(text, _NUMBER_CHARACTERS, "double")
+    # Unlike `finite`, this mentions the cast once, which keeps the code for wide records small.
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_boolean(text: Column) -> Column:

@@ -9,6 +9,7 @@ from modelmill.learning.network import Batch, Network, Weights
 _MOMENTUM = 0.9
 _SQUARE_DECAY = 0.99
 _EPSILON = 1e-7
+_NEGLIGIBLE = 1e-20
 
 # Table slots move faster than layers, because each is touched by few rows. Their accumulator
 # starts above zero, so the first rows of a rare category cannot pull its slot far.
@@ -23,7 +24,7 @@ class Descent:
         self.network = network
         self.weights = weights
         self._steps = 0
-        self._state: dict[str, np.ndarray] = {}
+        self._state = {k: np.zeros((2, *matrix.shape), np.float32) for k, matrix in weights.items()}
 
     def step(self, batch: Batch, rate: float) -> None:
         """Take one step against the batch's gradient."""
@@ -35,20 +36,32 @@ class Descent:
             self._update_slots(name, slots, gradient, rate * _TABLE_RATE_FACTOR)
 
     def _update_layer(self, name: str, gradient: np.ndarray, rate: float) -> None:
-        if name not in self._state:
-            self._state[name] = np.zeros((2, *gradient.shape), np.float32)
-        mean, square = self._state[name]
-        # The mean is left biased towards zero, which warms up the first steps after each merge.
-        mean += (1 - _MOMENTUM) * (gradient - mean)
-        square += max(1 - _SQUARE_DECAY, 1 / self._steps) * (gradient * gradient - square)
-        self.weights[name] -= rate * mean / (np.sqrt(square) + _EPSILON)
+        """Works on decayed sums and reuses the gradient's memory, to spare passes over the layer."""
+        total, squares = self._state[name]
+        total *= _MOMENTUM
+        total += gradient
+        if self._steps % 256 == 0:
+            # Sums of inactive units decay into subnormal numbers, on which arithmetic is slow.
+            total[np.abs(total) < _NEGLIGIBLE] = 0
+        squares *= _SQUARE_DECAY
+        squares += np.square(gradient, out=gradient)
+        # Only the squares are corrected for their short history. Leaving the mean biased towards
+        # zero warms up the first steps after each merge.
+        terms = (1 - _SQUARE_DECAY**self._steps) / (1 - _SQUARE_DECAY)
+        change = np.sqrt(squares, out=gradient)
+        change += _EPSILON
+        np.divide(total, change, out=change)
+        change *= rate * (1 - _MOMENTUM) * terms**0.5
+        self.weights[name] -= change
 
     def _update_slots(self, name: str, slots: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-        if name not in self._state:
-            self._state[name] = np.full(len(self.weights[name]), _INITIAL_ACCUMULATOR, np.float32)
-        order = slots.argsort(kind="stable")
-        starts = np.flatnonzero(np.diff(slots[order], prepend=-1))
-        used, summed = slots[order[starts]], np.add.reduceat(gradient[order], starts)
-        accumulator = self._state[name]
-        accumulator[used] += np.square(summed).mean(axis=1)
-        self.weights[name][used] -= rate * summed / np.sqrt(accumulator[used])[:, None]
+        """Rows that share a slot all compute its one new value, so the slots need no sorting."""
+        sums, squares = self._state[name].reshape(2, -1)
+        width = gradient.shape[1]
+        cells = (slots[:, None] * width + np.arange(width)).ravel()
+        np.add.at(sums, cells, gradient.ravel())
+        summed = sums[cells]
+        sums[cells] = 0
+        squares[cells] = accumulated = squares[cells] + summed * summed
+        change = rate * summed / np.sqrt(accumulated + _INITIAL_ACCUMULATOR)
+        self.weights[name].reshape(-1)[cells] -= change

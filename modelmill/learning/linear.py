@@ -1,4 +1,4 @@
-"""Ordinary least squares from a single aggregation."""
+"""Ordinary least squares from two aggregations: the means, then the covariances around them."""
 
 from __future__ import annotations
 
@@ -34,22 +34,20 @@ class LinearModel:
     def fit(cls, rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
         """Fit, with an intercept and no penalty, on the rows whose features and label are finite.
 
-        Spark merges centred covariances, which stay accurate for features far from zero such as
-        epoch seconds, and only that small matrix is solved locally. Constant and collinear features
+        Centring first keeps the sums accurate for features far from zero, such as epoch seconds.
+        Only the small covariance matrix is solved locally, where constant and collinear features
         get the solution of least norm.
         """
         names = [*features, label]
-        upper = np.triu_indices(len(names))
-        covariances = [f"covar_pop(`{names[i]}`, `{names[j]}`)" for i, j in zip(*upper)]
-        count, means, moments = (
-            rows.where(all_finite(names))
-            .agg(F.count("*"), F.array(*map(F.avg, names)), F.expr(f"array({', '.join(covariances)})"))
-            .first()
-        )
+        complete = rows.where(all_finite(names))
+        count, *means = complete.agg(F.count("*"), *map(F.avg, names)).first()
         if not count:
             return cls(dict.fromkeys(features, 0.0), dict.fromkeys(features, 0.0), 0.0, 0, None)
+        centred = [(F.col(name) - means[no]).alias(f"x{no}") for no, name in enumerate(names)]
+        upper = np.triu_indices(len(names))
+        sums = complete.select(*centred).selectExpr(*[f"sum(x{i} * x{j})" for i, j in zip(*upper)])
         matrix = np.zeros((len(names), len(names)))
-        matrix[upper] = matrix.T[upper] = moments
+        matrix[upper] = matrix.T[upper] = np.array(sums.first()) / count
         weights = _solve(matrix[:-1, :-1], matrix[:-1, -1], np.array(means[:-1]))
         rmse = math.sqrt(max(0.0, matrix[-1, -1] - weights @ matrix[:-1, -1]))
         by_name = dict(zip(features, weights.tolist()))

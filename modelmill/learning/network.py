@@ -6,7 +6,8 @@ Without tables it is a plain feed-forward network, and without hidden layers a l
 
 from __future__ import annotations
 
-import io
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ Weights = dict[str, np.ndarray]
 
 SQUARED, LOGISTIC, SOFTMAX = "squared", "logistic", "softmax"
 
+_STORED_TYPE = "<f4"
+
 
 class Batch(NamedTuple):
     """Rows as matrices: dense values, slots of the wide and the embedding table, and labels."""
@@ -72,14 +75,15 @@ class Network:
         """The input of every layer, followed by the unscaled outputs."""
         values = [batch.dense]
         if self.embedded_features:
-            vectors = weights["embedding"][batch.embedded].reshape(len(batch.dense), -1)
-            values = [np.hstack([batch.dense, vectors])]
+            vectors = weights["embedding"].take(batch.embedded, axis=0)
+            values = [np.concatenate([batch.dense, vectors.reshape(len(vectors), -1)], axis=1)]
         for no in range(len(self.hidden) + 1):
             layer = weights[f"layer{no}"]
-            summed = values[-1] @ layer[:-1] + layer[-1]
-            values.append(np.maximum(summed, 0) if no < len(self.hidden) else summed)
+            summed = values[-1] @ layer[:-1]
+            summed += layer[-1]
+            values.append(np.maximum(summed, 0, out=summed) if no < len(self.hidden) else summed)
         if self.wide_slots:
-            values[-1] += weights["wide"][batch.wide].sum(axis=1)
+            values[-1] += weights["wide"].take(batch.wide.T, axis=0).sum(axis=0)
         return values
 
     def predict(self, weights: Weights, batch: Batch) -> np.ndarray:
@@ -94,9 +98,13 @@ class Network:
         if self.wide_slots:
             tables["wide"] = batch.wide.ravel(), slope.repeat(batch.wide.shape[1], axis=0)
         for no in reversed(range(len(inputs))):
-            layers[f"layer{no}"] = np.vstack([inputs[no].T @ slope, slope.sum(axis=0)]) / len(slope)
+            layer, share = weights[f"layer{no}"], slope / len(slope)
+            gradient = layers[f"layer{no}"] = np.empty_like(layer)
+            np.dot(inputs[no].T, share, out=gradient[:-1])
+            share.sum(axis=0, out=gradient[-1])
             if no:
-                slope = (slope @ weights[f"layer{no}"][:-1].T) * (inputs[no] > 0)
+                slope = np.dot(slope, layer[:-1].T)
+                slope *= inputs[no] > 0
         if self.embedded_features:
             vectors = slope @ weights["layer0"][self.dense_width : -1].T
             tables["embedding"] = batch.embedded.ravel(), vectors.reshape(-1, self.embedding_size)
@@ -128,22 +136,32 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def pack(weights: Weights) -> bytes:
-    """Serialise weights without their all-zero rows, which most slots of a hashed table are."""
-    arrays = {}
-    for name, matrix in weights.items():
+    """Serialise weights without their all-zero rows, which most slots of a hashed table are.
+
+    Each matrix, in the order of `Network.shapes`, is a bitmap of its rows and then the marked rows.
+    """
+    parts = []
+    for matrix in weights.values():
         used = matrix.any(axis=1)
-        arrays[name], arrays[f"{name}.used"] = matrix[used], np.packbits(used)
-    content = io.BytesIO()
-    np.savez(content, **arrays)
-    return content.getvalue()
+        parts += [np.packbits(used).tobytes(), matrix[used].astype(_STORED_TYPE).tobytes()]
+    return b"".join(parts)
+
+
+def weighted_sum(network: Network, terms: Iterable[tuple[bytes, float]]) -> Weights:
+    """The sum of packed weights, each times its factor."""
+    weights = {name: np.zeros(shape, np.float32) for name, shape in network.shapes().items()}
+    for content, factor in terms:
+        offset = 0
+        for matrix in weights.values():
+            rows, width = matrix.shape
+            bitmap = np.frombuffer(content, np.uint8, math.ceil(rows / 8), offset)
+            used = np.flatnonzero(np.unpackbits(bitmap, count=rows).view(bool))
+            values = np.frombuffer(content, _STORED_TYPE, len(used) * width, offset + bitmap.nbytes)
+            matrix[used] += factor * values.reshape(len(used), width)
+            offset += bitmap.nbytes + values.nbytes
+    return weights
 
 
 def unpack(network: Network, content: bytes) -> Weights:
     """The weights that `pack` serialised."""
-    weights = {}
-    with np.load(io.BytesIO(content)) as arrays:
-        for name, shape in network.shapes().items():
-            used = np.unpackbits(arrays[f"{name}.used"], count=shape[0]).view(bool)
-            weights[name] = np.zeros(shape, np.float32)
-            weights[name][used] = arrays[name]
-    return weights
+    return weighted_sum(network, [(content, 1.0)])

@@ -8,10 +8,20 @@ from functools import partial
 from typing import Any
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressor,
+)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +40,7 @@ from modelmill.operators.regression_metrics import regression_metrics
 from modelmill.operators.transforms import FeatureTransform, Vocabulary, ZScore
 from modelmill.session import run_concurrently
 from modelmill.sources.datasets import NUMERIC, ColumnSpec
-from modelmill.sources.tables import materialize, spread
+from modelmill.sources.tables import spread
 
 REGRESSION_OBJECTIVES = ("rmse", "mae", "rmsle")
 _OPERATING_OBJECTIVES = ("recall_at_precision", "precision_at_recall")
@@ -74,14 +84,13 @@ Model = MllibModel | TabularModel
 
 @dataclass(frozen=True)
 class _Problem:
-    """The transformed rows to learn from, with `key` and `label`, and how to read them."""
+    """The shuffled rows to learn from, in the form that each family takes, and how to read them."""
 
-    rows: DataFrame
-    key: str
     regression: bool
     transform: FeatureTransform
     layout: InputLayout
     label_scaling: ZScore
+    shuffled: TrainingSet
 
 
 def _linear(problem: _Problem, penalty: float) -> Model:
@@ -95,8 +104,8 @@ def _linear(problem: _Problem, penalty: float) -> Model:
         learner = LinearRegression(regParam=strength, solver="l-bfgs")
     else:
         learner = LogisticRegression(regParam=penalty)
-    stages = [*encoders, assembler, learner.setStandardization(False).setMaxIter(30)]
-    return MllibModel(problem.transform, Pipeline(stages=stages).fit(problem.rows))
+    stages = [*encoders, assembler, learner.setStandardization(False).setMaxIter(15)]
+    return MllibModel(problem.transform, Pipeline(stages=stages).fit(problem.shuffled.rows))
 
 
 def _trees(regressor: type, classifier: type, problem: _Problem, **settings: Any) -> Model:
@@ -106,7 +115,7 @@ def _trees(regressor: type, classifier: type, problem: _Problem, **settings: Any
         minInstancesPerNode=10, seed=0, **settings
     )
     stages = [VectorAssembler(inputCols=inputs, outputCol="features"), learner]
-    return MllibModel(problem.transform, Pipeline(stages=stages).fit(problem.rows))
+    return MllibModel(problem.transform, Pipeline(stages=stages).fit(problem.shuffled.rows))
 
 
 def _wide_and_deep(problem: _Problem, hidden: Sequence[int], epochs: int) -> Model:
@@ -117,13 +126,13 @@ def _wide_and_deep(problem: _Problem, hidden: Sequence[int], epochs: int) -> Mod
         )
     else:
         network = layout.network(LOGISTIC, hidden)
-    data = TrainingSet.prepare(layout.examples(problem.rows, "label", problem.key), problem.key)
-    (run,) = train(data, [Run(TrainedNetwork.untrained(network), learning_rate=0.005)], epochs)
+    (run,) = train(problem.shuffled, [Run(TrainedNetwork.untrained(network), 0.005)], epochs)
     return TabularModel(problem.transform, layout, run.model)
 
 
 _FAMILIES: dict[str, Callable[..., Model]] = {
     "linear": _linear,
+    "decision_tree": partial(_trees, DecisionTreeRegressor, DecisionTreeClassifier),
     "random_forest": partial(_trees, RandomForestRegressor, RandomForestClassifier),
     "boosted_trees": partial(_trees, GBTRegressor, GBTClassifier),
     "wide_and_deep": _wide_and_deep,
@@ -135,8 +144,9 @@ CANDIDATES = (
     ("random_forest", {"numTrees": 20, "maxDepth": 6, "featureSubsetStrategy": "0.6"}),
     ("wide_and_deep", {"hidden": [64, 32], "epochs": 4}),
     ("boosted_trees", {"maxIter": 12, "maxDepth": 3, "stepSize": 0.2}),
+    ("decision_tree", {"maxDepth": 7}),
+    ("wide_and_deep", {"hidden": [128, 64, 32], "epochs": 6}),
     ("linear", {"penalty": 0.001}),
-    ("wide_and_deep", {"hidden": [128, 64, 32], "epochs": 8}),
     ("random_forest", {"numTrees": 60, "maxDepth": 10, "featureSubsetStrategy": "0.6"}),
     ("boosted_trees", {"maxIter": 60, "maxDepth": 5, "stepSize": 0.05}),
 )
@@ -196,14 +206,14 @@ def select_model(
     steps, layout = _encoding(features)
     fitted = FeatureTransform.fit(learning, {**steps, "label": ZScore("label")})
     transform = fitted.without("label")
-    encoded = transform.apply(spread(learning)).select(key, "label", *steps)
+    examples = layout.examples(transform.apply(learning), "label", key, *steps)
+    row_count = learning.count()
     problem = _Problem(
-        materialize(encoded, "candidates"),
-        key,
-        objective in REGRESSION_OBJECTIVES,
-        transform,
-        layout,
-        fitted.steps["label"],
+        regression=objective in REGRESSION_OBJECTIVES,
+        transform=transform,
+        layout=layout,
+        label_scaling=fitted.steps["label"],
+        shuffled=TrainingSet.prepare(examples, key, row_count=row_count),
     )
 
     def attempt(trial_no: int, family: str, settings: dict) -> tuple[Model, Trial]:
@@ -212,7 +222,7 @@ def select_model(
         return model, {"trial_no": trial_no, "family": family, "settings": settings, **metrics}
 
     # MLlib refuses to fit nothing, whereas an untrained network still gives a model to fail the gate.
-    candidates = [_UNTRAINED] if problem.rows.isEmpty() else CANDIDATES[:budget]
+    candidates = CANDIDATES[:budget] if row_count else [_UNTRAINED]
     attempts = [partial(attempt, no, *entry) for no, entry in enumerate(candidates, 1)]
     models, trials = zip(*run_concurrently(spark, attempts, parallelism=len(attempts)))
     ranked = rank_trials(trials, objective, maximize=not lower_is_better(objective))

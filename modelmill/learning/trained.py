@@ -68,12 +68,13 @@ class TrainedNetwork:
 
     def outputs(self, inputs: Mapping[str, Column]) -> Column:
         """The array of logits, or of predicted values, for the columns that `read_batch` names."""
-        network, packed = self.network, self.weights
+        network, shared = self.network, SparkSession.active().sparkContext.broadcast(self.weights)
 
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             # Matrix products differ in their last bits with a row's place in the batch. Computing
             # in double and rounding to single precision gives equal rows equal outputs.
-            weights = {k: matrix.astype(np.float64) for k, matrix in unpack(network, packed).items()}
+            single = unpack(network, shared.value)
+            weights = {name: matrix.astype(np.float64) for name, matrix in single.items()}
             for rows in batches:
                 batch = read_batch(dict(zip(rows.type.names, rows.flatten())))
                 parts = [network.predict(weights, part) for part in input_slices(batch)]

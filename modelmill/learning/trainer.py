@@ -12,20 +12,21 @@ epoch and not once per trial.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelmill.functions.columns import named
 from modelmill.functions.hashing import seeded_hash
 from modelmill.functions.histories import PATIENCE
 from modelmill.learning import checkpoints
 from modelmill.learning.descent import Descent
-from modelmill.learning.network import SQUARED, Batch, Network, pack, unpack
+from modelmill.learning.network import SQUARED, Batch, Network, pack, unpack, weighted_sum
 from modelmill.learning.trained import (
     MAX_NETWORK_BYTES,
     EpochMetrics,
@@ -37,8 +38,6 @@ from modelmill.learning.trained import (
 from modelmill.session import scratch_folder
 from modelmill.sources.tables import write_table
 
-Augmentation = Callable[[DataFrame, int], DataFrame]
-
 _UPDATE_SCHEMA = "run long, task long, rows long, weights binary"
 _ERROR_SCHEMA = "run long, subset long, rows long, loss double, other double"
 
@@ -86,14 +85,20 @@ class TrainingSet:
 
     @classmethod
     def prepare(
-        cls, examples: DataFrame, key: str, min_task_rows: int = 2000, min_steps: int = 0
+        cls,
+        examples: DataFrame,
+        key: str,
+        min_task_rows: int = 2000,
+        min_steps: int = 0,
+        row_count: int | None = None,
     ) -> TrainingSet:
         """Shuffle examples, which have a unique `key` and the columns that `read_batch` names.
 
         A task with too few rows for `min_steps` steps goes over them several times in an epoch.
+        An estimate of the `row_count` spares a pass over examples that are costly to compute.
         """
         spark = examples.sparkSession
-        count = max(1, examples.count())
+        count = max(1, examples.count() if row_count is None else row_count)
         tasks = min(math.ceil(count / min_task_rows), spark.sparkContext.defaultParallelism)
         parts = math.ceil(count / (tasks * min_task_rows * _MAX_TASK_GROWTH))
         task_rows = math.ceil(count / (tasks * parts))
@@ -105,11 +110,10 @@ class TrainingSet:
             examples.repartition(tasks * parts, draw)
             .withColumn("part", F.spark_partition_id() % parts)
             .sortWithinPartitions("part", draw)
-            .drop(key)
         )
         rows = write_table(shuffled, scratch_folder(spark, "training-set"), ["part"])
-        by_part = [rows.where(F.col("part") == part).drop("part") for part in range(parts)]
-        return cls(rows.drop("part"), by_part, tasks, Pace(task_rows, batch_size, passes))
+        by_part = [rows.where(F.col("part") == part) for part in range(parts)]
+        return cls(rows, by_part, tasks, Pace(task_rows, batch_size, passes))
 
 
 def train(
@@ -117,19 +121,21 @@ def train(
     runs: Sequence[Run],
     epochs: int,
     monitors: Mapping[str, DataFrame] | None = None,
-    augment: Augmentation | None = None,
+    augment: Mapping[str, Column] | None = None,
 ) -> list[Run]:
     """Train each run until it has done `epochs` epochs in all.
 
     After each epoch the model is measured on the `monitors`, whose keys prefix the metric names in
-    its history. `augment` alters the training rows, given the epoch.
+    its history. `augment` replaces columns of the training rows, and may use the column `epoch`.
     """
     runs = list(runs)
     while (epoch := min((run.epochs_done for run in runs), default=epochs)) < epochs:
         due = _runs_for_one_scan(runs, epoch)
         current = [runs[number] for number in due]
         for part in np.random.default_rng(epoch).permutation(len(data.parts)):
-            rows = data.parts[part] if augment is None else augment(data.parts[part], epoch)
+            rows = data.parts[part]
+            if augment:
+                rows = rows.withColumn("epoch", F.lit(epoch)).withColumns(dict(augment))
             current = _descend_and_merge(rows, data, current)
         measured = evaluate(monitors or {}, [run.model for run in current])
         for number, run, metrics in zip(due, current, measured):
@@ -145,7 +151,7 @@ def train_with_early_stopping(
     run: Run,
     max_epochs: int,
     monitors: Mapping[str, DataFrame],
-    augment: Augmentation | None = None,
+    augment: Mapping[str, Column] | None = None,
     patience: int = PATIENCE,
 ) -> tuple[TrainedNetwork, Sequence[EpochMetrics]]:
     """Train until `patience` epochs in a row bring no lower `val_loss`.
@@ -178,24 +184,32 @@ def _runs_for_one_scan(runs: Sequence[Run], epoch: int) -> list[int]:
     return due
 
 
+def _inputs(rows: DataFrame, **extra: Column) -> DataFrame:
+    """Only the columns that a task needs, so that no others are read or sent to it."""
+    return rows.select(*[name for name in Batch._fields if name in rows.columns], *named(extra))
+
+
 def _as_batch(rows: pa.RecordBatch) -> Batch:
     return read_batch(dict(zip(rows.column_names, rows.columns)))
 
 
 def _descend(
-    batches: Iterator[pa.RecordBatch], runs: Sequence[Run], pace: Pace
+    batches: Iterator[pa.RecordBatch],
+    courses: Sequence[tuple[Network, float, list[int]]],
+    weights: Sequence[bytes],
+    pace: Pace,
 ) -> Iterator[pa.RecordBatch]:
-    """Advance every run over one task's rows and emit the weights it arrives at."""
-    descents = [Descent(r.model.network, unpack(r.model.network, r.model.weights)) for r in runs]
+    """Advance each (network, learning rate, seed) over one task's rows; emit the new weights."""
+    descents = [Descent(net, unpack(net, packed)) for (net, _, _), packed in zip(courses, weights)]
     seen, task = 0, None
     for rows in batches:
         batch, task = _as_batch(rows), rows["task"][0].as_py()
-        for run, descent in zip(runs, descents):
-            generator = np.random.default_rng([run.seed, run.epochs_done, task, seen])
+        for (_, learning_rate, seed), descent in zip(courses, descents):
+            generator = np.random.default_rng([*seed, task, seen])
             order = np.concatenate([generator.permutation(len(rows)) for _ in range(pace.passes)])
             for start in range(0, len(order), pace.batch_size):
                 progress = (seen + start / pace.passes) / pace.task_rows
-                rate = run.learning_rate * max(1 - progress, _FINAL_RATE_SHARE)
+                rate = learning_rate * max(1 - progress, _FINAL_RATE_SHARE)
                 picked = as_network_input(batch.take(order[start : start + pace.batch_size]))
                 with np.errstate(over="ignore", invalid="ignore"):
                     descent.step(picked, rate)
@@ -210,17 +224,17 @@ def _average(updates: pa.Table, networks: Sequence[Network]) -> pa.Table:
     entries = updates.sort_by("task").to_pylist()
     network = networks[entries[0]["run"]]
     rows = sum(entry["rows"] for entry in entries)
-    mean = dict.fromkeys(network.shapes(), 0)
-    for entry in entries:
-        for name, matrix in unpack(network, entry["weights"]).items():
-            mean[name] += matrix * (entry["rows"] / rows)
+    with np.errstate(over="ignore", invalid="ignore"):
+        mean = weighted_sum(network, [(entry["weights"], entry["rows"] / rows) for entry in entries])
     return pa.Table.from_pylist([{**entries[0], "rows": rows, "weights": pack(mean)}])
 
 
 def _descend_and_merge(rows: DataFrame, data: TrainingSet, runs: Sequence[Run]) -> list[Run]:
     pace, networks = data.pace, [run.model.network for run in runs]
-    updates = rows.withColumn("task", F.spark_partition_id()).mapInArrow(
-        lambda batches: _descend(batches, runs, pace), _UPDATE_SCHEMA
+    shared = rows.sparkSession.sparkContext.broadcast([run.model.weights for run in runs])
+    courses = [(run.model.network, run.learning_rate, [run.seed, run.epochs_done]) for run in runs]
+    updates = _inputs(rows, task=F.spark_partition_id()).mapInArrow(
+        lambda batches: _descend(batches, courses, shared.value, pace), _UPDATE_SCHEMA
     )
     size = sum(network.size_in_bytes() for network in networks)
     fan_in = min(_MAX_MERGED_BYTES // size, _MAX_FAN_IN)
@@ -231,6 +245,7 @@ def _descend_and_merge(rows: DataFrame, data: TrainingSet, runs: Sequence[Run])
         span *= fan_in
 
     collected = updates.toArrow()
+    shared.destroy()
     merged = list(runs)
     for number in collected["run"].unique().to_pylist():
         own = collected.filter(collected["run"].to_numpy() == number)
@@ -244,20 +259,23 @@ def evaluate(subsets: Mapping[str, DataFrame], models: Sequence[TrainedNetwork])
     if not subsets:
         return [{} for _ in models]
 
+    tagged = [_inputs(rows, subset=F.lit(no)) for no, rows in enumerate(subsets.values())]
+    networks = [model.network for model in models]
+    shared = tagged[0].sparkSession.sparkContext.broadcast([model.weights for model in models])
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = [unpack(model.network, model.weights) for model in models]
+        weights = list(map(unpack, networks, shared.value))
         for rows in batches:
             batch, owners = _as_batch(rows), rows["subset"].to_numpy()
             with np.errstate(over="ignore", invalid="ignore"):
                 sums = [
-                    (no, subset, len(part.dense), *model.network.error_sums(weights[no], part))
+                    (no, subset, len(part.dense), *network.error_sums(weights[no], part))
                     for subset in np.unique(owners).tolist()
                     for part in input_slices(batch.take(owners == subset))
-                    for no, model in enumerate(models)
+                    for no, network in enumerate(networks)
                 ]
             yield pa.record_batch(list(zip(*sums)), ["run", "subset", "rows", "loss", "other"])
 
-    tagged = [rows.withColumn("subset", F.lit(no)) for no, rows in enumerate(subsets.values())]
     means = (
         reduce(DataFrame.unionByName, tagged)
         .mapInArrow(measure, _ERROR_SCHEMA)
@@ -265,6 +283,7 @@ def evaluate(subsets: Mapping[str, DataFrame], models: Sequence[TrainedNetwork])
         .agg(F.sum("loss") / F.sum("rows"), F.sum("other") / F.sum("rows"))
     )
     found = {(run, subset): (loss, other) for run, subset, loss, other in means.collect()}
+    shared.destroy()
     return [
         {
             prefix + name: value if math.isfinite(value) else None

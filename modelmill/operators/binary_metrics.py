@@ -90,19 +90,27 @@ def summary_metrics(sums: dict[str, Column]) -> dict[str, Column]:
     }
 
 
+def _score_counts(examples: DataFrame, keys: Keys) -> DataFrame:
+    """The labels at each distinct score of each group, with its `score_range`, highest first.
+
+    Ties collapse before the shuffle, and the ranges are equally full however the scores crowd.
+    """
+    counts = materialize(_label_counts(examples, *keys, "score"), "score-counts")
+    ranged = with_quantile_range(counts, "score", "score_range")
+    return ranged.withColumn("score_range", -F.col("score_range").cast("int"))
+
+
 def threshold_table(examples: DataFrame, keys: Keys) -> DataFrame:
     """Exact confusion counts at every distinct score of each group.
 
     A row has the `positives` and `negatives` at its score, the `tp` and `fp` if that score and
-    higher ones predict 1, and the group's `total_positives` and `total_negatives`. Ties collapse
-    before the shuffle, and the running sums are split over score ranges of equal size.
+    higher ones predict 1, and the group's `total_positives` and `total_negatives`.
     """
-    counts = materialize(_label_counts(examples, *keys, "score"), "score-counts")
     totals = running_totals(
-        with_quantile_range(counts, "score", "score_range"),
+        _score_counts(examples, keys),
         groups=_key_names(examples, keys),
         order=[F.desc("score")],
-        ranges=-F.col("score_range").cast("int"),
+        ranges=F.col("score_range"),
         sums=["positives", "negatives"],
     )
     return totals.drop("score_range").withColumnsRenamed(
@@ -130,6 +138,38 @@ def ranking_metrics(
     return threshold_table(examples, keys).groupBy(*_key_names(examples, keys)).agg(*named(metrics))
 
 
+def roc_metrics(examples: DataFrame, keys: Keys, confidence: float = DEFAULT_CONFIDENCE) -> DataFrame:
+    """`summary_metrics` plus the exact `au_roc`, per group.
+
+    Ordered pairs are counted inside each score range and then between ranges. Unlike
+    `ranking_metrics`, that needs no running total at every score.
+    """
+    names = _key_names(examples, keys)
+    positives, negatives = F.col("positives"), F.col("negatives")
+    sums = outcome_sums(positives, negatives, confidence)
+
+    def positives_above(order: Column, *within: str) -> Column:
+        window = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(positives).over(window) - positives
+
+    ranges = (
+        _score_counts(examples, keys)
+        .withColumn("above", positives_above(F.desc("score"), "score_range", *names))
+        .groupBy("score_range", *names)
+        .agg(
+            *named(sums),
+            F.sum(positives).alias("positives"),
+            F.sum(negatives).cast("double").alias("negatives"),
+            F.sum(negatives * (F.col("above") + positives / 2)).alias("ordered_inside"),
+        )
+    )
+    ordered_pairs = F.sum(F.col("ordered_inside") + negatives * F.col("above"))
+    metrics = summary_metrics({name: F.sum(name) for name in sums})
+    metrics["au_roc"] = F.try_divide(ordered_pairs, F.sum(positives) * F.sum(negatives))
+    between = ranges.withColumn("above", positives_above(F.col("score_range"), *names))
+    return between.groupBy(*names).agg(*named(metrics))
+
+
 def evaluate_slices(
     examples: DataFrame,
     specs: Sequence[SliceSpec],
@@ -140,13 +180,13 @@ def evaluate_slices(
 ) -> DataFrame:
     """The standard metrics and the caller's named aggregates for every slice of each group.
 
-    Without `ranking` the two areas are left out, and a single aggregation does all the work.
+    Without `ranking` the ROC area is left out, and a single aggregation does all the work.
     """
     if not ranking:
         standard = summary_metrics(example_sums(confidence))
         return aggregate_slices(examples, specs, by, **standard, **extra_metrics)
     keys = [*by, *slice_columns(specs)]
-    metrics = ranking_metrics(expand_slices(examples, specs), keys, confidence)
+    metrics = roc_metrics(expand_slices(examples, specs), keys, confidence)
     if not extra_metrics:
         return metrics
     extra = aggregate_slices(examples, specs, by, **extra_metrics)

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelmill.functions.numbers import equal_width_bin
+from modelmill.functions.numbers import equal_width_bin, finite
 from modelmill.functions.predictions import array_sum
 from modelmill.operators.cleaning import value_counts
 from modelmill.operators.joins import lookup_join
@@ -37,6 +38,21 @@ def _clamped(divergence: Column) -> Column:
     return F.when(divergence < 0, 0.0).when(divergence > 1, 1.0).otherwise(divergence)
 
 
+def column_drift(
+    rows: DataFrame, feature: str, low: float, high: float, histogram: Sequence[int]
+) -> float | None:
+    """The drift of one column from one saved histogram over [low, high], as `numeric_drift` has it."""
+    bins = len(histogram)
+    bin_no = equal_width_bin(finite(feature), F.lit(low), F.lit(high), bins)
+    counts = dict(rows.groupBy(bin_no).count().collect())
+    both = np.array([[0, *histogram, 0], [counts.get(no, 0) for no in range(-1, bins + 1)]])
+    if not both.any(axis=1).all():
+        return None
+    shares = both / both.sum(axis=1, keepdims=True)
+    ratios = np.divide(shares, shares.mean(axis=0), out=np.ones_like(shares), where=shares > 0)
+    return float(np.clip((shares * np.log2(ratios)).sum() / 2, 0, 1))
+
+
 def numeric_drift(
     values: DataFrame, comparisons: DataFrame, keys: Sequence[str], bins: int = HISTOGRAM_BINS
 ) -> DataFrame:

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from modelmill.functions.hashing import seeded_hash
 
 RANGES_PER_PARTITION = 8
+MAX_RANGES = 16_384
 MAX_SORTED_IN_ONE_TASK = 100_000
-_SKETCH_ACCURACY = 10_000
+_RANK_ERROR = 0.0002
 
 
 def range_count(rows: DataFrame) -> int:
     """Enough ranges to fill the session's shuffle partitions evenly."""
-    return RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(RANGES_PER_PARTITION * partitions, MAX_RANGES)
 
 
 def hash_range(draw: Column, ranges: int) -> Column:
@@ -130,10 +132,10 @@ def value_at_position(
     """
     number = F.col(value)
     rest = rows.select(value).where(number.isNotNull())
-    margin = 5 / _SKETCH_ACCURACY
+    margin = 2.5 * _RANK_ERROR
     while position > sort_limit:
         shares = [max(0.0, position / count - margin), min(1.0, position / count + margin)]
-        low, high = rest.agg(F.percentile_approx(value, shares, _SKETCH_ACCURACY)).first()[0]
+        low, high = rest.approxQuantile(value, shares, _RANK_ERROR)
         parts = [number < low, number == low, (number > low) & (number < high)]
         parts += [(number == high) & (number > low), number > high]
         sizes = rest.agg(*map(F.count_if, parts)).first()

@@ -8,19 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelmill.functions.columns import column
+from modelmill.functions.columns import column, named
 from modelmill.functions.numbers import equal_width_bin, finite
 from modelmill.operators.cleaning import numeric_values, value_counts
 from modelmill.operators.joins import lookup_join, null_safe_join
 from modelmill.operators.ordering import top_per_group
-from modelmill.sources.tables import materialize
+from modelmill.session import run_concurrently
+from modelmill.sources.tables import materialize, small_table
 
 HISTOGRAM_BINS = 10
 TOP_VALUES = 20
 
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_RANK_ERROR = 0.0004
 # 2^14 registers estimate a distinct count to about 0.8%.
 _DISTINCT_SKETCH_BITS = 14
+_SKETCH_MERGE_GROUPS = 1024
 
 
 def numeric_profile(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -77,22 +79,23 @@ def numeric_histograms(
 
 def quantile_profile(rows: DataFrame, features: Sequence[str], parts: int = 10) -> DataFrame:
     """Each feature's exact extremes and the sketched cut points between `parts` equal parts."""
+    values = rows.select(*[finite(column(name).cast("double")).alias(name) for name in features])
     shares = [number / parts for number in range(1, parts)]
-    no_cuts = F.array_repeat(F.lit(None).cast("double"), parts - 1)
-
-    def describe(name: str) -> Column:
-        value = finite(column(name).cast("double"))
-        cuts = F.coalesce(F.percentile_approx(value, shares, _QUANTILE_ACCURACY), no_cuts)
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.count(value).alias("value_count"),
-            F.concat(F.array(F.min(value)), cuts, F.array(F.max(value))).alias("quantiles"),
-        )
-
-    described = rows.agg(F.array(*map(describe, features)).alias("all")).select(F.inline("all"))
-    return described.select(
-        "feature", "value_count", F.posexplode("quantiles").alias("quantile_no", "quantile_value")
+    exact = [F.struct(F.count(name), F.min(name), F.max(name)) for name in features]
+    totals, cuts = run_concurrently(
+        rows.sparkSession,
+        [
+            values.agg(*exact).first,
+            lambda: values.approxQuantile(list(features), shares, _QUANTILE_RANK_ERROR),
+        ],
     )
+    profile = [
+        {"feature": name, "value_count": count, "quantile_no": no, "quantile_value": value}
+        for name, (count, lowest, highest), inner in zip(features, totals, cuts)
+        for no, value in enumerate([lowest, *(inner or [None] * len(shares)), highest])
+    ]
+    schema = "feature string, value_count long, quantile_no int, quantile_value double"
+    return small_table(rows.sparkSession, profile, schema)
 
 
 def categorical_profile(
@@ -127,26 +130,42 @@ def _kind(data_type: T.DataType) -> str:
 def table_overview(rows: DataFrame) -> DataFrame:
     """Each column's kind, exact missing count and estimated distinct count, from one scan."""
 
-    def describe(field: T.StructField) -> Column:
+    def present(field: T.StructField) -> Column:
         value = column(field.name)
         if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-            value = finite(value)
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
-            value = F.to_json(value)
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        missing = F.count("*") - F.count(value)
-        return F.struct(
+            return finite(value)
+        nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType))
+        return F.to_json(value) if nested else value
+
+    hashes = [F.when(value.isNotNull(), F.xxhash64(value)) for value in map(present, rows.schema)]
+    names = [f"column_{number}" for number in range(len(hashes))]
+    summaries = [
+        F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(_kind(field.dataType)).alias("kind"),
-            F.count("*").alias("row_count"),
-            missing.alias("missing_count"),
-            F.try_divide(missing, F.count("*")).alias("missing_share"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS)).alias(
-                "distinct_estimate"
-            ),
+            (F.count("merge_group") - F.count(name)).alias("missing"),
+            F.hll_sketch_agg(name, _DISTINCT_SKETCH_BITS).alias("sketch"),
         )
-
-    return rows.agg(F.array(*map(describe, rows.schema)).alias("all")).select(F.inline("all"))
+        for name, field in zip(names, rows.schema)
+    ]
+    # Sketches are merged in two steps, so that no task receives one from every other.
+    merge_group = (F.spark_partition_id() % _SKETCH_MERGE_GROUPS).alias("merge_group")
+    # One blank row, which is counted nowhere, lets an empty table list its columns too.
+    blank = small_table(rows.sparkSession, [{}], "merge_group int")
+    return (
+        rows.select(merge_group, *named(dict(zip(names, hashes))))
+        .unionByName(blank, allowMissingColumns=True)
+        .groupBy("merge_group")
+        .agg(F.count("merge_group").alias("rows"), F.array(*summaries).alias("summaries"))
+        .select("rows", F.inline("summaries"))
+        .groupBy("column_name", "kind")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("missing").alias("missing_count"),
+            F.try_divide(F.sum("missing"), F.sum("rows")).alias("missing_share"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
+    )
 
 
 def facet_grid(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -19,6 +20,7 @@ MAX_PIECE_LENGTH = 4
 
 _SAVED_SCHEMA = "piece string, piece_id int"
 _CACHED_WORDS = 2**16
+_UNSEEN = "\N{REPLACEMENT CHARACTER}"
 
 
 def piece_frequencies(words: DataFrame, max_length: int = MAX_PIECE_LENGTH) -> DataFrame:
@@ -102,6 +104,11 @@ class SubwordVocabulary:
 
         return F.arrow_udf(encode_batches, "array<int>")(words)
 
+    def matches(self, piece_id: Column, pattern: str) -> Column:
+        """Whether the id's piece matches a regular expression, which is tried once per piece."""
+        flags = bytes(bool(re.search(pattern, piece)) for piece in [*self.pieces, _UNSEEN])
+        return F.substring(F.lit(flags), piece_id + 1, 1) == F.lit(b"\x01")
+
     def decode(self, ids: Column | str) -> Column:
         """The piece of each id; null for the id of an unseen code point."""
         # Texts hold no NUL, so one joined literal carries all pieces into the plan.

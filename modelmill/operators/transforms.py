@@ -18,8 +18,10 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,7 +46,7 @@ from modelmill.sources.tables import small_table
 MAX_VOCABULARY_SIZE = 100_000
 # Up to this length, searching a literal list is cheaper than a join.
 _MAX_SEARCHED_VALUES = 32
-_SKETCH_ACCURACY = 2_000
+_BOUNDARY_RANK_ERROR = 0.001
 _FILE_NAME = "transform.json"
 
 
@@ -155,14 +157,10 @@ class QuantileBuckets:
     buckets: int = 10
     boundaries: Sequence[float] = ()
 
-    def statistic(self) -> Column:
-        """The aggregate that `fitted` needs: a mergeable quantile sketch."""
-        shares = [number / self.buckets for number in range(1, self.buckets)]
-        return F.percentile_approx(_filled_number(self.source), shares, _SKETCH_ACCURACY)
-
-    def fitted(self, statistic: Sequence[float] | None) -> QuantileBuckets:
-        """The step with its state."""
-        return replace(self, boundaries=sorted(set(statistic or ())))
+    @property
+    def shares(self) -> list[float]:
+        """The shares of the rows that lie below each boundary."""
+        return [number / self.buckets for number in range(1, self.buckets)]
 
     def apply(self) -> Column:
         """The transformed value."""
@@ -218,10 +216,13 @@ class FeatureTransform:
 
     @classmethod
     def fit(cls, rows: DataFrame, definition: Definition) -> FeatureTransform:
-        """Fit all numeric steps in one aggregate and all vocabularies in another, side by side."""
-        fits = [lambda: _fit_numeric(rows, definition), lambda: _fit_vocabularies(rows, definition)]
-        numeric, vocabularies = run_concurrently(rows.sparkSession, fits)
-        return cls({**definition, **numeric, **vocabularies})
+        """Fit all steps of a kind in one scan of their columns, and the kinds side by side."""
+        fits = [
+            partial(fit, rows, steps)
+            for kind, fit in _FITTERS.items()
+            if (steps := {k: step for k, step in definition.items() if isinstance(step, kind)})
+        ]
+        return cls(reduce(operator.or_, run_concurrently(rows.sparkSession, fits), dict(definition)))
 
     def without(self, *outputs: str) -> FeatureTransform:
         """The transform less some outputs, such as a label that scoring requests do not carry."""
@@ -262,18 +263,23 @@ class FeatureTransform:
         return cls(parse_definition(files.read_json(spark, f"{folder}/{_FILE_NAME}")))
 
 
-def _fit_numeric(rows: DataFrame, definition: Definition) -> dict[str, Step]:
-    steps = {k: step for k, step in definition.items() if isinstance(step, ZScore | QuantileBuckets)}
-    if not steps:
-        return {}
+def _fit_z_scores(rows: DataFrame, steps: Mapping[str, ZScore]) -> dict[str, Step]:
     statistics = rows.agg(*[step.statistic() for step in steps.values()]).first()
     return {name: step.fitted(found) for (name, step), found in zip(steps.items(), statistics)}
 
 
-def _fit_vocabularies(rows: DataFrame, definition: Definition) -> dict[str, Step]:
-    steps = {name: step for name, step in definition.items() if isinstance(step, Vocabulary)}
-    if not steps:
-        return {}
+def _fit_quantiles(rows: DataFrame, steps: Mapping[str, QuantileBuckets]) -> dict[str, Step]:
+    sources = rows.select(named({k: _filled_number(step.source) for k, step in steps.items()}))
+    shares = sorted({share for step in steps.values() for share in step.shares})
+    sketched = sources.approxQuantile(list(steps), shares, _BOUNDARY_RANK_ERROR)
+    fitted = {}
+    for (name, step), quantiles in zip(steps.items(), sketched):
+        own = {value for share, value in zip(shares, quantiles) if share in step.shares}
+        fitted[name] = replace(step, boundaries=sorted(own))
+    return fitted
+
+
+def _fit_vocabularies(rows: DataFrame, steps: Mapping[str, Vocabulary]) -> dict[str, Step]:
     sources = rows.select(named({name: F.expr(step.source) for name, step in steps.items()}))
     longest = max(step.size for step in steps.values())
     entries = fit_vocabularies(sources, list(steps), longest).collect()
@@ -283,6 +289,9 @@ def _fit_vocabularies(rows: DataFrame, definition: Definition) -> dict[str, Step
     return {name: replace(step, values=values[name][: step.size]) for name, step in steps.items()}
 
 
+_FITTERS = {ZScore: _fit_z_scores, QuantileBuckets: _fit_quantiles, Vocabulary: _fit_vocabularies}
+
+
 def fit_and_save(rows: DataFrame, definition: Definition, folder: str) -> FeatureTransform:
     """Fit a definition and return it as loaded from `folder`, exactly as later jobs will see it."""
     FeatureTransform.fit(rows, definition).save(rows.sparkSession, folder)

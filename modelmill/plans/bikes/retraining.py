@@ -6,17 +6,18 @@ file per version). A version that has a decision is never handled again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill.learning.linear import LinearModel
 from modelmill.operators.cleaning import fill_non_finite
-from modelmill.operators.drift import DRIFT_THRESHOLD, numeric_drift
+from modelmill.operators.drift import DRIFT_THRESHOLD, column_drift
 from modelmill.operators.gates import Thresholds, passes
 from modelmill.plans.bikes.schema import CONDITIONS, LABEL, VERSION, labelled_splits, load_rides
-from modelmill.plans.bikes.statistics import label_baselines, save_snapshots, train_values
+from modelmill.plans.bikes.statistics import label_baselines, save_snapshots
 from modelmill.plans.bikes.training import RMSE_GATE
 from modelmill.session import scratch_folder
 from modelmill.sources import files
@@ -52,47 +53,54 @@ def retrain_on_drift(
     the baseline's saved statistics; it then becomes the baseline. Its model is published if it
     passes `thresholds`. Partition the rides by version, so that each step reads only its own.
     """
-    rows = read_source(spark, rides)
-    sizes = dict(labelled_splits(rows)[0].groupBy(VERSION).count().collect())
+    rows, models = read_source(spark, rides), f"{output}/models"
+    train_rides = labelled_splits(rows)[0]
+    sizes = dict(sorted(train_rides.groupBy(VERSION).count().collect()))
     records = {name: f"{group_folder(f'{output}/decisions', name)}/decision.json" for name in sizes}
     pending = [name for name, record in records.items() if not files.exists(spark, record)]
     if pending:
         save_snapshots(spark, rows.where(F.col(VERSION).isin(pending)), f"{output}/stats")
+    saved = _baselines(spark, [stats_path(output, name) for name in sizes])
+    given = _baselines(spark, [] if baseline_stats == NO_BASELINE else [baseline_stats])
+    baseline = given[max(given)] if given else None
 
     decisions = []
-    for name in sorted(sizes):
+    for name, row_count in sizes.items():
         if name in pending:
-            own = rows.where(F.col(VERSION) == name)
-            found = {VERSION: name, "row_count": sizes[name], **_compare(own, name, baseline_stats)}
-            drifted = found["divergence"] is None or found["divergence"] >= drift_threshold
-            outcome = _retrain(own, f"{output}/models", thresholds) if drifted else {}
-            decision = {**found, "retrained": drifted, "published": False, **outcome}
+            own = train_rides.where(F.col(VERSION) == name)
+            decision = {VERSION: name, "row_count": row_count, "published": False}
+            decision |= _compare(own, baseline, drift_threshold)
+            if decision["retrained"]:
+                decision |= _retrain(own, models, thresholds)
             files.write_json(spark, records[name], decision)
         else:
             decision = files.read_json(spark, records[name])
         if decision["retrained"]:
             # Committing after the decision is recorded keeps a rerun from adding a second model.
-            Version(f"{output}/models", decision["model_version"]).commit(spark, decision["published"])
-            baseline_stats = stats_path(output, name)
+            Version(models, decision["model_version"]).commit(spark, decision["published"])
+            baseline = saved[name]
         decisions.append(decision)
     return small_table(spark, decisions, _DECISION_SCHEMA)
 
 
-def _compare(rides: DataFrame, name: str, baseline_stats: str) -> Decision:
-    drift = None
-    if baseline_stats != NO_BASELINE:
-        baseline = label_baselines(rides.sparkSession.read.parquet(baseline_stats))
-        comparison = baseline.withColumn(VERSION, F.lit(name))
-        drift = numeric_drift(train_values(rides, [LABEL]), comparison, [VERSION]).first()
-    return {"baseline_dir": drift and drift.baseline, "divergence": drift and drift.divergence}
+def _baselines(spark: SparkSession, paths: Sequence[str]) -> dict[str, Row]:
+    """The saved duration histogram of each version in these folders."""
+    found = label_baselines(spark.read.parquet(*paths)).collect() if paths else []
+    return {row.baseline: row for row in found}
+
+
+def _compare(rides: DataFrame, baseline: Row | None, threshold: float) -> Decision:
+    if baseline is None:
+        return {"retrained": True}
+    name, *histogram = baseline
+    divergence = column_drift(rides, LABEL, *histogram)
+    return {"baseline_dir": name, "divergence": divergence, "retrained": divergence >= threshold}
 
 
 def _retrain(rides: DataFrame, models: str, thresholds: Thresholds) -> Decision:
-    spark = rides.sparkSession
-    train_rides = fill_non_finite(labelled_splits(rides)[0], CONDITIONS)
-    model = LinearModel.fit(train_rides, CONDITIONS, LABEL)
-    version = next_version(spark, models)
-    model.save(spark, version.folder)
+    model = LinearModel.fit(fill_non_finite(rides, CONDITIONS), CONDITIONS, LABEL)
+    version = next_version(rides.sparkSession, models)
+    model.save(rides.sparkSession, version.folder)
     published = passes({"rmse": model.rmse, "mse": model.rmse**2}, thresholds)
     return {"model_version": version.number, "train_rmse": model.rmse, "published": published}
 

@@ -98,11 +98,6 @@ def train_linear_head(
     return _fit_classifier(features, "features", network, output, epochs, learning_rate)
 
 
-def _augment(examples: DataFrame, epoch: int) -> DataFrame:
-    crop = random_crop("picture", F.lit(epoch))
-    return examples.withColumn("dense", resized_crop("dense", crop)).drop("picture")
-
-
 def train_from_shards(
     spark: SparkSession,
     shard_folder: str,
@@ -128,12 +123,13 @@ def train_from_shards(
         samples.where(F.col("split") == name) for name in ("train", "val", "test")
     )
 
-    examples = _examples(learning, "pixels", "sample_key").withColumn("picture", F.col("sample_key"))
+    examples = _examples(learning, "pixels", "sample_key")
     data = TrainingSet.prepare(examples, "sample_key", PICTURES_PER_TASK)
     network = Network(SOFTMAX, PIXEL_BYTES, tuple(hidden_units), CLASS_COUNT)
     run = Run(TrainedNetwork.untrained(network), learning_rate, checkpoint_folder=checkpoint_folder)
-    monitors = {"": data.rows.drop("picture"), "val_": _examples(validation, "pixels")}
-    _, history = train_with_early_stopping(data, run, max_epochs, monitors, _augment)
+    monitors = {"": data.rows, "val_": _examples(validation, "pixels")}
+    augment = {"dense": resized_crop("dense", random_crop("sample_key", F.col("epoch")))}
+    _, history = train_with_early_stopping(data, run, max_epochs, monitors, augment)
     files.write_json(spark, f"{output}/history.json", history)
 
     best = checkpoints.restore(spark, checkpoint_folder, network)

@@ -65,14 +65,12 @@ def _body_words(pairs: DataFrame, vocabulary: SubwordVocabulary, *keep: str) ->
 
     A body without words gives one row of nulls.
     """
-    ids, pieces, starts = F.col("input_ids"), F.col("pieces"), F.col("starts")
+    ids, starts = F.col("input_ids"), F.col("starts")
 
     def start_of_word(piece: Column, place: Column) -> Column:
-        # The piece of an unseen code point is null, and counts as part of a word.
-        text = F.coalesce(piece, F.lit("?"))
-        follows_gap = (place == 0) | F.get(pieces, place - 1).rlike(r"[ \t\r\n]\z")
-        opens = text.rlike(r"\A [^ \t\r\n]") | (follows_gap & text.rlike(r"\A[^ \t\r\n]"))
-        return F.when(opens, place)
+        follows_gap = (place == 0) | vocabulary.matches(F.get(ids, place - 1), r"[ \t\r\n]\Z")
+        opens_bare = follows_gap & vocabulary.matches(piece, r"\A[^ \t\r\n]")
+        return F.when(vocabulary.matches(piece, r"\A [^ \t\r\n]") | opens_bare, place)
 
     def describe(start: Column, number: Column) -> Column:
         end = F.coalesce(F.get(starts, number + 1), F.size(ids))
@@ -91,8 +89,8 @@ def _body_words(pairs: DataFrame, vocabulary: SubwordVocabulary, *keep: str) ->
         return (place == 0) | (entry["word"] != F.get("by_word", place - 1)["word"])
 
     for step in (
-        {"pieces": vocabulary.decode(ids), "texts": _title_words("inputs")},
-        {"starts": F.array_compact(F.transform(pieces, start_of_word))},
+        {"texts": _title_words("inputs")},
+        {"starts": F.array_compact(F.transform(ids, start_of_word))},
         {"by_word": F.sort_array(F.transform(starts, describe))},
     ):
         pairs = evaluate_once(pairs, step)
@@ -142,13 +140,15 @@ def train_summarizer(
     vocabulary = SubwordVocabulary.load(spark, f"{corpus}/vocabulary")
     pairs = read_corpus(spark, corpus).where(F.col("split") == "train")
     titled = evaluate_once(pairs, {"title": _title_words("targets")}).where(F.size("title") > 0)
-    mean_length = titled.agg(F.avg(F.size("title"))).first()[0]
+    distinct_words = F.size(F.array_distinct(words("inputs")))
+    mean_length, word_count = titled.agg(F.avg(F.size("title")), F.sum(distinct_words)).first()
 
     layout = _layout(vocabulary)
     rows = _body_words(titled, vocabulary, "title").where(F.isnotnull("word"))
     keyed = _WORD_FEATURES.apply(rows).withColumn("word_key", F.xxhash64(KEY, "position"))
     in_title = F.array_contains("title", F.col("word")).cast("int")
-    data = TrainingSet.prepare(layout.examples(keyed, in_title, "word_key"), "word_key")
+    examples = layout.examples(keyed, in_title, "word_key")
+    data = TrainingSet.prepare(examples, "word_key", row_count=word_count or 0)
 
     own = f"{working}/checkpoints"
     start, last_epoch = resume_or_start(spark, own, layout.network(LOGISTIC, [16]), epochs, checkpoint)

@@ -96,7 +96,7 @@ def taxi_sliced_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     keys = slice_keys(TRIP_SLICES)
     examples = _examples(spark, sf_dir, *keys[1:])
     metrics = write_sliced_metrics(spark, examples, scratch_folder(spark, "sliced-evaluation"))
-    return metrics.drop("f1_score", "au_prc")
+    return metrics.drop("f1_score")
 
 
 def binary_metric_gate(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,7 +58,12 @@ CARD_TIP_FEATURES = {
 
 
 def write_transformed(
-    trips: DataFrame, key: str, definition: Definition, output: str, working: str
+    trips: DataFrame,
+    key: str,
+    definition: Definition,
+    output: str,
+    working: str,
+    shuffle: bool = True,
 ) -> DataFrame:
     """Fit on the train split, save to `<working>/transform`, and write `<output>/examples`.
 
@@ -67,8 +72,9 @@ def write_transformed(
     folder = f"{working}/transform"
     transform = fit_and_save(trips.where(F.col("split") == "train"), definition, folder)
     examples = transform.apply(trips).select(key, "split", *definition)
-    shuffled = seeded_shuffle(examples, key, keep_apart="split")
-    return write_examples(shuffled, f"{output}/examples", folder)
+    if shuffle:
+        examples = seeded_shuffle(examples, key, keep_apart="split")
+    return write_examples(examples, f"{output}/examples", folder)
 
 
 def preprocess_table(

@@ -85,7 +85,8 @@ def preprocess_and_train(
 ) -> TabularModel:
     """Go from split trips to a published model inside one folder, and load that model."""
     spark = trips.sparkSession
-    write_transformed(trips, key, definition, folder, folder)
+    # Only the trainer reads these shards, and it shuffles for itself.
+    write_transformed(trips, key, definition, folder, folder, shuffle=False)
     shards = [f"{folder}/examples/split={split}" for split in ("train", "eval")]
     version = train_tip_model(spark, *shards, f"{folder}/transform", folder)
     return TabularModel.load(spark, version.folder)

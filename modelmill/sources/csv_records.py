@@ -66,7 +66,7 @@ class Scalar:
     def parse(self, texts: dict[str, Column]) -> Column:
         """The typed content of the field, null where it is empty or invalid."""
         text = texts[self.name]
-        return F.when(text != "", parse_field(text, self.kind))
+        return F.when(text != "", text) if self.kind == "string" else parse_field(text, self.kind)
 
     def faults(self, texts: dict[str, Column], parsed: Column) -> list[Fault]:
         """What can be wrong with the field."""
@@ -207,9 +207,8 @@ def decode_lines(lines: DataFrame, schema: CsvSchema, fail_on_reject: bool = Fal
     fields = F.col("fields")
     texts = {name: fields[position] for position, name in enumerate(names)}
     features = {f"_parsed_{number}": feature for number, feature in enumerate(schema.features)}
-    parsed = evaluate_once(
-        split_lines(lines, len(names), schema.delimiter),
-        {slot: feature.parse(texts) for slot, feature in features.items()},
+    parsed = split_lines(lines, len(names), schema.delimiter).withColumns(
+        {slot: feature.parse(texts) for slot, feature in features.items()}
     )
 
     faults, outputs = [], {}

@@ -10,7 +10,6 @@ from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelmill.functions.columns import named
 from modelmill.sources import files

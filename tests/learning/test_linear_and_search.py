@@ -15,7 +15,8 @@ def test_an_exact_line_is_recovered_far_from_the_origin(spark):
 
 
 def test_constant_and_collinear_features_still_fit(spark):
-    rows = table(spark, "a double, b double, c double, y double", [(x, 2 * x, 0.1, 3.0 * x) for x in range(50)])
+    points = [(x, 2 * x, 0.1, 3.0 * x) for x in range(50)]
+    rows = table(spark, "a double, b double, c double, y double", points)
     model = LinearModel.fit(rows.repartition(7), ["a", "b", "c"], "y")
     assert model.weights["c"] == 0
     assert values(model.score(rows), "predicted") == pytest.approx(values(rows, "y"), abs=1e-9)

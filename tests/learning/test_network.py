@@ -8,7 +8,9 @@ from modelmill.learning.trained import TrainedNetwork
 @pytest.mark.parametrize(("loss", "outputs"), [(SQUARED, 1), (LOGISTIC, 3), (SOFTMAX, 3)])
 def test_gradients_equal_finite_differences(loss, outputs):
     generator = np.random.default_rng(0)
-    network = Network(loss, 2, (4, 3), outputs, wide_slots=5, embedding_slots=4, embedded_features=2, embedding_size=2)
+    network = Network(
+        loss, 2, (4, 3), outputs, wide_slots=5, embedding_slots=4, embedded_features=2, embedding_size=2
+    )
     weights = {name: generator.normal(size=shape) for name, shape in network.shapes().items()}
     label = generator.integers(0, 2, (6, outputs if loss == LOGISTIC else 1))
     slots = generator.integers(0, 4, (2, 6, 2))

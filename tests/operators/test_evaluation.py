@@ -14,11 +14,12 @@ from tests.support import NAN, assert_same_rows, table, tuples
 EXAMPLES = "group string, score double, label int"
 
 
-def test_the_roc_area_equals_counting_all_pairs(spark):
+@pytest.mark.parametrize("measure", [binary_metrics.ranking_metrics, binary_metrics.roc_metrics])
+def test_the_roc_area_equals_counting_all_pairs(spark, measure):
     generator = random.Random(0)
     scores = [generator.choice([0.0, 0.5, 1.0, generator.random()]) for _ in range(600)]
     rows = [(generator.choice([None, "a"]), score, int(generator.random() < score)) for score in scores]
-    found = binary_metrics.ranking_metrics(table(spark, EXAMPLES, rows), ["group"])
+    found = measure(table(spark, EXAMPLES, rows), ["group"])
     for group, area in tuples(found.select("group", "au_roc")):
         positive, negative = ([s for g, s, y in rows if (g, y) == (group, label)] for label in (1, 0))
         assert area == pytest.approx((np.sign(np.subtract.outer(positive, negative)).mean() + 1) / 2)
@@ -39,7 +40,12 @@ def test_a_null_value_is_a_slice_apart_from_the_overall_one(spark):
     found = binary_metrics.evaluate_slices(examples, specs, named=F.count("group"))
     assert_same_rows(
         tuples(found.select("slice_spec", "group", "example_count", "au_roc", "named")),
-        [("overall", None, 3, 1.0, 2), ("by", None, 1, None, 0), ("by", "a", 2, 1.0, 2), ("only_a", "a", 2, 1.0, 2)],
+        [
+            ("overall", None, 3, 1.0, 2),
+            ("by", None, 1, None, 0),
+            ("by", "a", 2, 1.0, 2),
+            ("only_a", "a", 2, 1.0, 2),
+        ],
     )
 
 
@@ -54,7 +60,8 @@ def test_a_score_counts_at_its_own_threshold_and_not_just_below(spark):
 def test_a_rule_without_a_candidate_gives_nulls(spark):
     examples = table(spark, EXAMPLES, [("a", 0.4, 0), ("a", 0.3, 1), ("a", 0.2, 0), ("b", 0.9, 0)])
     points = binary_metrics.operating_points(examples, ["group"]).select("rule_name", "threshold")
-    assert dict(tuples(points)) == {"confidence": None, "recall_at_precision": None, "precision_at_recall": 0.3}
+    expected = {"confidence": None, "recall_at_precision": None, "precision_at_recall": 0.3}
+    assert dict(tuples(points)) == expected
 
 
 def test_a_class_that_is_never_a_target_is_left_out_unless_listed(spark):

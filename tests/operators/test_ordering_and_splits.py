@@ -18,7 +18,7 @@ def test_top_per_group_keeps_the_first_rows_of_each(spark, limit):
 
 
 def test_running_totals_equal_a_plain_cumulative_sum(spark):
-    rows = spark.range(500).select("id", F.nullif(F.col("id") % 3, F.lit(0)).alias("g"), (F.col("id") % 7).alias("x"))
+    rows = spark.range(500).selectExpr("id", "nullif(id % 3, 0) AS g", "id % 7 AS x")
     totals = ordering.running_totals(rows, ["g"], ["id"], F.floor(F.col("id") / 37), ["x"])
     found = totals.toPandas().sort_values("id")
     by_group = found.groupby("g", dropna=False).x

@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from modelmill.operators import drift, profiling, validation
@@ -21,11 +20,11 @@ def test_an_overview_handles_any_column(spark):
         " (double('NaN'), array(1), NULL, NULL) AS t(`a.b`, list, pairs, flag)"
     )
     overview = profiling.table_overview(rows).drop("row_count", "missing_share")
-    assert tuples(overview) == [
+    assert sorted(tuples(overview)) == [
         ("a.b", "numeric", 1, 1),
+        ("flag", "boolean", 1, 2),
         ("list", "array", 1, 1),
         ("pairs", "map", 2, 1),
-        ("flag", "boolean", 1, 2),
     ]
     assert profiling.table_overview(rows.limit(0)).first().missing_share is None
 
@@ -72,7 +71,7 @@ def test_an_inferred_schema_validates_other_rows(spark, folder):
 def test_a_domain_is_kept_only_up_to_its_limit(spark):
     rows = table(spark, "few string, many string", [("b", "1"), ("a", "2"), ("a", "3")])
     inferred = validation.infer_constraints(rows, rows.columns, max_domain_size=2)
-    assert sorted(tuples(inferred.select("feature", "domain_values"))) == [("few", ["a", "b"]), ("many", None)]
+    assert dict(tuples(inferred.select("feature", "domain_values"))) == {"few": ["a", "b"], "many": None}
 
 
 def test_headers_are_compared_with_the_schema(spark):

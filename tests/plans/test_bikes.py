@@ -196,7 +196,8 @@ def _divergence(old, new):
 def test_only_drifted_versions_are_retrained_and_only_once(spark, tables, tmp_path):
     rides, folder = load_rides(spark, tables), str(tmp_path)
     decisions = retraining.retrain_on_drift(spark, rides, folder).collect()
-    durations = {name: finite_values(own) for name, own in rides_of(tables, "train").groupby("data_dir")[LABEL]}
+    by_version = rides_of(tables, "train").groupby("data_dir")[LABEL]
+    durations = {name: finite_values(own) for name, own in by_version}
     baseline = None
     for decision, (name, own) in zip(decisions, durations.items(), strict=True):
         divergence = baseline and _divergence(durations[baseline], own)
@@ -215,8 +216,10 @@ def test_a_baseline_is_compared_through_its_statistics_alone(spark, small_tables
     (strict,) = retraining.retrain_on_drift(spark, first, folder, thresholds={"rmse": 1}).collect()
     assert (strict.retrained, strict.published) == (True, False)
     same = first.withColumn("data_dir", F.lit("rides/copy/"))
-    (calm,) = retraining.retrain_on_drift(spark, same, folder, retraining.stats_path(folder, "rides/ds1/")).collect()
-    assert (calm.baseline_dir, calm.divergence, calm.retrained, calm.train_rmse) == ("rides/ds1/", 0, False, None)
+    baseline = retraining.stats_path(folder, "rides/ds1/")
+    (calm,) = retraining.retrain_on_drift(spark, same, folder, baseline).collect()
+    assert (calm.baseline_dir, calm.divergence) == ("rides/ds1/", 0)
+    assert (calm.retrained, calm.train_rmse) == (False, None)
 
 
 def test_the_chosen_model_beats_the_mean(spark, tables):

@@ -18,7 +18,8 @@ def test_inputs_are_assembled_from_the_ids_in_their_blocks(spark, rough_tables):
     ids = frame(rough_tables, sql.CATEGORY_INDEXES, "line_id")
     records = frame(rough_tables, sql.CENSUS_RECORDS, "line_id")
     assert sorted(assembled.index) == sorted(ids.index)
-    deep_blocks = {"workclass": 9, "education": 16, "marital_status": 7, "gender": 2, "relationship": 6, "race": 5}
+    deep_blocks = {"workclass": 9, "education": 16, "marital_status": 7, "gender": 2}
+    deep_blocks |= {"relationship": 6, "race": 5}
     wide_starts = {"gender_id": 0, "education_id": 2, "workclass_id": 18, "marital_status_id": 27}
     wide_starts |= {"relationship_id": 34, "age_bucket": 40}
     for line_id, row in assembled.iterrows():
@@ -26,7 +27,8 @@ def test_inputs_are_assembled_from_the_ids_in_their_blocks(spark, rough_tables):
         hot = [float(own[f"{name}_id"] == slot) for name, size in deep_blocks.items() for slot in range(size)]
         assert list(row.deep_input) == hot + records.loc[line_id, list(QUANTITIES)].tolist()
         assert np.concatenate(vectors.loc[line_id].tolist()).tolist() == hot
-        assert list(row.wide_listed) == [start + own[name] for name, start in wide_starts.items() if own[name] >= 0]
+        slots = [start + own[name] for name, start in wide_starts.items() if own[name] >= 0]
+        assert list(row.wide_listed) == slots
         blocks = np.searchsorted([51, 151, 251, 10_251, 1_010_251, 1_020_251], row.wide_hashed, "right")
         assert blocks.tolist() == [1, 2, 3, 4, 5]
 
@@ -58,16 +60,18 @@ def test_the_income_model_learns_and_scores_json_and_csv_alike(spark, tables, tm
     # This person is made up for the test.
     as_json = json.dumps({"age": 41, "workclass": " Private", "gender": " Female", "hours_per_week": "50"})
     as_csv = "41, Private,,,,,,,, Female,,,50,"
-    logits = [
-        values(training.score_instances(spark, f"{folder}/models", lines_of(spark, [text, "?"]), folder, kind), "logit")
-        for kind, text in (("json", as_json), ("csv", as_csv))
-    ]
+    logits = []
+    for kind, text in (("json", as_json), ("csv", as_csv)):
+        lines = lines_of(spark, [text, "?"])
+        scores = training.score_instances(spark, f"{folder}/models", lines, folder, kind)
+        logits.append(values(scores, "logit"))
     assert len(logits[0]) == 1 and logits[0] == logits[1]
 
 
 def test_each_trial_keeps_the_model_that_earned_its_accuracy(spark, tables, folder):
     trials = training.search_income_model(spark, *ingest.archived_splits(spark, tables), folder).collect()
-    assert [t.trial_rank for t in sorted(trials, key=lambda t: (-t.accuracy, t.trial_no))] == [1, 2, 3, 4, 5, 6]
+    trials.sort(key=lambda trial: (-trial.accuracy, trial.trial_no))
+    assert [trial.trial_rank for trial in trials] == [1, 2, 3, 4, 5, 6]
     for trial in trials:
         sizes = [int(trial.first_layer_size * trial.scale_factor**no) for no in range(trial.num_layers)]
         assert trial.hidden_units == [max(2, size) for size in sizes]
@@ -107,7 +111,8 @@ def test_any_table_gives_a_model_that_loads_and_is_explained(spark, tmp_path):
         thresholds={"au_roc": 0.99},
     )
     candidates = json.loads((tmp_path / "candidates.json").read_text())
-    assert [(c["family"], c["recall_at_precision"]) for c in candidates] == [("linear", 1), ("random_forest", 1)]
+    results = [(candidate["family"], candidate["recall_at_precision"]) for candidate in candidates]
+    assert results == [("linear", 1), ("random_forest", 1)]
     importances = dict(tuples(spark.read.parquet(f"{tmp_path}/importances")))
     assert set(importances) == {"kind", "noise"} and importances["kind"] > 10 * importances["noise"]
     again = load_published(spark, f"{tmp_path}/models").score(scored.select("key", "kind", "noise"))

@@ -12,7 +12,8 @@ def test_exported_label_lists_decode_back(spark, tmp_path):
     skipped = [None, {"description": "", "score": 0.5}, {"description": "nan", "score": NAN}]
     labels = skipped + [{"description": name, "score": score} for name, score in zip(names, scores)]
     rows = [{"message_id": 1, "num_media": 2, "label_annotations": labels}, {"message_id": 2}]
-    lines = messages.export_labels(spark, small_table(spark, rows * 2, messages.MESSAGE_SCHEMA), str(tmp_path))
+    delivered_twice = small_table(spark, rows * 2, messages.MESSAGE_SCHEMA)
+    lines = messages.export_labels(spark, delivered_twice, str(tmp_path))
 
     decoded = sorted(tuples(messages.read_exported_labels(spark, str(tmp_path))))
     assert decoded == [(1, 2, names, [3, 4, 5, 6], scores), (2, None, [], [], [])]

@@ -126,7 +126,8 @@ def test_quantile_buckets_have_exact_counts_and_decile_bounds(spark, rough_table
     for name, own in buckets.groupby("feature"):
         ascending = np.sort(np.nan_to_num(trips[name], posinf=0, neginf=0))
         bounds = own.upper_bound.dropna().to_numpy()
-        assert own.row_count.tolist() == np.diff([0, *np.searchsorted(ascending, bounds), len(trips)]).tolist()
+        counts = np.diff([0, *np.searchsorted(ascending, bounds), len(trips)])
+        assert own.row_count.tolist() == counts.tolist()
         for decile in range(1, 10):
             near = ascending[int((decile / 10 - 0.01) * len(trips)) : int((decile / 10 + 0.01) * len(trips))]
             assert np.isin(bounds, near).any()
@@ -147,7 +148,7 @@ def test_deciles_are_within_their_rank_error(spark, rough_tables):
 def test_the_overview_counts_missing_exactly_and_distinct_closely(spark, rough_tables):
     trips = frame(rough_tables, "FROM taxi_trips").replace([np.inf, -np.inf], np.nan)
     overview = quality.table_overview(spark, rough_tables).collect()
-    assert [row.column_name for row in overview] == list(trips.columns)
+    assert sorted(row.column_name for row in overview) == sorted(trips.columns)
     for row in overview:
         assert row.missing_count == trips[row.column_name].isna().sum()
         assert row.distinct_estimate == pytest.approx(trips[row.column_name].nunique(), rel=0.03)

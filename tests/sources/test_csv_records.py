@@ -48,7 +48,11 @@ def test_the_leftmost_fault_is_the_reason(spark):
 
 def test_accepted_lines_are_typed_and_defaulted(spark):
     decoded = _decode(spark, SCALARS, [' 7 ,"False","", a "b" ', '1,True,2.5,"x,""y"""', "1,True,0,"])
-    assert decoded == [(7, False, 1.0, ' a "b" ', None), (1, True, 2.5, 'x,"y"', None), (1, True, 0.0, None, None)]
+    assert decoded == [
+        (7, False, 1.0, ' a "b" ', None),
+        (1, True, 2.5, 'x,"y"', None),
+        (1, True, 0.0, None, None),
+    ]
 
 
 def test_another_delimiter_and_a_header(spark):

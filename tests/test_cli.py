@@ -22,7 +22,12 @@ def test_every_job_has_help(capsys):
         ("bikes-tune --rides r --working w", "space", '{"x": {"low": 1, "high": 2}}', {"x": Interval(1, 2)}),
         ("bikes-train --rides r --working w", "epochs", "3", 3),
         ("bikes-train --rides r", "working", "2024", "2024"),
-        ("images-score --images i --weights-path w --output o", "load-model", "modelmill.learning.backbones:load_onnx", load_onnx),
+        (
+            "images-score --images i --weights-path w --output o",
+            "load-model",
+            "modelmill.learning.backbones:load_onnx",
+            load_onnx,
+        ),
     ],
 )
 def test_options_become_the_arguments_that_jobs_take(command, option, text, expected):
