@@ -124,6 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
         description="Run one job. Paths, names and times are plain text, code is named as "
         "module:function, and every other value is JSON.",
     )
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
@@ -144,8 +145,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show the start of its result."""
     options = vars(build_parser().parse_args(arguments))
-    name = options.pop("job")
-    result = JOBS[name](build_session(f"modelmill {name}"), **options)
+    name, settings = options.pop("job"), dict(entry.split("=", 1) for entry in options.pop("conf"))
+    result = JOBS[name](build_session(f"modelmill {name}", settings=settings), **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):

@@ -43,7 +43,7 @@ def location_cross(start: Point, end: Point) -> Column:
 def _coarse_point(point: Point) -> Column:
     def shortened(name: str) -> Column:
         two_decimals = F.col(name).try_cast("decimal(38,2)").cast("string")
-        return F.rtrim(F.rtrim(two_decimals, F.lit("0")), F.lit("."))
+        return F.regexp_replace(two_decimals, r"\.00$|0$", "")
 
     latitude, longitude = map(shortened, point)
     return F.concat(F.lit("POINT("), longitude, F.lit(" "), latitude, F.lit(")"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -40,13 +40,15 @@ from modelmill.operators.regression_metrics import regression_metrics
 from modelmill.operators.transforms import FeatureTransform, Vocabulary, ZScore
 from modelmill.session import run_concurrently
 from modelmill.sources.datasets import NUMERIC, ColumnSpec
-from modelmill.sources.tables import spread
+from modelmill.sources.tables import materialize, spread
 
 REGRESSION_OBJECTIVES = ("rmse", "mae", "rmsle")
 _OPERATING_OBJECTIVES = ("recall_at_precision", "precision_at_recall")
 OBJECTIVES = (*REGRESSION_OBJECTIVES, "au_roc", "au_prc", "log_loss", *_OPERATING_OBJECTIVES)
 
 _VALIDATE_ONE_IN = 5
+# Candidates share rows that were encoded once; only the winner gets the transform put in front.
+_ALREADY_ENCODED = FeatureTransform({})
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,6 @@ class _Problem:
     """The shuffled rows to learn from, in the form that each family takes, and how to read them."""
 
     regression: bool
-    transform: FeatureTransform
     layout: InputLayout
     label_scaling: ZScore
     shuffled: TrainingSet
@@ -105,7 +106,7 @@ def _linear(problem: _Problem, penalty: float) -> Model:
     else:
         learner = LogisticRegression(regParam=penalty)
     stages = [*encoders, assembler, learner.setStandardization(False).setMaxIter(15)]
-    return MllibModel(problem.transform, Pipeline(stages=stages).fit(problem.shuffled.rows))
+    return MllibModel(_ALREADY_ENCODED, Pipeline(stages=stages).fit(problem.shuffled.rows))
 
 
 def _trees(regressor: type, classifier: type, problem: _Problem, **settings: Any) -> Model:
@@ -115,7 +116,7 @@ def _trees(regressor: type, classifier: type, problem: _Problem, **settings: Any
         minInstancesPerNode=10, seed=0, **settings
     )
     stages = [VectorAssembler(inputCols=inputs, outputCol="features"), learner]
-    return MllibModel(problem.transform, Pipeline(stages=stages).fit(problem.shuffled.rows))
+    return MllibModel(_ALREADY_ENCODED, Pipeline(stages=stages).fit(problem.shuffled.rows))
 
 
 def _wide_and_deep(problem: _Problem, hidden: Sequence[int], epochs: int) -> Model:
@@ -127,7 +128,7 @@ def _wide_and_deep(problem: _Problem, hidden: Sequence[int], epochs: int) -> Mod
     else:
         network = layout.network(LOGISTIC, hidden)
     (run,) = train(problem.shuffled, [Run(TrainedNetwork.untrained(network), 0.005)], epochs)
-    return TabularModel(problem.transform, layout, run.model)
+    return TabularModel(_ALREADY_ENCODED, layout, run.model)
 
 
 _FAMILIES: dict[str, Callable[..., Model]] = {
@@ -210,15 +211,15 @@ def select_model(
     row_count = learning.count()
     problem = _Problem(
         regression=objective in REGRESSION_OBJECTIVES,
-        transform=transform,
         layout=layout,
         label_scaling=fitted.steps["label"],
         shuffled=TrainingSet.prepare(examples, key, row_count=row_count),
     )
+    encoded = materialize(transform.apply(validation).select("label", *steps), "validation")
 
     def attempt(trial_no: int, family: str, settings: dict) -> tuple[Model, Trial]:
         model = _FAMILIES[family](problem, **settings)
-        metrics = measure(model.score(validation), F.col("label"), objective)
+        metrics = measure(model.score(encoded), F.col("label"), objective)
         return model, {"trial_no": trial_no, "family": family, "settings": settings, **metrics}
 
     # MLlib refuses to fit nothing, whereas an untrained network still gives a model to fail the gate.
@@ -226,7 +227,7 @@ def select_model(
     attempts = [partial(attempt, no, *entry) for no, entry in enumerate(candidates, 1)]
     models, trials = zip(*run_concurrently(spark, attempts, parallelism=len(attempts)))
     ranked = rank_trials(trials, objective, maximize=not lower_is_better(objective))
-    return models[ranked[0]["trial_no"] - 1], ranked
+    return replace(models[ranked[0]["trial_no"] - 1], transform=transform), ranked
 
 
 def feature_importances(

@@ -99,7 +99,9 @@ class TrainingSet:
         """
         spark = examples.sparkSession
         count = max(1, examples.count() if row_count is None else row_count)
-        tasks = min(math.ceil(count / min_task_rows), spark.sparkContext.defaultParallelism)
+        # Averaging adds no steps, so more rows go to longer tasks as well as to more of them.
+        shares = count / min_task_rows
+        tasks = math.ceil(min(shares, 4 * math.sqrt(shares), spark.sparkContext.defaultParallelism))
         parts = math.ceil(count / (tasks * min_task_rows * _MAX_TASK_GROWTH))
         task_rows = math.ceil(count / (tasks * parts))
         batch_size = min(max(task_rows // 64, 32), 512)
@@ -112,7 +114,7 @@ class TrainingSet:
             .sortWithinPartitions("part", draw)
         )
         rows = write_table(shuffled, scratch_folder(spark, "training-set"), ["part"])
-        by_part = [rows.where(F.col("part") == part) for part in range(parts)]
+        by_part = [rows.where(F.col("part") == part).coalesce(tasks) for part in range(parts)]
         return cls(rows, by_part, tasks, Pace(task_rows, batch_size, passes))
 
 

@@ -4,21 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelmill.functions.columns import column
+from modelmill.sources.tables import estimated_bytes
+
 # A key is hot when it holds more than this share of the rows, so there are at most 200 of them.
 HOT_SHARE = 0.005
 MAX_SALTS = 256
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`.
-
-    Estimates are tight for stored and in-memory tables, and err on the large side otherwise.
-    """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup_join(
@@ -54,8 +53,8 @@ def lookup_join(
     return salted_facts.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hashable_columns(rows: DataFrame) -> list[str]:
-    return [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    return [column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
 
 
 def null_safe_join(

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelmill.functions.hashing import seeded_hash
+from modelmill.sources.tables import estimated_bytes
 
 RANGES_PER_PARTITION = 8
 MAX_RANGES = 16_384
 MAX_SORTED_IN_ONE_TASK = 100_000
+_MIN_RANGE_BYTES = 2048
 _RANK_ERROR = 0.0002
 
 
@@ -115,7 +117,7 @@ def shuffled_positions(
 
 def with_quantile_range(rows: DataFrame, value: str, output: str) -> DataFrame:
     """Add ascending ranges of a finite column that hold equally many rows, however it is spread."""
-    ranges = range_count(rows)
+    ranges = min(range_count(rows), RANGES_PER_PARTITION + estimated_bytes(rows) // _MIN_RANGE_BYTES)
     shares = [number / ranges for number in range(1, ranges)]
     cuts = sorted(set(rows.approxQuantile(value, shares, 1 / ranges))) or [0.0]
     splits = [-math.inf, *cuts, math.inf]

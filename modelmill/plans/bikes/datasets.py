@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,11 +53,12 @@ def import_rides(
     files: Lines | None = None,
     overrides: datasets.Overrides = TYPE_OVERRIDES,
     target: str = LABEL,
-    time: str = "ts",
+    time: str | None = "ts",
+    field_names: Sequence[str] = tuple(RIDE_COLUMNS),
 ) -> DataFrame:
-    """Import a table, or headed ride files, as the dataset `name` under `root`.
+    """Import a table, or headed CSV files, as the dataset `name` under `root`.
 
-    Lines that do not split into a ride's fields are skipped.
+    Lines that do not split into `field_names` are skipped.
     """
     if (table is None) == (files is None):
         raise ValueError("give either a table or files")
@@ -65,11 +68,12 @@ def import_rides(
         records = read_lines(spark, files).where(~F.col("first_line"))
         fields = F.col("fields")
         rows = (
-            split_lines(records, len(RIDE_COLUMNS))
+            split_lines(records, len(field_names))
             .where(fields.isNotNull())
-            .select(*[fields[no].alias(field) for no, field in enumerate(RIDE_COLUMNS)])
+            .select(*[fields[no].alias(field) for no, field in enumerate(field_names)])
         )
-    return datasets.import_dataset(rows, root, name, overrides, {target: "target", time: "time"})
+    roles = {target: "target"} | ({time: "time"} if time else {})
+    return datasets.import_dataset(rows, root, name, overrides, roles)
 
 
 def write_halves(spark: SparkSession, rides: Source, output: str, time: str = "ts") -> DataFrame:

@@ -109,9 +109,9 @@ def train_from_shards(
 ) -> DataFrame:
     """Train on the latest shards with fresh random crops each epoch, until validation stalls.
 
-    Bad samples are skipped. Only the best epoch's checkpoint is kept, and it is published in
-    `<output>/models`, next to `history.json`, `metrics.json` and the CSV `confusion_matrix`.
-    Returns the scored test images.
+    Bad samples are skipped. Only the best epoch's checkpoint is kept; a stopped job resumes from
+    it, and in the end it is published in `<output>/models`, next to `history.json`, `metrics.json`
+    and the CSV `confusion_matrix`. Returns the scored test images.
     """
     shards = latest_version(spark, shard_folder)
     split = F.regexp_extract("shard_path", "([^/]+)/[^/]+$", 1).alias("split")
@@ -126,7 +126,8 @@ def train_from_shards(
     examples = _examples(learning, "pixels", "sample_key")
     data = TrainingSet.prepare(examples, "sample_key", PICTURES_PER_TASK)
     network = Network(SOFTMAX, PIXEL_BYTES, tuple(hidden_units), CLASS_COUNT)
-    run = Run(TrainedNetwork.untrained(network), learning_rate, checkpoint_folder=checkpoint_folder)
+    start, _ = checkpoints.resume_or_start(spark, checkpoint_folder, network, max_epochs)
+    run = Run(start, learning_rate, checkpoint_folder=checkpoint_folder)
     monitors = {"": data.rows, "val_": _examples(validation, "pixels")}
     augment = {"dense": resized_crop("dense", random_crop("sample_key", F.col("epoch")))}
     _, history = train_with_early_stopping(data, run, max_epochs, monitors, augment)

@@ -9,7 +9,7 @@ from modelmill.functions.text import base64_instance, base64_payload, last_segme
 from modelmill.operators import splits
 from modelmill.plans.issues.corpus import KEY, load_issues
 from modelmill.session import scratch_folder
-from modelmill.sources.tables import Source, read_source
+from modelmill.sources.tables import Source, read_source, replacing_writer
 
 PAGE_HOST = "forge.example/"
 API_ROOT = "https://api.forge.example/repos/"
@@ -23,7 +23,8 @@ def export_instances(spark: SparkSession, table: Source, payload: str, output: s
         .where(F.isnotnull(payload))
         .withColumns({"byte_length": F.length(content), "instance_json": base64_instance(content)})
     )
-    instances.select("instance_json").write.mode("overwrite").text(f"{output}/instances")
+    path = f"{output}/instances"
+    replacing_writer(instances.select("instance_json"), path).text(path)
     return instances
 
 

@@ -10,7 +10,7 @@ from modelmill.functions.histories import PATIENCE, early_stopping, last_value,
 from modelmill.operators.gates import Thresholds, failed_thresholds
 from modelmill.operators.ordering import top_per_group
 from modelmill.session import scratch_folder
-from modelmill.sources.tables import Source, load_table, read_source, write_table
+from modelmill.sources.tables import Source, load_table, read_source, replacing_writer, write_table
 
 HYPERPARAMETERS = ("num_hidden_layers", "hidden_size", "learning_rate")
 ERROR_GATE = '{"root_mean_squared_error": 2000, "mae": 480}'
@@ -68,7 +68,8 @@ def write_best_trials(
     ranking = write_table(best.select(*columns), f"{output}/ranking")
     in_order = F.sort_array(F.collect_list(F.struct("trial_rank", *HYPERPARAMETERS)))
     settings = ranking.groupBy("study_id").agg(in_order.alias("best_settings"))
-    settings.write.json(f"{output}/best_settings", mode="overwrite", ignoreNullFields=False)
+    path = f"{output}/best_settings"
+    replacing_writer(settings, path).json(path, ignoreNullFields=False)
     return ranking
 
 

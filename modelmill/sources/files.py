@@ -68,17 +68,22 @@ def rename(spark: SparkSession, folder: str, name: str, new_name: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file. A new file appears whole or not at all; an existing one is rewritten."""
-    folder, name = posixpath.split(path)
-    first_name = name if not content or exists(spark, path) else _draft_name(name)
-    system, location = _locate(spark, posixpath.join(folder, first_name))
-    stream = system.create(location, True)
+    """Write a small file. Readers see either all of it or what was there before."""
+    system, location = _locate(spark, path)
+    if not content:
+        system.create(location, True).close()
+        return
+    _, draft = _locate(spark, _draft_name(path))
+    stream = system.create(draft, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if first_name != name:
-        rename(spark, folder, first_name, name)
+    if system.exists(location) or not system.rename(draft, location):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileUtil.rename(system, draft, location, options)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

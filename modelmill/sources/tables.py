@@ -9,7 +9,7 @@ from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, TimestampType
@@ -22,6 +22,7 @@ from modelmill.sources import files
 Source = DataFrame | str
 
 _QUERY = re.compile(r"[\s(]*(?:select|with|from|table|values)\s", re.IGNORECASE)
+_SPARK_OUTPUT = re.compile(r"\.?part-|\w+=|_temporary|\.spark-staging")
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 # A group's folder is named by a readable part of its value and a digest that keeps it distinct.
@@ -62,6 +63,11 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate: tight for stored and in-memory tables, and high for others."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for costly per-row work.
 
@@ -73,11 +79,21 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at `path`, but no folder that holds anything else."""
+    spark = rows.sparkSession
+    if files.exists(spark, path) and not files.exists(spark, f"{path}/_SUCCESS"):
+        foreign = [name for name in files.list_names(spark, path) if not _SPARK_OUTPUT.match(name)]
+        if foreign:
+            raise FileExistsError(f"{path} holds {foreign[0]}, so it is not an output to replace")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: Any
 ) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return the written copy."""
-    rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    replacing_writer(rows, path).options(**options).parquet(path, partitionBy=list(partition_by))
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*map(column, rows.columns)) if partition_by else written
 
@@ -113,17 +129,15 @@ def write_groups(rows: DataFrame, path: str, group: str) -> DataFrame:
     """
     spark = rows.sparkSession
     foldered = rows.withColumn("folder", _group_name(F.col(group)))
-    foldered.write.option("partitionOverwriteMode", "dynamic").parquet(
-        path, mode="overwrite", partitionBy="folder"
-    )
+    writer = replacing_writer(foldered, path).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy="folder")
     return spark.read.schema(foldered.schema).parquet(path).select(*rows.columns)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write CSV files that each start with a header. Missing values are empty; none is trimmed."""
-    rows.write.partitionBy(*partition_by).csv(
+    replacing_writer(rows, path).partitionBy(*partition_by).csv(
         path,
-        mode="overwrite",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         emptyValue="",

@@ -83,3 +83,17 @@ def test_a_dataset_keeps_its_types_and_roles(spark, folder):
 def test_a_bad_import_is_refused(spark, folder, name, overrides, complaint):
     with pytest.raises(ValueError, match=complaint):
         datasets.import_dataset(table(spark, "y string", [("",)]), folder, name, overrides, {})
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        tables.write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_small_file_is_swapped_without_leftovers(spark, tmp_path):
+    for value in ({"long": "x" * 1000}, {"short": 1}):
+        files.write_json(spark, f"{tmp_path}/state.json", value)
+        assert files.read_json(spark, f"{tmp_path}/state.json") == value
+    assert files.list_names(spark, str(tmp_path)) == ["state.json"]
