@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -145,6 +146,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show the start of its result."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("modelmill").setLevel(logging.INFO)
     name, settings = options.pop("job"), dict(entry.split("=", 1) for entry in options.pop("conf"))
     result = JOBS[name](build_session(f"modelmill {name}", settings=settings), **options)
     if isinstance(result, StreamingQuery):

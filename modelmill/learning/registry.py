@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from modelmill.learning.families import MllibModel
 from modelmill.learning.linear import LinearModel
-from modelmill.learning.selection import MllibModel
 from modelmill.learning.tabular import TabularModel
 from modelmill.sources import files
 from modelmill.sources.versions import latest_version

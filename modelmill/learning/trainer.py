@@ -11,6 +11,7 @@ epoch and not once per trial.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -38,6 +39,8 @@ from modelmill.learning.trained import (
 from modelmill.session import scratch_folder
 from modelmill.sources.tables import write_table
 
+logger = logging.getLogger(__name__)
+
 _UPDATE_SCHEMA = "run long, task long, rows long, weights binary"
 _ERROR_SCHEMA = "run long, subset long, rows long, loss double, other double"
 
@@ -145,6 +148,7 @@ def train(
             if run.checkpoint_folder:
                 checkpoints.save_epoch(data.rows.sparkSession, model, run.checkpoint_folder)
             runs[number] = replace(run, model=model)
+            logger.info("run %d finished epoch %d %s", number, epoch, metrics or "")
     return runs
 
 

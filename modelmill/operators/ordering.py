@@ -19,6 +19,7 @@ from modelmill.sources.tables import estimated_bytes
 RANGES_PER_PARTITION = 8
 MAX_RANGES = 16_384
 MAX_SORTED_IN_ONE_TASK = 100_000
+_MAX_MERGED_ROWS = 50_000_000
 _MIN_RANGE_BYTES = 2048
 _RANK_ERROR = 0.0002
 
@@ -34,12 +35,22 @@ def hash_range(draw: Column, ranges: int) -> Column:
     return F.shiftright(draw, 64 - max(1, math.ceil(math.log2(ranges))))
 
 
+def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The first `limit` rows in an order.
+
+    Each task keeps its own first rows and one task merges those. Splits are combined beforehand, so
+    what that task receives is bounded and does not grow with the number of splits.
+    """
+    tasks = min(4 * rows.sparkSession.sparkContext.defaultParallelism, _MAX_MERGED_ROWS // (limit + 1))
+    return rows.coalesce(max(2, tasks)).orderBy(*order).limit(limit)
+
+
 def top_rows(
     rows: DataFrame, order: Sequence[Column | str], limit: int, position: str, start: int = 1
 ) -> DataFrame:
-    """The first `limit` rows, numbered. Each task keeps its own best, and only those are merged."""
+    """`first_rows`, numbered from `start` in the column `position`."""
     number = F.row_number().over(Window.orderBy(*order)) + (start - 1)
-    return rows.orderBy(*order).limit(limit).withColumn(position, number)
+    return first_rows(rows, order, limit).withColumn(position, number)
 
 
 def top_per_group(
@@ -148,4 +159,4 @@ def value_at_position(
                 rest, count = rest.where(part), size
                 break
             position -= size
-    return rest.orderBy(value).limit(position).agg(F.max(value)).first()[0]
+    return first_rows(rest, [value], position).agg(F.max(value)).first()[0]

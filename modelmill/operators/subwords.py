@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelmill.operators.ordering import top_rows
+from modelmill.operators.ordering import first_rows, top_rows
 from modelmill.sources.tables import materialize, write_report
 
 VOCABULARY_SIZE = 8192
@@ -51,7 +51,7 @@ def learn_vocabulary(
     singles = pieces.where(single)
     single_count = singles.count()
     order = [F.desc("frequency"), "piece"]
-    longer = pieces.where(~single).orderBy(*order).limit(max(0, size - single_count))
+    longer = first_rows(pieces.where(~single), order, max(0, size - single_count))
     kept = top_rows(singles.union(longer), order, max(size, single_count), "piece_id", start=0)
     return kept.select("piece", "piece_id", "frequency")
 

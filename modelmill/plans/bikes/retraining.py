@@ -6,6 +6,7 @@ file per version). A version that has a decision is never handled again.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import Any
 
@@ -24,6 +25,8 @@ from modelmill.sources import files
 from modelmill.sources.tables import Source, group_folder, read_source, small_table
 from modelmill.sources.versions import Version, next_version
 
+logger = logging.getLogger(__name__)
+
 Decision = dict[str, Any]
 
 NO_BASELINE = "none"
@@ -73,6 +76,7 @@ def retrain_on_drift(
             if decision["retrained"]:
                 decision |= _retrain(own, models, thresholds)
             files.write_json(spark, records[name], decision)
+            logger.info("decided %s", decision)
         else:
             decision = files.read_json(spark, records[name])
         if decision["retrained"]:

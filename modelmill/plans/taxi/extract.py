@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from modelmill.functions import hashing
 from modelmill.functions.times import Instant, calendar_fields, strictly_between
 from modelmill.operators import splits
+from modelmill.operators.ordering import first_rows
 from modelmill.plans.taxi.schema import KEY, START, TRIP_CSV, load_trips
 from modelmill.session import scratch_folder
 from modelmill.sources.tables import Source, read_csv, read_source, write_csv
@@ -71,7 +72,7 @@ def export_training_extract(
 
 def trial_extract(spark: SparkSession, source: Source, max_rows: int = 10_000) -> DataFrame:
     """The usable trips with the lowest keys from a table or query: the same ones on every run."""
-    return extract_trips(read_source(spark, source)).orderBy(KEY).limit(max_rows)
+    return first_rows(extract_trips(read_source(spark, source)), [KEY], max_rows)
 
 
 def taxi_training_extract(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -83,7 +83,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         hadoop = spark._jvm.org.apache.hadoop.fs
         options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileUtil.rename(system, draft, location, options)
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(system.makeQualified(draft), system.makeQualified(location), options)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -21,15 +21,18 @@ from pyspark.sql import functions as F
 from modelmill.functions.text import last_segment, matching_prefix
 from modelmill.session import scratch_folder
 from modelmill.sources import files
-from modelmill.sources.tables import load_table
+from modelmill.sources.tables import estimated_bytes, load_table
 
 Lines = DataFrame | str | Sequence[str]
 
 ARCHIVE_SCHEMA = "line_id long, feed string, file_path string, line_no long, line_text string"
 LINES_SCHEMA = "line_id long, file_path string, first_line boolean, line_text string"
-LINES_PER_PART = 200_000
 SPLIT_FILES = "{train,test}*"
 
+# A restored part has one core's share of the archive, within these numbers of lines.
+_PART_LINES = (2_000, 500_000)
+_STORED_BYTES_PER_LINE = 100
+
 
 def read_lines(
     spark: SparkSession,
@@ -99,14 +102,17 @@ def archived_lines(spark: SparkSession, tables: str, feed: str) -> DataFrame:
 
 
 def restore_files(
-    archive: DataFrame, folder: str, header: str | None = None, lines_per_part: int = LINES_PER_PART
+    archive: DataFrame, folder: str, header: str | None = None, lines_per_part: int | None = None
 ) -> int:
     """Write archived lines back as files, `<folder>/<part>/<file path>`, and count the files.
 
     A long file is cut into parts, so no task holds more than `lines_per_part` lines however
     uneven the files are. `header` opens each part that lacks the file's own first line.
     """
-    root = files.qualify(archive.sparkSession, folder)
+    spark = archive.sparkSession
+    root = files.qualify(spark, folder)
+    share = estimated_bytes(archive) / _STORED_BYTES_PER_LINE / spark.sparkContext.defaultParallelism
+    lines_per_part = lines_per_part or int(np.clip(share, *_PART_LINES))
 
     def write_part(part: pa.Table) -> pa.Table:
         part = part.sort_by("line_no")
@@ -121,7 +127,7 @@ def restore_files(
     part = F.floor((F.col("line_no") - 1) / lines_per_part).alias("part")
     parts = archive.select("file_path", part, "line_no", "line_text").groupBy("file_path", "part")
     written = parts.applyInArrow(write_part, "name string").count()
-    files.write_bytes(archive.sparkSession, f"{folder}/_SUCCESS", b"")
+    files.write_bytes(spark, f"{folder}/_SUCCESS", b"")
     return written
 
 

@@ -5,6 +5,7 @@ A version is filled first and committed last, so readers never see a half-writte
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass
 from typing import Protocol
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from modelmill.sources import files
 
+logger = logging.getLogger(__name__)
+
 _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
 
@@ -40,6 +43,7 @@ class Version:
         """Mark the version complete and, if it passed its gate, published. Safe to repeat."""
         for marker in (_COMPLETE, _PUBLISHED) if publish else (_COMPLETE,):
             files.write_bytes(spark, f"{self.folder}/{marker}", b"")
+        logger.info("%s is complete and %s", self.folder, "published" if publish else "held back")
 
 
 def _numbers(spark: SparkSession, root: str) -> list[int]:

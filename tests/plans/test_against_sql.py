@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, compared with DuckDB on the damaged tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from modelmill.plans import duckdb_sql as plans_sql
@@ -111,9 +113,22 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, rough_tables, query):
-    result = query(spark, rough_tables)
+def _compare(spark, tables, query):
+    result = query(spark, tables)
     for slow_step in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert slow_step not in plan_of(result)
-    assert_matches_sql(result, rough_tables, STATEMENTS[query])
+    assert_matches_sql(result, tables, STATEMENTS[query])
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough_tables):
+    """The selected comparisons, run side by side because one alone leaves most cores idle."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(_compare, spark, rough_tables, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(comparisons, query):
+    comparisons[query].result()
