@@ -34,6 +34,7 @@ from modelmill.streaming.core import Cadence
 
 JOBS: dict[str, Callable[..., Any]] = {
     "taxi-extract": extract.export_training_extract,
+    "taxi-trial": extract.trial_extract,
     "taxi-ingest": ingest.ingest_trip_files,
     "taxi-preprocess": preprocess.preprocess_table,
     "taxi-preprocess-files": preprocess.preprocess_files,
@@ -45,6 +46,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "bikes-build": rentals.build_ride_dataset,
     "bikes-refresh": rentals.refresh_trailing_window,
     "bikes-ingest": datasets.ingest_ride_files,
+    "bikes-add-version": datasets.add_version,
     "bikes-import": datasets.import_rides,
     "bikes-halves": datasets.write_halves,
     "bikes-profile": statistics.save_snapshots,
@@ -84,6 +86,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "transform": preprocess.apply_definition,
     "auto-model": auto_model.build_model,
     "evaluate": evaluation.write_sliced_metrics,
+    "compare": evaluation.compare_evaluated,
     "gate": evaluation.gate_classifiers,
     "export-instances": requests.export_instances,
     "stream-arrivals": file_events.start_run_requests,

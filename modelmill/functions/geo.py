@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelmill.functions.numbers import all_finite
+from modelmill.functions.numbers import all_finite, finite
 
 EARTH_RADIUS_METRES = 6_371_010.0
 
@@ -41,9 +41,16 @@ def location_cross(start: Point, end: Point) -> Column:
 
 
 def _coarse_point(point: Point) -> Column:
-    def shortened(name: str) -> Column:
-        two_decimals = F.col(name).try_cast("decimal(38,2)").cast("string")
-        return F.regexp_replace(two_decimals, r"\.00$|0$", "")
-
-    latitude, longitude = map(shortened, point)
+    latitude, longitude = map(_two_decimals, point)
     return F.concat(F.lit("POINT("), longitude, F.lit(" "), latitude, F.lit(")"))
+
+
+def _two_decimals(name: str) -> Column:
+    """Rounded half away from zero, without trailing zeros, a bare point or a minus on zero."""
+    size = F.abs(finite(name))
+    below = F.floor(size * 100)
+    # Comparing with the tie itself takes 1.005 to 1.01, although 1.005 * 100 is just below 100.5.
+    hundredths = F.try_add(below, (size >= (below + 0.5) / 100).cast("long"))
+    sign = F.when(F.col(name) <= -0.005, "-").otherwise("")
+    fractions = F.split(F.lit(" ".join(f".{no:02d}".rstrip("0.") for no in range(100))), " ")
+    return F.concat(sign, F.floor(hundredths / 100), fractions[(hundredths % 100).cast("int")])

@@ -48,8 +48,13 @@ def numeric_profile(rows: DataFrame, features: Sequence[str], by: Sequence[str]
 def count_per_bin(binned: DataFrame, keys: Sequence[str], bins: range) -> DataFrame:
     """Per key, `histogram`: the summed `weight` of each `bin_no` in `bins`, with zeros kept."""
     cells = binned.groupBy(*keys, "bin_no").agg(F.sum("weight").alias("weight"))
-    counts = [F.sum(F.when(F.col("bin_no") == no, F.col("weight")).otherwise(0)) for no in bins]
-    return cells.groupBy(*keys).agg(F.array(*counts).alias("histogram"))
+    entries = F.collect_list(F.when(F.isnotnull("bin_no"), F.struct("bin_no", "weight")))
+    histogram = F.transform(
+        F.sequence(F.lit(bins[0]), F.lit(bins[-1])),
+        lambda bin_no: F.coalesce(F.try_element_at("by_bin", bin_no), F.lit(0)),
+    )
+    by_bin = cells.groupBy(*keys).agg(F.map_from_entries(entries).alias("by_bin"))
+    return by_bin.select(*keys, histogram.alias("histogram"))
 
 
 def numeric_histograms(

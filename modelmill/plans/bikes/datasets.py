@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelmill.functions.text import last_segment
 from modelmill.operators import splits
 from modelmill.operators.cleaning import features_and_label
 from modelmill.operators.ordering import shuffled_positions
@@ -16,12 +17,13 @@ from modelmill.plans.bikes.schema import (
     RIDE_COLUMNS,
     RIDE_CSV,
     TYPE_OVERRIDES,
+    VERSION,
     load_rides,
     split_rows,
 )
 from modelmill.session import scratch_folder
 from modelmill.sources import datasets
-from modelmill.sources.csv_records import decode_lines, split_lines
+from modelmill.sources.csv_records import CsvSchema, Scalar, decode_lines, split_lines
 from modelmill.sources.landing import (
     SPLIT_FILES,
     Lines,
@@ -31,7 +33,7 @@ from modelmill.sources.landing import (
     restored_lines,
 )
 from modelmill.sources.quarantine import accepted, write_outcomes
-from modelmill.sources.tables import Source, read_source, write_table
+from modelmill.sources.tables import Source, group_folder, read_source, write_table
 
 
 def ingest_ride_files(spark: SparkSession, files: Lines, output: str) -> DataFrame:
@@ -45,6 +47,24 @@ def ingest_ride_files(spark: SparkSession, files: Lines, output: str) -> DataFra
     return accepted(write_outcomes(labelled, f"{output}/rides", ["split"]))
 
 
+def add_version(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Add a delivered folder of `train*` and `test*` files to the table `<output>/rides`.
+
+    That table, with one partition per data folder, is what the jobs for profiling, training and
+    retraining read. Empty fields stay null, so that profiles see them. Delivering a folder again
+    replaces its version, and its malformed lines lie under `<output>/deliveries`.
+    """
+    schema = CsvSchema([Scalar(name, kind) for name, kind in RIDE_COLUMNS.items()], header=True)
+    decoded = decode_lines(read_lines(spark, [data_dir], SPLIT_FILES), schema)
+    rides = accepted(write_outcomes(decoded, group_folder(f"{output}/deliveries", data_dir))).select(
+        F.col("line_id").alias(KEY),
+        F.lit(data_dir.rstrip("/") + "/").alias(VERSION),
+        last_segment("file_path").alias("file_name"),
+        *RIDE_COLUMNS,
+    )
+    return write_table(rides, f"{output}/rides", [VERSION], partitionOverwriteMode="dynamic")
+
+
 def import_rides(
     spark: SparkSession,
     name: str,

@@ -1,5 +1,7 @@
 """DuckDB statements of what the image queries return, to check them against."""
 
+from modelmill.plans.duckdb_sql import split_fields
+
 _DECODED_IMAGES = r"""
 SELECT image_uri, cls, ppm, CASE
     WHEN octet_length(ppm) = 3085 AND ppm[1:13] = 'P6\x0A32 32\x0A255\x0A'::BLOB
@@ -45,3 +47,15 @@ classes AS (SELECT DISTINCT model_name, cls AS answer FROM examples)
 SELECT model_name, cls AS target, answer AS predicted,
     count(*) FILTER (examples.predicted = answer) AS example_count
 FROM examples JOIN classes USING (model_name) GROUP BY model_name, cls, answer"""
+
+IMPORT_REPORT = f"""
+WITH listed AS (
+    SELECT fields[1] AS image_uri,
+        list_sort(list_distinct([nullif(trim(label, ' '), '') FOR label IN flatten(list(fields[2:]))]))
+            AS label_names
+    FROM (SELECT {split_fields("line_text")} AS fields FROM file_lines WHERE feed = 'manifest')
+    WHERE fields[1] <> '' GROUP BY 1)
+SELECT image_uri, label_names, octet_length(ppm)::INTEGER AS byte_length,
+    CASE WHEN ppm IS NULL THEN 'missing_file'
+        ELSE ['unlabeled', 'single_label', 'multi_label'][least(len(label_names), 2) + 1] END AS status
+FROM listed LEFT JOIN images USING (image_uri)"""

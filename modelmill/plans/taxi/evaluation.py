@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +74,19 @@ def write_sliced_metrics(
     return write_groups(metrics, f"{output}/slice_metrics", MODEL)
 
 
+def compare_evaluated(
+    spark: SparkSession,
+    slice_metrics: Source,
+    models: Mapping[str, str],
+    specs: Sequence[SliceSpec] = TRIP_SLICES,
+    metrics: Sequence[str] = ("accuracy", "log_loss"),
+) -> DataFrame:
+    """Line up the slice metrics that were written for two models, given by column suffix."""
+    written = read_source(spark, slice_metrics)
+    results = {suffix: written.where(F.col(MODEL) == name) for suffix, name in models.items()}
+    return compare_models(results, slice_keys(specs), metrics)
+
+
 def gate_classifiers(
     spark: SparkSession,
     examples: Source,
@@ -141,8 +154,7 @@ def model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = scratch_folder(spark, "model-comparison")
     examples = _examples(spark, sf_dir, "company")
     written = write_sliced_metrics(spark, examples, output, specs, ranking=False)
-    results = {name: written.where(F.col(MODEL) == f"tip_{name}") for name in ("month", "years")}
-    return compare_models(results, slice_keys(specs), ["accuracy", "log_loss"])
+    return compare_evaluated(spark, written, {"month": "tip_month", "years": "tip_years"}, specs)
 
 
 def custom_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -62,9 +62,9 @@ def test_distances_of_known_routes(spark):
 
 
 def test_routes_are_written_without_needless_characters(spark):
-    routes = [(38.519, -0.1, 38.5, -0.004), (100.0, 0.125, -10.0, -0.125), (1.0, NAN, 1.0, 1.0)]
+    routes = [(38.519, -0.1, 38.5, -0.004), (99.999, 1.005, -10.0, -0.125), (1.0, NAN, 1.0, 1.0)]
     assert values(table(spark, ROUTE, routes), geo.location_cross(START, END)) == [
         "POINT(-0.1 38.52)POINT(0 38.5)",
-        "POINT(0.13 100)POINT(-0.13 -10)",
+        "POINT(1.01 100)POINT(-0.13 -10)",
         None,
     ]

@@ -18,6 +18,7 @@ from modelmill.plans.census import features as census_features
 from modelmill.plans.census import ingest as census_ingest
 from modelmill.plans.images import duckdb_sql as image_sql
 from modelmill.plans.images import evaluation as image_evaluation
+from modelmill.plans.images import manifests as image_manifests
 from modelmill.plans.images import pixels as image_pixels
 from modelmill.plans.images import shards as image_shards
 from modelmill.plans.issues import corpus as issue_corpus
@@ -66,6 +67,7 @@ STATEMENTS = {
     feature_files.embedding_lookup: plans_sql.USER_VECTORS,
     image_evaluation.multiclass_metrics: image_sql.ACCURACY_AND_CROSS_ENTROPY,
     image_evaluation.confusion_matrix: image_sql.CONFUSION_GRIDS,
+    image_manifests.labeled_image_import: image_sql.IMPORT_REPORT,
     image_pixels.custom_model_score: image_sql.PROBE_SCORES,
     image_shards.tar_shard_scan: image_sql.SAMPLE_AUDIT,
     issue_corpus.text_pairs: issue_sql.TEXT_PAIRS,

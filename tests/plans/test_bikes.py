@@ -49,6 +49,19 @@ def test_the_built_dataset_reads_back_through_the_ingest(spark, rough_tables, fo
         rentals.build_ride_dataset(spark, log, weather.union(weather), folder)
 
 
+def test_delivered_folders_become_versions_that_are_checked_for_drift(spark, small_tables, folder):
+    log, weather = (load_table(spark, small_tables, name) for name in ("bike_rentals", "daily_weather"))
+    shorter = log.withColumn("duration", F.floor(F.col("duration") / 2))
+    sizes = {}
+    for name, source in (("a", log), ("b", log), ("c", log), ("c", shorter)):
+        data_dir = f"{folder}/{name}/rides/"
+        sizes[data_dir] = rentals.build_ride_dataset(spark, source, weather, f"{folder}/{name}").count()
+        rides = datasets.add_version(spark, data_dir, folder)
+    assert dict(tuples(rides.groupBy("data_dir").agg(F.count_distinct(KEY)))) == sizes
+    calls = statistics.gate_on_drift(spark, f"{folder}/rides", {LABEL: 0.01}).orderBy("data_dir")
+    assert values(calls, "retrain") == [True, False, True]
+
+
 def test_repeating_a_run_replaces_only_its_own_window(spark, tables, folder):
     log = load_table(spark, tables, "bike_rentals")
     first = rentals.refresh_trailing_window(spark, log, "2019-06-01", folder)

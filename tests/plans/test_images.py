@@ -8,23 +8,11 @@ import pytest
 
 from modelmill.functions.pictures import PPM_HEADER
 from modelmill.learning.backbones import load_onnx
-from modelmill.plans.duckdb_sql import split_fields
 from modelmill.plans.images import classifiers, manifests, pixels, shards
+from modelmill.plans.images.duckdb_sql import IMPORT_REPORT
 from modelmill.plans.images.pixels import KEY, load_images
 from modelmill.sources.versions import latest_version
-from tests.support import assert_binomial, assert_matches_sql, frame, table, tuples
-
-IMPORT_REPORT = f"""
-WITH listed AS (
-    SELECT fields[1] AS image_uri,
-        list_sort(list_distinct([nullif(trim(label, ' '), '') FOR label IN flatten(list(fields[2:]))]))
-            AS label_names
-    FROM (SELECT {split_fields("line_text")} AS fields FROM file_lines WHERE feed = 'manifest')
-    WHERE fields[1] <> '' GROUP BY 1)
-SELECT image_uri, label_names, octet_length(ppm) AS byte_length,
-    CASE WHEN ppm IS NULL THEN 'missing_file'
-        ELSE ['unlabeled', 'single_label', 'multi_label'][least(len(label_names), 2) + 1] END AS status
-FROM listed LEFT JOIN images USING (image_uri)"""
+from tests.support import assert_binomial, frame, table, tuples
 
 
 def _intact(tables):
@@ -139,10 +127,6 @@ def test_training_from_shards_keeps_the_epoch_of_lowest_validation_loss(spark, t
     assert grid[grid.target == grid.predicted].example_count.sum() == round(accuracy * len(scored))
 
 
-def test_manifests_are_merged_per_image(spark, rough_tables):
-    assert_matches_sql(manifests.labeled_image_import(spark, rough_tables), rough_tables, IMPORT_REPORT)
-
-
 def test_manifest_files_are_imported_as_a_named_dataset(spark, tmp_path):
     (tmp_path / "a.csv").write_text('one, b ,"a, z"\ngone,b\n"broken,b\n')
     (tmp_path / "b.csv").write_text("one,b,\ntwo\n,b\n")
