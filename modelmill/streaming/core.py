@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from modelmill.sources import files
-from modelmill.sources.tables import small_table
+from modelmill.sources.tables import estimated_bytes, small_table
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_STATE_PARTITION = 2**30
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -19,16 +25,24 @@ class Cadence:
     """When batches run and how much they take on.
 
     With an `interval`, such as "1 minute", a job keeps running. Without one it works through the
-    files that have arrived and then stops.
+    files that have arrived and then stops. `state_partitions` defaults to the session's shuffle
+    partitions; Spark fixes it for good when a job first starts.
     """
 
     interval: str | None = None
     files_per_batch: int = 10_000
+    state_partitions: int | None = None
 
 
-def table_stream_path(folder: str, name: str) -> str:
-    """A stored table as a stream source. As a glob, it may be a single file as well as a folder."""
-    return f"{folder}/{{{name}.parquet}}"
+def replay_table(
+    spark: SparkSession, folder: str, name: str, start: Callable[..., StreamingQuery], **arguments: Any
+) -> None:
+    """Stream the stored table `<folder>/<name>.parquet` through a job, with state sized to match."""
+    stored_bytes = estimated_bytes(spark.read.format("binaryFile").load(f"{folder}/{name}.parquet"))
+    partitions = max(spark.sparkContext.defaultParallelism, stored_bytes // _BYTES_PER_STATE_PARTITION)
+    # As a glob, the source may be a single file as well as a folder.
+    source = f"{folder}/{{{name}.parquet}}"
+    start(spark, source, cadence=Cadence(state_partitions=partitions), **arguments).awaitTermination()
 
 
 def read_arrivals(spark: SparkSession, source: str, schema: str, cadence: Cadence) -> DataFrame:
@@ -53,9 +67,17 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
-def _start(writer: DataStreamWriter, output: str, cadence: Cadence) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, output: str, cadence: Cadence) -> StreamingQuery:
     trigger = {"processingTime": cadence.interval} if cadence.interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+    # A query copies the session's settings as it starts, so the change is needed only that long.
+    with _STARTING:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, cadence.state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
 
 
 def append_to_table(
@@ -63,14 +85,15 @@ def append_to_table(
 ) -> StreamingQuery:
     """Append to `<output>/<name>`. The sink's own log makes each batch visible exactly once."""
     writer = stream.writeStream.format("parquet").option("path", f"{output}/{name}")
-    return _start(writer.partitionBy(*partition_by), output, cadence)
+    return _start(stream.sparkSession, writer.partitionBy(*partition_by), output, cadence)
 
 
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, cadence: Cadence
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to `handle`, which must be safe to repeat."""
-    return _start(stream.writeStream.outputMode("update").foreachBatch(handle), output, cadence)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return _start(stream.sparkSession, writer, output, cadence)
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:

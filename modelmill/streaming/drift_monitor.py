@@ -131,6 +131,6 @@ def read_decisions(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_drift_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The drift decision on every trigger file among the storage events."""
-    source, output = core.table_stream_path(sf_dir, "storage_events"), scratch_folder(spark, "monitor")
-    start_drift_monitor(spark, source, load_rides(spark, sf_dir), output).awaitTermination()
+    rides, output = load_rides(spark, sf_dir), scratch_folder(spark, "drift-monitor")
+    core.replay_table(spark, sf_dir, "storage_events", start_drift_monitor, rides=rides, output=output)
     return read_decisions(spark, output)

@@ -82,12 +82,12 @@ def read_catalog(spark: SparkSession, output: str) -> DataFrame:
 def stream_file_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One run request for each distinct storage event."""
     output = scratch_folder(spark, "file-arrivals")
-    start_run_requests(spark, core.table_stream_path(sf_dir, "storage_events"), output).awaitTermination()
+    core.replay_table(spark, sf_dir, "storage_events", start_run_requests, output=output)
     return read_run_requests(spark, output)
 
 
 def stream_file_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current version of every stored file."""
     output = scratch_folder(spark, "file-catalog")
-    start_catalog(spark, core.table_stream_path(sf_dir, "storage_events"), output).awaitTermination()
+    core.replay_table(spark, sf_dir, "storage_events", start_catalog, output=output)
     return read_catalog(spark, output)

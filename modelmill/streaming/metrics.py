@@ -86,6 +86,6 @@ def read_metrics(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_sliced_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each tip model's accuracy and log loss per day and company."""
-    source, output = core.table_stream_path(sf_dir, "prediction_log"), scratch_folder(spark, "metrics")
-    start_sliced_metrics(spark, source, load_trips(spark, sf_dir), output).awaitTermination()
+    trips, output = load_trips(spark, sf_dir), scratch_folder(spark, "live-metrics")
+    core.replay_table(spark, sf_dir, "prediction_log", start_sliced_metrics, trips=trips, output=output)
     return read_metrics(spark, output)

@@ -27,6 +27,6 @@ def read_replies(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_photo_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reply to every distinct message."""
-    source, output = core.table_stream_path(sf_dir, "photo_messages"), scratch_folder(spark, "replies")
-    start_replies(spark, source, output).awaitTermination()
+    output = scratch_folder(spark, "replies")
+    core.replay_table(spark, sf_dir, "photo_messages", start_replies, output=output)
     return read_replies(spark, output)

@@ -50,7 +50,8 @@ def read_answers(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The linear model's duration for every instance in the feed of requests."""
-    source, output = core.table_stream_path(sf_dir, "file_lines"), scratch_folder(spark, "scoring")
-    train_linear_model(spark, load_rides(spark, sf_dir), f"{output}/models")
-    start_scoring(spark, source, f"{output}/models", output).awaitTermination()
+    output = scratch_folder(spark, "scoring")
+    models = f"{output}/models"
+    train_linear_model(spark, load_rides(spark, sf_dir), models)
+    core.replay_table(spark, sf_dir, "file_lines", start_scoring, models=models, output=output)
     return accepted(read_answers(spark, output)).select("line_id", "instance_no", "predicted")

@@ -98,7 +98,7 @@ def test_scoring_answers_each_delivered_line_once(spark, rough_tables, tmp_path)
 
 def test_a_network_scores_a_stream_as_well(spark, small_tables, folder):
     train_duration_model(spark, load_rides(spark, small_tables), folder, epochs=1)
-    source = core.table_stream_path(small_tables, "file_lines")
-    scoring.start_scoring(spark, source, f"{folder}/models", folder).awaitTermination()
+    models = f"{folder}/models"
+    core.replay_table(spark, small_tables, "file_lines", scoring.start_scoring, models=models, output=folder)
     predicted = values(accepted(scoring.read_answers(spark, folder)), "predicted")
     assert len(predicted) == len(_expected_predictions(small_tables)) and np.isfinite(predicted).all()
