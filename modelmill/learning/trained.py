@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill.functions.columns import named
@@ -28,12 +28,15 @@ _VALUES_PER_SLICE = 2**20
 _FILE_NAME = "network.bin"
 
 
-def read_batch(columns: Mapping[str, pa.Array]) -> Batch:
+def input_columns(rows: DataFrame, **extra: Column) -> DataFrame:
+    """Only the columns that a task needs, so that no others are read or sent to it."""
+    return rows.select(*[name for name in Batch._fields if name in rows.columns], *named(extra))
+
+
+def read_batch(rows: pa.RecordBatch) -> Batch:
     """The columns `dense`, `wide`, `embedded` and `label` as matrices; only `dense` is required."""
-    dense = to_matrix(columns["dense"])
-    absent = np.empty((len(dense), 0), np.int32)
-    rest = (to_matrix(columns[name]) if name in columns else absent for name in Batch._fields[1:])
-    return Batch(dense, *rest)
+    absent = np.empty((len(rows), 0), np.int32)
+    return Batch(*(to_matrix(rows[name]) if name in rows.column_names else absent for name in Batch._fields))
 
 
 def as_network_input(batch: Batch) -> Batch:
@@ -76,7 +79,7 @@ class TrainedNetwork:
             single = unpack(network, shared.value)
             weights = {name: matrix.astype(np.float64) for name, matrix in single.items()}
             for rows in batches:
-                batch = read_batch(dict(zip(rows.type.names, rows.flatten())))
+                batch = read_batch(pa.RecordBatch.from_struct_array(rows))
                 parts = [network.predict(weights, part) for part in input_slices(batch)]
                 yield to_lists(np.concatenate(parts, dtype=np.float32).astype(np.float64))
 

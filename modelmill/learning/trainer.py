@@ -15,25 +15,24 @@ import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.functions.columns import named
 from modelmill.functions.hashing import seeded_hash
 from modelmill.functions.histories import PATIENCE
 from modelmill.learning import checkpoints
 from modelmill.learning.descent import Descent
-from modelmill.learning.network import SQUARED, Batch, Network, pack, unpack, weighted_sum
+from modelmill.learning.evaluation import evaluate
+from modelmill.learning.network import Network, pack, unpack, weighted_sum
 from modelmill.learning.trained import (
     MAX_NETWORK_BYTES,
     EpochMetrics,
     TrainedNetwork,
     as_network_input,
-    input_slices,
+    input_columns,
     read_batch,
 )
 from modelmill.session import scratch_folder
@@ -42,7 +41,6 @@ from modelmill.sources.tables import write_table
 logger = logging.getLogger(__name__)
 
 _UPDATE_SCHEMA = "run long, task long, rows long, weights binary"
-_ERROR_SCHEMA = "run long, subset long, rows long, loss double, other double"
 
 # No task, and not the application either, averages more weights than this at once.
 _MAX_MERGED_BYTES = 4 * MAX_NETWORK_BYTES
@@ -190,15 +188,6 @@ def _runs_for_one_scan(runs: Sequence[Run], epoch: int) -> list[int]:
     return due
 
 
-def _inputs(rows: DataFrame, **extra: Column) -> DataFrame:
-    """Only the columns that a task needs, so that no others are read or sent to it."""
-    return rows.select(*[name for name in Batch._fields if name in rows.columns], *named(extra))
-
-
-def _as_batch(rows: pa.RecordBatch) -> Batch:
-    return read_batch(dict(zip(rows.column_names, rows.columns)))
-
-
 def _descend(
     batches: Iterator[pa.RecordBatch],
     courses: Sequence[tuple[Network, float, list[int]]],
@@ -209,7 +198,7 @@ def _descend(
     descents = [Descent(net, unpack(net, packed)) for (net, _, _), packed in zip(courses, weights)]
     seen, task = 0, None
     for rows in batches:
-        batch, task = _as_batch(rows), rows["task"][0].as_py()
+        batch, task = read_batch(rows), rows["task"][0].as_py()
         for (_, learning_rate, seed), descent in zip(courses, descents):
             generator = np.random.default_rng([*seed, task, seen])
             order = np.concatenate([generator.permutation(len(rows)) for _ in range(pace.passes)])
@@ -239,7 +228,7 @@ def _descend_and_merge(rows: DataFrame, data: TrainingSet, runs: Sequence[Run])
     pace, networks = data.pace, [run.model.network for run in runs]
     shared = rows.sparkSession.sparkContext.broadcast([run.model.weights for run in runs])
     courses = [(run.model.network, run.learning_rate, [run.seed, run.epochs_done]) for run in runs]
-    updates = _inputs(rows, task=F.spark_partition_id()).mapInArrow(
+    updates = input_columns(rows, task=F.spark_partition_id()).mapInArrow(
         lambda batches: _descend(batches, courses, shared.value, pace), _UPDATE_SCHEMA
     )
     size = sum(network.size_in_bytes() for network in networks)
@@ -258,49 +247,3 @@ def _descend_and_merge(rows: DataFrame, data: TrainingSet, runs: Sequence[Run])
         weights = _average(own, networks)["weights"][0].as_py()
         merged[number] = replace(runs[number], model=replace(runs[number].model, weights=weights))
     return merged
-
-
-def evaluate(subsets: Mapping[str, DataFrame], models: Sequence[TrainedNetwork]) -> list[EpochMetrics]:
-    """Each model's metrics on all subsets in one job; None where there are no rows or it diverged."""
-    if not subsets:
-        return [{} for _ in models]
-
-    tagged = [_inputs(rows, subset=F.lit(no)) for no, rows in enumerate(subsets.values())]
-    networks = [model.network for model in models]
-    shared = tagged[0].sparkSession.sparkContext.broadcast([model.weights for model in models])
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = list(map(unpack, networks, shared.value))
-        for rows in batches:
-            batch, owners = _as_batch(rows), rows["subset"].to_numpy()
-            with np.errstate(over="ignore", invalid="ignore"):
-                sums = [
-                    (no, subset, len(part.dense), *network.error_sums(weights[no], part))
-                    for subset in np.unique(owners).tolist()
-                    for part in input_slices(batch.take(owners == subset))
-                    for no, network in enumerate(networks)
-                ]
-            yield pa.record_batch(list(zip(*sums)), ["run", "subset", "rows", "loss", "other"])
-
-    means = (
-        reduce(DataFrame.unionByName, tagged)
-        .mapInArrow(measure, _ERROR_SCHEMA)
-        .groupBy("run", "subset")
-        .agg(F.sum("loss") / F.sum("rows"), F.sum("other") / F.sum("rows"))
-    )
-    found = {(run, subset): (loss, other) for run, subset, loss, other in means.collect()}
-    shared.destroy()
-    return [
-        {
-            prefix + name: value if math.isfinite(value) else None
-            for subset, prefix in enumerate(subsets)
-            for name, value in _metrics(model.network, *found.get((run, subset), ())).items()
-        }
-        for run, model in enumerate(models)
-    ]
-
-
-def _metrics(network: Network, loss: float = math.nan, other: float = math.nan) -> dict[str, float]:
-    if network.loss == SQUARED:
-        return {"loss": loss, "mae": other, "rmse": math.sqrt(loss)}
-    return {"loss": loss, "accuracy": other}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill.learning.checkpoints import resume_or_start
+from modelmill.learning.evaluation import evaluate
 from modelmill.learning.network import LOGISTIC
 from modelmill.learning.search import (
     Interval,
@@ -19,7 +20,7 @@ from modelmill.learning.search import (
 )
 from modelmill.learning.tabular import InputLayout, TabularModel, decaying_layers
 from modelmill.learning.trained import TrainedNetwork
-from modelmill.learning.trainer import Run, TrainingSet, evaluate, train
+from modelmill.learning.trainer import Run, TrainingSet, train
 from modelmill.operators.cleaning import fill_missing
 from modelmill.operators.gates import lower_is_better
 from modelmill.operators.transforms import FeatureTransform, ZScore, fit_and_save

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.hashing import uniform
 from modelmill.learning import checkpoints, trainer
+from modelmill.learning.evaluation import evaluate
 from modelmill.learning.network import LOGISTIC, SQUARED, Network, unpack
 from modelmill.learning.trained import TrainedNetwork
-from modelmill.learning.trainer import Run, TrainingSet, evaluate, train, train_with_early_stopping
+from modelmill.learning.trainer import Run, TrainingSet, train, train_with_early_stopping
 from tests.support import values
 
 NETWORK = Network(LOGISTIC, dense_width=2, hidden=(16,))
