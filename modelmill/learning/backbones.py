@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelmill.functions.hashing import uniform
 from modelmill.functions.pictures import CHANNELS, SIDE, normalize
 from modelmill.functions.tensors import BatchFunction, apply_model
 from modelmill.sources import files
@@ -81,16 +82,19 @@ def _telling_patches(pixels: np.ndarray) -> np.ndarray:
     return np.take_along_axis(patches, by_contrast[:, ranks, None], axis=1).reshape(len(pixels), -1)
 
 
-def pretrain_patch_filters(pictures: DataFrame, pixels: str, filters: int = 48) -> bytes:
+def pretrain_patch_filters(pictures: DataFrame, key: str, pixels: str, filters: int = 48) -> bytes:
     """Learn convolution filters without labels, by k-means on patches (Coates and Ng, 2012)."""
-    if pictures.isEmpty():
-        return array_to_bytes(np.zeros((filters, _PATCH_VALUES), np.float32))
+    filters = min(filters, _PATCHES_PER_PICTURE * len(pictures.select(key).take(filters)))
+    if not filters:
+        return array_to_bytes(np.zeros((1, _PATCH_VALUES), np.float32))
     patch_no = F.explode(F.sequence(F.lit(0), F.lit(_PATCHES_PER_PICTURE - 1)))
     patch = F.slice("patches", F.col("patch_no") * _PATCH_VALUES + 1, _PATCH_VALUES)
+    # MLlib fails if it draws equal patches as starting centres, so a trace of noise sets them apart.
     patches = (
-        pictures.select(apply_model(lambda: _telling_patches, pixels).alias("patches"))
+        pictures.select(key, apply_model(lambda: _telling_patches, pixels).alias("patches"))
         .withColumn("patch_no", patch_no)
-        .select(array_to_vector(patch).alias("features"))
+        .withColumn("noise", 1e-6 * uniform(key, "patch_no"))
+        .select(array_to_vector(F.transform(patch, lambda x: x + F.col("noise"))).alias("features"))
     )
     clusters = KMeans(k=filters, maxIter=6, initMode="random", seed=0).fit(patches)
     centres = np.array(clusters.clusterCenters())

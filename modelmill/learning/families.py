@@ -51,7 +51,8 @@ class MllibModel:
         scored = self.stages.transform(self.transform.apply(rows))
         outputs = {"predicted": F.col("prediction")}
         if "rawPrediction" in scored.columns:
-            probability = vector_to_array("probability")[1]
+            # A classifier that never saw label 1 has no probability for it.
+            probability = F.zeroifnull(F.get(vector_to_array("probability"), 1))
             outputs = {"probability": probability, "predicted": decision(probability)}
         return scored.select(*rows.columns, *named(outputs))
 

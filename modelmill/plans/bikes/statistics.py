@@ -101,9 +101,11 @@ def bike_stats_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def feature_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A ten-bin histogram of every numeric column, per version."""
+    """A ten-bin histogram of every numeric column that has values, per version."""
     histograms = profiling.numeric_histograms(load_rides(spark, sf_dir), NUMBERS, [VERSION])
-    bins = histograms.drop("row_count").select("*", F.posexplode("histogram").alias("bin_no", "row_count"))
+    bins = histograms.where(F.isnotnull("min_value")).select(
+        VERSION, "feature", "min_value", "max_value", F.posexplode("histogram").alias("bin_no", "row_count")
+    )
     return bins.select(VERSION, "feature", "bin_no", "min_value", "max_value", "row_count")
 
 

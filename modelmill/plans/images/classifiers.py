@@ -171,6 +171,6 @@ def pretrained_image_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     images, folder = load_images(spark, sf_dir), scratch_folder(spark, "frozen-features")
     unlabelled = intact_pictures(spread(images).where(F.col("source_set") == "train"))
     weights_path = f"{folder}/filters.npy"
-    files.write_bytes(spark, weights_path, backbones.pretrain_patch_filters(unlabelled, "pixels"))
+    files.write_bytes(spark, weights_path, backbones.pretrain_patch_filters(unlabelled, KEY, "pixels"))
     scored = train_linear_head(spark, images, weights_path, folder, backbones.load_patch_filters)
     return scored.select(KEY, "cls", "probabilities", "predicted")

@@ -98,6 +98,12 @@ def test_profiling_a_version_again_leaves_the_others_alone(spark, small_tables,
     assert (after.count(), after.where(second).count()) == (len(before) - 17, 17)
 
 
+def test_a_column_without_values_has_no_histogram(spark, small_tables, folder):
+    rides = load_rides(spark, small_tables).withColumn("dewp", F.lit(float("nan")))
+    rides.write.parquet(f"{folder}/bike_rides.parquet")
+    assert set(values(statistics.feature_histograms(spark, folder), "feature")) == set(NUMBERS) - {"dewp"}
+
+
 def test_the_linear_model_equals_least_squares(spark, rough_tables):
     found = explanations.linear_regression(spark, rough_tables).toPandas()
     train, intercept, weights = least_squares(rough_tables, CONDITIONS)

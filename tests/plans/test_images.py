@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from modelmill.functions.pictures import PPM_HEADER
-from modelmill.learning.backbones import load_onnx
+from modelmill.learning.backbones import load_onnx, load_patch_filters, pretrain_patch_filters
 from modelmill.plans.images import classifiers, manifests, pixels, shards
 from modelmill.plans.images.duckdb_sql import IMPORT_REPORT
 from modelmill.plans.images.pixels import KEY, load_images
@@ -113,6 +113,13 @@ def test_classifiers_recognise_held_out_shapes(spark, tables, query):
     assert _accuracy(tables, scored, "probabilities") > 0.6
 
 
+@pytest.mark.parametrize("copies", [0, 1, 50])
+def test_filters_are_pretrained_even_on_copies_of_a_blank_picture(spark, copies):
+    pictures = table(spark, "id int, pixels binary", [(no, bytes(3072)) for no in range(copies)])
+    describe = load_patch_filters(pretrain_patch_filters(pictures, "id", "pixels"))
+    assert np.isfinite(describe(np.zeros((2, 3072), np.uint8))).all()
+
+
 def test_training_from_shards_keeps_the_epoch_of_lowest_validation_loss(spark, tables, tmp_path):
     folder = str(tmp_path)
     shards.prepare_shards(spark, load_images(spark, tables), f"{folder}/shards")

@@ -75,9 +75,11 @@ def _close(actual, expected) -> bool:
     return type(actual) is type(expected) and actual == expected
 
 
-def _sort_key(row: tuple) -> tuple[str, str]:
+def _sort_key(row: tuple) -> tuple[str, ...]:
+    """Exact values first, then doubles from coarse to fine, so rounding noise decides last."""
+    doubles = [value + 0.0 if isinstance(value, float) else NAN for value in row]
     exact = [value for value in row if not isinstance(value, float)]
-    return repr(exact), repr([f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row])
+    return repr(exact), repr([f"{value:.6g}" for value in doubles]), repr(doubles), repr(row)
 
 
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
