@@ -16,6 +16,7 @@ from modelmill.functions.columns import as_column
 Instant = datetime | str
 
 _EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def to_utc(instant: Instant) -> datetime:
@@ -31,21 +32,18 @@ def utc_literal(instant: Instant) -> Column:
 
 def utc_wall_clock(zoned: Column) -> Column:
     """A zoned timestamp as the zoneless one that shows its UTC time."""
-    return utc_literal(_EPOCH) + F.unix_micros(zoned) * F.expr("INTERVAL '0.000001' SECOND")
+    return utc_literal(_EPOCH) + F.unix_micros(zoned) * F.expr(_MICROSECOND)
 
 
-def _exact_seconds(timestamp: Column | str) -> Column:
-    return (as_column(timestamp) - utc_literal(_EPOCH)).cast("decimal(18,6)")
+def epoch_micros(timestamp: Column | str) -> Column:
+    """Microseconds since 1970."""
+    return F.call_function("div", as_column(timestamp) - utc_literal(_EPOCH), F.expr(_MICROSECOND))
 
 
 def epoch_seconds(timestamp: Column | str) -> Column:
     """Whole seconds since 1970; the fraction is cut off."""
-    return F.floor(_exact_seconds(timestamp)).cast("long")
-
-
-def epoch_micros(timestamp: Column | str) -> Column:
-    """Microseconds since 1970."""
-    return (_exact_seconds(timestamp) * 1_000_000).cast("long")
+    micros, per_second = epoch_micros(timestamp), F.lit(1_000_000)
+    return F.call_function("div", micros - F.pmod(micros, per_second), per_second)
 
 
 def calendar_fields(timestamp: Column | str, prefix: str) -> dict[str, Column]:

@@ -72,7 +72,8 @@ def export_training_extract(
 
 def trial_extract(spark: SparkSession, source: Source, max_rows: int = 10_000) -> DataFrame:
     """The usable trips with the lowest keys from a table or query: the same ones on every run."""
-    return first_rows(extract_trips(read_source(spark, source)), [KEY], max_rows)
+    usable = read_source(spark, source).where(F.isnotnull("pickup_latitude"))
+    return extract_trips(first_rows(usable, [KEY], max_rows))
 
 
 def taxi_training_extract(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -51,6 +51,11 @@ def read_lines(
     text = spark.read.text(
         paths, lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True
     )
+    return as_lines(text, path_of)
+
+
+def as_lines(text: DataFrame, path_of: Callable[[str], str] = unquote) -> DataFrame:
+    """Spark's text source, as a batch or a stream, as a table of lines."""
     blocks = text.select(
         F.concat_ws(" ", "_metadata.file_block_start", "_metadata.file_path").alias("block"),
         F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1))

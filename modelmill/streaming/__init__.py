@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over folders of arriving Parquet files.
+"""Structured Streaming jobs over folders of arriving files.
 
 Each `start_*` function returns the running query, and its `read_*` partner reads the result so far.
 A job keeps its progress in `<output>/checkpoint`: started again with the same output folder, it

@@ -10,9 +10,10 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from modelmill.sources import files
+from modelmill.sources.landing import as_lines
 from modelmill.sources.tables import estimated_bytes, small_table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -45,11 +46,19 @@ def replay_table(
     start(spark, source, cadence=Cadence(state_partitions=partitions), **arguments).awaitTermination()
 
 
+def _reader(spark: SparkSession, cadence: Cadence) -> DataStreamReader:
+    # By default, a file that is a week older than the newest one would be passed over.
+    return spark.readStream.options(maxFilesPerTrigger=cadence.files_per_batch, maxFileAge="36500d")
+
+
 def read_arrivals(spark: SparkSession, source: str, schema: str, cadence: Cadence) -> DataFrame:
     """The rows of the Parquet files that arrive in `source`."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", cadence.files_per_batch)
-    # By default, a file that is a week older than the newest one would be passed over.
-    return reader.option("maxFileAge", "36500d").parquet(source)
+    return _reader(spark, cadence).schema(schema).parquet(source)
+
+
+def read_arriving_lines(spark: SparkSession, source: str, cadence: Cadence) -> DataFrame:
+    """The lines of the text files that arrive in `source`."""
+    return as_lines(_reader(spark, cadence).text(source, lineSep="\n"))
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:

@@ -29,14 +29,18 @@ def start_scoring(
     models: str,
     output: str,
     cadence: Cadence = Cadence(),
-    feed: str = "requests",
+    feed: str | None = None,
 ) -> StreamingQuery:
-    """Score a feed of JSON request lines with the newest published model of any kind.
+    """Score arriving JSON requests with the newest published model of any kind.
 
-    Predictions and unreadable lines go to the accepted and the quarantined part of
+    `source` receives text files with one request per line or, given a `feed`, Parquet files of
+    archived lines. Predictions and unreadable lines go to the accepted and the quarantined part of
     `<output>/predictions`. Scoring keeps no state and needs no shuffle.
     """
-    lines = core.read_arrivals(spark, source, ARCHIVE_SCHEMA, cadence).where(F.col("feed") == feed)
+    if feed is None:
+        lines = core.read_arriving_lines(spark, source, cadence)
+    else:
+        lines = core.read_arrivals(spark, source, ARCHIVE_SCHEMA, cadence).where(F.col("feed") == feed)
     scored = load_published(spark, models).score(decode_instances(lines, REQUEST_COLUMNS))
     predicted = F.when(F.isnull("reject_reason"), F.col("predicted")).alias("predicted")
     answers = scored.select("line_id", "file_path", "instance_no", predicted, "line_text", "reject_reason")
@@ -53,5 +57,7 @@ def stream_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = scratch_folder(spark, "scoring")
     models = f"{output}/models"
     train_linear_model(spark, load_rides(spark, sf_dir), models)
-    core.replay_table(spark, sf_dir, "file_lines", start_scoring, models=models, output=output)
+    core.replay_table(
+        spark, sf_dir, "file_lines", start_scoring, models=models, output=output, feed="requests"
+    )
     return accepted(read_answers(spark, output)).select("line_id", "instance_no", "predicted")

@@ -11,7 +11,7 @@ from modelmill.plans.bikes.schema import CONDITIONS, load_rides
 from modelmill.plans.bikes.training import train_duration_model
 from modelmill.plans.duckdb_sql import REQUEST_INSTANCES
 from modelmill.sources.quarantine import accepted, quarantined
-from modelmill.streaming import core, drift_monitor, file_events, metrics, replies, scoring
+from modelmill.streaming import drift_monitor, file_events, metrics, replies, scoring
 from modelmill.streaming import duckdb_sql as sql
 from tests.plans.test_bikes import least_squares
 from tests.support import assert_matches_sql, frame, tuples, values
@@ -87,7 +87,7 @@ def test_scoring_answers_each_delivered_line_once(spark, rough_tables, tmp_path)
     output = _deliver_with_restarts(
         f"{rough_tables}/file_lines.parquet",
         tmp_path,
-        lambda source, output: scoring.start_scoring(spark, source, models, output),
+        lambda source, output: scoring.start_scoring(spark, source, models, output, feed="requests"),
     )
     deliveries = pq.read_table(tmp_path / "arrivals").to_pandas().line_id.value_counts()
     answers = scoring.read_answers(spark, output)
@@ -96,9 +96,16 @@ def test_scoring_answers_each_delivered_line_once(spark, rough_tables, tmp_path)
     assert quarantined(answers).count() > 0
 
 
-def test_a_network_scores_a_stream_as_well(spark, small_tables, folder):
-    train_duration_model(spark, load_rides(spark, small_tables), folder, epochs=1)
-    models = f"{folder}/models"
-    core.replay_table(spark, small_tables, "file_lines", scoring.start_scoring, models=models, output=folder)
-    predicted = values(accepted(scoring.read_answers(spark, folder)), "predicted")
-    assert len(predicted) == len(_expected_predictions(small_tables)) and np.isfinite(predicted).all()
+def test_a_network_scores_arriving_text_files(spark, small_tables, tmp_path):
+    folder, source = str(tmp_path), tmp_path / "requests"
+    train_duration_model(spark, load_rides(spark, small_tables), folder, epochs=3)
+    source.mkdir()
+    # These requests are made up for the test.
+    deliveries = ['{"euclidean": 100}\n{"cut', '{"instances": [{"euclidean": "100"}, {"euclidean": 8000}]}']
+    for number, text in enumerate(deliveries):
+        (source / f"{number}.json").write_text(text)
+        scoring.start_scoring(spark, str(source), f"{folder}/models", folder).awaitTermination()
+    answers = scoring.read_answers(spark, folder)
+    near, again, far = values(accepted(answers).orderBy("file_path", "instance_no"), "predicted")
+    assert near == again < far
+    assert values(quarantined(answers), "line_text") == ['{"cut']
