@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -84,6 +85,10 @@ class SubwordVocabulary:
         entries = [{"piece": piece, "piece_id": no} for no, piece in enumerate(self.pieces)]
         write_report(spark, entries, _SAVED_SCHEMA, path)
 
+    def fingerprint(self) -> str:
+        """A short digest that changes whenever a piece or its id does."""
+        return hashlib.sha256("\x00".join(self.pieces).encode()).hexdigest()[:16]
+
     def encode(self, words: Column) -> Column:
         """The ids of an array of words, each cut from the left into the longest known pieces.
 

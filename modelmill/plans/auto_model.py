@@ -54,6 +54,8 @@ def build_model(
     dataset = datasets.import_dataset(rows, f"{output}/datasets", name, types, roles)
 
     specs = {spec.column_name: spec for spec in datasets.column_specs(dataset)}
+    if specs[target].invalid_count and specs[target].inferred_type != datasets.NUMERIC:
+        raise ValueError(f"the target {target} must hold numbers; give two classes as 0 and 1")
     candidates = [feature for feature in specs if feature not in roles]
     features = [specs[feature] for feature in choose_features(candidates, include, exclude)]
     label = column(target)

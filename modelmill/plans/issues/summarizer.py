@@ -135,7 +135,8 @@ def train_summarizer(
 ) -> Version:
     """Train on a prepared corpus's train shards, from scratch or on top of a `checkpoint` folder.
 
-    Checkpoints go to `<working>/checkpoints` and the model to `<working>/models`.
+    Checkpoints go to `<working>/checkpoints` and the model to `<working>/models`. A checkpoint can
+    be continued only on a corpus with the vocabulary that it was trained on.
     """
     vocabulary = SubwordVocabulary.load(spark, f"{corpus}/vocabulary")
     pairs = read_corpus(spark, corpus).where(F.col("split") == "train")
@@ -150,8 +151,10 @@ def train_summarizer(
     examples = layout.examples(keyed, in_title, "word_key")
     data = TrainingSet.prepare(examples, "word_key", row_count=word_count or 0)
 
-    own = f"{working}/checkpoints"
-    start, last_epoch = resume_or_start(spark, own, layout.network(LOGISTIC, [16]), epochs, checkpoint)
+    # Weights mean nothing under other ids, so checkpoints are kept per vocabulary.
+    own = f"{working}/checkpoints/{vocabulary.fingerprint()}"
+    origin = checkpoint and f"{checkpoint}/{vocabulary.fingerprint()}"
+    start, last_epoch = resume_or_start(spark, own, layout.network(LOGISTIC, [16]), epochs, origin)
     (run,) = train(data, [Run(start, learning_rate=0.02, checkpoint_folder=own)], last_epoch)
     rater = TabularModel(_WORD_FEATURES, layout, run.model)
     model = Summarizer(vocabulary, rater, title_length=round(mean_length or 1))

@@ -117,3 +117,9 @@ def test_any_table_gives_a_model_that_loads_and_is_explained(spark, tmp_path):
     assert set(importances) == {"kind", "noise"} and importances["kind"] > 10 * importances["noise"]
     again = load_published(spark, f"{tmp_path}/models").score(scored.select("key", "kind", "noise"))
     assert tuples(again.select("key", "probability")) == tuples(scored.select("key", "probability"))
+
+
+def test_a_target_of_words_is_refused(spark, folder):
+    rows = spark.range(10).selectExpr("id", "id AS x", "if(id < 5, 'low', 'high') AS target")
+    with pytest.raises(ValueError, match="must hold numbers"):
+        auto_model.build_model(spark, rows, "id", "target", folder)

@@ -2,6 +2,7 @@ import csv
 import re
 
 import numpy as np
+import pytest
 
 from modelmill.plans.issues import corpus, requests, summarizer
 from modelmill.plans.issues import duckdb_sql as sql
@@ -91,3 +92,8 @@ def test_a_title_word_is_found_anywhere_in_a_body(spark, folder):
     unseen = table(spark, ISSUES, [(1, None, long_body), (2, None, " "), (3, None, None)])
     titles = summarizer.write_titles(spark, f"{folder}/models", unseen, folder)
     assert dict(tuples(titles)) == {1: "t977", 2: "", 3: ""}
+
+    other = f"{folder}/other"
+    corpus.prepare_corpus(spark, other, table(spark, ISSUES, [issue(1)]))
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        summarizer.train_summarizer(spark, other, other, checkpoint=f"{folder}/checkpoints")
