@@ -8,7 +8,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from modelmill.llm import arrays
 from modelmill.llm.cells import Cells, bucket_slices
@@ -47,12 +46,12 @@ def recurring_places(
     are settled before the shuffle: one witness goes to the hash's bucket and the places are spread
     by document. A bucket is folded block by block, so a fingerprint may be arbitrarily frequent.
     """
-    buckets = group_count(rows, expected, in_memory)
+    buckets = group_count(rows, expected, 2 * in_memory)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (part for batch in batches for part in fingerprint(batch))
         for block in arrays.gathered(found, in_memory):
-            yield _cells_by_bucket(Fingerprints(*block), buckets)
+            yield _cells(_with_repeats_settled(Fingerprints(*block)), buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
@@ -60,28 +59,33 @@ def recurring_places(
             hashes, keys, places = arrays.concatenate([*pending, block])
             repeated, witnesses = arrays.find_repeats(hashes)
             repeated |= hashes == _KNOWN
-            settled = repeated & (places != _NOWHERE)
-            yield _places_by_key(keys[settled], places[settled])
+            if (settled := repeated & (places != _NOWHERE)).any():
+                yield _cells(_known(keys[settled], places[settled]), buckets)
             repeated[witnesses], places[witnesses] = False, _NOWHERE
             pending = [(hashes[~repeated], keys[~repeated], places[~repeated])]
 
-    cells = rows.mapInArrow(deal, _CELLS)
-    parts = cells.groupBy("bucket").applyInArrow(count, "key long, places array<long>")
-    places = F.sort_array(F.flatten(F.collect_list("places")))
-    # Documents rarely meet twice in a task, so aggregating before the shuffle would only cost a sort.
-    return save_step(parts.repartition("key").groupBy("key").agg(places.alias("places")), "recurring")
+    by_hash = rows.mapInArrow(deal, _CELLS)
+    by_document = by_hash.groupBy("bucket").applyInArrow(count, _CELLS)
+    listed = by_document.groupBy("bucket").applyInArrow(_list_places, "key long, places array<long>")
+    return save_step(listed, "recurring")
 
 
-def _cells_by_bucket(block: Fingerprints, buckets: int) -> pa.RecordBatch:
-    repeated, witnesses = arrays.find_repeats(block.hashes)
-    hashes, keys, places, routes = arrays.concatenate([block, [field[witnesses] for field in block]])
-    places[len(repeated) :] = _NOWHERE
-    known = np.flatnonzero(repeated)
-    hashes[known], routes[known] = _KNOWN, arrays.mix(keys[known].view(np.uint64))
+def _known(keys: np.ndarray, places: np.ndarray) -> Fingerprints:
+    """Places that recur, routed by their document."""
+    return Fingerprints(np.full(len(keys), _KNOWN, np.uint64), keys, places, arrays.mix(keys.view(np.uint64)))
 
-    chosen = (routes % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(chosen, kind="stable")
-    hashes, keys, places, cells = hashes[order], keys[order], places[order], Cells()
+
+def _with_repeats_settled(block: Fingerprints) -> Fingerprints:
+    repeated, chosen = arrays.find_repeats(block.hashes)
+    singles, witnesses = (Fingerprints(*(field[which] for field in block)) for which in (~repeated, chosen))
+    witnesses.places[:] = _NOWHERE
+    return Fingerprints(*arrays.concatenate([singles, _known(block.keys[repeated], block.places[repeated]), witnesses]))
+
+
+def _cells(records: Fingerprints, buckets: int) -> pa.RecordBatch:
+    chosen = (records.routes % buckets).astype(np.min_scalar_type(buckets))
+    order, cells = np.argsort(chosen, kind="stable"), Cells()
+    hashes, keys, places = records.hashes[order], records.keys[order], records.places[order]
     return pa.RecordBatch.from_pylist(
         [
             {
@@ -103,8 +107,9 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[arrays.Fields]:
             yield hashes, cells.unpack_ascending(row["keys"]), cells.unpack(row["places"])
 
 
-def _places_by_key(keys: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(keys, kind="stable")
+def _list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _, keys, places = arrays.concatenate(_records(batches))
+    order = np.lexsort((places, keys))
     starts = np.flatnonzero(arrays.changes(keys[order]))
     lists = pa.ListArray.from_arrays(np.append(starts, len(keys)), places[order])
-    return pa.record_batch({"key": keys[order[starts]], "places": lists})
+    yield pa.record_batch({"key": keys[order[starts]], "places": lists})
