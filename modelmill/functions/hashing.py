@@ -6,6 +6,9 @@ any partitioning and when a lost task is run again.
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +38,14 @@ def hash_split(key: Column | str, one_in: int = 3, held_out: str = "eval") -> Co
     """`held_out` for one key in `one_in` and 'train' for the rest. A key never changes sides."""
     chosen = hash_bucket(key, buckets=one_in, seed=held_out) == 0
     return F.when(chosen, held_out).otherwise("train")
+
+
+def rows_digest(*columns: Column | str) -> Column:
+    """An aggregate that changes with the content of a group's rows, but not with their order."""
+    halves = [F.sum(F.hash(F.lit(seed), *columns)) for seed in range(2)]
+    return F.concat_ws(":", F.count("*"), *halves)
+
+
+def settings_digest(*values: object) -> str:
+    """A short digest of values that JSON can hold."""
+    return hashlib.sha256(json.dumps(values, sort_keys=True).encode()).hexdigest()[:16]

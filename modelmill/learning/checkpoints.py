@@ -26,6 +26,11 @@ def _names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if name.endswith(_SUFFIX) and not name.startswith(".")]
 
 
+def exist(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds a checkpoint."""
+    return bool(_names(spark, folder))
+
+
 def restore(spark: SparkSession, folder: str, network: Network | None = None) -> TrainedNetwork:
     """The folder's latest checkpoint. Weights that do not have the shape of `network` are refused."""
     names = _names(spark, folder)
@@ -35,19 +40,3 @@ def restore(spark: SparkSession, folder: str, network: Network | None = None) ->
     if network and (saved.network.loss, saved.network.shapes()) != (network.loss, network.shapes()):
         raise ValueError(f"the checkpoint in {folder} has the shape {saved.network}, not {network}")
     return saved
-
-
-def resume_or_start(
-    spark: SparkSession, folder: str, network: Network, epochs: int, warm_start: str | None = None
-) -> tuple[TrainedNetwork, int]:
-    """Where a job of `epochs` epochs stands, and how many epochs its model will have at the end.
-
-    The job starts from scratch or from the folder `warm_start`. Checkpoints in its own `folder`
-    mean that it was stopped, and it continues from the latest.
-    """
-    if warm_start is None:
-        origin = TrainedNetwork.untrained(network)
-    else:
-        origin = restore(spark, warm_start, network)
-    current = restore(spark, folder, network) if _names(spark, folder) else origin
-    return current, len(origin.history) + epochs

@@ -10,6 +10,8 @@ _MOMENTUM = 0.9
 _SQUARE_DECAY = 0.99
 _EPSILON = 1e-7
 _NEGLIGIBLE = 1e-20
+# A longer gradient is shortened to this, so that one outlier cannot swamp the running sums.
+_MAX_GRADIENT_NORM = 10.0
 
 # Table slots move faster than layers, because each is touched by few rows. Their accumulator
 # starts above zero, so the first rows of a rare category cannot pull its slot far.
@@ -30,6 +32,10 @@ class Descent:
         """Take one step against the batch's gradient."""
         self._steps += 1
         layers, tables = self.network.gradients(self.weights, batch)
+        norm = sum(np.vdot(gradient, gradient) for gradient in layers.values()) ** 0.5
+        if norm > _MAX_GRADIENT_NORM:
+            for gradient in layers.values():
+                gradient *= _MAX_GRADIENT_NORM / norm
         for name, gradient in layers.items():
             self._update_layer(name, gradient, rate)
         for name, (slots, gradient) in tables.items():

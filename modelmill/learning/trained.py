@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, field
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,6 @@ EpochMetrics = dict[str, float | None]
 # Every task holds a copy of the weights.
 MAX_NETWORK_BYTES = 128 * 2**20
 
-# Dense inputs are standardised, so anything beyond this is an outlier that would swamp a gradient.
-_INPUT_LIMIT = 10.0
 _VALUES_PER_SLICE = 2**20
 _FILE_NAME = "network.bin"
 
@@ -40,11 +39,13 @@ def read_batch(rows: pa.RecordBatch) -> Batch:
 
 
 def as_network_input(batch: Batch) -> Batch:
-    """Normalise raw pixel bytes, or clip other dense values, into single precision."""
+    """Dense values in single precision: pixel bytes normalised, and what is not finite there as zero."""
     if batch.dense.dtype == np.uint8:
         return batch._replace(dense=normalize(batch.dense))
-    clipped = np.fmax(np.fmin(batch.dense, _INPUT_LIMIT), -_INPUT_LIMIT)
-    return batch._replace(dense=clipped.astype(np.float32))
+    with np.errstate(over="ignore"):
+        dense = batch.dense.astype(np.float32)
+    dense[~np.isfinite(dense)] = 0
+    return batch._replace(dense=dense)
 
 
 def input_slices(batch: Batch) -> Iterator[Batch]:
@@ -56,11 +57,12 @@ def input_slices(batch: Batch) -> Iterator[Batch]:
 
 @dataclass(frozen=True)
 class TrainedNetwork:
-    """A network, its packed weights and the metrics of each epoch that led to them."""
+    """A network, its packed weights, each epoch's metrics, and the `recipe` of its latest training."""
 
     network: Network
     weights: bytes = field(repr=False)
     history: tuple[EpochMetrics, ...] = ()
+    recipe: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
     def untrained(cls, network: Network, seed: int = 0) -> TrainedNetwork:
@@ -87,7 +89,7 @@ class TrainedNetwork:
 
     def write(self, spark: SparkSession, path: str) -> None:
         """Write one file: a line of JSON that describes the network, then its weights."""
-        header = json.dumps({"network": asdict(self.network), "history": self.history})
+        header = json.dumps({"network": asdict(self.network), "history": self.history, "recipe": self.recipe})
         files.write_bytes(spark, path, header.encode() + b"\n" + self.weights)
 
     @classmethod
@@ -96,7 +98,7 @@ class TrainedNetwork:
         line, _, weights = files.read_bytes(spark, path).partition(b"\n")
         header = json.loads(line)
         shape = {**header["network"], "hidden": tuple(header["network"]["hidden"])}
-        return cls(Network(**shape), weights, tuple(header["history"]))
+        return cls(Network(**shape), weights, tuple(header["history"]), header.get("recipe", {}))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the network into a model's folder."""

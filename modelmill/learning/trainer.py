@@ -1,9 +1,10 @@
 """Data-parallel training by iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
-The examples are shuffled once into a written table. Each task then starts from the shared weights,
-descends on its own rows, and the results are averaged in a tree. An epoch over a large table is cut
-into several such merges, so that tasks stay short and do not drift apart. Tasks keep no state
-between merges: a lost executor costs only its running tasks, and a checkpoint needs only weights.
+The examples are dealt once, by a hash of their key, into written shares. Each replica then starts
+from the common weights, descends on one share, and the results are averaged in a tree. An epoch is
+one pass over all shares, in as many such merges as that takes. The weights depend on the examples
+and the `Schedule` alone, not on the cluster. Tasks keep no state between merges: a lost executor
+costs only its running tasks, and a checkpoint needs only weights.
 
 Several runs can share each scan, which is how a hyperparameter search reads its data once per
 epoch and not once per trial.
@@ -11,10 +12,13 @@ epoch and not once per trial.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,18 +40,18 @@ from modelmill.learning.trained import (
     read_batch,
 )
 from modelmill.session import scratch_folder
-from modelmill.sources.tables import write_table
+from modelmill.sources.tables import table_digest, write_table
 
 logger = logging.getLogger(__name__)
 
-_UPDATE_SCHEMA = "run long, task long, rows long, weights binary"
+_UPDATE_SCHEMA = "run long, replica long, rows long, weights binary"
 
 # No task, and not the application either, averages more weights than this at once.
 _MAX_MERGED_BYTES = 4 * MAX_NETWORK_BYTES
 _MAX_FAN_IN = 32
-# Between two merges a task works through at most this many times its minimum of rows.
-_MAX_TASK_GROWTH = 500
-# The rate falls linearly over a task's rows, down to this share of it.
+# A share is one row group, which Spark never divides among tasks.
+_ONE_ROW_GROUP = {"parquet.block.size": 2**30}
+# The rate falls linearly over a share, down to this share of it.
 _FINAL_RATE_SHARE = 0.02
 
 
@@ -67,56 +71,79 @@ class Run:
 
 
 @dataclass(frozen=True)
-class Pace:
-    """How a task works through its rows between two merges."""
+class Schedule:
+    """How an epoch is worked through, at every size of table and cluster.
 
-    task_rows: int
-    batch_size: int
-    passes: int
+    `replicas` tasks each take steps of `batch_size` rows over up to about `rows_per_merge` rows, which
+    they hold in memory, before their weights are averaged. Averaging adds no steps, so raise `replicas`
+    towards the number of cores only as far as each still gets some thousands of rows.
+    """
+
+    batch_size: int = 32
+    replicas: int = 4
+    rows_per_merge: int = 200_000
+
+    def __post_init__(self) -> None:
+        if min(self.batch_size, self.replicas, self.rows_per_merge) < 1:
+            raise ValueError(f"every part of {self} must be positive")
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Shuffled examples. Each of the `parts` is read by about `tasks` tasks between two merges."""
+    """Examples dealt into one share for each replica in each of an epoch's `merges`."""
 
     rows: DataFrame
-    parts: Sequence[DataFrame]
-    tasks: int
-    pace: Pace
+    merges: int
+    schedule: Schedule
 
     @classmethod
     def prepare(
-        cls,
-        examples: DataFrame,
-        key: str,
-        min_task_rows: int = 2000,
-        min_steps: int = 0,
-        row_count: int | None = None,
+        cls, examples: DataFrame, key: str, schedule: Schedule = Schedule(), row_count: int | None = None
     ) -> TrainingSet:
-        """Shuffle examples, which have a unique `key` and the columns that `read_batch` names.
+        """Deal out examples, which have a unique `key` and the columns that `read_batch` names.
 
-        A task with too few rows for `min_steps` steps goes over them several times in an epoch.
         An estimate of the `row_count` spares a pass over examples that are costly to compute.
         """
-        spark = examples.sparkSession
         count = max(1, examples.count() if row_count is None else row_count)
-        # Averaging adds no steps, so more rows go to longer tasks as well as to more of them.
-        shares = count / min_task_rows
-        tasks = math.ceil(min(shares, 4 * math.sqrt(shares), spark.sparkContext.defaultParallelism))
-        parts = math.ceil(count / (tasks * min_task_rows * _MAX_TASK_GROWTH))
-        task_rows = math.ceil(count / (tasks * parts))
-        batch_size = min(max(task_rows // 64, 32), 512)
-        passes = max(1, math.ceil(min_steps / math.ceil(task_rows / batch_size)))
-
-        draw = seeded_hash(key, seed="training")
-        shuffled = (
-            examples.repartition(tasks * parts, draw)
-            .withColumn("part", F.spark_partition_id() % parts)
-            .sortWithinPartitions("part", draw)
+        merges = math.ceil(count / (schedule.replicas * schedule.rows_per_merge))
+        draw, share = seeded_hash(key, seed="training"), F.spark_partition_id()
+        dealt = (
+            examples.repartition(schedule.replicas * merges, draw)
+            .withColumns({"merge": share % merges, "replica": F.floor(share / merges)})
+            .sortWithinPartitions("merge", draw)
         )
-        rows = write_table(shuffled, scratch_folder(spark, "training-set"), ["part"])
-        by_part = [rows.where(F.col("part") == part).coalesce(tasks) for part in range(parts)]
-        return cls(rows, by_part, tasks, Pace(task_rows, batch_size, passes))
+        folder = scratch_folder(examples.sparkSession, "training-set")
+        return cls(write_table(dealt, folder, ["merge"], **_ONE_ROW_GROUP), merges, schedule)
+
+    @cached_property
+    def recipe(self) -> dict[str, int | str]:
+        """The schedule and a digest of the examples, by which saved work is known to be about them."""
+        return {**asdict(self.schedule), "examples": table_digest(input_columns(self.rows))}
+
+
+def resume_or_start(
+    data: TrainingSet,
+    network: Network,
+    learning_rate: float,
+    epochs: int,
+    folder: str,
+    warm_start: str | None = None,
+) -> tuple[Run, int]:
+    """The run of a job of `epochs` epochs, and how many epochs its model will have at the end.
+
+    The job starts from scratch or from the checkpoint in `warm_start`. Checkpoints in its own `folder`
+    mean that it was stopped, and it continues from the latest. They are refused if the examples, the
+    schedule, the rate or the starting point have changed since.
+    """
+    spark = data.rows.sparkSession
+    start = checkpoints.restore(spark, warm_start, network) if warm_start else TrainedNetwork.untrained(network)
+    last_epoch = len(start.history) + epochs
+    recipe = {**data.recipe, "learning_rate": learning_rate, "start": hashlib.sha256(start.weights).hexdigest()}
+    if checkpoints.exist(spark, folder):
+        start = checkpoints.restore(spark, folder, network)
+        if changed := [name for name, value in recipe.items() if start.recipe.get(name) != value]:
+            raise ValueError(f"the checkpoints in {folder} differ in {changed}; give this job a new folder")
+    return Run(replace(start, recipe=recipe), learning_rate, checkpoint_folder=folder), last_epoch
 
 
 def train(
@@ -135,14 +162,15 @@ def train(
     while (epoch := min((run.epochs_done for run in runs), default=epochs)) < epochs:
         due = _runs_for_one_scan(runs, epoch)
         current = [runs[number] for number in due]
-        for part in np.random.default_rng(epoch).permutation(len(data.parts)):
-            rows = data.parts[part]
+        for merge in np.random.default_rng(epoch).permutation(data.merges).tolist():
+            rows = data.rows.where(F.col("merge") == merge)
             if augment:
                 rows = rows.withColumn("epoch", F.lit(epoch)).withColumns(dict(augment))
-            current = _descend_and_merge(rows, data, current)
+            current = _descend_and_merge(rows, data.schedule, current)
         measured = evaluate(monitors or {}, [run.model for run in current])
         for number, run, metrics in zip(due, current, measured):
-            model = replace(run.model, history=(*run.model.history, {"epoch": epoch, **metrics}))
+            recipe = {**run.model.recipe, **asdict(data.schedule), "learning_rate": run.learning_rate}
+            model = replace(run.model, history=(*run.model.history, {"epoch": epoch, **metrics}), recipe=recipe)
             if run.checkpoint_folder:
                 checkpoints.save_epoch(data.rows.sparkSession, model, run.checkpoint_folder)
             runs[number] = replace(run, model=model)
@@ -188,35 +216,41 @@ def _runs_for_one_scan(runs: Sequence[Run], epoch: int) -> list[int]:
     return due
 
 
+def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each replica that a task reads, however they were cut into batches."""
+
+    def runs_of(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        cuts = np.flatnonzero(np.diff(rows["replica"].to_numpy(), prepend=-1, append=-1))
+        return (rows[start:end] for start, end in pairwise(cuts.tolist()))
+
+    parts = (part for rows in batches for part in runs_of(rows))
+    for replica, own in groupby(parts, key=lambda part: part["replica"][0].as_py()):
+        yield replica, pa.concat_batches(list(own))
+
+
 def _descend(
     batches: Iterator[pa.RecordBatch],
     courses: Sequence[tuple[Network, float, list[int]]],
     weights: Sequence[bytes],
-    pace: Pace,
+    batch_size: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Advance each (network, learning rate, seed) over one task's rows; emit the new weights."""
-    descents = [Descent(net, unpack(net, packed)) for (net, _, _), packed in zip(courses, weights)]
-    seen, task = 0, None
-    for rows in batches:
-        batch, task = read_batch(rows), rows["task"][0].as_py()
-        for (_, learning_rate, seed), descent in zip(courses, descents):
-            generator = np.random.default_rng([*seed, task, seen])
-            order = np.concatenate([generator.permutation(len(rows)) for _ in range(pace.passes)])
-            for start in range(0, len(order), pace.batch_size):
-                progress = (seen + start / pace.passes) / pace.task_rows
-                rate = learning_rate * max(1 - progress, _FINAL_RATE_SHARE)
-                picked = as_network_input(batch.take(order[start : start + pace.batch_size]))
+    """Advance each (network, learning rate, seed) once over each share; emit the new weights."""
+    for replica, rows in _shares(batches):
+        share = read_batch(rows)
+        for number, ((network, learning_rate, seed), packed) in enumerate(zip(courses, weights)):
+            descent = Descent(network, unpack(network, packed))
+            order = np.random.default_rng([*seed, replica]).permutation(len(rows))
+            for start in range(0, len(rows), batch_size):
+                rate = learning_rate * max(1 - start / len(rows), _FINAL_RATE_SHARE)
                 with np.errstate(over="ignore", invalid="ignore"):
-                    descent.step(picked, rate)
-        seen += len(rows)
-    for number, descent in enumerate(descents if seen else ()):
-        update = {"run": number, "task": task, "rows": seen, "weights": pack(descent.weights)}
-        yield pa.RecordBatch.from_pylist([update])
+                    descent.step(as_network_input(share.take(order[start : start + batch_size])), rate)
+            update = {"run": number, "replica": replica, "rows": len(rows), "weights": pack(descent.weights)}
+            yield pa.RecordBatch.from_pylist([update])
 
 
 def _average(updates: pa.Table, networks: Sequence[Network]) -> pa.Table:
     """One run's updates as a single one, each weighted by the rows behind it."""
-    entries = updates.sort_by("task").to_pylist()
+    entries = updates.sort_by("replica").to_pylist()
     network = networks[entries[0]["run"]]
     rows = sum(entry["rows"] for entry in entries)
     with np.errstate(over="ignore", invalid="ignore"):
@@ -224,18 +258,18 @@ def _average(updates: pa.Table, networks: Sequence[Network]) -> pa.Table:
     return pa.Table.from_pylist([{**entries[0], "rows": rows, "weights": pack(mean)}])
 
 
-def _descend_and_merge(rows: DataFrame, data: TrainingSet, runs: Sequence[Run]) -> list[Run]:
-    pace, networks = data.pace, [run.model.network for run in runs]
+def _descend_and_merge(rows: DataFrame, schedule: Schedule, runs: Sequence[Run]) -> list[Run]:
+    batch_size, networks = schedule.batch_size, [run.model.network for run in runs]
     shared = rows.sparkSession.sparkContext.broadcast([run.model.weights for run in runs])
     courses = [(run.model.network, run.learning_rate, [run.seed, run.epochs_done]) for run in runs]
-    updates = input_columns(rows, task=F.spark_partition_id()).mapInArrow(
-        lambda batches: _descend(batches, courses, shared.value, pace), _UPDATE_SCHEMA
+    updates = input_columns(rows, replica=F.col("replica")).mapInArrow(
+        lambda batches: _descend(batches, courses, shared.value, batch_size), _UPDATE_SCHEMA
     )
     size = sum(network.size_in_bytes() for network in networks)
     fan_in = min(_MAX_MERGED_BYTES // size, _MAX_FAN_IN)
     span = fan_in
-    while span < data.tasks:
-        groups = updates.groupBy("run", F.floor(F.col("task") / span))
+    while span < schedule.replicas:
+        groups = updates.groupBy("run", F.floor(F.col("replica") / span))
         updates = groups.applyInArrow(lambda group: _average(group, networks), _UPDATE_SCHEMA)
         span *= fan_in
 

@@ -14,8 +14,8 @@ from modelmill.functions.pictures import PIXEL_BYTES
 from modelmill.functions.predictions import sigmoid
 from modelmill.learning.network import LOGISTIC, Network
 from modelmill.learning.trained import TrainedNetwork
-from modelmill.learning.trainer import Run, TrainingSet, train
-from modelmill.plans.images.classifiers import PICTURES_PER_TASK
+from modelmill.learning.trainer import Run, Schedule, TrainingSet, train
+from modelmill.plans.images.classifiers import PICTURE_SCHEDULE
 from modelmill.plans.images.pixels import KEY, intact_pictures, load_images
 from modelmill.session import scratch_folder
 from modelmill.sources import files
@@ -104,7 +104,8 @@ def train_on_manifests(
     dataset_name: str,
     model_name: str,
     output: str,
-    budget_epochs: int = 5,
+    budget_epochs: int = 12,
+    schedule: Schedule = PICTURE_SCHEDULE,
 ) -> DataFrame:
     """Import a dataset, learn its labels from the train images, and return the scored test images.
 
@@ -121,7 +122,7 @@ def train_on_manifests(
         raise ValueError(f"the train images have more than {MAX_LABELS} different labels")
     targets = F.transform(_literal(names), lambda n: F.array_contains("label_names", n).cast("byte"))
     examples = learning.select(KEY, F.col("pixels").alias("dense"), targets.alias("label"))
-    data = TrainingSet.prepare(examples, KEY, PICTURES_PER_TASK, min_steps=40)
+    data = TrainingSet.prepare(examples, KEY, schedule)
     network = Network(LOGISTIC, PIXEL_BYTES, hidden=(64,), outputs=len(names))
     (run,) = train(data, [Run(TrainedNetwork.untrained(network), learning_rate=0.01)], budget_epochs)
 

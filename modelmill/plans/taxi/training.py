@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelmill.learning.checkpoints import resume_or_start
 from modelmill.learning.evaluation import evaluate
 from modelmill.learning.network import LOGISTIC
 from modelmill.learning.tabular import InputLayout, TabularModel, decaying_layers
-from modelmill.learning.trainer import Run, TrainingSet, train
+from modelmill.learning.trainer import Schedule, TrainingSet, resume_or_start, train
 from modelmill.operators.transforms import (
     Definition,
     FeatureTransform,
@@ -24,10 +23,10 @@ from modelmill.plans.taxi.preprocess import LABEL, tip_features, write_transform
 from modelmill.plans.taxi.schema import KEY, TRIP_CSV, load_trips, tip_rule
 from modelmill.session import scratch_folder
 from modelmill.sources import files
-from modelmill.sources.csv_records import well_formed_records
+from modelmill.sources.csv_records import decode_lines
 from modelmill.sources.examples import read_examples
 from modelmill.sources.landing import Lines, archived_lines, read_lines
-from modelmill.sources.tables import write_table
+from modelmill.sources.quarantine import accepted, unless_rejected, write_outcomes
 from modelmill.sources.versions import Version, export_model, latest_version
 
 HIDDEN_UNITS = decaying_layers(first=100, count=4, factor=0.7)
@@ -59,6 +58,7 @@ def train_tip_model(
     epochs: int = 3,
     hidden_units: Sequence[int] = HIDDEN_UNITS,
     learning_rate: float = 0.03,
+    schedule: Schedule = Schedule(),
 ) -> Version:
     """Train on example shards and publish the model, with its transform, in `<output>/models`.
 
@@ -71,10 +71,10 @@ def train_tip_model(
     held_out = read_examples(spark, eval_shards, transform_folder)
 
     folder = f"{output}/checkpoints/{transform.fingerprint()}"
-    start, _ = resume_or_start(spark, folder, layout.network(LOGISTIC, hidden_units), epochs)
     key = learning.columns[0]
-    data = TrainingSet.prepare(layout.examples(learning, LABEL, key), key, min_steps=50)
-    (run,) = train(data, [Run(start, learning_rate, checkpoint_folder=folder)], epochs)
+    data = TrainingSet.prepare(layout.examples(learning, LABEL, key), key, schedule)
+    start, _ = resume_or_start(data, layout.network(LOGISTIC, hidden_units), learning_rate, epochs, folder)
+    (run,) = train(data, [start], epochs)
 
     (metrics,) = evaluate({"eval_": layout.examples(held_out, LABEL)}, [run.model])
     files.write_json(spark, f"{output}/metrics.json", metrics)
@@ -94,16 +94,19 @@ def preprocess_and_train(
 
 
 def score_trip_files(spark: SparkSession, models: str, trip_files: Lines, output: str) -> DataFrame:
-    """Score the trips in CSV files with the newest published model, into `<output>/scores`."""
+    """Score the trips in CSV files with the newest published model, into `<output>/scores`.
+
+    Malformed lines go to the quarantined part of that table.
+    """
     version = latest_version(spark, models)
-    trips = well_formed_records(read_lines(spark, trip_files), TRIP_CSV).drop("tips")
-    scores = (
-        TabularModel.load(spark, version.folder)
-        .score(trips)
-        .withColumn("model_version", F.lit(version.number).cast("long"))
-        .select("line_id", "file_path", "model_version", "logit", "probability", "predicted")
+    trips = decode_lines(read_lines(spark, trip_files), TRIP_CSV).drop("tips")
+    scored = TabularModel.load(spark, version.folder).score(trips)
+    scores = scored.select(
+        *["line_id", "file_path", "line_text", "reject_reason"],
+        F.lit(version.number).cast("long").alias("model_version"),
+        *map(unless_rejected, ["logit", "probability", "predicted"]),
     )
-    return write_table(scores, f"{output}/scores")
+    return accepted(write_outcomes(scores, f"{output}/scores"))
 
 
 def taxi_tip_train(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.sources.tables import write_table
 
 
+def unless_rejected(name: str) -> Column:
+    """A result column, left null for rejected lines."""
+    return F.when(F.isnull("reject_reason"), F.col(name)).alias(name)
+
+
 def with_outcome(decoded: DataFrame) -> DataFrame:
     """Mark each row 'accepted' or 'quarantined'. Only quarantined rows keep their raw text."""
     rejected = F.col("reject_reason").isNotNull()

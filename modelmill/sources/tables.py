@@ -7,6 +7,7 @@ import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, TimestampType
 
 from modelmill.functions.columns import column
+from modelmill.functions.hashing import rows_digest
 from modelmill.functions.times import utc_wall_clock
 from modelmill.session import run_concurrently, scratch_folder
 from modelmill.sources import files
@@ -68,6 +70,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def table_digest(rows: DataFrame) -> str:
+    """A text that changes with the content of a table, but not with its order or partitioning."""
+    return rows.agg(rows_digest(*map(column, rows.columns))).first()[0]
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for costly per-row work.
 
@@ -110,6 +117,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, label))
 
 
+def write_bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """`materialize` in buckets by `key`, so that later joins on it do not shuffle these rows.
+
+    Spark keeps buckets in its catalog, so the folder is registered there as a table of the same name.
+    """
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, label)
+    name, buckets = folder.rpartition("/")[2].replace("-", "_"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder)
+    return spark.table(name)
+
+
+def file_stamps(rows: DataFrame, partition: str) -> dict[str, str]:
+    """Digests of the names, sizes and times of a table's files, which are not read.
+
+    There is one per value of the `partition` column if the table is laid out by it, else one under ''.
+    """
+    if not (paths := rows.inputFiles()):
+        return {}
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths]
+    listing = rows.sparkSession.read.format("binaryFile").load(literal)
+    value = F.regexp_extract("path", f"/{partition}=([^/]*)/", 1)
+    stamps = listing.groupBy(value).agg(rows_digest("path", "length", "modificationTime"))
+    return {unquote(value): stamp for value, stamp in stamps.collect()}
+
+
 def _group_name(value: Column) -> Column:
     readable = F.substring(F.regexp_replace(value, _UNSAFE_IN_NAME, "_"), 1, _READABLE_LENGTH)
     return F.concat_ws("-", readable, F.substring(F.sha2(value, 256), 1, _DIGEST_LENGTH))

@@ -13,7 +13,7 @@ from modelmill.plans.feature_files import REQUEST_COLUMNS
 from modelmill.session import scratch_folder
 from modelmill.sources.json_instances import decode_instances
 from modelmill.sources.landing import ARCHIVE_SCHEMA
-from modelmill.sources.quarantine import accepted, with_outcome
+from modelmill.sources.quarantine import accepted, unless_rejected, with_outcome
 from modelmill.streaming import core
 from modelmill.streaming.core import Cadence
 
@@ -42,7 +42,7 @@ def start_scoring(
     else:
         lines = core.read_arrivals(spark, source, ARCHIVE_SCHEMA, cadence).where(F.col("feed") == feed)
     scored = load_published(spark, models).score(decode_instances(lines, REQUEST_COLUMNS))
-    predicted = F.when(F.isnull("reject_reason"), F.col("predicted")).alias("predicted")
+    predicted = unless_rejected("predicted")
     answers = scored.select("line_id", "file_path", "instance_no", predicted, "line_text", "reject_reason")
     return core.append_to_table(with_outcome(answers), output, "predictions", cadence, ["outcome"])
 

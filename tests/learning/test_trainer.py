@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from modelmill.functions.hashing import uniform
 from modelmill.learning import checkpoints, trainer
 from modelmill.learning.evaluation import evaluate
-from modelmill.learning.network import LOGISTIC, SQUARED, Network, unpack
+from modelmill.learning.network import LOGISTIC, SQUARED, Network, pack, unpack
 from modelmill.learning.trained import TrainedNetwork
-from modelmill.learning.trainer import Run, TrainingSet, train, train_with_early_stopping
-from tests.support import values
+from modelmill.learning.trainer import Run, Schedule, TrainingSet, resume_or_start, train, train_with_early_stopping
+from tests.support import INF, NAN, settings, table, values
 
 NETWORK = Network(LOGISTIC, dense_width=2, hidden=(16,))
+SCHEDULE = Schedule(batch_size=16, replicas=4)
 
 
 def _quadrants(spark, first, last):
@@ -22,13 +23,13 @@ def _quadrants(spark, first, last):
     return spark.range(first, last).select("id", F.array(x, y).alias("dense"), label)
 
 
-def _run(**settings):
-    return Run(TrainedNetwork.untrained(NETWORK), **{"learning_rate": 0.1, **settings})
+def _run(**chosen):
+    return Run(TrainedNetwork.untrained(NETWORK), **{"learning_rate": 0.1, **chosen})
 
 
 @pytest.fixture(scope="module")
 def data(spark):
-    return TrainingSet.prepare(_quadrants(spark, 0, 4000), "id", min_task_rows=1000, min_steps=60)
+    return TrainingSet.prepare(_quadrants(spark, 0, 4000), "id", SCHEDULE)
 
 
 @pytest.fixture(scope="module")
@@ -47,10 +48,11 @@ def test_averaged_tasks_learn_a_nonlinear_rule(data, held_out):
 
 
 def test_a_resumed_run_ends_where_an_unbroken_one_does(spark, data, folder):
-    train(data, [_run(checkpoint_folder=folder)], 1)
-    restored, last_epoch = checkpoints.resume_or_start(spark, folder, NETWORK, epochs=2)
-    assert (len(restored.history), last_epoch) == (1, 2)
-    resumed, unbroken = train(data, [replace(_run(), model=restored), _run()], last_epoch)
+    train(data, [resume_or_start(data, NETWORK, 0.1, 2, folder)[0]], 1)
+    restored, last_epoch = resume_or_start(data, NETWORK, 0.1, 2, folder)
+    assert (restored.epochs_done, last_epoch) == (1, 2)
+    assert restored.model.recipe.items() >= {"batch_size": 16, "replicas": 4, "learning_rate": 0.1}.items()
+    resumed, unbroken = train(data, [restored, _run()], last_epoch)
     for name, matrix in unpack(NETWORK, unbroken.model.weights).items():
         np.testing.assert_array_equal(unpack(NETWORK, resumed.model.weights)[name], matrix)
 
@@ -60,7 +62,7 @@ def test_a_checkpoint_of_another_shape_or_none_is_refused(spark, data, folder):
     with pytest.raises(ValueError, match="shape"):
         checkpoints.restore(spark, f"{folder}/first", replace(NETWORK, hidden=(8,)))
     with pytest.raises(FileNotFoundError):
-        checkpoints.resume_or_start(spark, folder, NETWORK, 1, warm_start=f"{folder}/absent")
+        resume_or_start(data, NETWORK, 0.1, 1, folder, warm_start=f"{folder}/absent")
 
 
 def test_merging_in_a_tree_gives_the_same_average(data, monkeypatch):
@@ -71,11 +73,43 @@ def test_merging_in_a_tree_gives_the_same_average(data, monkeypatch):
         np.testing.assert_allclose(unpack(NETWORK, tree.model.weights)[name], matrix, atol=1e-6)
 
 
-def test_a_long_epoch_is_cut_into_parts_that_cover_every_row(spark, held_out, monkeypatch):
-    monkeypatch.setattr(trainer, "_MAX_TASK_GROWTH", 1)
-    count = 3 * 300 * spark.sparkContext.defaultParallelism
-    data = TrainingSet.prepare(_quadrants(spark, 0, count), "id", min_task_rows=300, min_steps=60)
-    assert len(data.parts) == 3 and sum(part.count() for part in data.parts) == count
+def test_checkpoints_of_other_examples_or_settings_are_refused(spark, data, folder):
+    train(data, [resume_or_start(data, NETWORK, 0.1, 1, folder)[0]], 1)
+    with pytest.raises(ValueError, match="learning_rate"):
+        resume_or_start(data, NETWORK, 0.2, 1, folder)
+    with pytest.raises(ValueError, match="examples"):
+        resume_or_start(TrainingSet.prepare(_quadrants(spark, 1, 4001), "id", SCHEDULE), NETWORK, 0.1, 1, folder)
+
+
+def test_weights_do_not_depend_on_how_many_tasks_there_are(spark, data):
+    (usual,) = train(data, [_run()], 1)
+    one_task = {"spark.sql.files.minPartitionNum": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
+    spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    for changed in (one_task, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        with settings(spark, changed):
+            again = TrainingSet.prepare(_quadrants(spark, 0, 4000).repartition(3), "id", SCHEDULE)
+            assert train(again, [_run()], 1)[0].model.weights == usual.model.weights
+
+
+def test_large_inputs_count_in_full_and_missing_ones_as_zero(spark):
+    network = Network(SQUARED, dense_width=1)
+    weights = network.initial_weights(0)
+    weights["layer0"][0] = 1
+    rows = table(spark, "x double", [(5.0,), (12.0,), (400.0,), (NAN,), (-INF,), (None,)])
+    outputs = TrainedNetwork(network, pack(weights)).outputs({"dense": F.array("x")})
+    assert values(rows, outputs[0]) == [5, 12, 400, 0, 0, 0]
+
+
+def test_one_outlier_does_not_stall_learning(spark, held_out):
+    wild = F.when(F.col("id") % 500 == 0, F.array(F.lit(1e9), F.lit(1e9))).otherwise(F.col("dense"))
+    data = TrainingSet.prepare(_quadrants(spark, 0, 4000).withColumn("dense", wild), "id", SCHEDULE)
+    assert train(data, [_run()], 2, {"": held_out})[0].model.history[-1]["accuracy"] > 0.9
+
+
+def test_a_long_epoch_is_cut_into_merges_that_cover_every_row_once(spark, held_out):
+    data = TrainingSet.prepare(_quadrants(spark, 0, 12_000), "id", replace(SCHEDULE, rows_per_merge=1000))
+    assert data.merges == 3 and sorted(values(data.rows, "id")) == list(range(12_000))
+    assert data.rows.select("merge", "replica").distinct().count() == 12
     (run,) = train(data, [_run()], 1, {"": held_out})
     assert run.model.history[0]["accuracy"] > 0.9
 
