@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from modelmill.functions.hashing import uniform
 from modelmill.functions.pictures import CHANNELS, SIDE, normalize
-from modelmill.functions.tensors import BatchFunction, apply_model
+from modelmill.functions.tensors import ROWS_PER_SLICE, BatchFunction, apply_model, to_matrix
 from modelmill.sources import files
 
 Loader = Callable[[bytes], BatchFunction]
@@ -24,7 +22,6 @@ MAX_WEIGHT_BYTES = 2**30
 _PATCH_SIDE = 6
 _PATCH_STRIDE = 2
 _PATCH_VALUES = _PATCH_SIDE**2
-_PATCHES_PER_PICTURE = 8
 # Added to a patch's norm, so that nearly flat patches are not blown up into patterns.
 _CONTRAST_FLOOR = 0.3
 # A filter responds only to patches that resemble it by more than this cosine.
@@ -74,32 +71,36 @@ def _patches(pixels: np.ndarray) -> np.ndarray:
     return centred / (np.linalg.norm(centred, axis=3, keepdims=True) + _CONTRAST_FLOOR)
 
 
-def _telling_patches(pixels: np.ndarray) -> np.ndarray:
-    """A few patches of each picture, spread evenly over the third with the most contrast."""
-    patches = _patches(pixels).reshape(len(pixels), -1, _PATCH_VALUES)
-    by_contrast = np.argsort(-np.linalg.norm(patches, axis=2), axis=1, kind="stable")
-    ranks = np.linspace(0, patches.shape[1] // 3, _PATCHES_PER_PICTURE).astype(int)
-    return np.take_along_axis(patches, by_contrast[:, ranks, None], axis=1).reshape(len(pixels), -1)
-
-
-def pretrain_patch_filters(pictures: DataFrame, key: str, pixels: str, filters: int = 48) -> bytes:
-    """Learn convolution filters without labels, by k-means on patches (Coates and Ng, 2012)."""
-    filters = min(filters, _PATCHES_PER_PICTURE * len(pictures.select(key).take(filters)))
-    if not filters:
-        return array_to_bytes(np.zeros((1, _PATCH_VALUES), np.float32))
-    patch_no = F.explode(F.sequence(F.lit(0), F.lit(_PATCHES_PER_PICTURE - 1)))
-    patch = F.slice("patches", F.col("patch_no") * _PATCH_VALUES + 1, _PATCH_VALUES)
-    # MLlib fails if it draws equal patches as starting centres, so a trace of noise sets them apart.
-    patches = (
-        pictures.select(key, apply_model(lambda: _telling_patches, pixels).alias("patches"))
-        .withColumn("patch_no", patch_no)
-        .withColumn("noise", 1e-6 * uniform(key, "patch_no"))
-        .select(array_to_vector(F.transform(patch, lambda x: x + F.col("noise"))).alias("features"))
-    )
-    clusters = KMeans(k=filters, maxIter=6, initMode="random", seed=0).fit(patches)
-    centres = np.array(clusters.clusterCenters())
-    norms = np.linalg.norm(centres, axis=1, keepdims=True)
-    return array_to_bytes((centres / np.maximum(norms, 1e-9)).astype(np.float32))
+def _patch_sums(filters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per filter, the sum of the patches that resemble it most, each weighted by that likeness."""
+    sums = np.zeros(filters.shape)
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_PER_SLICE):
+            patches = _patches(to_matrix(batch[0][start : start + ROWS_PER_SLICE])).reshape(-1, _PATCH_VALUES)
+            likeness = patches @ filters.T
+            likeness *= likeness == likeness.max(axis=1, keepdims=True)
+            sums += likeness.T @ patches
+    yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
+
+
+def pretrain_patch_filters(pictures: DataFrame, pixels: str, filters: int = 48, tolerance: float = 0.02) -> bytes:
+    """Learn convolution filters without labels, by spherical k-means (Coates and Ng, 2012).
+
+    Every pass reads every patch of every picture. Passes end when one explains less than `tolerance`
+    more than the one before. A filter that no patch resembles keeps its random start.
+    """
+    directions, explained = np.random.default_rng(0).normal(size=(filters, _PATCH_VALUES)), 0.0
+    directions = (directions / np.linalg.norm(directions, axis=1, keepdims=True)).astype(np.float32)
+    while True:
+        parts = pictures.select(pixels).mapInArrow(partial(_patch_sums, directions), "cell long, total double")
+        sums = np.zeros(directions.shape)
+        for cell, total in parts.groupBy("cell").sum("total").collect():
+            sums.flat[cell] = total
+        norms = np.linalg.norm(sums, axis=1, keepdims=True)
+        directions = np.where(norms > 0, sums / np.maximum(norms, 1e-30), directions).astype(np.float32)
+        if norms.sum() <= (1 + tolerance) * explained:
+            return array_to_bytes(directions)
+        explained = norms.sum()
 
 
 def load_patch_filters(weights: bytes) -> BatchFunction:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelmill.functions.numbers import is_finite
 from modelmill.functions.pictures import PIXEL_BYTES, random_crop, resized_crop
 from modelmill.functions.predictions import argmax, softmax
 from modelmill.learning import backbones, checkpoints
-from modelmill.learning.network import SOFTMAX, Network
+from modelmill.learning.network import SOFTMAX, Network, pack, unpack
 from modelmill.learning.trained import TrainedNetwork
-from modelmill.learning.trainer import Run, TrainingSet, train, train_with_early_stopping
+from modelmill.learning.trainer import Run, Schedule, TrainingSet, resume_or_start, train, train_with_early_stopping
 from modelmill.operators.multiclass_metrics import confusion_matrix, multiclass_metrics
 from modelmill.plans.images.pixels import (
     CLASS_COUNT,
@@ -24,11 +27,12 @@ from modelmill.plans.images.pixels import (
 from modelmill.plans.images.shards import prepare_shards, read_index, read_samples
 from modelmill.session import scratch_folder
 from modelmill.sources import files
-from modelmill.sources.tables import Source, read_source, spread, write_csv, write_table
-from modelmill.sources.versions import export_model, latest_version
+from modelmill.sources.tables import Source, materialize, read_source, spread, write_csv, write_table
+from modelmill.sources.versions import Version, export_model, latest_version, next_version
 
-# A picture is a few hundred times the work of a table row, so tasks get fewer of them.
-PICTURES_PER_TASK = 250
+# A picture is a few hundred times the work of a table row, so steps and shares get fewer of them.
+PICTURE_SCHEDULE = Schedule(batch_size=8, replicas=4, rows_per_merge=16_000)
+BACKBONE_FILE = "filters.npy"
 
 
 def _examples(rows: DataFrame, inputs: str, *keep: str) -> DataFrame:
@@ -47,14 +51,15 @@ def _export_and_test(model: TrainedNetwork, test: DataFrame, inputs: str, output
     return scores.withColumn("probabilities", probabilities).withColumn("predicted", argmax("class_logits"))
 
 
-def _fit_classifier(
-    rows: DataFrame, inputs: str, network: Network, output: str, epochs: int, learning_rate: float
-) -> DataFrame:
+def _train_and_test_sets(rows: DataFrame, inputs: str) -> tuple[DataFrame, DataFrame]:
     labelled = with_known_class(rows)
     learning, test = (labelled.where(F.col("source_set") == name) for name in ("train", "test"))
-    data = TrainingSet.prepare(_examples(learning, inputs, KEY), KEY, PICTURES_PER_TASK, min_steps=40)
-    (run,) = train(data, [Run(TrainedNetwork.untrained(network), learning_rate)], epochs)
-    return _export_and_test(run.model, test.select(KEY, "cls", inputs), inputs, output)
+    return learning, test.select(KEY, "cls", inputs)
+
+
+def _fit(examples: DataFrame, network: Network, epochs: int, learning_rate: float, schedule: Schedule) -> TrainedNetwork:
+    data = TrainingSet.prepare(examples, KEY, schedule)
+    return train(data, [Run(TrainedNetwork.untrained(network), learning_rate)], epochs)[0].model
 
 
 def train_pixel_classifier(
@@ -62,8 +67,9 @@ def train_pixel_classifier(
     images: Source,
     output: str,
     hidden_units: Sequence[int] = (),
-    epochs: int = 5,
+    epochs: int = 8,
     learning_rate: float = 0.003,
+    schedule: Schedule = PICTURE_SCHEDULE,
 ) -> DataFrame:
     """Learn classes from the pixels of the train images, and return the scored test images.
 
@@ -71,8 +77,22 @@ def train_pixel_classifier(
     accuracy of that saved copy goes to `metrics.json`.
     """
     network = Network(SOFTMAX, PIXEL_BYTES, tuple(hidden_units), CLASS_COUNT)
-    pictures = intact_pictures(read_source(spark, images))
-    return _fit_classifier(pictures, "pixels", network, output, epochs, learning_rate)
+    learning, test = _train_and_test_sets(intact_pictures(read_source(spark, images)), "pixels")
+    model = _fit(_examples(learning, "pixels", KEY), network, epochs, learning_rate, schedule)
+    return _export_and_test(model, test, "pixels", output)
+
+
+def pretrain_backbone(spark: SparkSession, images: Source, output: str, filters: int = 48) -> Version:
+    """Learn a convolution layer from the train images, without labels, and publish it under `output`.
+
+    The version holds `filters.npy`, which `backbones.load_patch_filters` loads.
+    """
+    unlabelled = intact_pictures(spread(read_source(spark, images)).where(F.col("source_set") == "train"))
+    weights = backbones.pretrain_patch_filters(materialize(unlabelled.select("pixels"), "pictures"), "pixels", filters)
+    version = next_version(spark, output)
+    files.write_bytes(spark, f"{version.folder}/{BACKBONE_FILE}", weights)
+    version.commit(spark)
+    return version
 
 
 def train_linear_head(
@@ -82,11 +102,13 @@ def train_linear_head(
     output: str,
     load_backbone: backbones.Loader = backbones.load_onnx,
     epochs: int = 5,
-    learning_rate: float = 0.05,
+    learning_rate: float = 0.01,
+    schedule: Schedule = PICTURE_SCHEDULE,
 ) -> DataFrame:
     """Run a frozen network over every image once, and learn a linear classifier on its features.
 
-    The features stay in `<output>/features`. Returns the scored test images.
+    The features stay in `<output>/features` and may have any scale. The head learns on standardised
+    ones, and that scaling is folded into its exported weights. Returns the scored test images.
     """
     vector = backbones.run_saved_model(spark, load_backbone, weights_path, "pixels")
     described = intact_pictures(spread(read_source(spark, images))).select(
@@ -94,8 +116,20 @@ def train_linear_head(
     )
     features = write_table(described, f"{output}/features")
     (width,) = features.select(F.size("features")).first() or (0,)
+    learning, test = _train_and_test_sets(features, "features")
+    means, scales = np.zeros(width), np.ones(width)
+    values = learning.select(F.posexplode("features").alias("position", "value")).where(is_finite("value"))
+    for position, mean, deviation in values.groupBy("position").agg(F.avg("value"), F.stddev_pop("value")).collect():
+        means[position], scales[position] = mean, deviation or 1.0
+
+    centred = F.zip_with("features", F.lit(means), lambda value, mean: value - mean)
+    standard = learning.withColumn("features", F.zip_with(centred, F.lit(scales), lambda value, scale: value / scale))
     network = Network(SOFTMAX, width, outputs=CLASS_COUNT)
-    return _fit_classifier(features, "features", network, output, epochs, learning_rate)
+    head = _fit(_examples(standard, "features", KEY), network, epochs, learning_rate, schedule)
+    weights = unpack(network, head.weights)
+    weights["layer0"][:-1] /= scales[:, None]
+    weights["layer0"][-1] -= means @ weights["layer0"][:-1]
+    return _export_and_test(replace(head, weights=pack(weights)), test, "features", output)
 
 
 def train_from_shards(
@@ -106,6 +140,7 @@ def train_from_shards(
     max_epochs: int = 20,
     hidden_units: Sequence[int] = (64,),
     learning_rate: float = 0.01,
+    schedule: Schedule = replace(PICTURE_SCHEDULE, batch_size=32),
 ) -> DataFrame:
     """Train on the latest shards with fresh random crops each epoch, until validation stalls.
 
@@ -124,10 +159,9 @@ def train_from_shards(
     )
 
     examples = _examples(learning, "pixels", "sample_key")
-    data = TrainingSet.prepare(examples, "sample_key", PICTURES_PER_TASK)
+    data = TrainingSet.prepare(examples, "sample_key", schedule)
     network = Network(SOFTMAX, PIXEL_BYTES, tuple(hidden_units), CLASS_COUNT)
-    start, _ = checkpoints.resume_or_start(spark, checkpoint_folder, network, max_epochs)
-    run = Run(start, learning_rate, checkpoint_folder=checkpoint_folder)
+    run, _ = resume_or_start(data, network, learning_rate, max_epochs, checkpoint_folder)
     monitors = {"": data.rows, "val_": _examples(validation, "pixels")}
     augment = {"dense": resized_crop("dense", random_crop("sample_key", F.col("epoch")))}
     _, history = train_with_early_stopping(data, run, max_epochs, monitors, augment)
@@ -166,11 +200,10 @@ def image_classifier_train(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pretrained_image_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The test images' class probabilities under a linear head on frozen convolution features.
 
-    The convolution filters are pretrained here, on the train images and without their labels.
+    The frozen network is the version that `pretrain_backbone` publishes beforehand.
     """
     images, folder = load_images(spark, sf_dir), scratch_folder(spark, "frozen-features")
-    unlabelled = intact_pictures(spread(images).where(F.col("source_set") == "train"))
-    weights_path = f"{folder}/filters.npy"
-    files.write_bytes(spark, weights_path, backbones.pretrain_patch_filters(unlabelled, KEY, "pixels"))
+    backbone = pretrain_backbone(spark, images, f"{folder}/backbones")
+    weights_path = f"{backbone.folder}/{BACKBONE_FILE}"
     scored = train_linear_head(spark, images, weights_path, folder, backbones.load_patch_filters)
     return scored.select(KEY, "cls", "probabilities", "predicted")

@@ -116,7 +116,7 @@ def test_classifiers_recognise_held_out_shapes(spark, tables, query):
 @pytest.mark.parametrize("copies", [0, 1, 50])
 def test_filters_are_pretrained_even_on_copies_of_a_blank_picture(spark, copies):
     pictures = table(spark, "id int, pixels binary", [(no, bytes(3072)) for no in range(copies)])
-    describe = load_patch_filters(pretrain_patch_filters(pictures, "id", "pixels"))
+    describe = load_patch_filters(pretrain_patch_filters(pictures, "pixels"))
     assert np.isfinite(describe(np.zeros((2, 3072), np.uint8))).all()
 
 
@@ -157,8 +157,8 @@ def test_several_labels_are_learned_at_once(spark, tables):
     assert 2 * (said_yes & scored.has_label).sum() / (said_yes.sum() + scored.has_label.sum()) > 0.7
 
 
-def _pooling_network():
-    """An ONNX file, spelled out as protocol buffers, whose one node averages each channel."""
+def _pooling_network(pooling=b"GlobalAveragePool"):
+    """An ONNX file, spelled out as protocol buffers, whose one node pools each channel."""
 
     def field(number, content):
         return bytes([number << 3 | 2, len(content)]) + content
@@ -166,7 +166,7 @@ def _pooling_network():
     def float_tensor(name):
         return field(1, name) + field(2, field(1, b"\x08\x01"))
 
-    node = field(1, b"x") + field(2, b"y") + field(4, b"GlobalAveragePool")
+    node = field(1, b"x") + field(2, b"y") + field(4, pooling)
     graph = field(1, node) + field(2, b"pool") + field(11, float_tensor(b"x")) + field(12, float_tensor(b"y"))
     return b"\x08\x08" + field(7, graph) + field(8, b"\x10\x0d")
 
@@ -178,3 +178,18 @@ def test_an_onnx_network_gets_normalised_channel_first_pictures(spark, small_tab
     scored = pixels.score_images(spark, images, load_onnx, f"{tmp_path}/pool.onnx", str(tmp_path)).toPandas()
     means = np.stack(_intact(small_tables).picture[scored[KEY]]).mean(axis=(1, 2))
     np.testing.assert_allclose(np.stack(scored.class_logits), means / 127.5 - 1, atol=1e-4)
+
+
+def test_a_head_learns_from_large_features_of_an_onnx_network(spark, tmp_path):
+    pytest.importorskip("onnxruntime")
+    (tmp_path / "norms.onnx").write_bytes(_pooling_network(b"GlobalLpPool"))
+
+    def picture(number):
+        """One bright colour, in which the channel of its class is the brightest."""
+        colour = [200 + number % 7 + 30 * (channel == number % 3) for channel in range(3)]
+        return str(number), "test" if number % 10 == 0 else "train", number % 3, PPM_HEADER + bytes(colour) * 1024
+
+    images = table(spark, "image_uri string, source_set string, cls int, ppm binary", list(map(picture, range(200))))
+    scored = classifiers.train_linear_head(spark, images, f"{tmp_path}/norms.onnx", str(tmp_path)).toPandas()
+    assert np.stack(spark.read.parquet(f"{tmp_path}/features").toPandas().features).min() > 10
+    assert len(scored) == 20 and (scored.predicted == scored.cls).all()
