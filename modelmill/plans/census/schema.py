@@ -35,8 +35,8 @@ QUANTITIES = tuple(name for name, kind in FEATURES.items() if kind == "long")
 CENSUS_CSV = CsvSchema(
     [Scalar(name, kind, "" if kind == "string" else 0) for name, kind in CENSUS_COLUMNS.items()]
 )
-# A scoring request is a record without its label.
-INSTANCE_CSV = CsvSchema([field for field in CENSUS_CSV.features if field.name != LABEL])
+# In a JSON instance a quantity need not be whole.
+INSTANCE_KINDS = {name: "string" if kind == "string" else "double" for name, kind in FEATURES.items()}
 
 # The declared values of the label and of the listed fields, in id order.
 INCOME_BRACKETS = (" <=50K", " >50K")

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelmill.learning.checkpoints import resume_or_start
 from modelmill.learning.evaluation import evaluate
 from modelmill.learning.network import LOGISTIC
 from modelmill.learning.search import (
@@ -20,24 +19,25 @@ from modelmill.learning.search import (
 )
 from modelmill.learning.tabular import InputLayout, TabularModel, decaying_layers
 from modelmill.learning.trained import TrainedNetwork
-from modelmill.learning.trainer import Run, TrainingSet, train
+from modelmill.learning.trainer import Run, Schedule, TrainingSet, resume_or_start, train
 from modelmill.operators.cleaning import fill_missing
 from modelmill.operators.gates import lower_is_better
 from modelmill.operators.transforms import FeatureTransform, ZScore, fit_and_save
 from modelmill.plans.census.features import CATEGORY_IDS, DEEP_ONE_HOT, WIDE_HASHED, WIDE_LISTED
 from modelmill.plans.census.ingest import archived_splits, ingest_for_training
-from modelmill.plans.census.schema import FEATURES, INSTANCE_CSV, QUANTITIES
+from modelmill.plans.census.schema import CENSUS_CSV, INSTANCE_KINDS, QUANTITIES
 from modelmill.session import scratch_folder
 from modelmill.sources import files
 from modelmill.sources.csv_records import decode_lines
-from modelmill.sources.json_instances import decode_instances
-from modelmill.sources.landing import Lines, read_lines
-from modelmill.sources.quarantine import accepted, write_outcomes
-from modelmill.sources.tables import write_report
+from modelmill.sources.json_instances import decode_complete_objects
+from modelmill.sources.landing import Lines, read_numbered_lines
+from modelmill.sources.quarantine import accepted, unless_rejected, write_outcomes
+from modelmill.sources.tables import load_table, table_digest, write_report
 from modelmill.sources.versions import export_model, latest_version
 
 HIDDEN_UNITS = decaying_layers(first=100, count=4, factor=0.7)
-LEARNING_RATE = 0.005
+LEARNING_RATE = 0.01
+SCHEDULE = Schedule(batch_size=16)
 SEARCH_SPACE = {
     "first_layer_size": range(50, 401),
     "num_layers": range(1, 11),
@@ -52,13 +52,14 @@ LAYOUT = InputLayout(
     embedded={name: WIDE_HASHED[name] for name in ("native_country_id", "occupation_id")},
     embedding_size=8,
 )
+_SCORES = ("logit", "probability", "predicted")
 _TRIAL_SCHEMA = (
     "trial_no int, first_layer_size int, num_layers int, scale_factor double, "
     "hidden_units array<int>, eval_count long, accuracy double, loss double, trial_rank int"
 )
 
 
-def _prepare(records: DataFrame, job_folder: str) -> tuple[FeatureTransform, TrainingSet, DataFrame]:
+def _prepare(records: DataFrame, job_folder: str, schedule: Schedule) -> tuple[FeatureTransform, TrainingSet, DataFrame]:
     """The job's encoding, which a restarted job reuses, its train examples and its test examples."""
     if FeatureTransform.is_saved(records.sparkSession, job_folder):
         transform = FeatureTransform.load(records.sparkSession, job_folder)
@@ -68,7 +69,7 @@ def _prepare(records: DataFrame, job_folder: str) -> tuple[FeatureTransform, Tra
     learning, held_out = (
         examples.where(F.col("split") == split).drop("split") for split in ("train", "test")
     )
-    return transform, TrainingSet.prepare(learning, "line_id"), held_out
+    return transform, TrainingSet.prepare(learning, "line_id", schedule), held_out
 
 
 def train_income_model(
@@ -78,17 +79,18 @@ def train_income_model(
     job_folder: str,
     hidden_units: Sequence[int] = HIDDEN_UNITS,
     epochs: int = 4,
+    schedule: Schedule = SCHEDULE,
 ) -> DataFrame:
     """Train, evaluate and publish a model in `<job_folder>/models`; return the scored eval records.
 
-    A stopped job resumes from `<job_folder>/checkpoints`. Accuracy and loss on the eval files go to
-    `metrics.json`, and unusable lines to the quarantine in `<job_folder>/records`.
+    A stopped job resumes from `<job_folder>/checkpoints`, unless those are of other records. Accuracy and
+    loss on the eval files go to `metrics.json`, and unusable lines to the quarantine in `records`.
     """
     records = ingest_for_training(spark, train_files, eval_files, job_folder)
-    transform, data, held_out = _prepare(records, job_folder)
+    transform, data, held_out = _prepare(records, job_folder, schedule)
     folder = f"{job_folder}/checkpoints"
-    start, _ = resume_or_start(spark, folder, LAYOUT.network(LOGISTIC, hidden_units), epochs)
-    (run,) = train(data, [Run(start, LEARNING_RATE, checkpoint_folder=folder)], epochs)
+    start, _ = resume_or_start(data, LAYOUT.network(LOGISTIC, hidden_units), LEARNING_RATE, epochs, folder)
+    (run,) = train(data, [start], epochs)
 
     (metrics,) = evaluate({"": held_out}, [run.model])
     files.write_json(spark, f"{job_folder}/metrics.json", metrics)
@@ -105,6 +107,7 @@ def search_income_model(
     goal: str = "accuracy",
     trial_count: int = 6,
     epochs: int = 4,
+    schedule: Schedule = SCHEDULE,
 ) -> DataFrame:
     """Rank random layer sizes by the highest held-out 'accuracy' or the lowest 'loss'.
 
@@ -114,7 +117,7 @@ def search_income_model(
     if goal not in ("accuracy", "loss"):
         raise ValueError(f"the goal is 'accuracy' or 'loss', not {goal!r}")
     records = ingest_for_training(spark, train_files, eval_files, job_folder)
-    transform, data, held_out = _prepare(records, job_folder)
+    transform, data, held_out = _prepare(records, job_folder, schedule)
     eval_count = held_out.count()
 
     def fresh_run(trial: Trial) -> Run:
@@ -131,24 +134,34 @@ def search_income_model(
             for model, metrics in zip(models, evaluate({"": held_out}, models))
         ]
 
-    trials = run_trials(spark, draw_trials(space, trial_count), measure, f"{job_folder}/trials")
+    conditions = [data.recipe, table_digest(held_out.drop("line_id")), epochs]
+    trials = run_trials(spark, draw_trials(space, trial_count), measure, f"{job_folder}/trials", conditions=conditions)
     ranked = rank_trials(trials, goal, maximize=not lower_is_better(goal))
     return write_report(spark, ranked, _TRIAL_SCHEMA, f"{job_folder}/report")
 
 
 def score_instances(
-    spark: SparkSession, models: str, instances: Lines, output: str, encoding: str = "json"
+    spark: SparkSession, models: str, instances: Lines, output: str, file_format: str = "json"
 ) -> DataFrame:
-    """Score unlabelled 'json' or 'csv' instances with the newest model, into `<output>/scores`."""
-    lines = read_lines(spark, instances)
-    if encoding == "json":
-        decoded = fill_missing(decode_instances(lines, FEATURES), list(FEATURES))
-    elif encoding == "csv":
-        decoded = decode_lines(lines, INSTANCE_CSV)
+    """Score unlabelled 'json' or 'csv' instances with the newest model, into `<output>/scores`.
+
+    A JSON line is one object with all features. A CSV line is a whole record, whose label is ignored.
+    Other lines go to the quarantined part of that table, with their file and line number.
+    """
+    lines = read_numbered_lines(spark, instances)
+    if file_format == "json":
+        decoded = decode_complete_objects(lines, INSTANCE_KINDS)
+    elif file_format == "csv":
+        decoded = decode_lines(lines, CENSUS_CSV)
     else:
-        raise ValueError(f"the encoding is 'json' or 'csv', not {encoding!r}")
-    model = TabularModel.load(spark, latest_version(spark, models).folder)
-    return accepted(write_outcomes(model.score(decoded), f"{output}/scores"))
+        raise ValueError(f"the format is 'json' or 'csv', not {file_format!r}")
+    version = latest_version(spark, models)
+    scores = TabularModel.load(spark, version.folder).score(decoded).select(
+        *["line_id", "file_path", "line_no", "line_text", "reject_reason"],
+        F.lit(version.number).cast("long").alias("model_version"),
+        *map(unless_rejected, _SCORES),
+    )
+    return accepted(write_outcomes(scores, f"{output}/scores"))
 
 
 def census_income_train(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -162,3 +175,18 @@ def census_hyperparameter_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Six shapes of the income network, ranked by accuracy on the test records."""
     folder = scratch_folder(spark, "income-search")
     return search_income_model(spark, *archived_splits(spark, sf_dir), folder).drop("loss")
+
+
+def census_instances_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every valid JSON and CSV instance, scored by a newly exported model of the census feed."""
+    folder = scratch_folder(spark, "income-scoring")
+    train_income_model(spark, *archived_splits(spark, sf_dir), folder)
+    sent = load_table(spark, sf_dir, "census_instances").withColumnRenamed("instance_id", "line_id")
+
+    def scores_of(file_format: str) -> DataFrame:
+        lines = sent.where(F.col("file_format") == file_format)
+        scores = score_instances(spark, f"{folder}/models", lines, f"{folder}/{file_format}", file_format)
+        origin = [F.col("line_id").alias("instance_id"), F.lit(file_format).alias("file_format")]
+        return scores.select(*origin, "model_version", *_SCORES)
+
+    return scores_of("json").union(scores_of("csv"))

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.columns import evaluate_once
+from modelmill.functions.numbers import finite
 from modelmill.sources.csv_records import parse_field
 
 ENVELOPE_KEY = "instances"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NUMBER = "^(BIGINT|DECIMAL|DOUBLE)"
 # Integers beyond 64 bits are held as decimals of at least 19 digits.
 _TEXT_OR_INTEGER = r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
@@ -43,10 +45,36 @@ def decode_instances(lines: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     )
 
 
+def decode_complete_objects(lines: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """Type lines that must each be one JSON object with every key; others get a `reject_reason`.
+
+    A 'string' key takes only a JSON string and a 'double' key only a finite JSON number. Further keys
+    are ignored.
+    """
+    parsed = evaluate_once(lines, {"_object": _parse_object(F.col("line_text"), _untyped(kinds))})
+
+    def strictly(value: Column, kind: str) -> Column:
+        if kind == "string":
+            return F.when(F.schema_of_variant(value) == "STRING", value.try_cast(kind))
+        return F.when(F.schema_of_variant(value).rlike(_NUMBER), finite(value.try_cast(kind)))
+
+    typed = evaluate_once(parsed, {key: strictly(F.col("_object")[key], kind) for key, kind in kinds.items()})
+    incomplete = F.array_contains(F.array(*map(F.isnull, kinds)), True)
+    reason = F.when(F.isnull("_object"), "not_an_object").when(incomplete, "missing_or_mistyped")
+    return typed.withColumn("reject_reason", reason).drop("_object")
+
+
+def _untyped(kinds: Mapping[str, str]) -> str:
+    return ", ".join(f"`{key}`: variant" for key in kinds)
+
+
 def _parse_request(text: Column, kinds: Mapping[str, str]) -> Column:
-    """The line's object with its values left untyped, or null if the line is anything else."""
-    values = ", ".join(f"`{key}`: variant" for key in kinds)
-    schema = f"array<struct<{values}, {ENVELOPE_KEY}: array<struct<{values}>>>>"
+    return _parse_object(text, f"{_untyped(kinds)}, {ENVELOPE_KEY}: array<struct<{_untyped(kinds)}>>")
+
+
+def _parse_object(text: Column, fields: str) -> Column:
+    """These fields of the line's object, or null if the line is anything else."""
+    schema = f"array<struct<{fields}>>"
     # The parser ignores whatever follows the first value. As the first of two array elements,
     # the line parses only if nothing trails its object.
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), schema, _STRICT_JSON)

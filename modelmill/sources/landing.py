@@ -15,13 +15,14 @@ from urllib.parse import quote, unquote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelmill.functions.text import last_segment, matching_prefix
+from modelmill.operators.joins import lookup_join
 from modelmill.session import scratch_folder
 from modelmill.sources import files
-from modelmill.sources.tables import estimated_bytes, load_table
+from modelmill.sources.tables import estimated_bytes, load_table, materialize
 
 Lines = DataFrame | str | Sequence[str]
 
@@ -47,22 +48,45 @@ def read_lines(
     """
     if isinstance(source, DataFrame):
         return source
+    return as_lines(_read_text(spark, source, name_pattern), path_of)
+
+
+def read_numbered_lines(spark: SparkSession, source: Lines) -> DataFrame:
+    """`read_lines` with each line's `line_no` in its file, from 1. A DataFrame must have that already.
+
+    Large files are still read by many tasks: each counts within its block, and the sizes of the
+    file's earlier blocks are added.
+    """
+    if isinstance(source, DataFrame):
+        return source
+    lines, block = materialize(_placed_lines(_read_text(spark, source, "*"), unquote), "lines"), ["file_path", "offset"]
+    earlier = Window.partitionBy("file_path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = lines.groupBy(*block).count().select(*block, F.zeroifnull(F.sum("count").over(earlier)).alias("earlier"))
+    line_no = (F.col("earlier") + F.col("position") + 1).alias("line_no")
+    numbered = lookup_join(lines, materialize(sizes, "blocks"), block)
+    return numbered.select("line_id", "file_path", "first_line", "line_text", line_no)
+
+
+def _read_text(spark: SparkSession, source: str | Sequence[str], name_pattern: str) -> DataFrame:
     paths = re.split(r",(?![^{]*\})", source) if isinstance(source, str) else list(source)
-    text = spark.read.text(
-        paths, lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True
-    )
-    return as_lines(text, path_of)
+    return spark.read.text(paths, lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True)
 
 
 def as_lines(text: DataFrame, path_of: Callable[[str], str] = unquote) -> DataFrame:
     """Spark's text source, as a batch or a stream, as a table of lines."""
+    return _placed_lines(text, path_of).drop("offset", "position")
+
+
+def _placed_lines(text: DataFrame, path_of: Callable[[str], str]) -> DataFrame:
+    """Lines with the byte `offset` of their block in the file and their `position` in that block."""
     blocks = text.select(
         F.concat_ws(" ", "_metadata.file_block_start", "_metadata.file_path").alias("block"),
         F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1))
         .otherwise(F.col("value"))
         .alias("line_text"),
     )
-    return blocks.mapInArrow(lambda batches: _number_lines(batches, path_of), LINES_SCHEMA)
+    schema = f"{LINES_SCHEMA}, offset long, position long"
+    return blocks.mapInArrow(lambda batches: _number_lines(batches, path_of), schema)
 
 
 def read_split_lines(spark: SparkSession, source: Lines) -> DataFrame:
@@ -92,6 +116,8 @@ def _number_lines(
                     "file_path": pa.repeat(path_of(uri), end - start),
                     "first_line": (positions == 0) & (offset == "0"),
                     "line_text": batch["line_text"][start:end],
+                    "offset": pa.repeat(int(offset), end - start),
+                    "position": positions,
                 }
             )
 

@@ -8,8 +8,8 @@ from modelmill.learning.registry import load_model, load_published
 from modelmill.plans import auto_model
 from modelmill.plans.census import duckdb_sql as sql
 from modelmill.plans.census import features, ingest, training
-from modelmill.plans.census.schema import QUANTITIES
-from tests.support import frame, lines_of, roc_area, tuples, values
+from modelmill.plans.census.schema import FEATURES, QUANTITIES
+from tests.support import frame, roc_area, tuples, values
 
 
 def test_inputs_are_assembled_from_the_ids_in_their_blocks(spark, rough_tables):
@@ -58,13 +58,20 @@ def test_the_income_model_learns_and_scores_json_and_csv_alike(spark, tables, tm
     assert {"field_count", "unknown_label"} <= set(values(rejects, "reject_reason"))
 
     # This person is made up for the test.
-    as_json = json.dumps({"age": 41, "workclass": " Private", "gender": " Female", "hours_per_week": "50"})
-    as_csv = "41, Private,,,,,,,, Female,,,50,"
+    person = {name: "" if kind == "string" else 0 for name, kind in FEATURES.items()}
+    person |= {"age": 41, "workclass": " Private", "gender": " Female", "hours_per_week": 5e1, "instances": 1}
+    mistyped = [{**person, "age": "41"}, {**person, "race": 0}, {**person, "age": None}, {"age": 41}, [person]]
+    sent = {
+        "json": [*map(json.dumps, [person, *mistyped]), json.dumps(person) + "x", "?"],
+        "csv": ["41, Private,,,,,,,, Female,,,50,,", "41, Private,,,,,,,, Female,,,50,", "?"],
+    }
     logits = []
-    for kind, text in (("json", as_json), ("csv", as_csv)):
-        lines = lines_of(spark, [text, "?"])
-        scores = training.score_instances(spark, f"{folder}/models", lines, folder, kind)
+    for kind, lines in sent.items():
+        (tmp_path / f"sent.{kind}").write_text("\n".join(lines))
+        scores = training.score_instances(spark, f"{folder}/models", f"{folder}/sent.{kind}", folder, kind)
         logits.append(values(scores, "logit"))
+        rejects = spark.read.parquet(f"{folder}/scores/outcome=quarantined")
+        assert sorted(tuples(rejects.select("line_no", "line_text"))) == list(enumerate(lines, 1))[1:]
     assert len(logits[0]) == 1 and logits[0] == logits[1]
 
 

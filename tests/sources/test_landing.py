@@ -40,3 +40,11 @@ def test_a_long_file_is_restored_in_parts_that_each_have_a_header(spark, folder)
     assert landing.restore_files(archive, folder, header="declared", lines_per_part=4) == 3
     records = landing.read_lines(spark, folder).where(~F.col("first_line"))
     assert sorted(tuples(records.select("line_text"))) == sorted((row[4],) for row in rows[1:])
+
+
+def test_lines_are_numbered_within_their_file_across_blocks(spark, tmp_path):
+    for name in ("a.txt", "b.txt"):
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 600)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        lines = landing.read_numbered_lines(spark, str(tmp_path)).toPandas()
+    assert len(lines) == 2 * 599 and (lines.line_no == lines.line_text.astype(int)).all()
