@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from modelmill.functions.hashing import seeded_hash
 from modelmill.functions.text import clean_text, words, words_and_gaps
 from modelmill.operators import splits
+from modelmill.operators.joins import lookup_join
 from modelmill.operators.subwords import VOCABULARY_SIZE, SubwordVocabulary, learn_vocabulary
 from modelmill.session import scratch_folder
-from modelmill.sources.tables import Source, load_table, read_csv, read_source, spread, write_table
+from modelmill.sources.tables import Source, load_table, materialize, read_csv, read_source, spread, write_table
 
 KEY = "issue_id"
 SHARD_COUNTS = {"train": 90, "eval": 10}
@@ -32,11 +33,17 @@ def load_issues(spark: SparkSession, folder: str) -> DataFrame:
 def read_issue_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read headed CSV files of URL, title and body, whose quoted fields may span lines.
 
-    Each record's id comes from its place in the files, so repeated issues stay separate rows.
+    Such a file cannot be split among tasks, so it is parsed once, into a Parquet table. A record's id
+    comes from its file and its number there: it is the same however files are packed into tasks, and
+    repeated issues stay separate rows.
     """
     listed = [paths] if isinstance(paths, str) else list(paths)
     issues = read_csv(spark, listed, _CSV_SCHEMA, lineSep=None)
-    return issues.withColumn(KEY, F.monotonically_increasing_id())
+    places = {"file": F.xxhash64("_metadata.file_path"), "place": F.monotonically_increasing_id()}
+    parsed = materialize(issues.withColumns(places), "issues")
+    firsts = materialize(parsed.groupBy("file").agg(F.min("place").alias("first_place")), "issue-files")
+    key = F.shiftrightunsigned("file", 2) + (F.col("place") - F.col("first_place"))
+    return lookup_join(parsed, firsts, ["file"]).select(*issues.columns, key.alias(KEY))
 
 
 def text_pairs_of(issues: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Writing a title for an issue by choosing words from its body.
+"""Writing a title for an issue from its body.
 
-The model is extractive: a network rates every word of the whole body by its subword ids, its
-neighbours and its place, and the best-rated words, kept in their order, are the title. It cannot
-use a word that the body lacks.
+A network rates every word of the whole body by its subword ids, its neighbours and its place. A
+lexicon, counted over the encoded pairs, adds words that the body lacks but that titles use when it
+has a certain cue. A title has as many words as the model expects for that body, and takes the
+likeliest, in the order of the body.
 """
 
 from __future__ import annotations
@@ -14,11 +15,10 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.columns import evaluate_once, named
 from modelmill.functions.text import words, words_and_gaps
-from modelmill.learning.checkpoints import resume_or_start
 from modelmill.learning.network import LOGISTIC
 from modelmill.learning.tabular import InputLayout, TabularModel
-from modelmill.learning.trainer import Run, TrainingSet, train
-from modelmill.operators.ordering import top_per_group
+from modelmill.learning.trainer import Schedule, TrainingSet, resume_or_start, train
+from modelmill.operators.joins import lookup_join
 from modelmill.operators.subwords import SubwordVocabulary
 from modelmill.operators.transforms import Expression, FeatureTransform, HashBuckets
 from modelmill.plans.issues.corpus import (
@@ -29,16 +29,20 @@ from modelmill.plans.issues.corpus import (
     text_pairs_of,
 )
 from modelmill.session import scratch_folder
-from modelmill.sources import files
-from modelmill.sources.tables import Source, read_source, spread, write_table
+from modelmill.sources.tables import Source, materialize, read_source, spread, write_table
 from modelmill.sources.versions import Version, export_model, latest_version
 
+# Each word of a body is an example, so steps take many.
+WORD_SCHEDULE = Schedule(batch_size=64)
+
+_LEARNING_RATE = 0.02
 _PLACES = 64
 _WORD_BUCKETS = 2**16
 _WORD_FEATURES = FeatureTransform(
     {
-        "depth": Expression("ln(1 + position) - 3"),
-        "remaining": Expression("ln(word_count - position) - 3"),
+        # These two level off, so bodies far longer than any in training are rated like long ones.
+        "depth": Expression("1 - 32 / (position + 16)"),
+        "remaining": Expression("1 - 32 / (word_count - position + 16)"),
         "place": Expression(f"least(position, {_PLACES - 1})"),
         "word_bucket": HashBuckets(["word"], _WORD_BUCKETS),
     }
@@ -55,7 +59,7 @@ def _layout(vocabulary: SubwordVocabulary) -> InputLayout:
     )
 
 
-def _title_words(text: str) -> Column:
+def _title_words(text: Column | str) -> Column:
     """The words of a text without the marks that end a sentence, which titles leave out."""
     return words(F.regexp_replace(text, r"(?<=[^\s.?!])[.?!]++(?!\S)", ""))
 
@@ -99,26 +103,30 @@ def _body_words(pairs: DataFrame, vocabulary: SubwordVocabulary, *keep: str) ->
 
 @dataclass(frozen=True)
 class Summarizer:
-    """The vocabulary, the network that rates words, and how many words make a title."""
+    """The vocabulary, the network that rates body words, and the table of words that each one cues."""
 
     vocabulary: SubwordVocabulary
     rater: TabularModel
-    title_length: int
+    lexicon: DataFrame
 
     def summarize(self, pairs: DataFrame) -> DataFrame:
         """The `generated_title` for each issue's `inputs`; empty for a body without words."""
         encoded = pairs.withColumn("input_ids", self.vocabulary.encode(words_and_gaps("inputs")))
-        rated = self.rater.score(_body_words(encoded, self.vocabulary))
-        order = [F.desc("logit"), "position"]
-        chosen = top_per_group(rated, [KEY], order, self.title_length, "rank")
-        in_order = F.sort_array(F.collect_list(F.struct("position", "word")))
-        return chosen.groupBy(KEY).agg(F.array_join(in_order["word"], " ").alias("generated_title"))
+        rated = lookup_join(self.rater.score(_body_words(encoded, self.vocabulary)), self.lexicon, ["word"], "left")
+        options = F.array_prepend(F.coalesce("cued", F.array()), F.struct("word", "probability"))
+        by_word = rated.select(KEY, "position", F.inline(options)).groupBy(KEY, "word")
+        candidates = by_word.agg(F.max("probability").alias("probability"), F.min("position").alias("position"))
+
+        likeliest = F.sort_array(F.collect_list(F.struct(-F.col("probability"), F.struct("position", "word").alias("use"))))
+        length = F.greatest(F.round(F.sum("probability")).cast("int"), F.lit(1))
+        in_order = F.sort_array(F.slice(likeliest["use"], 1, length))
+        return candidates.groupBy(KEY).agg(F.array_join(in_order["word"], " ").alias("generated_title"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write all three parts."""
         self.vocabulary.save(spark, f"{folder}/vocabulary")
         self.rater.save(spark, f"{folder}/rater")
-        files.write_json(spark, f"{folder}/title_length.json", self.title_length)
+        write_table(self.lexicon, f"{folder}/lexicon")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Summarizer:
@@ -126,39 +134,77 @@ class Summarizer:
         return cls(
             SubwordVocabulary.load(spark, f"{folder}/vocabulary"),
             TabularModel.load(spark, f"{folder}/rater"),
-            files.read_json(spark, f"{folder}/title_length.json"),
+            spark.read.parquet(f"{folder}/lexicon"),
         )
 
 
+def _count_lexicon(body_words: DataFrame, min_issues: int, min_probability: float) -> DataFrame:
+    """Per body `word`, the title words that it has `cued`, each with the share of its issues that add it."""
+    added = F.explode(F.array_append("new_words", F.lit(None).cast("string"))).alias("new_word")
+    counts = materialize(body_words.select("word", added).groupBy("word", "new_word").count(), "cue-counts")
+    supported = counts.where(F.col("count") >= min_issues)
+    totals = supported.where(F.isnull("new_word")).select("word", F.col("count").alias("total"))
+    cues = lookup_join(supported.dropna(), totals, ["word"]).withColumn("probability", F.col("count") / F.col("total"))
+    cued = F.collect_list(F.struct(F.col("new_word").alias("word"), "probability")).alias("cued")
+    return materialize(cues.where(F.col("probability") >= min_probability).groupBy("word").agg(cued), "lexicon")
+
+
+@dataclass(frozen=True)
+class TitleTask:
+    """What a prepared corpus's train shards teach, shared by all sittings of a training."""
+
+    vocabulary: SubwordVocabulary
+    data: TrainingSet
+    lexicon: DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        spark: SparkSession,
+        corpus: str,
+        schedule: Schedule = WORD_SCHEDULE,
+        min_cue_issues: int = 5,
+        min_cue_probability: float = 0.3,
+    ) -> TitleTask:
+        """Label each body word by the encoded title. A cue must hold in that many issues and that share of its own."""
+        vocabulary = SubwordVocabulary.load(spark, f"{corpus}/vocabulary")
+        pairs = read_corpus(spark, corpus).where(F.col("split") == "train")
+        title = _title_words(F.array_join(vocabulary.decode("target_ids"), ""))
+        titled = evaluate_once(pairs, {"title": title}).where(F.size("title") > 0)
+        titled = evaluate_once(titled, {"new_words": F.array_except("title", _title_words("inputs"))})
+        rows = _body_words(titled, vocabulary, "title", "new_words").where(F.isnotnull("word"))
+        in_title = F.array_contains("title", F.col("word")).cast("int")
+        rows = materialize(rows.withColumn("in_title", in_title).drop("title"), "body-words")
+
+        keyed = _WORD_FEATURES.apply(rows).withColumn("word_key", F.xxhash64(KEY, "position"))
+        data = TrainingSet.prepare(_layout(vocabulary).examples(keyed, "in_title", "word_key"), "word_key", schedule)
+        return cls(vocabulary, data, _count_lexicon(rows, min_cue_issues, min_cue_probability))
+
+    def train(self, working: str, epochs: int, checkpoint: str | None = None) -> Version:
+        """One sitting, as `train_summarizer` describes it."""
+        # Weights mean nothing under other ids, so checkpoints are kept per vocabulary.
+        own = f"{working}/checkpoints/{self.vocabulary.fingerprint()}"
+        origin, layout = checkpoint and f"{checkpoint}/{self.vocabulary.fingerprint()}", _layout(self.vocabulary)
+        start, last_epoch = resume_or_start(self.data, layout.network(LOGISTIC, [16]), _LEARNING_RATE, epochs, own, origin)
+        (run,) = train(self.data, [start], last_epoch)
+        model = Summarizer(self.vocabulary, TabularModel(_WORD_FEATURES, layout, run.model), self.lexicon)
+        return export_model(self.lexicon.sparkSession, model, f"{working}/models")
+
+
 def train_summarizer(
-    spark: SparkSession, corpus: str, working: str, epochs: int = 1, checkpoint: str | None = None
+    spark: SparkSession,
+    corpus: str,
+    working: str,
+    epochs: int = 1,
+    checkpoint: str | None = None,
+    schedule: Schedule = WORD_SCHEDULE,
 ) -> Version:
     """Train on a prepared corpus's train shards, from scratch or on top of a `checkpoint` folder.
 
     Checkpoints go to `<working>/checkpoints` and the model to `<working>/models`. A checkpoint can
     be continued only on a corpus with the vocabulary that it was trained on.
     """
-    vocabulary = SubwordVocabulary.load(spark, f"{corpus}/vocabulary")
-    pairs = read_corpus(spark, corpus).where(F.col("split") == "train")
-    titled = evaluate_once(pairs, {"title": _title_words("targets")}).where(F.size("title") > 0)
-    distinct_words = F.size(F.array_distinct(words("inputs")))
-    mean_length, word_count = titled.agg(F.avg(F.size("title")), F.sum(distinct_words)).first()
-
-    layout = _layout(vocabulary)
-    rows = _body_words(titled, vocabulary, "title").where(F.isnotnull("word"))
-    keyed = _WORD_FEATURES.apply(rows).withColumn("word_key", F.xxhash64(KEY, "position"))
-    in_title = F.array_contains("title", F.col("word")).cast("int")
-    examples = layout.examples(keyed, in_title, "word_key")
-    data = TrainingSet.prepare(examples, "word_key", row_count=word_count or 0)
-
-    # Weights mean nothing under other ids, so checkpoints are kept per vocabulary.
-    own = f"{working}/checkpoints/{vocabulary.fingerprint()}"
-    origin = checkpoint and f"{checkpoint}/{vocabulary.fingerprint()}"
-    start, last_epoch = resume_or_start(spark, own, layout.network(LOGISTIC, [16]), epochs, origin)
-    (run,) = train(data, [Run(start, learning_rate=0.02, checkpoint_folder=own)], last_epoch)
-    rater = TabularModel(_WORD_FEATURES, layout, run.model)
-    model = Summarizer(vocabulary, rater, title_length=round(mean_length or 1))
-    return export_model(spark, model, f"{working}/models")
+    return TitleTask.of(spark, corpus, schedule).train(working, epochs, checkpoint)
 
 
 def write_titles(spark: SparkSession, models: str, issues: Source, output: str) -> DataFrame:
@@ -178,8 +224,9 @@ def issue_title_summarizer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every issue's generated title next to its real one, from a model trained in two sittings."""
     issues, folder = load_issues(spark, sf_dir), scratch_folder(spark, "summarizer")
     pairs = prepare_corpus(spark, folder, issues)
-    train_summarizer(spark, folder, f"{folder}/first")
-    train_summarizer(spark, folder, folder, epochs=2, checkpoint=f"{folder}/first/checkpoints")
+    task = TitleTask.of(spark, folder)
+    task.train(f"{folder}/first", epochs=1)
+    task.train(folder, epochs=2, checkpoint=f"{folder}/first/checkpoints")
     return pairs.join(write_titles(spark, f"{folder}/models", issues, folder), KEY).select(
         KEY,
         "split",

@@ -6,7 +6,7 @@ import pytest
 
 from modelmill.plans.issues import corpus, requests, summarizer
 from modelmill.plans.issues import duckdb_sql as sql
-from tests.support import assert_matches_sql, frame, table, tuples, values
+from tests.support import assert_matches_sql, frame, settings, table, tuples, values
 
 ISSUES = "issue_id long, issue_title string, issue_body string"
 
@@ -51,6 +51,17 @@ def test_csv_files_with_fields_that_span_lines_are_accepted(spark, tmp_path):
     assert len(set(values(pairs, "issue_id"))) == 3
 
 
+def test_csv_issues_keep_their_ids_however_files_are_packed_into_tasks(spark, tmp_path):
+    for number in range(12):
+        records = "".join(f"u,{number}-{line // 2},body\n" for line in range(10))
+        (tmp_path / f"{number}.csv").write_text(f"url,title,body\n{records}")
+    readings = []
+    for split_bytes in ("100", "128m"):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            readings.append(dict(tuples(corpus.read_issue_files(spark, str(tmp_path)).select("issue_id", "issue_title"))))
+    assert len(readings[0]) == 120 and readings[0] == readings[1]
+
+
 def test_exported_instances_read_back_to_the_bodies(spark, rough_tables, folder):
     issues = corpus.load_issues(spark, rough_tables)
     requests.export_instances(spark, issues, "issue_body", folder)
@@ -97,3 +108,16 @@ def test_a_title_word_is_found_anywhere_in_a_body(spark, folder):
     corpus.prepare_corpus(spark, other, table(spark, ISSUES, [issue(1)]))
     with pytest.raises(FileNotFoundError, match="no checkpoint"):
         summarizer.train_summarizer(spark, other, other, checkpoint=f"{folder}/checkpoints")
+
+
+def test_a_title_has_its_own_length_and_words_that_the_body_lacks(spark, folder):
+    # Made up for the test: a title names the parts, and says "crash" where the body says "dies".
+    def issue(number):
+        parts = " ".join(["pump", "valve", "motor"][: 1 + number % 3])
+        return number, parts + " crash" * (number % 4 == 0), f"the {parts} {'runs' if number % 4 else 'dies'} today"
+
+    corpus.prepare_corpus(spark, folder, table(spark, ISSUES, [issue(number) for number in range(1200)]))
+    summarizer.train_summarizer(spark, folder, folder, epochs=2)
+    unseen = table(spark, ISSUES, [(1, None, "the pump runs today"), (2, None, "the pump valve dies today")])
+    titles = summarizer.write_titles(spark, f"{folder}/models", unseen, folder)
+    assert dict(tuples(titles)) == {1: "pump", 2: "pump valve crash"}
