@@ -76,9 +76,13 @@ def trips_between(after: str, before: str) -> str:
 
 LAST_MONTH_TRIPS = trips_between("2016-02-01", "2016-03-01")
 
+_MEASURES = (
+    "fare pickup_latitude pickup_longitude dropoff_latitude dropoff_longitude trip_miles trip_seconds tips"
+)
 EXPORTED_TRIPS = f"""
 SELECT * EXCLUDE (unique_key)
-    REPLACE (nullif(payment_type, '') AS payment_type, nullif(company, '') AS company)
+    REPLACE (nullif(payment_type, '') AS payment_type, nullif(company, '') AS company,
+        {", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in _MEASURES.split())})
 FROM ({USABLE_TRIPS})"""
 
 TIP_LABELS = f"""

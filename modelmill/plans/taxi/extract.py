@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill.functions import hashing
+from modelmill.functions.numbers import finite
 from modelmill.functions.times import Instant, calendar_fields, strictly_between
 from modelmill.operators import splits
 from modelmill.operators.ordering import first_rows
@@ -39,7 +40,11 @@ def extract_trips(
 
 
 def export_stages(extract: DataFrame, output: str, stage: str | None = None) -> None:
-    """Write headed CSV under `<output>/csv/split=<stage>`: one stage, or both in a single pass."""
+    """Write headed CSV under `<output>/csv/split=<stage>`: one stage, or both in a single pass.
+
+    NaN and the infinities are missing values and are left empty, so that every line can be ingested.
+    """
+    extract = extract.withColumns({name: finite(name) for name, kind in extract.dtypes if kind == "double"})
     if stage is None:
         write_csv(extract.drop(KEY), f"{output}/csv", partition_by=["split"])
     else:

@@ -20,6 +20,7 @@ from tests.support import (
     frame,
     plan_of,
     roc_area,
+    settings,
     table,
     tuples,
     values,
@@ -68,7 +69,10 @@ def test_the_label_treats_null_as_zero_and_nan_as_no(spark):
 
 def test_the_extract_pushes_its_window_down_and_splits_by_key(spark, rough_tables):
     trips = extract.taxi_training_extract(spark, rough_tables)
-    assert "PushedFilters: [IsNotNull" in plan_of(trips) and "Exchange" not in plan_of(trips)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        pushed = plan_of(trips).partition("PushedFilters: ")[2]
+    assert "GreaterThanOrEqual(trip_start_timestamp" in pushed and "LessThan(trip_start_timestamp" in pushed
+    assert "Exchange" not in plan_of(trips)
     assert_matches_sql(trips.drop("split"), rough_tables, sql.trips_between(*extract.THREE_YEARS))
     splits = dict(tuples(trips.select(KEY, "split")))
     assert splits.items() <= dict(tuples(extract.hash_split(spark, rough_tables))).items()
@@ -85,6 +89,12 @@ def test_exporting_one_stage_replaces_only_that_stage(spark, small_tables, folde
         extract.extract_trips(trips, after="2016-01-01")
 
 
+def test_an_export_is_ingested_without_losing_a_trip(spark, rough_tables, folder):
+    exported = extract.export_training_extract(spark, load_trips(spark, rough_tables), folder)
+    assert not exported.where(F.isnan("fare")).isEmpty()
+    assert ingest.ingest_trip_files(spark, f"{folder}/csv", f"{folder}/again").count() == exported.count()
+
+
 def test_every_line_is_a_record_a_reject_or_a_header(spark, rough_tables, folder):
     lines = archived_lines(spark, rough_tables, "taxi")
     records = ingest.ingest_trip_files(spark, lines, folder).count()
