@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill.functions.numbers import all_finite, finite_or_zero
+from modelmill.operators.joins import lookup_join
 from modelmill.sources import files
+from modelmill.sources.tables import materialize, small_table
 
 # Relative sizes below which a deviation, or a direction among the features, is rounding noise.
 _CONSTANT_BELOW = 1e-13
@@ -20,7 +22,10 @@ _COLLINEAR_BELOW = 1e-11
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A linear model around the feature means, with the size and error of its training data."""
+    """A linear model around the feature means, with the size and error of its training data.
+
+    It is `unique` if no other weights fit that data as well.
+    """
 
     MAIN_FILE = "linear_model.json"
 
@@ -29,6 +34,7 @@ class LinearModel:
     label_mean: float
     row_count: int
     rmse: float | None
+    unique: bool = False
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
@@ -44,14 +50,29 @@ class LinearModel:
         if not count:
             return cls(dict.fromkeys(features, 0.0), dict.fromkeys(features, 0.0), 0.0, 0, None)
         centred = [(F.col(name) - means[no]).alias(f"x{no}") for no, name in enumerate(names)]
-        upper = np.triu_indices(len(names))
-        sums = complete.select(*centred).selectExpr(*[f"sum(x{i} * x{j})" for i, j in zip(*upper)])
-        matrix = np.zeros((len(names), len(names)))
-        matrix[upper] = matrix.T[upper] = np.array(sums.first()) / count
-        weights = _solve(matrix[:-1, :-1], matrix[:-1, -1], np.array(means[:-1]))
+        (sums,) = complete.select(*centred).agg(_product_sums(len(names))).first()
+        return cls._from_sums(features, count, means, sums)
+
+    @classmethod
+    def fit_each(cls, rows: DataFrame, group: str, features: Sequence[str], label: str) -> dict[str, LinearModel]:
+        """`fit` for every group that has complete rows, in order of their names, from the same two scans."""
+        names = [*features, label]
+        complete = rows.where(all_finite(names)).select(group, *names)
+        centres = complete.groupBy(group).agg(F.array(*map(F.avg, names)).alias("_means"))
+        centres = materialize(centres, "group-means")
+        centred = [(F.col(name) - F.col("_means")[no]).alias(f"x{no}") for no, name in enumerate(names)]
+        by_group = lookup_join(complete, centres, [group]).select(group, *centred).groupBy(group)
+        moments = by_group.agg(F.count("*"), _product_sums(len(names))).join(centres, group).collect()
+        return {name: cls._from_sums(features, count, means, sums) for name, count, sums, means in sorted(moments)}
+
+    @classmethod
+    def _from_sums(cls, features: Sequence[str], count: int, means: Sequence[float], sums: Sequence[float]) -> LinearModel:
+        upper, matrix = np.triu_indices(len(means)), np.zeros((len(means), len(means)))
+        matrix[upper] = matrix.T[upper] = np.array(sums) / count
+        weights, rank = _solve(matrix[:-1, :-1], matrix[:-1, -1], np.array(means[:-1]))
         rmse = math.sqrt(max(0.0, matrix[-1, -1] - weights @ matrix[:-1, -1]))
         by_name = dict(zip(features, weights.tolist()))
-        return cls(by_name, dict(zip(features, means)), means[-1], count, rmse)
+        return cls(by_name, dict(zip(features, means)), means[-1], count, rmse, rank == len(features))
 
     @property
     def intercept(self) -> float:
@@ -79,9 +100,28 @@ class LinearModel:
         return cls(**files.read_json(spark, f"{folder}/{cls.MAIN_FILE}"))
 
 
-def _solve(covariances: np.ndarray, with_label: np.ndarray, means: np.ndarray) -> np.ndarray:
+def score_each(rows: DataFrame, group: str, models: Mapping[str, LinearModel]) -> DataFrame:
+    """The rows whose `group` names one of the models, which share their features, with its `predicted`."""
+    entries = [
+        {group: name, "_base": model.label_mean, "_weights": [*model.weights.values()], "_means": [*model.means.values()]}
+        for name, model in models.items()
+    ]
+    schema = f"{group} string, _base double, _weights array<double>, _means array<double>"
+    features = next((model.weights for model in models.values()), ())
+    terms = [F.col("_weights")[no] * (finite_or_zero(name) - F.col("_means")[no]) for no, name in enumerate(features)]
+    joined = lookup_join(rows, small_table(rows.sparkSession, entries, schema), [group])
+    return joined.select(*rows.columns, sum(terms, F.col("_base")).alias("predicted"))
+
+
+def _product_sums(count: int) -> Column:
+    """The summed products of the columns `x0`, `x1` and so on, as the upper triangle of a matrix."""
+    return F.expr(f"array({', '.join(f'sum(x{i} * x{j})' for i, j in zip(*np.triu_indices(count)))})")
+
+
+def _solve(covariances: np.ndarray, with_label: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, int]:
     deviations = np.sqrt(np.diag(covariances))
     varies = deviations > _CONSTANT_BELOW * np.abs(means)
     scale = np.divide(1, deviations, out=np.zeros_like(deviations), where=varies)
     correlations = covariances * np.outer(scale, scale)
-    return scale * np.linalg.lstsq(correlations, with_label * scale, _COLLINEAR_BELOW)[0]
+    weights, _, rank, _ = np.linalg.lstsq(correlations, with_label * scale, _COLLINEAR_BELOW)
+    return scale * weights, int(rank)

@@ -1,12 +1,14 @@
-"""Lining up the sliced metrics of two models."""
+"""Lining up the sliced metrics of several models."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelmill.operators.gates import lower_is_better
 from modelmill.operators.joins import null_safe_join
 
 
@@ -30,3 +32,20 @@ def compare_models(
         before, after = F.col(f"{name}_{first}"), F.col(f"{name}_{second}")
         columns += [before, after, (after - before).alias(f"{name}_delta")]
     return null_safe_join(suffixed(first), suffixed(second), keys, "full").select(*keys, *columns)
+
+
+def rank_models(results: Sequence[DataFrame], keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """The rows of any number of models' metric tables, with `<metric>_change` and `<metric>_rank`.
+
+    A change is against the same slice in the table before, and null if that lacks the slice. Ranks
+    count from 1 within a slice: errors ascending, other metrics descending, nulls last and ties in the
+    order of the tables. A slice has one row per model, so none is large.
+    """
+    numbered = [result.withColumn("_model_no", F.lit(number)) for number, result in enumerate(results)]
+    in_slice = Window.partitionBy(*keys)
+    preceding, added = in_slice.orderBy("_model_no").rangeBetween(-1, -1), {}
+    for name in metrics:
+        best_first = F.asc_nulls_last(name) if lower_is_better(name) else F.desc_nulls_last(name)
+        added[f"{name}_change"] = F.col(name) - F.first(name).over(preceding)
+        added[f"{name}_rank"] = F.row_number().over(in_slice.orderBy(best_first, "_model_no"))
+    return reduce(DataFrame.unionByName, numbered).withColumns(added).drop("_model_no")

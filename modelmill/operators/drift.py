@@ -5,6 +5,7 @@ The divergence is 0 for equal distributions and 1 for disjoint ones.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -38,19 +39,25 @@ def _clamped(divergence: Column) -> Column:
     return F.when(divergence < 0, 0.0).when(divergence > 1, 1.0).otherwise(divergence)
 
 
-def column_drift(
-    rows: DataFrame, feature: str, low: float, high: float, histogram: Sequence[int]
-) -> float | None:
-    """The drift of one column from one saved histogram over [low, high], as `numeric_drift` has it."""
+def drift_from(
+    counts: DataFrame, group: str, low: float, high: float, histogram: Sequence[int]
+) -> dict[str, float]:
+    """Each group's drift from one saved histogram over [low, high], as `numeric_drift` has it.
+
+    `counts` has each group's finite values as `value`, with their `weight` in rows.
+    """
     bins = len(histogram)
-    bin_no = equal_width_bin(finite(feature), F.lit(low), F.lit(high), bins)
-    counts = dict(rows.groupBy(bin_no).count().collect())
-    both = np.array([[0, *histogram, 0], [counts.get(no, 0) for no in range(-1, bins + 1)]])
-    if not both.any(axis=1).all():
-        return None
-    shares = both / both.sum(axis=1, keepdims=True)
-    ratios = np.divide(shares, shares.mean(axis=0), out=np.ones_like(shares), where=shares > 0)
-    return float(np.clip((shares * np.log2(ratios)).sum() / 2, 0, 1))
+    bin_no = equal_width_bin(F.col("value"), F.lit(low), F.lit(high), bins)
+    pairs = defaultdict(lambda: np.array([[0, *histogram, 0], [0] * (bins + 2)]))
+    for name, number, weight in counts.groupBy(group, bin_no).sum("weight").collect():
+        pairs[name][1, number + 1] = weight
+
+    def divergence(both: np.ndarray) -> float:
+        shares = both / both.sum(axis=1, keepdims=True)
+        ratios = np.divide(shares, shares.mean(axis=0), out=np.ones_like(shares), where=shares > 0)
+        return float(np.clip((shares * np.log2(ratios)).sum() / 2, 0, 1))
+
+    return {name: divergence(both) for name, both in pairs.items()}
 
 
 def numeric_drift(

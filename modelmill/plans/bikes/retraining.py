@@ -8,27 +8,26 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from modelmill.learning.linear import LinearModel
+from modelmill.functions.columns import named
+from modelmill.learning.linear import LinearModel, score_each
 from modelmill.operators.cleaning import fill_non_finite
-from modelmill.operators.drift import DRIFT_THRESHOLD, column_drift
+from modelmill.operators.drift import DRIFT_THRESHOLD, drift_from
 from modelmill.operators.gates import Thresholds, passes
+from modelmill.operators.regression_metrics import regression_metrics
 from modelmill.plans.bikes.schema import CONDITIONS, LABEL, VERSION, labelled_splits, load_rides
-from modelmill.plans.bikes.statistics import label_baselines, save_snapshots
+from modelmill.plans.bikes.statistics import label_baselines, label_counts, save_snapshots
 from modelmill.plans.bikes.training import RMSE_GATE
 from modelmill.session import scratch_folder
 from modelmill.sources import files
-from modelmill.sources.tables import Source, group_folder, read_source, small_table
+from modelmill.sources.tables import Source, group_folder, materialize, read_source, small_table
 from modelmill.sources.versions import Version, next_version
 
 logger = logging.getLogger(__name__)
 
-Decision = dict[str, Any]
-
 NO_BASELINE = "none"
 
 _DECISION_SCHEMA = (
@@ -54,37 +53,44 @@ def retrain_on_drift(
 
     A version is retrained if there is no baseline yet, or if its train durations have drifted from
     the baseline's saved statistics; it then becomes the baseline. Its model is published if it
-    passes `thresholds`. Partition the rides by version, so that each step reads only its own.
+    passes `thresholds` on any error metric. The decisions are made from counts of the durations, and
+    all models are fitted together, so the rides are scanned equally often for any number of versions.
     """
-    rows, models = read_source(spark, rides), f"{output}/models"
-    train_rides = labelled_splits(rows)[0]
-    sizes = dict(sorted(train_rides.groupBy(VERSION).count().collect()))
+    rows, root = read_source(spark, rides), f"{output}/models"
+    counts = materialize(label_counts(rows), "duration-counts")
+    sizes = dict(sorted(counts.groupBy(VERSION).sum("weight").collect()))
     records = {name: f"{group_folder(f'{output}/decisions', name)}/decision.json" for name in sizes}
-    pending = [name for name, record in records.items() if not files.exists(spark, record)]
+    decisions = {name: files.read_json(spark, path) for name, path in records.items() if files.exists(spark, path)}
+    pending = [name for name in sizes if name not in decisions]
     if pending:
         save_snapshots(spark, rows.where(F.col(VERSION).isin(pending)), f"{output}/stats")
     saved = _baselines(spark, [stats_path(output, name) for name in sizes])
     given = _baselines(spark, [] if baseline_stats == NO_BASELINE else [baseline_stats])
-    baseline = given[max(given)] if given else None
 
-    decisions = []
+    baseline, drift = given[max(given)] if given else None, None
     for name, row_count in sizes.items():
         if name in pending:
-            own = train_rides.where(F.col(VERSION) == name)
-            decision = {VERSION: name, "row_count": row_count, "published": False}
-            decision |= _compare(own, baseline, drift_threshold)
-            if decision["retrained"]:
-                decision |= _retrain(own, models, thresholds)
-            files.write_json(spark, records[name], decision)
-            logger.info("decided %s", decision)
-        else:
-            decision = files.read_json(spark, records[name])
+            decisions[name] = {VERSION: name, "row_count": row_count, "retrained": True, "published": False}
+            if baseline:
+                drift = drift or drift_from(counts.where(F.col(VERSION) >= name), VERSION, *baseline[1:])
+                drifted = drift[name] >= drift_threshold
+                decisions[name] |= {"baseline_dir": baseline[0], "divergence": drift[name], "retrained": drifted}
+        if decisions[name]["retrained"]:
+            baseline, drift = saved[name], None
+
+    for name, model, metrics in _retrain(rows, [name for name in pending if decisions[name]["retrained"]]):
+        version = next_version(spark, root)
+        model.save(spark, version.folder)
+        published = passes(metrics, thresholds)
+        decisions[name] |= {"model_version": version.number, "train_rmse": model.rmse, "published": published}
+    for name in pending:
+        files.write_json(spark, records[name], decisions[name])
+        logger.info("decided %s", decisions[name])
+    # Committing after the decision is recorded keeps a rerun from adding a second model.
+    for decision in decisions.values():
         if decision["retrained"]:
-            # Committing after the decision is recorded keeps a rerun from adding a second model.
-            Version(models, decision["model_version"]).commit(spark, decision["published"])
-            baseline = saved[name]
-        decisions.append(decision)
-    return small_table(spark, decisions, _DECISION_SCHEMA)
+            Version(root, decision["model_version"]).commit(spark, decision["published"])
+    return small_table(spark, [decisions[name] for name in sizes], _DECISION_SCHEMA)
 
 
 def _baselines(spark: SparkSession, paths: Sequence[str]) -> dict[str, Row]:
@@ -93,20 +99,14 @@ def _baselines(spark: SparkSession, paths: Sequence[str]) -> dict[str, Row]:
     return {row.baseline: row for row in found}
 
 
-def _compare(rides: DataFrame, baseline: Row | None, threshold: float) -> Decision:
-    if baseline is None:
-        return {"retrained": True}
-    name, *histogram = baseline
-    divergence = column_drift(rides, LABEL, *histogram)
-    return {"baseline_dir": name, "divergence": divergence, "retrained": divergence >= threshold}
-
-
-def _retrain(rides: DataFrame, models: str, thresholds: Thresholds) -> Decision:
-    model = LinearModel.fit(fill_non_finite(rides, CONDITIONS), CONDITIONS, LABEL)
-    version = next_version(rides.sparkSession, models)
-    model.save(rides.sparkSession, version.folder)
-    published = passes({"rmse": model.rmse, "mse": model.rmse**2}, thresholds)
-    return {"model_version": version.number, "train_rmse": model.rmse, "published": published}
+def _retrain(rides: DataFrame, versions: Sequence[str]) -> list[tuple[str, LinearModel, dict]]:
+    """Each version's model, and its error metrics on the rides that it learned from."""
+    if not versions:
+        return []
+    own = fill_non_finite(labelled_splits(rides)[0].where(F.col(VERSION).isin(*versions)), CONDITIONS)
+    models = LinearModel.fit_each(own, VERSION, CONDITIONS, LABEL)
+    errors = score_each(own, VERSION, models).groupBy(VERSION).agg(*named(regression_metrics("predicted", LABEL)))
+    return [(row[VERSION], models[row[VERSION]], row.asDict()) for row in sorted(errors.collect())]
 
 
 def bike_drift_gated_retrain(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -46,6 +46,12 @@ def train_values(rides: DataFrame, features: Sequence[str]) -> DataFrame:
     return values.withColumn("weight", F.lit(1))
 
 
+def label_counts(rides: DataFrame) -> DataFrame:
+    """How many train rides of each version have each finite duration: all that a drift check needs."""
+    values = train_values(rides, [LABEL]).dropna(subset="value")
+    return values.groupBy(VERSION, "value").agg(F.sum("weight").alias("weight"))
+
+
 def label_baselines(snapshots: DataFrame) -> DataFrame:
     """The histogram of train durations of each version, as `baseline`, that has such durations."""
     chosen = (F.col("split") == "train") & (F.col("feature") == LABEL) & F.isnotnull("min_value")
