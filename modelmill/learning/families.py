@@ -14,7 +14,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
@@ -33,6 +33,8 @@ from modelmill.learning.trained import TrainedNetwork
 from modelmill.learning.trainer import Run, TrainingSet, train
 from modelmill.operators.transforms import FeatureTransform, ZScore
 
+# Linear fits end on their tolerance alone.
+_UNLIMITED = 2**31 - 1
 # A fitted candidate scores encoded rows; only the winner gets the transform put in front of it.
 _ALREADY_ENCODED = FeatureTransform({})
 
@@ -81,18 +83,18 @@ class Problem:
     shuffled: TrainingSet
 
 
-def _linear(problem: Problem, penalty: float) -> Model:
-    ids = list(problem.layout.wide)
-    blocks = [f"{name}_block" for name in ids]
-    encoders = [OneHotEncoder(inputCols=ids, outputCols=blocks, handleInvalid="keep")] if ids else []
-    assembler = VectorAssembler(inputCols=[*problem.layout.numeric, *blocks], outputCol="features")
+def _linear(problem: Problem, penalty: float, tolerance: float = 1e-4) -> Model:
+    numeric, ids = problem.layout.numeric, problem.layout.wide
+    assembler = VectorAssembler(inputCols=[*numeric, "_hashed"] if ids else numeric, outputCol="features")
+    hasher = FeatureHasher(inputCols=list(ids), categoricalCols=list(ids), outputCol="_hashed")
+    encoders = [hasher.setNumFeatures(sum(ids.values()))] if ids else []
     if problem.regression:
         # MLlib divides the penalty by the label's deviation.
         strength = penalty * problem.label_scaling.deviation
         learner = LinearRegression(regParam=strength, solver="l-bfgs")
     else:
         learner = LogisticRegression(regParam=penalty)
-    stages = [*encoders, assembler, learner.setStandardization(False).setMaxIter(15)]
+    stages = [*encoders, assembler, learner.setStandardization(False).setTol(tolerance).setMaxIter(_UNLIMITED)]
     return MllibModel(_ALREADY_ENCODED, Pipeline(stages=stages).fit(problem.shuffled.rows))
 
 

@@ -10,6 +10,8 @@ from modelmill.learning.tabular import TabularModel
 from modelmill.sources import files
 from modelmill.sources.versions import latest_version
 
+BASELINE_FILE = "baseline.json"
+
 RowModel = LinearModel | MllibModel | TabularModel
 
 

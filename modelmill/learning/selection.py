@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.columns import named
-from modelmill.functions.hashing import hash_split
 from modelmill.learning.families import FAMILIES, Model, Problem
-from modelmill.learning.search import Trial, rank_trials
+from modelmill.learning.search import Interval, Trial, draw_trials, rank_trials
 from modelmill.learning.tabular import InputLayout
-from modelmill.learning.trainer import TrainingSet
+from modelmill.learning.trainer import Schedule, TrainingSet
 from modelmill.operators.attribution import shapley_attributions
 from modelmill.operators.binary_metrics import operating_points, ranking_metrics
 from modelmill.operators.gates import lower_is_better
@@ -28,10 +27,8 @@ REGRESSION_OBJECTIVES = ("rmse", "mae", "rmsle")
 _OPERATING_OBJECTIVES = ("recall_at_precision", "precision_at_recall")
 OBJECTIVES = (*REGRESSION_OBJECTIVES, "au_roc", "au_prc", "log_loss", *_OPERATING_OBJECTIVES)
 
-_VALIDATE_ONE_IN = 5
-
-# A budget of n fits takes the first n: every family once, then other settings of each.
-CANDIDATES = (
+# A budget goes first to these: every family once, then other settings of each.
+_PRESETS = (
     ("linear", {"penalty": 0.01}),
     ("random_forest", {"numTrees": 20, "maxDepth": 6, "featureSubsetStrategy": "0.6"}),
     ("wide_and_deep", {"hidden": [64, 32], "epochs": 4}),
@@ -42,10 +39,35 @@ CANDIDATES = (
     ("random_forest", {"numTrees": 60, "maxDepth": 10, "featureSubsetStrategy": "0.6"}),
     ("boosted_trees", {"maxIter": 60, "maxDepth": 5, "stepSize": 0.05}),
 )
+# What is left of it goes to random settings of these families in turn.
+_SPACES = {
+    "wide_and_deep": {"hidden": [[size, size // 2] for size in range(16, 257)], "epochs": range(3, 11)},
+    "boosted_trees": {"maxIter": range(10, 61), "maxDepth": range(2, 7), "stepSize": Interval(0.03, 0.3, "log")},
+    "linear": {"penalty": Interval(1e-4, 1, "log")},
+    "random_forest": {"numTrees": range(10, 81), "maxDepth": range(4, 11), "subsamplingRate": Interval(0.5, 1)},
+}
 _UNTRAINED = ("wide_and_deep", {"hidden": [], "epochs": 0})
 
 
-def _encoding(features: Sequence[ColumnSpec]) -> tuple[dict, InputLayout]:
+@dataclass(frozen=True)
+class Categories:
+    """A category's `frequent` commonest values get ids of their own; the rest share `hashed` more."""
+
+    frequent: int = 1000
+    hashed: int = 16_384
+
+
+def candidates_for(budget: int) -> list[tuple[str, dict]]:
+    """`budget` families with their settings. A larger budget extends a smaller one."""
+    candidates = list(_PRESETS[:budget])
+    for number in range(budget - len(candidates)):
+        family = list(_SPACES)[number % len(_SPACES)]
+        (drawn,) = draw_trials(_SPACES[family], 1, seed=number)
+        candidates.append((family, {name: drawn[name] for name in _SPACES[family]}))
+    return candidates
+
+
+def _encoding(features: Sequence[ColumnSpec], categories: Categories) -> tuple[dict, InputLayout]:
     steps, numeric, ids = {}, [], {}
     for number, spec in enumerate(features):
         name, source = f"_feature_{number}", f"`{spec.column_name}`"
@@ -53,7 +75,7 @@ def _encoding(features: Sequence[ColumnSpec]) -> tuple[dict, InputLayout]:
             steps[name] = ZScore(source, missing_as_mean=True)
             numeric.append(name)
         else:
-            steps[name] = Vocabulary(source)
+            steps[name] = Vocabulary(source, categories.frequent, categories.hashed)
             ids[name] = steps[name].size + steps[name].extra_buckets
     return steps, InputLayout(numeric, wide=ids, embedded=ids, embedding_size=8)
 
@@ -74,28 +96,27 @@ def measure(scored: DataFrame, label: Column, objective: str) -> dict[str, float
 
 
 def select_model(
-    rows: DataFrame,
+    learning: DataFrame,
+    validation: DataFrame,
     key: str,
     features: Sequence[ColumnSpec],
     label: Column,
     objective: str,
     budget: int,
+    categories: Categories = Categories(),
+    schedule: Schedule = Schedule(),
 ) -> tuple[Model, list[Trial]]:
-    """Fit up to `budget` candidates on four fifths of the rows and rank them on the last fifth.
+    """Fit `budget` candidates on the `learning` rows and rank them on the `validation` rows.
 
-    Returns the winner and every candidate's validation result, best first.
+    Returns the winner and every candidate's validation result, best first. Without rows to learn
+    from, the only candidate is an untrained one whose `fitted_rows` is 0.
     """
     if objective not in OBJECTIVES or budget < 1:
         raise ValueError(f"the objective must be one of {OBJECTIVES}, and the budget positive")
-    spark = rows.sparkSession
-    raw = rows.select(
-        key,
-        *[f"`{spec.column_name}`" for spec in features],
-        label.cast("double").alias("label"),
-        hash_split(key, _VALIDATE_ONE_IN, "validation").alias("_fold"),
-    )
-    learning, validation = (raw.where(F.col("_fold") == fold) for fold in ("train", "validation"))
-    steps, layout = _encoding(features)
+    spark = learning.sparkSession
+    raw = [key, *[f"`{spec.column_name}`" for spec in features], label.cast("double").alias("label")]
+    learning, validation = learning.select(*raw), validation.select(*raw)
+    steps, layout = _encoding(features, categories)
     fitted = FeatureTransform.fit(learning, {**steps, "label": ZScore("label")})
     transform = fitted.without("label")
     examples = layout.examples(transform.apply(learning), "label", key, *steps)
@@ -104,30 +125,26 @@ def select_model(
         regression=objective in REGRESSION_OBJECTIVES,
         layout=layout,
         label_scaling=fitted.steps["label"],
-        shuffled=TrainingSet.prepare(examples, key, row_count=row_count),
+        shuffled=TrainingSet.prepare(examples, key, schedule, row_count),
     )
     encoded = materialize(transform.apply(validation).select("label", *steps), "validation")
 
     def attempt(trial_no: int, family: str, settings: dict) -> tuple[Model, Trial]:
         model = FAMILIES[family](problem, **settings)
         metrics = measure(model.score(encoded), F.col("label"), objective)
-        return model, {"trial_no": trial_no, "family": family, "settings": settings, **metrics}
+        return model, {"trial_no": trial_no, "family": family, "settings": settings, "fitted_rows": row_count, **metrics}
 
     # MLlib refuses to fit nothing, whereas an untrained network still gives a model to fail the gate.
-    candidates = CANDIDATES[:budget] if row_count else [_UNTRAINED]
+    candidates = candidates_for(budget) if row_count else [_UNTRAINED]
     attempts = [partial(attempt, no, *entry) for no, entry in enumerate(candidates, 1)]
-    models, trials = zip(*run_concurrently(spark, attempts, parallelism=len(attempts)))
+    models, trials = zip(*run_concurrently(spark, attempts, parallelism=8))
     ranked = rank_trials(trials, objective, maximize=not lower_is_better(objective))
     return replace(models[ranked[0]["trial_no"] - 1], transform=transform), ranked
 
 
 def feature_importances(
-    model: Model, rows: DataFrame, key: str, features: Sequence[ColumnSpec]
+    model: Model, rows: DataFrame, key: str, baseline: Mapping[str, object], orders: int | None
 ) -> DataFrame:
-    """Each feature's mean absolute Shapley value, against mean numbers and the commonest categories."""
-    baseline = {
-        spec.column_name: step.mean if isinstance(step, ZScore) else next(iter(step.values), "")
-        for spec, step in zip(features, model.transform.steps.values())
-    }
-    attributions = shapley_attributions(spread(rows), key, model.score, baseline, orders=1)
+    """Each feature's mean absolute Shapley value, exact or estimated from `orders` orders per row."""
+    attributions = shapley_attributions(spread(rows), [key], model.score, baseline, orders)
     return attributions.groupBy("feature").agg(F.avg(F.abs("attribution")).alias("importance"))

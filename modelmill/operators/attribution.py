@@ -3,29 +3,41 @@
 from __future__ import annotations
 
 import math
-import random
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.operators.ordering import top_rows
+from modelmill.functions.columns import column, evaluate_once
+from modelmill.functions.hashing import seeded_hash
+from modelmill.functions.numbers import finite
+from modelmill.operators.cleaning import value_counts
+from modelmill.operators.ordering import top_per_group, top_rows
 
-Coalitions = dict[frozenset[int], list[float]]
+# Exact values score each row once for every subset of the features.
+MAX_EXACT_FEATURES = 16
 
-# Up to this many features, scoring every coalition costs no more than sampling them.
-MAX_EXACT_FEATURES = 8
 
-
-def _one_row_per_feature(
-    rows: DataFrame, key: str, contributions: Mapping[str, Column]
-) -> DataFrame:
+def _one_row_per_feature(rows: DataFrame, keys: Sequence[str], contributions: Mapping[str, Column]) -> DataFrame:
     entries = [
         F.struct(F.lit(name).alias("feature"), value.alias("attribution"))
         for name, value in contributions.items()
     ]
-    return rows.select(key, F.inline(F.array(*entries)), "predicted", "baseline_prediction")
+    return rows.select(*keys, F.inline(F.array(*entries)), "predicted", "baseline_prediction")
+
+
+def typical_values(rows: DataFrame, features: Sequence[str]) -> dict[str, float | str | None]:
+    """A baseline: each number's finite mean and each string's commonest value, the least on ties."""
+    strings = [name for name in features if dict(rows.dtypes)[name] == "string"]
+    numbers = [name for name in features if name not in strings]
+    typical = dict.fromkeys(features)
+    if numbers:
+        typical.update(zip(numbers, rows.agg(*[F.avg(finite(column(name))) for name in numbers]).first()))
+    if strings:
+        counts = value_counts(rows, strings).dropna(subset="value")
+        commonest = top_per_group(counts, ["feature"], [F.desc("frequency"), "value"], 1, "rank")
+        typical.update(map(tuple, commonest.select("feature", "value").collect()))
+    return typical
 
 
 def additive_attributions(
@@ -34,7 +46,7 @@ def additive_attributions(
     """One row per key and feature for a model that is the sum of its features' contributions."""
     baseline = F.lit(baseline_prediction)
     predictions = {"predicted": sum(contributions.values(), baseline), "baseline_prediction": baseline}
-    return _one_row_per_feature(rows.withColumns(predictions), key, contributions)
+    return _one_row_per_feature(rows.withColumns(predictions), [key], contributions)
 
 
 def global_importance(rows: DataFrame, contributions: Mapping[str, Column], top: int) -> DataFrame:
@@ -44,77 +56,73 @@ def global_importance(rows: DataFrame, contributions: Mapping[str, Column], top:
     return top_rows(importances, [F.desc("importance"), F.desc("feature")], top, "importance_rank")
 
 
-def _all_coalitions(count: int) -> Coalitions:
-    """Each coalition's weight in each feature's exact Shapley value."""
-    weights = {}
-    for mask in range(2**count):
-        members = frozenset(feature for feature in range(count) if mask >> feature & 1)
-        weights[members] = [
-            (1 if feature in members else -1)
-            / (count * math.comb(count - 1, len(members - {feature})))
-            for feature in range(count)
-        ]
-    return weights
-
-
-def _sampled_coalitions(count: int, orders: int, seed: int) -> Coalitions:
-    """The same weights estimated from random feature orders, each walked in both directions."""
-    generator = random.Random(seed)
-    weights = defaultdict(lambda: [0.0] * count)
-    for _ in range(orders):
-        order = generator.sample(range(count), count)
-        for walk in (order, order[::-1]):
-            for joined, feature in enumerate(walk):
-                weights[frozenset(walk[:joined])][feature] -= 1 / (2 * orders)
-                weights[frozenset(walk[: joined + 1])][feature] += 1 / (2 * orders)
-    return weights
-
-
-def _per_coalition(values: Sequence[bool | float]) -> Column:
-    literals = ", ".join(f"{value!r}D" if isinstance(value, float) else str(value) for value in values)
-    return F.expr(f"array({literals})")[F.col("_coalition")]
+def _all_coalitions(rows: DataFrame, count: int) -> tuple[DataFrame, list[Column], list[Column]]:
+    """Each row once per coalition and, per feature, whether it is a member and the coalition's weight."""
+    if count > MAX_EXACT_FEATURES:
+        raise ValueError(f"exact values take up to {MAX_EXACT_FEATURES} features; give a number of orders")
+    variants = rows.withColumn("_members", F.explode(F.sequence(F.lit(0), F.lit(2**count - 1))))
+    by_others = F.lit([1 / (count * math.comb(count - 1, others)) for others in range(count)])
+    bits = [F.getbit("_members", F.lit(feature)) for feature in range(count)]
+    weights = [(2 * bit - 1) * by_others[F.bit_count("_members") - bit] for bit in bits]
+    return variants.withColumn("_size", F.bit_count("_members")), [bit == 1 for bit in bits], weights
+
+
+def _sampled_coalitions(
+    rows: DataFrame, keys: Sequence[str], count: int, orders: int, seed: int
+) -> tuple[DataFrame, list[Column], list[Column]]:
+    """The same for the beginnings of each row's own random feature orders, and for their complements."""
+    draws = [F.struct(seeded_hash(*keys, "_order", F.lit(no), seed=seed), F.lit(no).alias("no")) for no in range(count)]
+    ordered = rows.withColumn("_order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+    ranked = evaluate_once(ordered, {"_ranks": F.sort_array(F.array(*draws))["no"]})
+    # Around a cycle of steps the features join in order, and then leave in the same order.
+    step, cycle = F.col("_step"), 2 * count
+    variants = ranked.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(cycle - 1))))
+    since_joining = [F.pmod(step - F.col("_ranks")[no] - 1, F.lit(cycle)) for no in range(count)]
+    signs = [(since == 0) + (since == count - 1) - (since == count) - (since == cycle - 1) for since in range(cycle)]
+    by_since = F.lit([sign / (2 * orders) for sign in signs])
+    sized = variants.withColumn("_size", F.least(step, cycle - step))
+    return sized, [since < count for since in since_joining], [by_since[since] for since in since_joining]
 
 
 def shapley_attributions(
     rows: DataFrame,
-    key: str,
+    keys: Sequence[str],
     score: Callable[[DataFrame], DataFrame],
     baseline: Mapping[str, object],
-    orders: int = 16,
+    orders: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Shapley values of a model that can only be called (Strumbelj and Kononenko, 2014).
 
     `score` takes rows with the baseline's features and adds `predicted`. Each row is scored once
     per coalition, with the other features at their baseline values. A row's variants stay in its
-    task and are summed before the shuffle. Values are exact for up to `MAX_EXACT_FEATURES`
-    features and estimated from `orders` feature orders beyond; either way they add up to the
-    prediction minus the baseline's prediction.
+    task and are summed before the shuffle.
+
+    Without `orders` the values are exact. Otherwise they are unbiased estimates from that many feature
+    orders and their reverses. Each row draws its own orders from its keys, so errors average out over
+    rows. Either way a row's values add up to its prediction minus the baseline's.
     """
-    count = len(baseline)
-    exact = count <= MAX_EXACT_FEATURES
-    weights = _all_coalitions(count) if exact else _sampled_coalitions(count, orders, seed)
-    coalitions = sorted(weights, key=len)
-
-    last = len(coalitions) - 1
-    variants = rows.withColumn("_coalition", F.explode(F.sequence(F.lit(0), F.lit(last))))
-    features, sums = [], []
-    for number, (name, resting) in enumerate(baseline.items()):
-        joined = _per_coalition([number in members for members in coalitions])
-        features.append(F.when(joined, F.col(name)).otherwise(resting).alias(name))
-        weight = _per_coalition([weights[members][number] for members in coalitions])
-        sums.append(F.sum(weight * F.col("predicted")).alias(name))
-
-    def prediction_of(coalition: int) -> Column:
-        return F.max(F.when(F.col("_coalition") == coalition, F.col("predicted")))
+    if orders is not None and orders < 1:
+        raise ValueError(f"estimates need at least one order, not {orders}")
+    count, narrow = len(baseline), rows.select(*keys, *map(column, baseline))
+    variants, members, weights = (
+        _sampled_coalitions(narrow, keys, count, orders, seed) if orders else _all_coalitions(narrow, count)
+    )
+    features = {
+        name: F.when(member, column(name)).otherwise(resting)
+        for (name, resting), member in zip(baseline.items(), members)
+    }
+
+    def prediction_with(size: int) -> Column:
+        return F.max(F.when(F.col("_size") == size, F.col("predicted")))
 
     totals = (
-        score(variants.select(key, "_coalition", *features))
-        .groupBy(key)
+        score(variants.withColumns(features))
+        .groupBy(*keys)
         .agg(
-            *sums,
-            prediction_of(last).alias("predicted"),
-            prediction_of(0).alias("baseline_prediction"),
+            *[F.sum(weight * F.col("predicted")).alias(name) for name, weight in zip(baseline, weights)],
+            prediction_with(count).alias("predicted"),
+            prediction_with(0).alias("baseline_prediction"),
         )
     )
-    return _one_row_per_feature(totals, key, {name: F.col(name) for name in baseline})
+    return _one_row_per_feature(totals, keys, {name: column(name) for name in baseline})

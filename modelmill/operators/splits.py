@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelmill.functions.hashing import hash_bucket, seeded_hash
-from modelmill.functions.numbers import is_finite
+from modelmill.functions.numbers import finite, is_finite
 from modelmill.operators.joins import lookup_join
 from modelmill.operators.ordering import (
     hash_range,
@@ -100,6 +100,21 @@ def chronological_halves(rows: DataFrame, time: str) -> DataFrame:
     )
 
 
+def split_by_time(rows: DataFrame, time: str, shares: Mapping[str, int]) -> DataFrame:
+    """Add `split`: the names in `shares` from the oldest rows to the newest, in those proportions.
+
+    A cut is the exact time at its position, rounded up, and equal times stay together on the older
+    side. Rows without a finite time get no split.
+    """
+    timed, (*earlier, last) = rows.where(is_finite(time)), shares
+    count, split, reached = timed.count(), F.when(F.isnull(finite(time)), None), 0
+    for name in earlier if count else ():
+        reached += shares[name]
+        position = -(-reached * count // sum(shares.values()))
+        split = split.when(F.col(time) <= value_at_position(timed, time, position, count), name)
+    return rows.withColumn("split", split.otherwise(last))
+
+
 def shard_split(rows: DataFrame, key: str, shard_counts: Mapping[str, int]) -> DataFrame:
     """Spread rows evenly over all shards, and add their `split` and their `shard` within it."""
     slot = hash_bucket(key, buckets=sum(shard_counts.values()), seed="shard")

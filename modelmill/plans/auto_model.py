@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,12 @@ from pyspark.sql import functions as F
 from modelmill.functions.columns import column
 from modelmill.functions.hashing import hash_split
 from modelmill.learning import selection
+from modelmill.learning.registry import BASELINE_FILE
+from modelmill.learning.trainer import Schedule
+from modelmill.operators.attribution import typical_values
 from modelmill.operators.cleaning import choose_features
 from modelmill.operators.gates import Thresholds, passes
+from modelmill.operators.splits import split_by_time
 from modelmill.plans.bikes import schema as rides
 from modelmill.plans.bikes.reports import MAE_GATE
 from modelmill.plans.census import ingest as census
@@ -21,6 +26,23 @@ from modelmill.sources.tables import Source, read_source, write_table
 from modelmill.sources.versions import next_version
 
 _TEST_ONE_IN = 10
+_VALIDATE_ONE_IN = 5
+_TIME_SHARES = {"train": 8, "validation": 1, "test": 1}
+
+
+def _split_rows(dataset: DataFrame, key: str, by_time: bool) -> list[DataFrame]:
+    """The rows to learn from, to choose by and to test on."""
+    split = F.col("split")
+    known = F.when(split.isin(*_TIME_SHARES), split).when(split.isNotNull(), "other")
+    present = dict(dataset.groupBy(known).agg(F.min(split)).collect())
+    if "other" in present:
+        raise ValueError(f"a split is one of {list(_TIME_SHARES)} or null, not {present['other']!r}")
+    train, validation, test = (dataset.where(split == name) for name in _TIME_SHARES)
+    if by_time or "validation" in present:
+        return [train, validation, test]
+    held_out = hash_split(key, _VALIDATE_ONE_IN, "validation") == "validation"
+    learning = train.where(~held_out)
+    return [train if learning.isEmpty() else learning, train.where(held_out), test]
 
 
 def build_model(
@@ -36,19 +58,28 @@ def build_model(
     objective: str = "rmse",
     budget: int = 6,
     thresholds: Thresholds = None,
+    time_column: str | None = None,
+    categories: selection.Categories = selection.Categories(),
+    schedule: Schedule = Schedule(),
+    importance_orders: int | None = 1,
 ) -> DataFrame:
     """Import a table as the dataset `name`, choose a model for `target`, and test and gate it.
 
-    The objective decides between regression and classification, whose target is 0 or 1. Rows with
-    a `split` of 'train' are learned and chosen from, and those with 'test' only measure the winner;
-    a table without that column is split by `key`. `output` gets `datasets`, `candidates.json`,
-    `metrics.json`, `importances`, `predictions` and `models`, where the winner is published only
-    if its test metrics pass `thresholds`. Returns the scored test rows.
+    The objective decides between regression and classification, whose target is 0 or 1. Rows with a
+    `split` of 'train' are learned from, those with 'validation' (or else a fifth of the train rows)
+    choose the winner, and those with 'test' only measure it. A `time_column` makes that split: the
+    oldest eight tenths, the next tenth and the newest. A table with neither is split by `key`.
+
+    `output` gets `datasets`, `candidates.json`, `metrics.json`, `predictions`, `importances` (from
+    `importance_orders` feature orders per test row, or exact without) and `models`. The winner is
+    saved with the typical train row as its baseline, and is published only if it was fitted on some
+    rows and its test metrics pass `thresholds`. Returns the scored test rows.
     """
-    rows = read_source(spark, table)
-    if "split" not in rows.columns:
+    rows, roles = read_source(spark, table), {key: "key", target: "target", "split": "split"}
+    if time_column:
+        rows, roles = split_by_time(rows, time_column, _TIME_SHARES), {**roles, time_column: "time"}
+    elif "split" not in rows.columns:
         rows = rows.withColumn("split", hash_split(key, _TEST_ONE_IN, "test"))
-    roles = {key: "key", target: "target", "split": "split"}
     key_type = {key: datasets.CATEGORY} if dict(rows.dtypes)[key] == "string" else {}
     types = {target: datasets.NUMERIC, **key_type, **(overrides or {})}
     dataset = datasets.import_dataset(rows, f"{output}/datasets", name, types, roles)
@@ -56,29 +87,32 @@ def build_model(
     specs = {spec.column_name: spec for spec in datasets.column_specs(dataset)}
     if specs[target].invalid_count and specs[target].inferred_type != datasets.NUMERIC:
         raise ValueError(f"the target {target} must hold numbers; give two classes as 0 and 1")
-    candidates = [feature for feature in specs if feature not in roles]
+    candidates = [feature for feature, spec in specs.items() if spec.column_role in ("feature", "time")]
     features = [specs[feature] for feature in choose_features(candidates, include, exclude)]
     label = column(target)
-    train, test = (
-        dataset.where(label.isNotNull() & (F.col("split") == split)) for split in ("train", "test")
+    labelled = dataset.where(label.isNotNull())
+    learning, validation, test = _split_rows(labelled, key, by_time=bool(time_column))
+    model, ranked = selection.select_model(
+        learning, validation, key, features, label, objective, budget, categories, schedule
     )
-    model, ranked = selection.select_model(train, key, features, label, objective, budget)
+    baseline = typical_values(labelled.where(F.col("split") == "train"), [spec.column_name for spec in features])
     files.write_json(spark, f"{output}/candidates.json", ranked)
 
     version = next_version(spark, f"{output}/models")
+    files.write_json(spark, f"{version.folder}/{BASELINE_FILE}", baseline)
     predictions, _, _ = run_concurrently(
         spark,
         [
             lambda: write_table(model.score(test), f"{output}/predictions"),
             lambda: write_table(
-                selection.feature_importances(model, test, key, features), f"{output}/importances"
+                selection.feature_importances(model, test, key, baseline, importance_orders), f"{output}/importances"
             ),
             lambda: model.save(spark, version.folder),
         ],
     )
     metrics = selection.measure(predictions, label, objective)
     files.write_json(spark, f"{output}/metrics.json", metrics)
-    deployed = passes(metrics, thresholds)
+    deployed = ranked[0]["fitted_rows"] > 0 and passes(metrics, thresholds)
     version.commit(spark, deployed)
     return predictions.withColumns(
         {
@@ -89,22 +123,16 @@ def build_model(
     )
 
 
+def build_duration_model(spark: SparkSession, delivered: DataFrame, output: str, **settings: Any) -> DataFrame:
+    """`build_model` for the duration of delivered rides, which are split by their file names."""
+    table = delivered.select(rides.KEY, rides.file_split().alias("split"), *rides.RIDE_COLUMNS)
+    return build_model(spark, table, rides.KEY, rides.LABEL, output, "rides", rides.MODEL_TYPES, **settings)
+
+
 def bike_auto_model_select(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The test rides' durations as predicted by the best of six candidate models."""
-    table = rides.load_rides(spark, sf_dir).select(
-        rides.KEY, rides.file_split().alias("split"), *rides.RIDE_COLUMNS
-    )
     output = scratch_folder(spark, "auto-model")
-    scored = build_model(
-        spark,
-        table,
-        key=rides.KEY,
-        target=rides.LABEL,
-        output=output,
-        name="rides",
-        overrides=rides.TYPE_OVERRIDES,
-        thresholds=MAE_GATE,
-    )
+    scored = build_duration_model(spark, rides.load_rides(spark, sf_dir), output, thresholds=MAE_GATE)
     return scored.select(rides.KEY, rides.LABEL, "predicted", "model_family", "test_mae", "deployed")
 
 

@@ -51,7 +51,7 @@ def explain_model(
     means = _complete(rides, "train", features).agg(*map(F.avg, features)).first()
     explained = _complete(rides, "test", features).where(F.lit(None not in means))
     baseline = dict(zip(features, means))
-    return attribution.shapley_attributions(spread(explained), KEY, score, baseline)
+    return attribution.shapley_attributions(spread(explained), [KEY], score, baseline)
 
 
 def rule_of_thumb(rides: DataFrame) -> DataFrame:

@@ -44,6 +44,26 @@ def with_weather(rentals: DataFrame, weather: DataFrame, station: str) -> DataFr
     return lookup_join(dated, days, ["obs_date"])
 
 
+def rides_of(rentals: DataFrame, weather: DataFrame, station: str = WEATHER_STATION) -> DataFrame:
+    """The distinct, plausible rentals as rides, with their `rental_id`."""
+    plausible = rentals.where(F.col("duration").between(*PLAUSIBLE_SECONDS))
+    derived = {
+        "ts": epoch_seconds("start_date"),
+        "day_of_week": F.dayofweek("start_date"),
+        "euclidean": geo.great_circle_metres(START_POINT, END_POINT),
+        "loc_cross": geo.location_cross(START_POINT, END_POINT),
+    }
+    typed = [derived.get(name, F.col(name)).cast(kind).alias(name) for name, kind in RIDE_COLUMNS.items()]
+    return with_weather(plausible.distinct(), weather, station).select("rental_id", *typed)
+
+
+def known_window(rentals: DataFrame, run_time: Instant, days: float) -> DataFrame:
+    """The rentals that started in the `days` up to `run_time` and had been loaded by then."""
+    moment = to_utc(run_time)
+    known = rentals.where(F.col("loaded_at") <= utc_literal(moment))
+    return known.where(in_trailing_window("start_date", moment, timedelta(days=days)))
+
+
 def build_ride_dataset(
     spark: SparkSession,
     rentals: Source,
@@ -56,18 +76,9 @@ def build_ride_dataset(
 
     The files are named `train-*` and `test-*`, and a rental's split depends on its id alone.
     """
-    plausible = read_source(spark, rentals).where(F.col("duration").between(*PLAUSIBLE_SECONDS))
-    derived = {
-        "ts": epoch_seconds("start_date"),
-        "day_of_week": F.dayofweek("start_date"),
-        "euclidean": geo.great_circle_metres(START_POINT, END_POINT),
-        "loc_cross": geo.location_cross(START_POINT, END_POINT),
-    }
-    rides = with_weather(plausible.distinct(), read_source(spark, weather), station).select(
-        "rental_id",
-        hash_split("rental_id", test_one_in, "test").alias("split"),
-        *[derived.get(name, F.col(name)).cast(kind).alias(name) for name, kind in RIDE_COLUMNS.items()],
-    )
+    built = rides_of(read_source(spark, rentals), read_source(spark, weather), station)
+    split = hash_split("rental_id", test_one_in, "test").alias("split")
+    rides = materialize(built.select("rental_id", split, *RIDE_COLUMNS), "rides")
     # Readers of ride files take "NaN" for a malformed number, so such values are left empty.
     exported = rides.drop("rental_id").withColumns({name: finite(name) for name in NUMBERS})
     write_split_csv(exported, f"{output}/rides")
@@ -82,8 +93,7 @@ def refresh_trailing_window(
     The clock plays no part, so repeating a run gives its version again and touches no other.
     """
     moment = to_utc(run_time)
-    known = read_source(spark, rentals).where(F.col("loaded_at") <= utc_literal(moment))
-    window = known.where(in_trailing_window("start_date", moment, timedelta(days=days))).select(
+    window = known_window(read_source(spark, rentals), run_time, days).select(
         F.lit(moment.date()).alias("run_date"),
         "rental_id",
         epoch_seconds("start_date").alias("ts"),

@@ -71,8 +71,10 @@ def predicted_vs_actual(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def predicted_vs_actual_extremes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same means per maximum temperature, on hot and on cold days."""
-    temperature = finite("temp_max")
+    # Plain comparisons, unlike `finite`, reach the scan.
+    temperature = F.col("temp_max")
     extreme = (temperature > HOT_DAY) | (temperature < COLD_DAY)
+    extreme &= (temperature > float("-inf")) & (temperature < float("inf"))
     return _means_by(_one_way_rides(spark, sf_dir).where(extreme), "temp_max")
 
 

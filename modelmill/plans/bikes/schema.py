@@ -53,6 +53,8 @@ RIDE_CSV = CsvSchema(
 TYPE_OVERRIDES = dict.fromkeys(
     ["end_station_id", "start_station_id", "loc_cross", "bike_id"], "category"
 )
+# To a model the weekday is a category too.
+MODEL_TYPES = dict.fromkeys(STRINGS, "category")
 
 
 def load_rides(spark: SparkSession, folder: str) -> DataFrame:

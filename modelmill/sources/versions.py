@@ -39,6 +39,10 @@ class Version:
         """Where the version's files lie."""
         return f"{self.root}/{self.number}"
 
+    def is_published(self, spark: SparkSession) -> bool:
+        """Whether the version passed its gate."""
+        return files.exists(spark, f"{self.folder}/{_PUBLISHED}")
+
     def commit(self, spark: SparkSession, publish: bool = True) -> None:
         """Mark the version complete and, if it passed its gate, published. Safe to repeat."""
         for marker in (_COMPLETE, _PUBLISHED) if publish else (_COMPLETE,):

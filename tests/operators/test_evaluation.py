@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelmill.operators import attribution, binary_metrics, gates, multiclass_metrics
+from modelmill.operators.comparison import rank_models
 from modelmill.operators.regression_metrics import regression_metrics
 from modelmill.operators.slices import OVERALL, SliceSpec, aggregate_slices
 from tests.support import NAN, assert_same_rows, table, tuples
@@ -113,7 +114,7 @@ def test_exact_shapley_values_equal_the_mean_over_all_orders(spark):
 
     rows = table(spark, "id int, a double, b double, c double", [(1, *ride.values())])
     found = attribution.shapley_attributions(
-        rows, "id", lambda df: df.withColumn("predicted", model(df.a, df.b, df.c)), baseline
+        rows, ["id"], lambda df: df.withColumn("predicted", model(df.a, df.b, df.c)), baseline
     )
     assert dict(tuples(found.select("feature", "attribution"))) == pytest.approx(expected)
 
@@ -123,7 +124,34 @@ def test_sampled_shapley_values_are_exact_for_pairwise_effects(spark):
     rows = spark.range(1).withColumns({name: F.lit(no + 1.0) for no, name in enumerate(names)})
     model = sum(map(F.col, names)) + F.col("x0") * F.col("x11")
     found = attribution.shapley_attributions(
-        rows, "id", lambda df: df.withColumn("predicted", model), dict.fromkeys(names, 0.0), orders=2
+        rows, ["id"], lambda df: df.withColumn("predicted", model), dict.fromkeys(names, 0.0), orders=2
     )
     expected = {name: no + 1 + 6 * (no in (0, 11)) for no, name in enumerate(names)}
     assert dict(tuples(found.select("feature", "attribution"))) == pytest.approx(expected)
+
+
+def test_sampled_importances_average_out_to_the_exact_ones(spark):
+    names = [f"x{no}" for no in range(12)]
+    rows = spark.range(4000).withColumns(dict.fromkeys(names, F.lit(1.0)))
+
+    def score(variants):
+        return variants.withColumn("predicted", F.expr("x0 * x1 * x2 + x3"))
+
+    found = attribution.shapley_attributions(rows, ["id"], score, dict.fromkeys(names, 0.0), orders=1).toPandas()
+    exact = dict.fromkeys(names, 0) | {"x0": 1 / 3, "x1": 1 / 3, "x2": 1 / 3, "x3": 1}
+    assert found.groupby("feature").attribution.mean().to_dict() == pytest.approx(exact, rel=0.05)
+    np.testing.assert_allclose(found.groupby("id").attribution.sum(), 2)
+
+
+def test_the_typical_row_has_finite_means_and_the_least_commonest_string(spark):
+    given = [(1.0, "b", None), (NAN, "a", None), (3.0, None, None), (None, None, None)]
+    rows = table(spark, "x double, name string, absent string", given)
+    assert attribution.typical_values(rows, rows.columns) == {"x": 2.0, "name": "a", "absent": None}
+
+
+def test_any_number_of_models_are_ranked_within_each_slice(spark):
+    scores = {"a": [(None, 0.7), ("x", 0.5)], "b": [(None, 0.9)], "c": [(None, 0.7), ("x", 0.6)]}
+    schema = "model string, slice string, accuracy double"
+    results = [table(spark, schema, [(model, *row) for row in rows]) for model, rows in scores.items()]
+    expected = [("a", None, None, 2), ("b", None, 0.2, 1), ("c", None, -0.2, 3), ("a", "x", None, 2), ("c", "x", None, 1)]
+    assert_same_rows(tuples(rank_models(results, ["slice"], ["accuracy"]).drop("accuracy")), expected)

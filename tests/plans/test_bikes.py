@@ -182,6 +182,16 @@ def test_a_model_that_fails_the_gate_is_exported_but_not_published(spark, rough_
         )
 
 
+def test_a_used_folder_is_refused_for_other_rides(spark, small_tables, folder):
+    rides = load_rides(spark, small_tables)
+    first = training.train_duration_model(spark, rides, folder, epochs=1)
+    longer = F.when(F.col("file_name").startswith("test"), 100).otherwise(1) * F.col(LABEL)
+    again = training.train_duration_model(spark, rides.withColumn(LABEL, longer), folder, epochs=1)
+    assert again.metrics["val_rmse"] > 10 * first.metrics["val_rmse"]
+    with pytest.raises(ValueError, match="differ in .'examples'"):
+        training.train_duration_model(spark, rides.withColumn(LABEL, 100 * F.col(LABEL)), folder, epochs=1)
+
+
 def test_a_restored_model_predicts_the_same_and_keeps_improving(spark, tables):
     scored = training.bike_warm_start_train(spark, tables).toPandas()
     assert (scored.predicted_restored == scored.predicted_saved).all()
@@ -241,6 +251,12 @@ def test_a_baseline_is_compared_through_its_statistics_alone(spark, small_tables
     assert (calm.retrained, calm.train_rmse) == (False, None)
 
 
+@pytest.mark.parametrize(("limit", "published"), [(1e9, True), (1, False)])
+def test_a_retrained_model_is_gated_on_its_mean_absolute_error(spark, small_tables, folder, limit, published):
+    first = load_rides(spark, small_tables).where("data_dir = 'rides/ds1/'")
+    assert values(retraining.retrain_on_drift(spark, first, folder, thresholds={"mae": limit}), "published") == [published]
+
+
 def test_the_chosen_model_beats_the_mean(spark, tables):
     scored = auto_model.bike_auto_model_select(spark, tables).toPandas()
     assert _error_ratio(tables, scored, "predicted") < 0.82
