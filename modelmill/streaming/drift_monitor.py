@@ -6,6 +6,8 @@ statistics of a baseline, named as that baseline's data directory followed by `s
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,9 +16,10 @@ from modelmill.operators.drift import DRIFT_THRESHOLD, has_drifted, numeric_drif
 from modelmill.operators.joins import lookup_join
 from modelmill.plans.bikes.retraining import NO_BASELINE
 from modelmill.plans.bikes.schema import LABEL, VERSION, load_rides
-from modelmill.plans.bikes.statistics import label_baselines, save_snapshots, train_values
+from modelmill.plans.bikes.statistics import label_baselines, label_counts, save_snapshots
 from modelmill.session import scratch_folder
-from modelmill.sources.tables import Source, materialize, read_source, write_table
+from modelmill.sources import files
+from modelmill.sources.tables import Source, file_stamps, materialize, read_source, write_groups, write_table
 from modelmill.streaming import core
 from modelmill.streaming.core import Cadence
 from modelmill.streaming.file_events import EVENT_SCHEMA
@@ -25,6 +28,9 @@ TRIGGER_BUCKET = "triggers.example"
 
 _STATS_SUFFIX = "stats"
 _WHITE_SPACE = " \t\n\v\f\r"
+_STATS_SCHEMA = (
+    "data_dir string, split string, feature string, min_value double, max_value double, histogram array<long>"
+)
 _DECISION_SCHEMA = (
     "event_id long, data_dir string, baseline string, status string, divergence double, "
     "retrain boolean"
@@ -46,33 +52,39 @@ def _stats_name(data_dir: str) -> Column:
     return F.concat(data_dir, F.lit(_STATS_SUFFIX))
 
 
-def _versions_to_profile(pairs: DataFrame, stats: str) -> DataFrame:
-    """Every announced version, and each named baseline that has no saved statistics yet."""
-    baseline = F.col("baseline")
-    named = pairs.where(baseline.endswith(_STATS_SUFFIX)).select(
-        F.left(baseline, F.length(baseline) - len(_STATS_SUFFIX)).alias(VERSION)
-    )
-    saved = core.read_output(pairs.sparkSession, stats, f"{VERSION} string")
-    return pairs.select(VERSION).union(named.join(saved, VERSION, "left_anti")).distinct()
+def profile_changed(rides: DataFrame, versions: Collection[str], output: str) -> None:
+    """Bring these versions' `<output>/stats` and `<output>/duration_counts` up to date.
+
+    A version is read only if its files have changed since it was last profiled, and then through a
+    filter that reaches the scan. In a table that is not laid out by version, all files count as its own.
+    """
+    spark, record = rides.sparkSession, f"{output}/profiled.json"
+    profiled, stamps = files.read_json(spark, record) if files.exists(spark, record) else {}, file_stamps(rides, VERSION)
+    current = {name: stamps.get(name, stamps.get("", "no files")) for name in versions}
+    if changed := [name for name, stamp in current.items() if not stamps or profiled.get(name) != stamp]:
+        own = rides.where(F.col(VERSION).isin(changed))
+        save_snapshots(spark, own, f"{output}/stats")
+        write_groups(label_counts(own), f"{output}/duration_counts", VERSION)
+        files.write_json(spark, record, profiled | current)
 
 
 def check_triggers(
-    triggers: DataFrame, rides: DataFrame, stats: str, threshold: float = DRIFT_THRESHOLD
+    triggers: DataFrame, rides: DataFrame, output: str, threshold: float = DRIFT_THRESHOLD
 ) -> DataFrame:
-    """Save the announced versions' statistics under `stats`, and decide on every trigger.
+    """Save the statistics of the versions that triggers name under `output`, and decide on every trigger.
 
-    Each distinct pair of version and baseline is compared once, however many triggers name it.
+    Each distinct pair of version and baseline is compared once, from what was saved, however many
+    triggers name it.
     """
-    pair = [VERSION, "baseline"]
-    pairs = triggers.select(*pair).dropna().distinct()
-    versions = materialize(_versions_to_profile(pairs, stats), "versions")
-    announced = lookup_join(rides, versions, [VERSION])
-    saved = label_baselines(save_snapshots(rides.sparkSession, announced, stats))
+    spark, pair = rides.sparkSession, [VERSION, "baseline"]
+    pairs = materialize(triggers.select(*pair).dropna().distinct(), "pairs")
+    named = F.explode(F.array(VERSION, F.regexp_extract("baseline", f"(?s)^(.*){_STATS_SUFFIX}\\z", 1)))
+    profile_changed(rides, {name for (name,) in pairs.select(named).distinct().collect()}, output)
+    saved = label_baselines(core.read_output(spark, f"{output}/stats", _STATS_SCHEMA))
 
     with_values = saved.select(F.col("baseline").alias(VERSION), F.lit(True).alias("has_values"))
     comparisons = pairs.join(saved.withColumn("baseline", _stats_name("baseline")), "baseline")
-    # Durations repeat a lot, so they are counted once and only the counts meet each baseline.
-    values = train_values(announced, [LABEL]).groupBy(VERSION, "value").agg(F.sum("weight").alias("weight"))
+    values = core.read_output(spark, f"{output}/duration_counts", f"{VERSION} string, value double, weight long")
     drift = numeric_drift(values, materialize(comparisons, "comparisons"), [VERSION])
     findings = pairs.join(with_values, VERSION, "left").join(drift, pair, "left")
 
@@ -107,6 +119,20 @@ def start_drift_monitor(
     `rides` is read afresh for each batch. An unusable trigger gets a status that says why, and the
     stream goes on. Each batch owns its output folders, so a replay replaces its rows.
     """
+    return watch_triggers(spark, source, rides, output, cadence, bucket, threshold)
+
+
+def watch_triggers(
+    spark: SparkSession,
+    source: str,
+    rides: Source,
+    output: str,
+    cadence: Cadence,
+    bucket: str,
+    threshold: float,
+    on_requests: Callable[[DataFrame, int], None] | None = None,
+) -> StreamingQuery:
+    """The drift monitor. A batch ends only when `on_requests` has handled its written requests."""
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         # Read back through the job's own session, which unlike the stream's plans adaptively.
@@ -114,10 +140,12 @@ def start_drift_monitor(
         triggers = spark.read.schema(write_table(batch, path).schema).parquet(path)
         if triggers.isEmpty():
             return
-        checked = check_triggers(triggers, read_source(spark, rides), f"{output}/stats", threshold)
+        checked = check_triggers(triggers, read_source(spark, rides), output, threshold)
         decisions = write_table(checked, f"{output}/decisions/batch={batch_id}")
         due = decisions.where("retrain").select("event_id", VERSION, "baseline")
-        write_table(due, f"{output}/retrain_requests/batch={batch_id}")
+        requests = write_table(due, f"{output}/retrain_requests/batch={batch_id}")
+        if on_requests:
+            on_requests(requests, batch_id)
 
     events = core.read_arrivals(spark, source, EVENT_SCHEMA, cadence)
     announcements = parse_triggers(events.where(F.col("bucket_name") == bucket))

@@ -12,7 +12,7 @@ from modelmill.operators.joins import lookup_join
 from modelmill.plans.taxi.evaluation import MODEL, has_score, trip_outcomes
 from modelmill.plans.taxi.schema import load_trips
 from modelmill.session import scratch_folder
-from modelmill.sources.tables import Source, read_source
+from modelmill.sources.tables import Source, read_source, write_bucketed
 from modelmill.streaming import core
 from modelmill.streaming.core import Cadence
 from modelmill.streaming.upserts import UpsertTable
@@ -30,7 +30,7 @@ _TOTALS_SCHEMA = (
 
 
 def _table(output: str) -> UpsertTable:
-    return UpsertTable(f"{output}/metrics", _TOTALS_SCHEMA, _SLICE)
+    return UpsertTable(f"{output}/metrics", _TOTALS_SCHEMA, _SLICE, partition_by=["scored_date"])
 
 
 def _changed_slices(examples: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -57,20 +57,27 @@ def start_sliced_metrics(
 ) -> StreamingQuery:
     """After each batch, upsert the slices that it changed into `<output>/metrics`.
 
-    A batch adds to the sums as they were before it, so a replay counts nothing twice. `trips` is
-    read afresh for each batch.
+    A batch adds to the sums of its own dates as they were before it, so a replay counts nothing twice.
+    The outcomes of `trips` are written once, as the job starts, in buckets by key; after that only the
+    keys of a batch are shuffled. Restart the job to take in new trips.
     """
     table = _table(output)
+    outcomes = write_bucketed(trip_outcomes(read_source(spark, trips), ["company"]), "example_key", "outcomes")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        # Counting computes every partition, which commits the state even if the join skips some.
         scores = batch.persist()
+        keys = scores.select("example_key").distinct().hint("shuffle_hash")
+        wanted = outcomes.join(keys, "example_key", "semi").persist()
         try:
-            scores.count()
-            outcomes = trip_outcomes(read_source(spark, trips), ["company"])
-            examples = lookup_join(scores, outcomes, ["example_key"])
-            table.upsert(_changed_slices(examples, table.read(spark, before=batch_id)), batch_id)
+            # Listing the dates computes every partition, which commits the state even if the join skips some.
+            dates = [date for (date,) in scores.select("scored_date").distinct().collect()]
+            touched = F.col("scored_date").isin(dates) | F.isnull("scored_date")
+            # Once computed, the batch's outcomes have a known size, by which the join decides on a broadcast.
+            wanted.count()
+            examples = lookup_join(scores, wanted.select("*"), ["example_key"])
+            table.upsert(_changed_slices(examples, table.read(spark, before=batch_id).where(touched)), batch_id)
         finally:
+            wanted.unpersist()
             scores.unpersist()
 
     log = core.read_arrivals(spark, source, LOG_SCHEMA, cadence).where(has_score())

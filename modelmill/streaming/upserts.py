@@ -22,13 +22,15 @@ class UpsertTable:
     So a batch costs what it changes and not the size of the table. Every `snapshot_every` batches
     the whole table is written instead, which bounds what a reader merges; folders before the latest
     snapshot are no longer read and may be expired. A folder counts once its marker is written, so
-    a stop in mid-write is invisible and a replayed batch changes nothing.
+    a stop in mid-write is invisible and a replayed batch changes nothing. A reader that filters on
+    `partition_by`, which must be among the keys, opens only the files of those values.
     """
 
     path: str
     schema: str
     keys: Sequence[str]
     snapshot_every: int = 32
+    partition_by: Sequence[str] = ()
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
@@ -49,7 +51,8 @@ class UpsertTable:
             earlier = self.read(spark, before=batch_id).withColumn("batch", F.lit(0))
             rows = self._latest(earlier.unionByName(rows.withColumn("batch", F.lit(1))))
             marker = _SNAPSHOT
-        write_table(rows, self._folder(batch_id))
+        dealt = rows.repartition(*self.partition_by) if self.partition_by else rows
+        write_table(dealt, self._folder(batch_id), self.partition_by)
         files.write_bytes(spark, f"{self._folder(batch_id)}/{marker}", b"")
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
