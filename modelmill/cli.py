@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from modelmill.learning.search import Interval
+from modelmill.learning.selection import Categories
+from modelmill.learning.trainer import Schedule
 from modelmill.operators.slices import SliceSpec
 from modelmill.operators.transforms import parse_definition
 from modelmill.plans import auto_model, feature_files, messages, runs
-from modelmill.plans.bikes import datasets, explanations, rentals, reports, retraining, statistics
+from modelmill.plans.bikes import comparison, datasets, explanations, rentals, reports, retraining, statistics
+from modelmill.plans.bikes.scheduled import select_on_window
+from modelmill.plans.bikes.serving import answer_requests
 from modelmill.plans.bikes.training import train_duration_model
 from modelmill.plans.bikes.tuning import tune_duration_model
 from modelmill.plans.census import training as income
@@ -31,6 +35,7 @@ from modelmill.session import build_session
 from modelmill.sources.csv_records import parse_schema
 from modelmill.streaming import drift_monitor, file_events, metrics, replies, scoring
 from modelmill.streaming.core import Cadence
+from modelmill.streaming.retraining import start_retraining
 
 JOBS: dict[str, Callable[..., Any]] = {
     "taxi-extract": extract.export_training_extract,
@@ -59,6 +64,9 @@ JOBS: dict[str, Callable[..., Any]] = {
     "bikes-retrain": retraining.retrain_on_drift,
     "bikes-gate": reports.gate_regressor,
     "bikes-requests": feature_files.scan_requests,
+    "bikes-answer": answer_requests,
+    "bikes-select-window": select_on_window,
+    "bikes-evaluate-versions": comparison.evaluate_versions,
     "census-ingest": ingest_census_files,
     "census-train": income.train_income_model,
     "census-search": income.search_income_model,
@@ -72,6 +80,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "images-import": manifests.import_images,
     "images-train": classifiers.train_from_shards,
     "images-train-pixels": classifiers.train_pixel_classifier,
+    "images-pretrain": classifiers.pretrain_backbone,
     "images-train-head": classifiers.train_linear_head,
     "images-train-labels": manifests.train_on_manifests,
     "images-score": pixels.score_images,
@@ -87,11 +96,13 @@ JOBS: dict[str, Callable[..., Any]] = {
     "auto-model": auto_model.build_model,
     "evaluate": evaluation.write_sliced_metrics,
     "compare": evaluation.compare_evaluated,
+    "rank": comparison.compare_results,
     "gate": evaluation.gate_classifiers,
     "export-instances": requests.export_instances,
     "stream-arrivals": file_events.start_run_requests,
     "stream-catalog": file_events.start_catalog,
     "stream-drift": drift_monitor.start_drift_monitor,
+    "stream-retrain": start_retraining,
     "stream-replies": replies.start_replies,
     "stream-score": scoring.start_scoring,
     "stream-metrics": metrics.start_sliced_metrics,
@@ -100,8 +111,10 @@ JOBS: dict[str, Callable[..., Any]] = {
 # Arguments that are objects in Python, and how each is built from its JSON form.
 _FROM_JSON: dict[str, Callable[[Any], Any]] = {
     "cadence": lambda settings: Cadence(**settings),
+    "categories": lambda settings: Categories(**settings),
     "definition": parse_definition,
     "definitions": lambda named: {name: parse_definition(one) for name, one in named.items()},
+    "schedule": lambda settings: Schedule(**settings),
     "schema": parse_schema,
     "space": lambda space: {k: Interval(**v) if isinstance(v, dict) else v for k, v in space.items()},
     "specs": lambda specs: [SliceSpec(**spec) for spec in specs],
