@@ -4,18 +4,20 @@ Shards are cut by content, so that all occurrences of a string meet in one of th
 string is its short substring with the least hash (a minimizer), and a *piece* is a stretch of text
 whose strings all have their anchor at one position. Pieces go to the shard of their anchor. One whose
 anchor occurs nowhere else can match nothing and stays behind, and of identical pieces the earliest
-stands for all. The suffix arrays then name the first occurrence of every string in the pieces, and
-all other occurrences are removed.
+stands for all. Wherever different pieces share an anchor, the suffix arrays then name the first
+occurrence of every string in them, and all other occurrences are removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelmill.llm import arrays
@@ -32,6 +34,8 @@ SORT_MEMORY_BYTES = 96 << 20
 
 _PIECES = "piece binary, anchor_at int, key long, start long"
 _PIECES_PER_BATCH = 1 << 15
+# A piece that only passes through a shard counts for this share of its bytes.
+_UNSORTED_WEIGHT = 1 / 16
 _RESULTS = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 
 
@@ -60,12 +64,8 @@ def remove_earlier_strings(
     expected = 2 * corpus.text_bytes / (length - anchor + 2)
     candidates = recurring_places(corpus.texts(), partial(_anchor_fingerprints, length, anchor), expected)
     pieces = corpus.select("text").join(candidates, "key").mapInArrow(partial(_cut_pieces, length), _PIECES)
-
-    def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _first_occurrences(batches, length, Scratch(memory_bytes))
-
     shards = _into_shards(pieces, length, anchor, shard_bytes)
-    runs = shards.mapInArrow(sort_shard, "key long, start long, end long")
+    runs = shards.mapInArrow(partial(_settle_shard, length, memory_bytes), "key long, start long, end long")
     firsts = runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("firsts"))
     found = unused_name(docs, "found")
     findings = candidates.join(save_step(firsts, "first-occurrences"), "key", "left")
@@ -128,8 +128,9 @@ def _cut_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _into_shards(pieces: DataFrame, length: int, anchor: int, shard_bytes: int) -> DataFrame:
-    """The distinct pieces in corpus order, in partitions that keep equal strings together.
+    """The distinct pieces, in partitions that keep equal strings together.
 
+    Those that share their anchor with another are `contested`, and come last and in corpus order.
     An anchor with more pieces than a shard holds, such as one in a common line, is lengthened until
     its pieces spread out. At full length an anchor has a single distinct piece.
     """
@@ -138,13 +139,14 @@ def _into_shards(pieces: DataFrame, length: int, anchor: int, shard_bytes: int)
         earliest = pieces.groupBy("piece", "anchor_at").agg(F.min(F.struct("key", "start")).alias("first"))
         anchor_hash = F.xxhash64(F.substring("piece", F.col("anchor_at") + 1, anchor)).alias("anchor")
         distinct = save_step(earliest.select("piece", "anchor_at", "first.*", anchor_hash), "pieces")
-        loads = distinct.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("load"))
+        loads = distinct.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("load"), F.count("*").alias("pieces"))
         hot = F.col("load") > max(shard_bytes, 2 * length)
-        hot_anchors, cool_bytes = loads.agg(F.count_if(hot), F.sum(F.when(~hot, F.col("load")))).first()
+        work = F.ceil(F.col("load") * F.when(F.col("pieces") > 1, 1).otherwise(_UNSORTED_WEIGHT))
+        hot_anchors, cool_bytes = loads.agg(F.count_if(hot), F.sum(F.when(~hot, work))).first()
         placed_bytes += cool_bytes or 0
         if not hot_anchors:
             break
-        marked = lookup_join(distinct, save_step(loads.where(hot), "hot-anchors"), ["anchor"], "left")
+        marked = lookup_join(distinct, save_step(loads.where(hot).drop("pieces"), "hot-anchors"), ["anchor"], "left")
         placed.append(marked.where(F.col("load").isNull()).drop("load"))
         step = (length - anchor + 1) // 2
         pieces, anchor = _lengthen_anchors(marked.where(F.col("load").isNotNull()), length, step), anchor + step
@@ -152,7 +154,8 @@ def _into_shards(pieces: DataFrame, length: int, anchor: int, shard_bytes: int)
     cores = pieces.sparkSession.sparkContext.defaultParallelism
     shards = cores * (1 + placed_bytes // (cores * shard_bytes))
     dealt = reduce(DataFrame.unionByName, placed, distinct).repartition(shards, "anchor")
-    return dealt.sortWithinPartitions("key", "start").select("piece", "key", "start")
+    marked = dealt.withColumn("contested", F.count("*").over(Window.partitionBy("anchor")) > 1)
+    return marked.sortWithinPartitions("contested", "key", "start").select("piece", "key", "start", "contested")
 
 
 def _lengthen_anchors(pieces: DataFrame, length: int, step: int) -> DataFrame:
@@ -167,6 +170,16 @@ def _lengthen_anchors(pieces: DataFrame, length: int, step: int) -> DataFrame:
     return pieces.select("key", F.inline(F.array(*fields))).where(F.octet_length("piece") >= length)
 
 
+def _settle_shard(length: int, memory_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal strings have their anchor at the same offset, so an uncontested piece has only first occurrences."""
+    for batch in batches:
+        alone = batch[: batch["contested"].false_count]
+        ends = alone["start"].to_numpy() + pc.binary_length(alone["piece"]).to_numpy() - length + 1
+        yield pa.record_batch({"key": alone["key"], "start": alone["start"], "end": ends})
+        if len(alone) < len(batch):
+            yield from _first_occurrences(chain([batch[len(alone) :]], batches), length, Scratch(memory_bytes))
+
+
 def _first_occurrences(batches: Iterator[pa.RecordBatch], length: int, scratch: Scratch) -> Iterator[pa.RecordBatch]:
     """The runs of positions in a shard's pieces at which a string starts for the first time."""
 
@@ -175,10 +188,7 @@ def _first_occurrences(batches: Iterator[pa.RecordBatch], length: int, scratch:
         whole = arrays.covered(pieces.bounds[-1], pieces.bounds[:-1], pieces.bounds[1:] - length)
         return pieces.loads()[:-1], whole, np.diff(pieces.bounds), batch["key"].to_numpy(), batch["start"].to_numpy()
 
-    shard = scratch.join(map(load, batches))
-    if not shard:
-        return
-    text, is_first, sizes, keys, starts = shard
+    text, is_first, sizes, keys, starts = scratch.join(map(load, batches))
     # Suffixes that share `length` bytes stand together; the least position among them is the first.
     nowhere = earliest = len(text) - 1
     for positions, prefixes in sorted_suffixes(text, length, scratch):
