@@ -36,6 +36,8 @@ _PIECES = "piece binary, anchor_at int, key long, start long"
 _PIECES_PER_BATCH = 1 << 15
 # A piece that only passes through a shard counts for this share of its bytes.
 _UNSORTED_WEIGHT = 1 / 16
+# Shards are even only if no anchor fills more than a small share of one.
+_MAX_ANCHOR_SHARE = 1 / 16
 _RESULTS = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 
 
@@ -131,8 +133,8 @@ def _into_shards(pieces: DataFrame, length: int, anchor: int, shard_bytes: int)
     """The distinct pieces, in partitions that keep equal strings together.
 
     Those that share their anchor with another are `contested`, and come last and in corpus order.
-    An anchor with more pieces than a shard holds, such as one in a common line, is lengthened until
-    its pieces spread out. At full length an anchor has a single distinct piece.
+    An anchor with too many pieces, such as one in a common line, is lengthened until they spread
+    out. At full length an anchor has a single distinct piece.
     """
     placed, placed_bytes = [], 0
     while True:
@@ -140,7 +142,7 @@ def _into_shards(pieces: DataFrame, length: int, anchor: int, shard_bytes: int)
         anchor_hash = F.xxhash64(F.substring("piece", F.col("anchor_at") + 1, anchor)).alias("anchor")
         distinct = save_step(earliest.select("piece", "anchor_at", "first.*", anchor_hash), "pieces")
         loads = distinct.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("load"), F.count("*").alias("pieces"))
-        hot = F.col("load") > max(shard_bytes, 2 * length)
+        hot = F.col("load") > max(shard_bytes * _MAX_ANCHOR_SHARE, 2 * length)
         work = F.ceil(F.col("load") * F.when(F.col("pieces") > 1, 1).otherwise(_UNSORTED_WEIGHT))
         hot_anchors, cool_bytes = loads.agg(F.count_if(hot), F.sum(F.when(~hot, work))).first()
         placed_bytes += cool_bytes or 0
