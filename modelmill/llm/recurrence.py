@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 
 from modelmill.llm import arrays
 from modelmill.llm.cells import Cells, bucket_slices
 from modelmill.llm.corpus import group_count, save_step
 
 RECORDS_IN_MEMORY = 1 << 19
+FAN_OUT = 1 << 10
 
-_CELLS = "bucket long, hashes binary, keys binary, places binary"
+_CELLS = "bucket long, hashes binary, keys binary, places binary, targets binary"
 # This hash marks a place already known to recur, and this place a hash already known to recur.
 _KNOWN, _NOWHERE = 0, -1
 
@@ -39,37 +43,58 @@ def recurring_places(
     fingerprint: Callable[[pa.RecordBatch], Iterator[Fingerprints]],
     expected: float,
     in_memory: int = RECORDS_IN_MEMORY,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """`key` and ascending `places` of each document that has recurring fingerprints.
 
     `expected` estimates the number of fingerprints. Repeats inside a block of `in_memory` of them
     are settled before the shuffle: one witness goes to the hash's bucket and the places are spread
     by document. A bucket is folded block by block, so a fingerprint may be arbitrarily frequent.
+
+    A block is never cut into more than about `fan_out` cells, so cells stay well filled at every size.
+    With more buckets than that, records reach theirs in several hops.
     """
+    if fan_out < 2:
+        raise ValueError(f"the fan-out must be at least 2, not {fan_out}")
     buckets = group_count(rows, expected, 2 * in_memory)
+    span = math.ceil(buckets / fan_out)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (part for batch in batches for part in fingerprint(batch))
         for block in arrays.gathered(found, in_memory):
-            yield _cells(_with_repeats_settled(Fingerprints(*block)), buckets)
+            yield _cells(_with_repeats_settled(Fingerprints(*block)), buckets, span, TaskContext.get().partitionId())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for block in arrays.gathered(_records(batches), 2 * in_memory):
             hashes, keys, places = arrays.concatenate([*pending, block])
             repeated, witnesses = arrays.find_repeats(hashes)
             repeated |= hashes == _KNOWN
             if (settled := repeated & (places != _NOWHERE)).any():
-                yield _cells(_known(keys[settled], places[settled]), buckets)
+                yield _cells(_known(keys[settled], places[settled]), buckets, span, bucket[0].as_py())
             repeated[witnesses], places[witnesses] = False, _NOWHERE
             pending = [(hashes[~repeated], keys[~repeated], places[~repeated])]
 
+    deliver = partial(_delivered, buckets=buckets, span=span, fan_out=fan_out, in_memory=in_memory)
     by_hash = rows.mapInArrow(deal, _CELLS)
-    by_document = by_hash.groupBy("bucket").applyInArrow(count, _CELLS)
-    listed = by_document.groupBy("bucket").applyInArrow(_list_places, "key long, places array<long>")
+    by_document = deliver(by_hash).applyInArrow(count, _CELLS)
+    listed = deliver(by_document).applyInArrow(_list_places, "key long, places array<long>")
     return save_step(listed, "recurring")
 
 
+def _delivered(cells: DataFrame, buckets: int, span: int, fan_out: int, in_memory: int) -> GroupedData:
+    """Group cells by their records' buckets, given that each is addressed to within `span` of those."""
+    if span == 1:
+        return cells.groupBy("bucket")
+    narrower = math.ceil(span / fan_out)
+
+    def relay(bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in arrays.gathered(_records(batches, "targets"), in_memory):
+            yield _cells(Fingerprints(*block), buckets, narrower, bucket[0].as_py())
+
+    return _delivered(cells.groupBy("bucket").applyInArrow(relay, _CELLS), buckets, narrower, fan_out, in_memory)
+
+
 def _known(keys: np.ndarray, places: np.ndarray) -> Fingerprints:
     """Places that recur, routed by their document."""
     return Fingerprints(np.full(len(keys), _KNOWN, np.uint64), keys, places, arrays.mix(keys.view(np.uint64)))
@@ -82,29 +107,32 @@ def _with_repeats_settled(block: Fingerprints) -> Fingerprints:
     return Fingerprints(*arrays.concatenate([singles, _known(block.keys[repeated], block.places[repeated]), witnesses]))
 
 
-def _cells(records: Fingerprints, buckets: int) -> pa.RecordBatch:
-    chosen = (records.routes % buckets).astype(np.min_scalar_type(buckets))
+def _cells(records: Fingerprints, buckets: int, span: int, sender: int) -> pa.RecordBatch:
+    """One cell per range of `span` buckets. The sender picks the bucket in it, so a retry picks the same."""
+    targets = records.routes % buckets
+    chosen = (targets // span).astype(np.min_scalar_type(buckets // span))
     order, cells = np.argsort(chosen, kind="stable"), Cells()
     hashes, keys, places = records.hashes[order], records.keys[order], records.places[order]
     return pa.RecordBatch.from_pylist(
         [
             {
-                "bucket": bucket,
+                "bucket": number * span + sender % span,
                 "hashes": hashes[run].tobytes(),
                 "keys": cells.pack_ascending(keys[run]),
                 "places": cells.pack(places[run]),
+                "targets": cells.pack(targets[order[run]]) if span > 1 else b"",
             }
-            for bucket, run in bucket_slices(chosen[order])
+            for number, run in bucket_slices(chosen[order])
         ]
     )
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[arrays.Fields]:
+def _records(batches: Iterator[pa.RecordBatch], *more: str) -> Iterator[arrays.Fields]:
     cells = Cells()
     for batch in batches:
         for row in batch.to_pylist():
             hashes = np.frombuffer(row["hashes"], np.uint64)
-            yield hashes, cells.unpack_ascending(row["keys"]), cells.unpack(row["places"])
+            yield hashes, cells.unpack_ascending(row["keys"]), *(cells.unpack(row[name]) for name in ("places", *more))
 
 
 def _list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

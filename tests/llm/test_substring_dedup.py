@@ -49,7 +49,8 @@ def test_spans_are_maximal_and_the_remaining_layout_is_kept(spark):
     assert (len(second["removed_spans"]), second["kept_text"]) == (2, "q ")
 
 
-def test_recurrence_is_found_across_small_blocks_with_one_value_in_a_third_of_the_rows(spark):
+@pytest.mark.parametrize("fan_out", [1024, 3], ids=["one hop", "three hops"])
+def test_recurrence_is_found_across_small_blocks_with_one_value_in_a_third_of_the_rows(spark, fan_out):
     draw = random.Random(0)
     values = [1 if key % 3 == 0 else draw.randrange(2, 9000) for key in range(6000)]
 
@@ -61,7 +62,8 @@ def test_recurrence_is_found_across_small_blocks_with_one_value_in_a_third_of_th
         return (part for start in range(0, len(batch), 10) for part in fingerprint(batch[start : start + 10]))
 
     rows = table(spark, "key long, value long", list(enumerate(values)))
-    found, counts = tuples(recurring_places(rows, in_small_parts, expected=0, in_memory=40)), Counter(values)
+    found = tuples(recurring_places(rows, in_small_parts, expected=1800, in_memory=40, fan_out=fan_out))
+    counts = Counter(values)
     assert sorted(found) == [(key, [7]) for key, value in enumerate(values) if counts[value] > 1]
 
 
