@@ -1,7 +1,7 @@
 """Connect the members of groups under a pairwise test, without ever listing a group's pairs.
 
 A task links the members of one *tile*, skipping pairs that are connected already, and returns only a
-spanning forest. A group that fits is one tile. A larger one is first linked inside random blocks,
+spanning forest. A small group is one tile. A larger one is first linked inside small random blocks,
 which connects a mass of near copies in linear time. Only pairs with a member outside its largest
 component are then left, and those are covered exactly by tiles of two blocks each.
 """
@@ -25,27 +25,34 @@ from modelmill.operators.joins import lookup_join
 # Given a table of members, a function that says which pairs of its row numbers are linked.
 PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# Blocks weigh from this share of the limit up to all of it. Small ones spread a group over more tasks,
+# but each member goes to one tile per block, so they grow once a remainder has this many.
+_LEAST_BLOCK_SHARE = 1 / 64
+_REMAINDER_BLOCKS = 8
+
 
 def link_groups(members: DataFrame, test: PairTest, block_weight: int) -> DataFrame:
     """The components, as from `connected_components`, of the links that `test` finds inside groups.
 
     `members` is a saved table of `group`, `node`, `weight` and what the test reads. A node may be in
-    many groups. A block weighs about `block_weight`, which bounds what a task holds.
+    many groups. A block weighs up to about `block_weight`, which bounds what a task holds.
     """
+    least_weight = min(block_weight, max(_REMAINDER_BLOCKS, int(block_weight * _LEAST_BLOCK_SHARE)))
 
     def forests(tiled: DataFrame) -> DataFrame:
         arranged = tiled.select("tile", *members.columns).drop("group").repartition("tile")
         return arranged.sortWithinPartitions("tile").mapInArrow(partial(_link, test, block_weight), LINKS)
 
-    def block(weight: Column, seed: int) -> Column:
-        return F.pmod(seeded_hash("group", "node", seed=seed), F.ceil(weight / block_weight))
+    def block(blocks: Column, seed: int) -> Column:
+        return F.pmod(seeded_hash("group", "node", seed=seed), blocks)
 
     weights = members.groupBy("group").agg(F.sum("weight").alias("group_weight"))
-    large = save_step(weights.where(F.col("group_weight") > block_weight), "large-groups")
+    large = save_step(weights.where(F.col("group_weight") > least_weight), "large-groups")
     weighed = lookup_join(members, large, ["group"], "left")
     is_large = F.col("group_weight").isNotNull()
     # Two independent dealings into blocks overlap, so the blocks' forests join up.
-    blocks = F.array(*[F.xxhash64("group", F.lit(seed), block(F.col("group_weight"), seed)) for seed in (0, 1)])
+    first_blocks = F.ceil(F.col("group_weight") / least_weight)
+    blocks = F.array(*[F.xxhash64("group", F.lit(seed), block(first_blocks, seed)) for seed in (0, 1)])
     tiles = F.when(is_large, blocks).otherwise(F.array("group"))
     found = connected_components(forests(weighed.withColumn("tile", F.explode(tiles))))
     if large.isEmpty():
@@ -59,8 +66,9 @@ def link_groups(members: DataFrame, test: PairTest, block_weight: int) -> DataFr
     unsettled = lookup_join(labelled, save_step(cores, "cores"), ["group"]).where(rest_weight > 0)
 
     in_core = F.col("parent") == F.col("core.parent")
-    rest_blocks, core_blocks = F.ceil(rest_weight / block_weight), F.ceil(F.col("core.weight") / block_weight)
-    own = F.when(in_core, rest_blocks + block(F.col("core.weight"), 2)).otherwise(block(rest_weight, 2))
+    size = F.least(F.greatest(rest_weight / _REMAINDER_BLOCKS, F.lit(least_weight)), F.lit(block_weight))
+    rest_blocks, core_blocks = F.ceil(rest_weight / size), F.ceil(F.col("core.weight") / size)
+    own = F.when(in_core, rest_blocks + block(core_blocks, 2)).otherwise(block(rest_blocks, 2))
     partners = F.sequence(F.lit(0), rest_blocks + F.when(in_core, 0).otherwise(core_blocks) - 1)
     paired = unsettled.withColumn("own", own).withColumn("partner", F.explode(partners))
     tile = F.xxhash64("group", F.least("own", "partner"), F.greatest("own", "partner"))
