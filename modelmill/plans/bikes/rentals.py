@@ -24,6 +24,7 @@ from modelmill.session import run_concurrently, scratch_folder
 from modelmill.sources.tables import (
     Source,
     load_table,
+    materialize,
     read_source,
     write_split_csv,
     write_table,

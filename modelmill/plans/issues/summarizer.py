@@ -2,8 +2,8 @@
 
 A network rates every word of the whole body by its subword ids, its neighbours and its place. A
 lexicon, counted over the encoded pairs, adds words that the body lacks but that titles use when it
-has a certain cue. A title has as many words as the model expects for that body, and takes the
-likeliest, in the order of the body.
+has a certain cue. A title has as many words as the model expects for that body, though no more than
+any title in training had, and takes the likeliest, in the order of the body.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from modelmill.plans.issues.corpus import (
     text_pairs_of,
 )
 from modelmill.session import scratch_folder
+from modelmill.sources import files
 from modelmill.sources.tables import Source, materialize, read_source, spread, write_table
 from modelmill.sources.versions import Version, export_model, latest_version
 
@@ -103,11 +104,12 @@ def _body_words(pairs: DataFrame, vocabulary: SubwordVocabulary, *keep: str) ->
 
 @dataclass(frozen=True)
 class Summarizer:
-    """The vocabulary, the network that rates body words, and the table of words that each one cues."""
+    """The vocabulary, the network that rates body words, the words that each cues, and the longest title seen."""
 
     vocabulary: SubwordVocabulary
     rater: TabularModel
     lexicon: DataFrame
+    longest_title: int
 
     def summarize(self, pairs: DataFrame) -> DataFrame:
         """The `generated_title` for each issue's `inputs`; empty for a body without words."""
@@ -118,15 +120,16 @@ class Summarizer:
         candidates = by_word.agg(F.max("probability").alias("probability"), F.min("position").alias("position"))
 
         likeliest = F.sort_array(F.collect_list(F.struct(-F.col("probability"), F.struct("position", "word").alias("use"))))
-        length = F.greatest(F.round(F.sum("probability")).cast("int"), F.lit(1))
+        length = F.greatest(F.least(F.round(F.sum("probability")), F.lit(self.longest_title)).cast("int"), F.lit(1))
         in_order = F.sort_array(F.slice(likeliest["use"], 1, length))
         return candidates.groupBy(KEY).agg(F.array_join(in_order["word"], " ").alias("generated_title"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write all three parts."""
+        """Write all parts."""
         self.vocabulary.save(spark, f"{folder}/vocabulary")
         self.rater.save(spark, f"{folder}/rater")
         write_table(self.lexicon, f"{folder}/lexicon")
+        files.write_json(spark, f"{folder}/longest_title.json", self.longest_title)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Summarizer:
@@ -135,6 +138,7 @@ class Summarizer:
             SubwordVocabulary.load(spark, f"{folder}/vocabulary"),
             TabularModel.load(spark, f"{folder}/rater"),
             spark.read.parquet(f"{folder}/lexicon"),
+            files.read_json(spark, f"{folder}/longest_title.json"),
         )
 
 
@@ -156,6 +160,7 @@ class TitleTask:
     vocabulary: SubwordVocabulary
     data: TrainingSet
     lexicon: DataFrame
+    longest_title: int
 
     @classmethod
     def of(
@@ -174,11 +179,12 @@ class TitleTask:
         titled = evaluate_once(titled, {"new_words": F.array_except("title", _title_words("inputs"))})
         rows = _body_words(titled, vocabulary, "title", "new_words").where(F.isnotnull("word"))
         in_title = F.array_contains("title", F.col("word")).cast("int")
-        rows = materialize(rows.withColumn("in_title", in_title).drop("title"), "body-words")
+        rows = materialize(rows.withColumns({"in_title": in_title, "length": F.size("title")}).drop("title"), "body-words")
+        longest_title = rows.agg(F.max("length")).first()[0] or 1
 
         keyed = _WORD_FEATURES.apply(rows).withColumn("word_key", F.xxhash64(KEY, "position"))
         data = TrainingSet.prepare(_layout(vocabulary).examples(keyed, "in_title", "word_key"), "word_key", schedule)
-        return cls(vocabulary, data, _count_lexicon(rows, min_cue_issues, min_cue_probability))
+        return cls(vocabulary, data, _count_lexicon(rows, min_cue_issues, min_cue_probability), longest_title)
 
     def train(self, working: str, epochs: int, checkpoint: str | None = None) -> Version:
         """One sitting, as `train_summarizer` describes it."""
@@ -187,7 +193,8 @@ class TitleTask:
         origin, layout = checkpoint and f"{checkpoint}/{self.vocabulary.fingerprint()}", _layout(self.vocabulary)
         start, last_epoch = resume_or_start(self.data, layout.network(LOGISTIC, [16]), _LEARNING_RATE, epochs, own, origin)
         (run,) = train(self.data, [start], last_epoch)
-        model = Summarizer(self.vocabulary, TabularModel(_WORD_FEATURES, layout, run.model), self.lexicon)
+        rater = TabularModel(_WORD_FEATURES, layout, run.model)
+        model = Summarizer(self.vocabulary, rater, self.lexicon, self.longest_title)
         return export_model(self.lexicon.sparkSession, model, f"{working}/models")
 
 
