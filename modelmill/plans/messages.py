@@ -10,7 +10,7 @@ from modelmill.functions.columns import named
 from modelmill.functions.delimited import join_quoted
 from modelmill.session import scratch_folder
 from modelmill.sources.csv_records import ValueList, encode_fields
-from modelmill.sources.tables import Source, load_table, read_csv, read_source, write_csv
+from modelmill.sources.tables import Source, load_table, materialize, read_csv, read_source, write_csv
 
 KEY = "message_id"
 LABELS, LOGOS, FACES = "label_annotations", "logo_annotations", "face_annotations"
@@ -67,7 +67,7 @@ def export_labels(spark: SparkSession, messages: Source, output: str) -> DataFra
             kept["score"].alias("scores"),
         )
     )
-    fields = lists.select(*named(encode_fields(lists, lists.columns))).distinct()
+    fields = materialize(lists.select(*named(encode_fields(lists, lists.columns))).distinct(), "label-fields")
     write_csv(fields, f"{output}/labels")
     line = join_quoted(F.array(*fields.columns))
     return fields.select(F.col(KEY).cast("long"), line.alias("csv_line"))

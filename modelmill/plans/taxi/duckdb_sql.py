@@ -81,7 +81,8 @@ _MEASURES = (
 )
 EXPORTED_TRIPS = f"""
 SELECT * EXCLUDE (unique_key)
-    REPLACE (nullif(payment_type, '') AS payment_type, nullif(company, '') AS company,
+    REPLACE (nullif(translate(payment_type, chr(13) || chr(10), '  '), '') AS payment_type,
+        nullif(translate(company, chr(13) || chr(10), '  '), '') AS company,
         {", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in _MEASURES.split())})
 FROM ({USABLE_TRIPS})"""
 

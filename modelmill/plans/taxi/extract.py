@@ -42,9 +42,12 @@ def extract_trips(
 def export_stages(extract: DataFrame, output: str, stage: str | None = None) -> None:
     """Write headed CSV under `<output>/csv/split=<stage>`: one stage, or both in a single pass.
 
-    NaN and the infinities are missing values and are left empty, so that every line can be ingested.
+    So that every trip can be ingested again, NaN and the infinities are left empty like other missing
+    values, and a line break inside a name becomes a space.
     """
-    extract = extract.withColumns({name: finite(name) for name, kind in extract.dtypes if kind == "double"})
+    cleaners = {"double": finite, "string": lambda name: F.translate(name, "\r\n", "  ")}
+    fields = [field for field in TRIP_CSV.features if field.kind in cleaners]
+    extract = extract.withColumns({field.name: cleaners[field.kind](field.name) for field in fields})
     if stage is None:
         write_csv(extract.drop(KEY), f"{output}/csv", partition_by=["split"])
     else:
