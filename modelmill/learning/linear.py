@@ -66,7 +66,9 @@ class LinearModel:
         return {name: cls._from_sums(features, count, means, sums) for name, count, sums, means in sorted(moments)}
 
     @classmethod
-    def _from_sums(cls, features: Sequence[str], count: int, means: Sequence[float], sums: Sequence[float]) -> LinearModel:
+    def _from_sums(
+        cls, features: Sequence[str], count: int, means: Sequence[float], sums: Sequence[float]
+    ) -> LinearModel:
         upper, matrix = np.triu_indices(len(means)), np.zeros((len(means), len(means)))
         matrix[upper] = matrix.T[upper] = np.array(sums) / count
         weights, rank = _solve(matrix[:-1, :-1], matrix[:-1, -1], np.array(means[:-1]))
@@ -103,8 +105,8 @@ class LinearModel:
 def score_each(rows: DataFrame, group: str, models: Mapping[str, LinearModel]) -> DataFrame:
     """The rows whose `group` names one of the models, which share their features, with its `predicted`."""
     entries = [
-        {group: name, "_base": model.label_mean, "_weights": [*model.weights.values()], "_means": [*model.means.values()]}
-        for name, model in models.items()
+        {group: name, "_base": fit.label_mean, "_weights": [*fit.weights.values()], "_means": [*fit.means.values()]}
+        for name, fit in models.items()
     ]
     schema = f"{group} string, _base double, _weights array<double>, _means array<double>"
     features = next((model.weights for model in models.values()), ())

@@ -132,7 +132,8 @@ def select_model(
     def attempt(trial_no: int, family: str, settings: dict) -> tuple[Model, Trial]:
         model = FAMILIES[family](problem, **settings)
         metrics = measure(model.score(encoded), F.col("label"), objective)
-        return model, {"trial_no": trial_no, "family": family, "settings": settings, "fitted_rows": row_count, **metrics}
+        trial = {"trial_no": trial_no, "family": family, "settings": settings, "fitted_rows": row_count}
+        return model, trial | metrics
 
     # MLlib refuses to fit nothing, whereas an untrained network still gives a model to fail the gate.
     candidates = candidates_for(budget) if row_count else [_UNTRAINED]

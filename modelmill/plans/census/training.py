@@ -20,7 +20,6 @@ from modelmill.learning.search import (
 from modelmill.learning.tabular import InputLayout, TabularModel, decaying_layers
 from modelmill.learning.trained import TrainedNetwork
 from modelmill.learning.trainer import Run, Schedule, TrainingSet, resume_or_start, train
-from modelmill.operators.cleaning import fill_missing
 from modelmill.operators.gates import lower_is_better
 from modelmill.operators.transforms import FeatureTransform, ZScore, fit_and_save
 from modelmill.plans.census.features import CATEGORY_IDS, DEEP_ONE_HOT, WIDE_HASHED, WIDE_LISTED
@@ -59,7 +58,9 @@ _TRIAL_SCHEMA = (
 )
 
 
-def _prepare(records: DataFrame, job_folder: str, schedule: Schedule) -> tuple[FeatureTransform, TrainingSet, DataFrame]:
+def _prepare(
+    records: DataFrame, job_folder: str, schedule: Schedule
+) -> tuple[FeatureTransform, TrainingSet, DataFrame]:
     """The job's encoding, which a restarted job reuses, its train examples and its test examples."""
     if FeatureTransform.is_saved(records.sparkSession, job_folder):
         transform = FeatureTransform.load(records.sparkSession, job_folder)

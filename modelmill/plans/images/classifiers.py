@@ -57,7 +57,9 @@ def _train_and_test_sets(rows: DataFrame, inputs: str) -> tuple[DataFrame, DataF
     return learning, test.select(KEY, "cls", inputs)
 
 
-def _fit(examples: DataFrame, network: Network, epochs: int, learning_rate: float, schedule: Schedule) -> TrainedNetwork:
+def _fit(
+    examples: DataFrame, network: Network, epochs: int, learning_rate: float, schedule: Schedule
+) -> TrainedNetwork:
     data = TrainingSet.prepare(examples, KEY, schedule)
     return train(data, [Run(TrainedNetwork.untrained(network), learning_rate)], epochs)[0].model
 

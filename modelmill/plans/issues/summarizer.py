@@ -119,7 +119,9 @@ class Summarizer:
         by_word = rated.select(KEY, "position", F.inline(options)).groupBy(KEY, "word")
         candidates = by_word.agg(F.max("probability").alias("probability"), F.min("position").alias("position"))
 
-        likeliest = F.sort_array(F.collect_list(F.struct(-F.col("probability"), F.struct("position", "word").alias("use"))))
+        likeliest = F.sort_array(
+            F.collect_list(F.struct(-F.col("probability"), F.struct("position", "word").alias("use")))
+        )
         length = F.greatest(F.least(F.round(F.sum("probability")), F.lit(self.longest_title)).cast("int"), F.lit(1))
         in_order = F.sort_array(F.slice(likeliest["use"], 1, length))
         return candidates.groupBy(KEY).agg(F.array_join(in_order["word"], " ").alias("generated_title"))
@@ -179,7 +181,9 @@ class TitleTask:
         titled = evaluate_once(titled, {"new_words": F.array_except("title", _title_words("inputs"))})
         rows = _body_words(titled, vocabulary, "title", "new_words").where(F.isnotnull("word"))
         in_title = F.array_contains("title", F.col("word")).cast("int")
-        rows = materialize(rows.withColumns({"in_title": in_title, "length": F.size("title")}).drop("title"), "body-words")
+        rows = materialize(
+            rows.withColumns({"in_title": in_title, "length": F.size("title")}).drop("title"), "body-words"
+        )
         longest_title = rows.agg(F.max("length")).first()[0] or 1
 
         keyed = _WORD_FEATURES.apply(rows).withColumn("word_key", F.xxhash64(KEY, "position"))
@@ -191,7 +195,9 @@ class TitleTask:
         # Weights mean nothing under other ids, so checkpoints are kept per vocabulary.
         own = f"{working}/checkpoints/{self.vocabulary.fingerprint()}"
         origin, layout = checkpoint and f"{checkpoint}/{self.vocabulary.fingerprint()}", _layout(self.vocabulary)
-        start, last_epoch = resume_or_start(self.data, layout.network(LOGISTIC, [16]), _LEARNING_RATE, epochs, own, origin)
+        start, last_epoch = resume_or_start(
+            self.data, layout.network(LOGISTIC, [16]), _LEARNING_RATE, epochs, own, origin
+        )
         (run,) = train(self.data, [start], last_epoch)
         rater = TabularModel(_WORD_FEATURES, layout, run.model)
         model = Summarizer(self.vocabulary, rater, self.lexicon, self.longest_title)

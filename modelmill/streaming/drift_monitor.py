@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from modelmill.operators.drift import DRIFT_THRESHOLD, has_drifted, numeric_drift
 from modelmill.operators.joins import lookup_join
 from modelmill.plans.bikes.retraining import NO_BASELINE
-from modelmill.plans.bikes.schema import LABEL, VERSION, load_rides
+from modelmill.plans.bikes.schema import VERSION, load_rides
 from modelmill.plans.bikes.statistics import label_baselines, label_counts, save_snapshots
 from modelmill.session import scratch_folder
 from modelmill.sources import files
@@ -59,7 +59,8 @@ def profile_changed(rides: DataFrame, versions: Collection[str], output: str) ->
     filter that reaches the scan. In a table that is not laid out by version, all files count as its own.
     """
     spark, record = rides.sparkSession, f"{output}/profiled.json"
-    profiled, stamps = files.read_json(spark, record) if files.exists(spark, record) else {}, file_stamps(rides, VERSION)
+    profiled = files.read_json(spark, record) if files.exists(spark, record) else {}
+    stamps = file_stamps(rides, VERSION)
     current = {name: stamps.get(name, stamps.get("", "no files")) for name in versions}
     if changed := [name for name, stamp in current.items() if not stamps or profiled.get(name) != stamp]:
         own = rides.where(F.col(VERSION).isin(changed))

@@ -153,5 +153,7 @@ def test_any_number_of_models_are_ranked_within_each_slice(spark):
     scores = {"a": [(None, 0.7), ("x", 0.5)], "b": [(None, 0.9)], "c": [(None, 0.7), ("x", 0.6)]}
     schema = "model string, slice string, accuracy double"
     results = [table(spark, schema, [(model, *row) for row in rows]) for model, rows in scores.items()]
-    expected = [("a", None, None, 2), ("b", None, 0.2, 1), ("c", None, -0.2, 3), ("a", "x", None, 2), ("c", "x", None, 1)]
+    expected = [
+        ("a", None, None, 2), ("b", None, 0.2, 1), ("c", None, -0.2, 3), ("a", "x", None, 2), ("c", "x", None, 1)
+    ]
     assert_same_rows(tuples(rank_models(results, ["slice"], ["accuracy"]).drop("accuracy")), expected)

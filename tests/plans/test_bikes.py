@@ -254,7 +254,9 @@ def test_a_baseline_is_compared_through_its_statistics_alone(spark, small_tables
 @pytest.mark.parametrize(("limit", "published"), [(1e9, True), (1, False)])
 def test_a_retrained_model_is_gated_on_its_mean_absolute_error(spark, small_tables, folder, limit, published):
     first = load_rides(spark, small_tables).where("data_dir = 'rides/ds1/'")
-    assert values(retraining.retrain_on_drift(spark, first, folder, thresholds={"mae": limit}), "published") == [published]
+    assert values(
+        retraining.retrain_on_drift(spark, first, folder, thresholds={"mae": limit}), "published"
+    ) == [published]
 
 
 def test_the_chosen_model_beats_the_mean(spark, tables):

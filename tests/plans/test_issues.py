@@ -58,7 +58,9 @@ def test_csv_issues_keep_their_ids_however_files_are_packed_into_tasks(spark, tm
     readings = []
     for split_bytes in ("100", "128m"):
         with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-            readings.append(dict(tuples(corpus.read_issue_files(spark, str(tmp_path)).select("issue_id", "issue_title"))))
+            readings.append(
+                dict(tuples(corpus.read_issue_files(spark, str(tmp_path)).select("issue_id", "issue_title")))
+            )
     assert len(readings[0]) == 120 and readings[0] == readings[1]
 
 

@@ -82,7 +82,9 @@ def test_the_attributions_of_a_request_add_up_to_its_prediction(spark, tables):
     typical_day = requests.day_of_week == rides_of(tables, "train", [LABEL]).day_of_week.mode().min()
     assert typical_day.any() and attributions.day_of_week[typical_day].abs().max() < 1e-6
     moving = requests.euclidean > 0
-    assert min(requests.euclidean[moving].corr(other[moving]) for other in (totals.predicted, attributions.euclidean)) > 0.5
+    assert min(
+        requests.euclidean[moving].corr(other[moving]) for other in (totals.predicted, attributions.euclidean)
+    ) > 0.5
 
 
 def test_each_version_with_a_unique_fit_is_ranked_on_all_test_rides(spark, tables, folder):
@@ -103,4 +105,6 @@ def test_each_version_with_a_unique_fit_is_ranked_on_all_test_rides(spark, table
     assert dict(zip(monday.model_dir, monday.mae)) == pytest.approx(errors)
     np.testing.assert_allclose(monday.mae_change, monday.mae.diff())
     assert monday.mae_rank.tolist() == monday.mae.rank().tolist()
-    assert set(values(found.groupBy("model_dir", "slice_spec").sum("example_count"), "sum(example_count)")) == {len(test)}
+    assert set(
+        values(found.groupBy("model_dir", "slice_spec").sum("example_count"), "sum(example_count)")
+    ) == {len(test)}

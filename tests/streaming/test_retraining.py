@@ -41,7 +41,9 @@ def test_only_changed_rides_or_settings_lead_to_another_model(spark, small_table
         event = {"event_id": event_id, "bucket_name": TRIGGER_BUCKET, "file_text": f"{data_dir}\nnone"}
         small_table(spark, [event], EVENT_SCHEMA).write.parquet(f"{tmp_path}/events", "append")
         paths = [f"{tmp_path}/events", f"{tmp_path}/rides", str(output)]
-        retraining.start_retraining(spark, *paths, epochs=epochs, cadence=Cadence(state_partitions=1)).awaitTermination()
+        retraining.start_retraining(
+            spark, *paths, epochs=epochs, cadence=Cadence(state_partitions=1)
+        ).awaitTermination()
         return set((output / "stats").rglob("*.parquet"))
 
     deliver(rides)
