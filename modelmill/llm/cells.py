@@ -1,11 +1,15 @@
 """Integer arrays packed into binary cells.
 
 A shuffle of one row per word costs several times the size of the corpus. Operators therefore shuffle
-one row per block of text and hash bucket, with that bucket's numbers packed in a few cells.
+one row per block of text and hash bucket, with that bucket's numbers packed in a few cells. A block
+is cut into at most about `FAN_OUT` rows, so that cells stay well filled; with more buckets than that,
+numbers reach theirs in several hops.
 """
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -14,6 +18,8 @@ import zstandard
 
 from modelmill.llm.arrays import changes
 
+FAN_OUT = 1 << 10
+
 
 class Cells:
     """Packs and unpacks cells. It holds compression state, so make one per task."""
@@ -46,3 +52,15 @@ def bucket_slices(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
     starts = np.flatnonzero(changes(buckets))
     runs = (slice(start, end) for start, end in pairwise([*starts.tolist(), len(buckets)]))
     return zip(buckets[starts].tolist(), runs)
+
+
+def next_span(span: int, fan_out: int) -> int:
+    """To within how many buckets a hop brings numbers that are within `span` of their own."""
+    if fan_out < 2:
+        raise ValueError(f"the fan-out must be at least 2, not {fan_out}")
+    return math.ceil(span / fan_out)
+
+
+def address(number: int, span: int, sender: int) -> int:
+    """The bucket that a sender uses in the range `number` of `span` buckets. A retry picks the same."""
+    return number * span + zlib.crc32(str(sender).encode()) % span

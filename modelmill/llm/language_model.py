@@ -8,6 +8,8 @@ maximisation on documents that are deleted from the counts for that purpose (Jel
 
 The counts grow with the corpus, so they are never broadcast or collected. Documents are saved in
 blocks; each block sends its distinct n-grams to hash buckets, which answer with the corpus counts.
+Where requests take several hops they are merged at each, so even the bucket of a word that is in every
+block gets a bounded number of them.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.hashing import uniform
 from modelmill.llm import arrays
-from modelmill.llm.cells import Cells, bucket_slices
+from modelmill.llm.cells import FAN_OUT, Cells, address, bucket_slices, next_span
 from modelmill.llm.corpus import Corpus, group_count, save_step, whole_text
 from modelmill.llm.texts import Texts, slices
 from modelmill.sources.tables import spread
@@ -33,17 +36,27 @@ BLOCK_TOKENS = 1 << 19
 
 # What a document is used for: counting; counting and tuning the weights; neither.
 _RETAINED, _DELETED, _UNSEEN = range(3)
+# The role of a request that stands for those of many blocks.
+_MERGED = 3
 _START, _END = np.uint64(1), np.uint64(2)
 _FREQUENCY_BUCKETS = 64
 _BINS_PER_OCTAVE = 32
 _LEAST_RATIO = 2.0**-64
 
 _BLOCKS = "block long, role int, documents long, size long, keys binary, lengths binary, words binary, tokens binary"
-_REQUESTS = "bucket long, block long, role int, grams binary, counts binary"
+_REQUESTS = "bucket long, block long, role int, grams binary, counts binary, retained binary"
 _ANSWERS = "block long, role int, bucket long, counts binary, retained binary, distinct long, distinct_retained long"
 _SCORES = "key long, n_tokens long, n_known long, base_score double, score double"
 
 
+class _Tally(NamedTuple):
+    """Ascending n-gram hashes, with their counts in all training documents and in the retained ones."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+    retained: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Model:
     """The sizes of what was counted, and for each order the weight of each frequency bucket."""
@@ -75,6 +88,7 @@ def score_texts(
     order: int = 3,
     deleted_share: float = 0.1,
     block_tokens: int = BLOCK_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn a model from all documents where `training` is true, and score every document with it.
 
@@ -100,7 +114,7 @@ def score_texts(
     for used_for, *size in blocks.groupBy("role").sum("documents", "size").collect():
         sizes[used_for] = size
     buckets = group_count(docs, sizes[:, 1].sum(), 2 * block_tokens)
-    counts = [_count_ngrams(blocks, size, buckets) for size in range(1, order + 1)]
+    counts = [_count_ngrams(blocks, size, buckets, fan_out) for size in range(1, order + 1)]
     distinct, distinct_retained = counts[0].agg(F.sum("distinct"), F.sum("distinct_retained")).first()
     answers = reduce(DataFrame.union, counts)
 
@@ -137,10 +151,19 @@ def mixture_weights(buckets: np.ndarray, ratios: np.ndarray, counts: np.ndarray)
     return weights
 
 
-def _count_ngrams(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
-    """The corpus counts of each block's distinct n-grams; one that is everywhere costs one per block."""
-    requests = blocks.mapInArrow(partial(_request_counts, order, buckets), _REQUESTS)
-    answers = requests.groupBy("bucket").applyInArrow(_answer_bucket, _ANSWERS)
+def _count_ngrams(blocks: DataFrame, order: int, buckets: int, fan_out: int) -> DataFrame:
+    """The corpus counts of each block's distinct n-grams."""
+
+    def answered(requests: DataFrame, span: int) -> DataFrame:
+        if span == 1:
+            return requests.groupBy("bucket").applyInArrow(_answer_bucket, _ANSWERS)
+        saved, narrower = save_step(requests, "ngram-requests"), next_span(span, fan_out)
+        merged = saved.groupBy("bucket").applyInArrow(lambda own: _merge_requests(own, buckets, narrower), _REQUESTS)
+        further = save_step(answered(merged, narrower), "merged-counts")
+        return saved.groupBy("bucket").cogroup(further.groupBy("block")).applyInArrow(_pass_back, _ANSWERS)
+
+    span = next_span(buckets, fan_out)
+    answers = answered(blocks.mapInArrow(partial(_request_counts, order, buckets, span), _REQUESTS), span)
     return save_step(answers, "ngram-counts").withColumn("order", F.lit(order))
 
 
@@ -205,45 +228,77 @@ def _ngram_hashes(block: dict, order: int) -> np.ndarray:
     return grams
 
 
-def _request_counts(order: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Buckets are ranges of hashes, so a block's answers line up with its sorted n-grams."""
-    cells = Cells()
+def _request_counts(order: int, buckets: int, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number in range(len(batch)):
             (block,) = batch.slice(number, 1).to_pylist()
             grams, counts = np.unique(_ngram_hashes(block, order), return_counts=True)
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {
-                        "bucket": bucket,
-                        "block": block["block"],
-                        "role": np.int32(block["role"]),
-                        "grams": cells.pack_ascending(grams[run]),
-                        "counts": cells.pack(counts[run] * (block["role"] != _UNSEEN)),
-                    }
-                    for bucket, run in bucket_slices((grams >> 32) * buckets >> 32)
-                ]
-            )
+            tally = _Tally(grams, counts * (block["role"] != _UNSEEN), counts * (block["role"] == _RETAINED))
+            yield _requests(block["block"], block["role"], tally, buckets, span)
+
+
+def _requests(sender: int, role: int, tally: _Tally, buckets: int, span: int) -> pa.RecordBatch:
+    """Buckets are ranges of hashes, so a sender's answers line up with its sorted n-grams."""
+    cells = Cells()
+    return pa.RecordBatch.from_pylist(
+        [
+            {
+                "bucket": address(number, span, sender),
+                "block": sender,
+                "role": np.int32(role),
+                "grams": cells.pack_ascending(tally.grams[run]),
+                "counts": cells.pack(tally.counts[run]),
+                "retained": cells.pack(tally.retained[run]) if role == _MERGED else b"",
+            }
+            for number, run in bucket_slices(((tally.grams >> 32) * buckets >> 32) // span)
+        ]
+    )
+
+
+def _add_up(requests: pa.Table) -> tuple[_Tally, list[np.ndarray]]:
+    """The tally of some requests, and for each request where its n-grams stand in it."""
+    cells, rows = Cells(), requests.to_pylist()
+
+    def unpacked(row: dict) -> arrays.Fields:
+        counts = cells.unpack(row["counts"])
+        retained = cells.unpack(row["retained"]) if row["role"] == _MERGED else counts * (row["role"] == _RETAINED)
+        return cells.unpack_ascending(row["grams"]).view(np.uint64), counts, retained, np.array([len(counts)])
+
+    asked, counts, retained, lengths = arrays.concatenate(map(unpacked, rows))
+    grams, numbers = np.unique(asked, return_inverse=True)
+    sums = (np.bincount(numbers, weights).astype(np.int64) for weights in (counts, retained))
+    return _Tally(grams, *sums), np.split(numbers, np.cumsum(lengths)[:-1])
+
+
+def _merge_requests(requests: pa.Table, buckets: int, span: int) -> pa.Table:
+    return pa.table(_requests(requests["bucket"][0].as_py(), _MERGED, _add_up(requests)[0], buckets, span))
 
 
 def _answer_bucket(requests: pa.Table) -> pa.Table:
-    cells, roles = Cells(), requests["role"].to_numpy()
-    asked = [cells.unpack_ascending(cell) for cell in requests["grams"].to_pylist()]
-    bounds = arrays.bounds_of([len(grams) for grams in asked])
-    _, numbers = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.concatenate([cells.unpack(cell) for cell in requests["counts"].to_pylist()])
-    totals = np.bincount(numbers, counts).astype(np.int64)
-    retained = np.bincount(numbers, counts * np.repeat(roles == _RETAINED, np.diff(bounds))).astype(np.int64)
-
-    wanted, in_first_row = np.split(numbers, bounds[1:-1]), np.arange(len(requests)) == 0
-    tuning = [cells.pack(retained[own]) if role == _DELETED else b"" for own, role in zip(wanted, roles)]
+    tally, wanted = _add_up(requests)
+    return _answers(requests, tally, wanted, np.count_nonzero(tally.counts), np.count_nonzero(tally.retained))
+
+
+def _pass_back(requests: pa.Table, further: pa.Table) -> pa.Table:
+    """Answer requests from the answers to their merged request."""
+    (tally, wanted), cells, further = _add_up(requests), Cells(), further.sort_by("bucket")
+    sums = (np.concatenate([*map(cells.unpack, further[name].to_pylist())]) for name in ("counts", "retained"))
+    distinct = (pc.sum(further[name]).as_py() for name in ("distinct", "distinct_retained"))
+    return _answers(requests, _Tally(tally.grams, *sums), wanted, *distinct)
+
+
+def _answers(
+    requests: pa.Table, tally: _Tally, wanted: Sequence[np.ndarray], distinct: int, distinct_retained: int
+) -> pa.Table:
+    cells, in_first_row = Cells(), np.arange(len(requests)) == 0
+    tunes = np.isin(requests["role"], [_DELETED, _MERGED])
     return pa.table(
         {
             **{name: requests[name] for name in ("block", "role", "bucket")},
-            "counts": [cells.pack(totals[own]) for own in wanted],
-            "retained": tuning,
-            "distinct": in_first_row * np.count_nonzero(totals),
-            "distinct_retained": in_first_row * np.count_nonzero(retained),
+            "counts": [cells.pack(tally.counts[own]) for own in wanted],
+            "retained": [cells.pack(tally.retained[own]) if needed else b"" for own, needed in zip(wanted, tunes)],
+            "distinct": in_first_row * distinct,
+            "distinct_retained": in_first_row * distinct_retained,
         }
     )
 

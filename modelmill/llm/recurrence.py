@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -13,11 +12,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 
 from modelmill.llm import arrays
-from modelmill.llm.cells import Cells, bucket_slices
+from modelmill.llm.cells import FAN_OUT, Cells, address, bucket_slices, next_span
 from modelmill.llm.corpus import group_count, save_step
 
 RECORDS_IN_MEMORY = 1 << 19
-FAN_OUT = 1 << 10
 
 _CELLS = "bucket long, hashes binary, keys binary, places binary, targets binary"
 # This hash marks a place already known to recur, and this place a hash already known to recur.
@@ -50,14 +48,9 @@ def recurring_places(
     `expected` estimates the number of fingerprints. Repeats inside a block of `in_memory` of them
     are settled before the shuffle: one witness goes to the hash's bucket and the places are spread
     by document. A bucket is folded block by block, so a fingerprint may be arbitrarily frequent.
-
-    A block is never cut into more than about `fan_out` cells, so cells stay well filled at every size.
-    With more buckets than that, records reach theirs in several hops.
     """
-    if fan_out < 2:
-        raise ValueError(f"the fan-out must be at least 2, not {fan_out}")
     buckets = group_count(rows, expected, 2 * in_memory)
-    span = math.ceil(buckets / fan_out)
+    span = next_span(buckets, fan_out)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (part for batch in batches for part in fingerprint(batch))
@@ -86,7 +79,7 @@ def _delivered(cells: DataFrame, buckets: int, span: int, fan_out: int, in_memor
     """Group cells by their records' buckets, given that each is addressed to within `span` of those."""
     if span == 1:
         return cells.groupBy("bucket")
-    narrower = math.ceil(span / fan_out)
+    narrower = next_span(span, fan_out)
 
     def relay(bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.gathered(_records(batches, "targets"), in_memory):
@@ -108,7 +101,7 @@ def _with_repeats_settled(block: Fingerprints) -> Fingerprints:
 
 
 def _cells(records: Fingerprints, buckets: int, span: int, sender: int) -> pa.RecordBatch:
-    """One cell per range of `span` buckets. The sender picks the bucket in it, so a retry picks the same."""
+    """One cell per range of `span` buckets."""
     targets = records.routes % buckets
     chosen = (targets // span).astype(np.min_scalar_type(buckets // span))
     order, cells = np.argsort(chosen, kind="stable"), Cells()
@@ -116,7 +109,7 @@ def _cells(records: Fingerprints, buckets: int, span: int, sender: int) -> pa.Re
     return pa.RecordBatch.from_pylist(
         [
             {
-                "bucket": number * span + sender % span,
+                "bucket": address(number, span, sender),
                 "hashes": hashes[run].tobytes(),
                 "keys": cells.pack_ascending(keys[run]),
                 "places": cells.pack(places[run]),

@@ -102,7 +102,9 @@ def test_em_recovers_the_weights_of_a_known_mixture():
 
 def test_without_training_documents_scores_are_zero(spark):
     rows = by_id(score_texts(documents(spark, ["a b", None]), F.lit(False), order=2))
-    assert [(row["n_tokens"], row["n_known"], row["base_score"], row["score"]) for row in rows] == [(3, 0, 0, 0), (1, 0, 0, 0)]
+    assert [
+        (row["n_tokens"], row["n_known"], row["base_score"], row["score"]) for row in rows
+    ] == [(3, 0, 0, 0), (1, 0, 0, 0)]
 
 
 def test_report_holds_out_a_seventh_and_beats_the_base_there(spark, tables):
@@ -112,3 +114,10 @@ def test_report_holds_out_a_seventh_and_beats_the_base_there(spark, tables):
     assert [row["n_tokens"] for row in rows] == [len(split_words(text)) + 1 for text in texts]
     assert {row["train_tokens"] for row in rows} == {sum(row["n_tokens"] for row in rows if not row["held_out"])}
     assert sum(row["score"] - row["base_score"] for row in rows if row["held_out"]) > 0
+
+
+def test_requests_that_are_merged_over_several_hops_give_the_same_scores(spark):
+    texts = [" ".join(f"w{(number * place) % 53}" for place in range(40)) for number in range(120)]
+    docs, training = documents(spark, texts), F.col("doc_id") % 7 != 2
+    direct, merged = (by_id(score_texts(docs, training, order=2, fan_out=fan_out)) for fan_out in (1024, 2))
+    assert merged == direct
