@@ -30,9 +30,21 @@ _LICENSES = (
     ("AGPL-3.0", "copyleft", ["the GNU Affero General Public License, version 3"]),
     ("CC0-1.0", "public-domain", ["CC0 1.0 Universal"]),
     ("CC-BY-4.0", "permissive", ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"]),
-    ("CC-BY-SA-4.0", "copyleft", ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"]),
-    ("CC-BY-ND-4.0", "restricted", ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"]),
-    ("CC-BY-NC-4.0", "restricted", ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"]),
+    (
+        "CC-BY-SA-4.0",
+        "copyleft",
+        ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    ),
+    (
+        "CC-BY-ND-4.0",
+        "restricted",
+        ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    ),
+    (
+        "CC-BY-NC-4.0",
+        "restricted",
+        ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    ),
     ("CC-BY-NC-SA-4.0", "restricted", ["CC BY-NC-SA 4.0"]),
     ("CC-BY-NC-ND-4.0", "restricted", ["CC BY-NC-ND 4.0"]),
     ("LicenseRef-All-Rights-Reserved", "restricted", []),

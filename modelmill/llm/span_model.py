@@ -74,7 +74,8 @@ class SpanModel:
             rows = (_feature_rows(self.features, hashes) for hashes in tokens.features(firsts, lasts))
             scores = sum(self.weights.take(row, axis=0) for row in rows)
             segments, kinds = np.nonzero(scores + most_gained > 0)
-            found += zip(*(field.tolist() for field in (firsts[segments], lasts[segments], kinds, scores[segments, kinds])))
+            fields = firsts[segments], lasts[segments], kinds, scores[segments, kinds]
+            found += zip(*(field.tolist() for field in fields))
         return found
 
 

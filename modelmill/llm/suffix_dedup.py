@@ -141,7 +141,9 @@ def _into_shards(pieces: DataFrame, length: int, anchor: int, shard_bytes: int)
         earliest = pieces.groupBy("piece", "anchor_at").agg(F.min(F.struct("key", "start")).alias("first"))
         anchor_hash = F.xxhash64(F.substring("piece", F.col("anchor_at") + 1, anchor)).alias("anchor")
         distinct = save_step(earliest.select("piece", "anchor_at", "first.*", anchor_hash), "pieces")
-        loads = distinct.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("load"), F.count("*").alias("pieces"))
+        loads = distinct.groupBy("anchor").agg(
+            F.sum(F.octet_length("piece")).alias("load"), F.count("*").alias("pieces")
+        )
         hot = F.col("load") > max(shard_bytes * _MAX_ANCHOR_SHARE, 2 * length)
         work = F.ceil(F.col("load") * F.when(F.col("pieces") > 1, 1).otherwise(_UNSORTED_WEIGHT))
         hot_anchors, cool_bytes = loads.agg(F.count_if(hot), F.sum(F.when(~hot, work))).first()

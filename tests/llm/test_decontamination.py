@@ -42,7 +42,9 @@ def test_every_match_within_the_budget_is_found(spark, block_bytes):
         for _ in range(draw.randrange(len(words) // 2)):
             at = draw.randrange(len(words))
             words[at : at + draw.randrange(2)] = draw.choices(vocabulary, k=draw.randrange(2))
-        texts.append(draw.choices(vocabulary, k=draw.randrange(20)) + words + draw.choices(vocabulary, k=draw.randrange(3)))
+        texts.append(
+            draw.choices(vocabulary, k=draw.randrange(20)) + words + draw.choices(vocabulary, k=draw.randrange(3))
+        )
     distances = [[(at, plain_distance(item, text)) for at, item in enumerate(items)] for text in texts]
     expected = [[(at, distance) for at, distance in own if distance <= len(items[at]) // 5] for own in distances]
     found = matches(spark, list(map(" ".join, texts)), list(enumerate(map(" ".join, items))), block_bytes=block_bytes)
@@ -67,8 +69,12 @@ def test_spelling_short_items_and_odd_items(spark):
 
 def test_report_finds_every_verbatim_item_without_a_join(spark, tables):
     report = benchmark_decontamination(spark, tables)
-    found = {(row["doc_id"], item) for row in by_id(report) if row["contaminated"] for item in row["item_ids"].split(",")}
-    verbatim = run_sql(tables, "SELECT doc_id, item_id::text FROM documents d JOIN benchmark b ON contains(d.text, b.text)")
+    found = {
+        (row["doc_id"], item) for row in by_id(report) if row["contaminated"] for item in row["item_ids"].split(",")
+    }
+    verbatim = run_sql(
+        tables, "SELECT doc_id, item_id::text FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
+    )
     planted = {tuple(row.values()) for row in verbatim.to_pylist()}
     assert planted and planted <= found and len(found) <= 1.1 * len(planted)
     assert "Join" not in plan_of(report)

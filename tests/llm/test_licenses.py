@@ -69,7 +69,12 @@ def test_pruning_by_size_and_cues_loses_no_match(spark):
 def test_report_finds_the_licence_lines_without_python(spark, tables):
     names = {"MIT": "MIT", "Apache": "Apache-2.0", "GNU": "GPL-3.0", "BY-NC": "CC-BY-NC-4.0"}
     names["rights reserved"] = "LicenseRef-All-Rights-Reserved"
-    signs = run_sql(tables, "SELECT regexp_extract(text, '(MIT) Lic|(Apache|GNU|BY-NC|rights reserved)') FROM documents ORDER BY doc_id")
+    signs = run_sql(
+        tables,
+        "SELECT regexp_extract(text, '(MIT) Lic|(Apache|GNU|BY-NC|rights reserved)') FROM documents ORDER BY doc_id",
+    )
     report = license_scan(spark, tables)
-    assert [row["license"] for row in by_id(report)] == [names.get(sign.removesuffix(" Lic")) for sign in signs[0].to_pylist()]
+    assert [row["license"] for row in by_id(report)] == [
+        names.get(sign.removesuffix(" Lic")) for sign in signs[0].to_pylist()
+    ]
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(report))

@@ -44,7 +44,9 @@ def test_copies_follow_the_rates_under_any_layout(spark):
 
 def test_report_spends_the_budget_and_comes_near_each_target(spark, tables):
     rows = source_mix(spark, tables).toPandas()
-    sources = rows.assign(spread=rows["size"] ** 2 / 4).groupby("source").agg({"target": "max", "taken": "sum", "spread": "sum"})
+    sources = rows.assign(spread=rows["size"] ** 2 / 4).groupby("source").agg(
+        {"target": "max", "taken": "sum", "spread": "sum"}
+    )
     assert sources.target.sum() == pytest.approx(1.5 * rows["size"].sum())
     assert (abs(sources.taken - sources.target) <= 4 * sources.spread**0.5).all()
     assert (rows.taken <= 2 * rows["size"]).all()

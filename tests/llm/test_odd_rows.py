@@ -28,7 +28,9 @@ ROWS = [
     ("empty", -(2**63), "", "b"),
     ("broken", 2**63 - 1, "placeholder", "a"),
 ]
-CLASHING = "key _key _places _found _results _source places node group role kept n_words n_removed score license copies".split()
+CLASHING = (
+    "key _key _places _found _results _source places node group role kept n_words n_removed score license copies"
+).split()
 
 
 def labels(docs):
@@ -64,7 +66,9 @@ def odd_docs(spark):
     # One text is deliberately corrupted for the test: it is not UTF-8.
     text = F.when(F.col("case") == "broken", F.unhex(F.lit("61ff20c3")).cast("string")).otherwise(F.col("text"))
     extra = {**dict.fromkeys(CLASHING, F.lit("given")), "a.b": F.create_map(F.lit(1), F.lit(2))}
-    return table(spark, "case string, doc_id long, text string, source string", ROWS).withColumns({"text": text, **extra})
+    return table(
+        spark, "case string, doc_id long, text string, source string", ROWS
+    ).withColumns({"text": text, **extra})
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -57,7 +57,9 @@ def test_patterns_match_their_plain_form(text):
 
 
 def test_long_runs_take_linear_time():
-    assert list(pattern_spans(f"{'a' * 500_000} @ {'1' * 500_000} {'0' * 5000}1.2.3.4")) == [("ip", 1_000_004, 1_005_011)]
+    assert list(
+        pattern_spans(f"{'a' * 500_000} @ {'1' * 500_000} {'0' * 5000}1.2.3.4")
+    ) == [("ip", 1_000_004, 1_005_011)]
 
 
 @pytest.mark.parametrize("seed", range(5))

@@ -56,7 +56,9 @@ def test_measures_match_plain_counting(spark, model):
 
 def test_held_out_labels_are_predicted_with_calibrated_probabilities(spark, large_tables, model):
     judged = judge_quality(load_table(spark, large_tables, "documents"), model).toPandas()
-    rows = judged.merge(frame(large_tables, "SELECT doc_id, quality, toxic AS abusive FROM labels WHERE doc_id % 3 = 0"))
+    rows = judged.merge(
+        frame(large_tables, "SELECT doc_id, quality, toxic AS abusive FROM labels WHERE doc_id % 3 = 0")
+    )
     assert (rows.kept == rows.quality).mean() >= 0.95
     assert rows.kept[(rows.quality == 1) & ~rows.base_failed].mean() >= 0.99
     assert abs(rows.quality_probability.mean() - rows.quality.mean()) < 0.04
@@ -85,7 +87,9 @@ def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     kinds = [("", "good")] * 3 + [("cheap pills", "spam"), ("free casino", "spam"), ("cheap pills", "mirror")]
     rows = [(*kinds[number % 6], number < 150 and number % 6 < 4) for number in range(600)]
     rows += [("free casino", None, False), ("", "mirror", False), ("", None, False)]
-    docs = documents(spark, [" ".join([prose(at, 30), *[style or "plain words"] * 8]) for at, (style, _, _) in enumerate(rows)])
+    docs = documents(
+        spark, [" ".join([prose(at, 30), *[style or "plain words"] * 8]) for at, (style, _, _) in enumerate(rows)]
+    )
     labels = table(spark, "doc_id long, quality int", [(at, int(not row[0])) for at, row in enumerate(rows) if row[2]])
     pages = table(spark, PAGES, [(at, f"https://{row[1]}.example/", None) for at, row in enumerate(rows) if row[1]])
 
