@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelmill.functions.hashing import seeded_hash
-from modelmill.llm import arrays
 from modelmill.llm.corpus import Corpus, whole_text
 from modelmill.llm.ngram_features import FEATURE_BITS, HashedNgrams, SparseRows
 from modelmill.llm.optimize import minimize
@@ -88,13 +87,12 @@ def fit_classifiers(examples: DataFrame, features: Mapping[str, HashedNgrams]) -
         model, fold = (value.as_py() for value in group)
         table = pa.Table.from_batches(batches).sort_by("key")
         column, labels = table["text"].combine_chunks(), table["label"].to_numpy()
-        parts = (features[model](column[part]) for part in slices(column))
-        rows = SparseRows(*arrays.concatenate((part.indices, part.values, part.counts) for part in parts))
         held_out = table["fold"].fill_null(-1).to_numpy() == fold
-        rows, held_out_rows = rows.where(~held_out), rows.where(held_out)
-        weights = _fit_logistic(rows, labels[~held_out])
-        logits = held_out_rows.dot(weights) + weights[-1]
-        fit = {"weights": weights.tobytes(), "logits": logits.astype(np.float64), "labels": labels[held_out]}
+        learning, tested, answers = column.filter(~held_out), column.filter(held_out), labels[~held_out]
+        weights = _fit_logistic([(features[model](learning[part]), answers[part]) for part in slices(learning)])
+        scores = [features[model](tested[part]).dot(weights) for part in slices(tested)]
+        logits = np.concatenate([[], *scores]) + weights[-1]
+        fit = {"weights": weights.tobytes(), "logits": logits, "labels": labels[held_out]}
         yield pa.RecordBatch.from_pylist([{"model": model, "fold": np.int32(fold), **fit}])
 
     copies = examples.dropna(subset="label").withColumn("left_out", F.explode(F.lit(list(range(FOLDS)))))
@@ -107,26 +105,32 @@ def _log_loss(logits: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarra
     return float(np.sum(np.logaddexp(0, logits) - targets * logits)), sigmoid(logits) - targets
 
 
-def _fit_logistic(rows: SparseRows, labels: np.ndarray) -> np.ndarray:
-    """The weights of all features and then the bias.
+def _fit_logistic(parts: Sequence[tuple[SparseRows, np.ndarray]]) -> np.ndarray:
+    """The weights of all features and then the bias, from small parts of rows with their labels.
 
     Features are scaled by how unevenly the classes use them (Wang and Manning, 2012), so the penalty
     spares a few telling n-grams and suppresses the many that differ by chance.
     """
     size = 1 << FEATURE_BITS
-    share = (np.count_nonzero(labels) + 1) / (len(labels) + 2)
-    positive, negative = rows.weighted_sum(labels / share, size), rows.weighted_sum(~labels / (1 - share), size)
-    smoothing = _SMOOTHING_ENTRIES * (rows.values.mean() if len(rows.values) else 1)
+    share = (sum(labels.sum() for _, labels in parts) + 1) / (sum(len(labels) for _, labels in parts) + 2)
+    positive, negative = np.zeros((2, size), np.float32)
+    for rows, labels in parts:
+        rows.add_to(positive, labels / share)
+        rows.add_to(negative, ~labels / (1 - share))
+    entries = sum(len(rows.values) for rows, _ in parts)
+    smoothing = _SMOOTHING_ENTRIES * (sum(rows.values.sum() for rows, _ in parts) / entries if entries else 1)
     scales = np.abs(np.log((positive + smoothing) / (negative + smoothing)))
     scales = np.append(scales, _BIAS_SCALE).astype(np.float32)
     start = np.zeros(size + 1, np.float32)
     start[-1] = np.log(share / (1 - share))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = start + point * scales
-        loss, residuals = _log_loss(rows.dot(weights).astype(np.float64) + weights[-1], labels)
-        gradient = rows.weighted_sum(residuals, size + 1)
-        gradient[-1] = residuals.sum()
+        weights, loss, gradient = start + point * scales, 0.0, np.zeros_like(point)
+        for rows, labels in parts:
+            own_loss, residuals = _log_loss(rows.dot(weights).astype(np.float64) + weights[-1], labels)
+            loss += own_loss
+            rows.add_to(gradient, residuals)
+            gradient[-1] += residuals.sum()
         return loss + _PENALTY / 2 * float(np.square(point).sum()), gradient * scales + _PENALTY * point
 
     return start + minimize(objective, np.zeros_like(start)) * scales

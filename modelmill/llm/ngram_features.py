@@ -28,16 +28,9 @@ class SparseRows:
         """Each row's product with a vector."""
         return arrays.row_sums(weights.take(self.indices) * self.values, arrays.bounds_of(self.counts))
 
-    def weighted_sum(self, factors: np.ndarray, size: int) -> np.ndarray:
-        """The sum of the rows, each times its factor, as a vector of `size`."""
-        sums = np.zeros(size, self.values.dtype)
+    def add_to(self, sums: np.ndarray, factors: np.ndarray) -> None:
+        """Add the rows, each times its factor, to a vector."""
         np.add.at(sums, self.indices, np.repeat(factors.astype(sums.dtype), self.counts) * self.values)
-        return sums
-
-    def where(self, chosen: np.ndarray) -> SparseRows:
-        """The chosen rows."""
-        entries = np.repeat(chosen, self.counts)
-        return SparseRows(self.indices[entries], self.values[entries], self.counts[chosen])
 
 
 @dataclass(frozen=True)
