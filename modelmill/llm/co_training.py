@@ -7,7 +7,7 @@ address, title style and markup of the page that the text came from.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from modelmill.functions.columns import column
 from modelmill.llm.classifiers import Classifier, SampleBound, fit_classifiers, labelled_sample, labels_by_key
 from modelmill.llm.corpus import Corpus, Results, annotate, save_step, whole_text, words
 from modelmill.llm.ngram_features import HashedNgrams
-from modelmill.operators.ordering import top_per_group
+from modelmill.operators.ordering import first_rows
 
 VIEWS = {"content": HashedNgrams(), "metadata": HashedNgrams(word_sizes=[1], character_sizes=[])}
 
@@ -111,8 +111,10 @@ def _surest(log_odds: DataFrame, lessons: DataFrame, limit: int, confidence: flo
         {"label": F.col("log_odds") > 0, "sureness": _probability(F.abs("log_odds"))}
     )
     new = offers.where(F.col("sureness") >= confidence).join(F.broadcast(lessons), ["key", "model"], "anti")
-    chosen = top_per_group(new, ["model", "label"], [F.desc("sureness"), "key"], limit, "rank")
-    return chosen.select("key", "label", "model")
+    new, order = save_step(new, "offers"), [F.desc("sureness"), "key"]
+    groups = [(F.col("model") == model) & (F.col("label") == label) for model in VIEWS for label in (False, True)]
+    chosen = [first_rows(new.where(group), order, limit) for group in groups]
+    return reduce(DataFrame.union, chosen).select("key", "label", "model")
 
 
 def _token(name: str, value: Column) -> Column:
