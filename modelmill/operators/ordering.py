@@ -41,6 +41,8 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> Da
     Each task keeps its own first rows and one task merges those. Splits are combined beforehand, so
     what that task receives is bounded and does not grow with the number of splits.
     """
+    if limit > _MAX_MERGED_ROWS // 2:
+        raise ValueError(f"one task cannot merge the first {limit} rows; number them with `running_totals`")
     tasks = min(4 * rows.sparkSession.sparkContext.defaultParallelism, _MAX_MERGED_ROWS // (limit + 1))
     return rows.coalesce(max(2, tasks)).orderBy(*order).limit(limit)
 

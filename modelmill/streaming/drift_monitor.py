@@ -19,7 +19,7 @@ from modelmill.plans.bikes.schema import VERSION, load_rides
 from modelmill.plans.bikes.statistics import label_baselines, label_counts, save_snapshots
 from modelmill.session import scratch_folder
 from modelmill.sources import files
-from modelmill.sources.tables import Source, file_stamps, materialize, read_source, write_groups, write_table
+from modelmill.sources.tables import Source, file_stamps, read_source, write_groups, write_table
 from modelmill.streaming import core
 from modelmill.streaming.core import Cadence
 from modelmill.streaming.file_events import EVENT_SCHEMA
@@ -75,10 +75,10 @@ def check_triggers(
     """Save the statistics of the versions that triggers name under `output`, and decide on every trigger.
 
     Each distinct pair of version and baseline is compared once, from what was saved, however many
-    triggers name it.
+    triggers name it. Every call reuses the tables in `<output>/working`.
     """
     spark, pair = rides.sparkSession, [VERSION, "baseline"]
-    pairs = materialize(triggers.select(*pair).dropna().distinct(), "pairs")
+    pairs = write_table(triggers.select(*pair).dropna().distinct(), f"{output}/working/pairs")
     named = F.explode(F.array(VERSION, F.regexp_extract("baseline", f"(?s)^(.*){_STATS_SUFFIX}\\z", 1)))
     profile_changed(rides, {name for (name,) in pairs.select(named).distinct().collect()}, output)
     saved = label_baselines(core.read_output(spark, f"{output}/stats", _STATS_SCHEMA))
@@ -86,7 +86,7 @@ def check_triggers(
     with_values = saved.select(F.col("baseline").alias(VERSION), F.lit(True).alias("has_values"))
     comparisons = pairs.join(saved.withColumn("baseline", _stats_name("baseline")), "baseline")
     values = core.read_output(spark, f"{output}/duration_counts", f"{VERSION} string, value double, weight long")
-    drift = numeric_drift(values, materialize(comparisons, "comparisons"), [VERSION])
+    drift = numeric_drift(values, write_table(comparisons, f"{output}/working/comparisons"), [VERSION])
     findings = pairs.join(with_values, VERSION, "left").join(drift, pair, "left")
 
     status = (
@@ -97,7 +97,7 @@ def check_triggers(
         .when(has_drifted(F.col("divergence"), threshold), "drift")
         .otherwise("stable")
     )
-    return lookup_join(triggers, materialize(findings, "findings"), pair, "left").select(
+    return lookup_join(triggers, write_table(findings, f"{output}/working/findings"), pair, "left").select(
         "event_id",
         *pair,
         status.alias("status"),
