@@ -33,6 +33,8 @@ from modelmill.learning.trained import TrainedNetwork
 from modelmill.learning.trainer import Run, TrainingSet, train
 from modelmill.operators.transforms import FeatureTransform, ZScore
 
+# These keep the few inputs of a narrow table from being hashed to one slot.
+_SPARE_SLOTS = 2**14
 # Linear fits end on their tolerance alone.
 _UNLIMITED = 2**31 - 1
 # A fitted candidate scores encoded rows; only the winner gets the transform put in front of it.
@@ -84,17 +86,20 @@ class Problem:
 
 
 def _linear(problem: Problem, penalty: float, tolerance: float = 1e-4) -> Model:
-    numeric, ids = problem.layout.numeric, problem.layout.wide
-    assembler = VectorAssembler(inputCols=[*numeric, "_hashed"] if ids else numeric, outputCol="features")
-    hasher = FeatureHasher(inputCols=list(ids), categoricalCols=list(ids), outputCol="_hashed")
-    encoders = [hasher.setNumFeatures(sum(ids.values()))] if ids else []
+    ids = problem.layout.wide
+    hasher = FeatureHasher(
+        inputCols=[*problem.layout.numeric, *ids],
+        categoricalCols=list(ids),
+        numFeatures=sum(ids.values()) + _SPARE_SLOTS,
+        outputCol="features",
+    )
     if problem.regression:
         # MLlib divides the penalty by the label's deviation.
         strength = penalty * problem.label_scaling.deviation
         learner = LinearRegression(regParam=strength, solver="l-bfgs")
     else:
         learner = LogisticRegression(regParam=penalty)
-    stages = [*encoders, assembler, learner.setStandardization(False).setTol(tolerance).setMaxIter(_UNLIMITED)]
+    stages = [hasher, learner.setStandardization(False).setTol(tolerance).setMaxIter(_UNLIMITED)]
     return MllibModel(_ALREADY_ENCODED, Pipeline(stages=stages).fit(problem.shuffled.rows))
 
 

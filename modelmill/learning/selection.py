@@ -67,17 +67,26 @@ def candidates_for(budget: int) -> list[tuple[str, dict]]:
     return candidates
 
 
-def _encoding(features: Sequence[ColumnSpec], categories: Categories) -> tuple[dict, InputLayout]:
-    steps, numeric, ids = {}, [], {}
-    for number, spec in enumerate(features):
-        name, source = f"_feature_{number}", f"`{spec.column_name}`"
+def _fit_encoding(
+    rows: DataFrame, features: Sequence[ColumnSpec], categories: Categories
+) -> tuple[FeatureTransform, InputLayout, ZScore]:
+    """The features' transform and layout, and the scaling of `label`."""
+
+    def step_for(spec: ColumnSpec) -> ZScore | Vocabulary:
         if spec.final_type == NUMERIC:
-            steps[name] = ZScore(source, missing_as_mean=True)
-            numeric.append(name)
-        else:
-            steps[name] = Vocabulary(source, categories.frequent, categories.hashed)
-            ids[name] = steps[name].size + steps[name].extra_buckets
-    return steps, InputLayout(numeric, wide=ids, embedded=ids, embedding_size=8)
+            return ZScore(f"`{spec.column_name}`", missing_as_mean=True)
+        return Vocabulary(f"`{spec.column_name}`", categories.frequent, categories.hashed)
+
+    definition = {f"_feature_{number}": step_for(spec) for number, spec in enumerate(features)}
+    steps, ids = dict(FeatureTransform.fit(rows, {**definition, "label": ZScore("label")}).steps), {}
+    label_scaling = steps.pop("label")
+    for name, step in steps.items():
+        if isinstance(step, Vocabulary):
+            # Where every value has an id of its own, only unseen ones are left, and those can share one.
+            steps[name] = step if len(step.values) == step.size else replace(step, extra_buckets=1)
+            ids[name] = len(step.values) + steps[name].extra_buckets
+    layout = InputLayout([name for name in steps if name not in ids], wide=ids, embedded=ids, embedding_size=8)
+    return FeatureTransform(steps), layout, label_scaling
 
 
 def measure(scored: DataFrame, label: Column, objective: str) -> dict[str, float | None]:
@@ -116,18 +125,16 @@ def select_model(
     spark = learning.sparkSession
     raw = [key, *[f"`{spec.column_name}`" for spec in features], label.cast("double").alias("label")]
     learning, validation = learning.select(*raw), validation.select(*raw)
-    steps, layout = _encoding(features, categories)
-    fitted = FeatureTransform.fit(learning, {**steps, "label": ZScore("label")})
-    transform = fitted.without("label")
-    examples = layout.examples(transform.apply(learning), "label", key, *steps)
+    transform, layout, label_scaling = _fit_encoding(learning, features, categories)
+    examples = layout.examples(transform.apply(learning), "label", key, *transform.steps)
     row_count = learning.count()
     problem = Problem(
         regression=objective in REGRESSION_OBJECTIVES,
         layout=layout,
-        label_scaling=fitted.steps["label"],
+        label_scaling=label_scaling,
         shuffled=TrainingSet.prepare(examples, key, schedule, row_count),
     )
-    encoded = materialize(transform.apply(validation).select("label", *steps), "validation")
+    encoded = materialize(transform.apply(validation).select("label", *transform.steps), "validation")
 
     def attempt(trial_no: int, family: str, settings: dict) -> tuple[Model, Trial]:
         model = FAMILIES[family](problem, **settings)
