@@ -10,10 +10,13 @@ from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelmill.functions.columns import named
 from modelmill.sources import files
 
+MAX_SHARD_BYTES = 2**29
+
 _SAMPLE_SCHEMA = "shard_path string, sample_key string, members map<string, binary>, error string"
 _ARROW_SAMPLE_SCHEMA = pa.schema(
     {
@@ -52,10 +55,11 @@ def pack_shards(samples: DataFrame, folder: str, members: Mapping[str, Column])
     return shards.applyInArrow(pack, "shard_path string").count()
 
 
-def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+def read_shards(spark: SparkSession, folder: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
     """One row per sample of every tar file under `folder`, with its `members` by extension.
 
-    A damaged shard gives the samples before the damage and then one row with an `error`.
+    A damaged shard gives the samples before the damage and then one row with an `error`. A task holds a
+    whole shard, so one of more than `max_bytes` is not opened and gives only such a row.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +69,10 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(samples, _ARROW_SAMPLE_SCHEMA)
 
     shards = spark.read.load(folder, "binaryFile", pathGlobFilter="*.tar", recursiveFileLookup=True)
-    return shards.select("path", "content").mapInArrow(unpack, _SAMPLE_SCHEMA)
+    fits, error = F.col("length") <= max_bytes, F.lit(f"the shard has more than {max_bytes} bytes")
+    samples = shards.where(fits).select("path", "content").mapInArrow(unpack, _SAMPLE_SCHEMA)
+    oversized = shards.where(~fits).select(F.col("path").alias("shard_path"), error.alias("error"))
+    return samples.unionByName(oversized, allowMissingColumns=True)
 
 
 def _key_and_extension(member: tarfile.TarInfo) -> tuple[str, str]:

@@ -42,3 +42,10 @@ def test_damaged_shards_are_reported_and_the_scan_goes_on(spark, tmp_path):
     assert sorted(samples[samples.error.notna()].name) == sorted(damaged)
     readable = samples[samples.error.isna()].name.value_counts().to_dict()
     assert readable == {"0.tar": 3, "cut-in-data.tar": 1, "cut-in-header.tar": 1}
+
+
+def test_an_oversized_shard_is_reported_without_being_opened(spark, tmp_path):
+    _pack(spark, tmp_path)
+    (tmp_path / "large.tar").write_bytes(bytes(30_000))
+    samples = read_shards(spark, str(tmp_path), max_bytes=20_000)
+    assert dict(tuples(samples.groupBy("error").count())) == {None: 3, "the shard has more than 20000 bytes": 1}
