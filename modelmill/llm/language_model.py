@@ -113,7 +113,7 @@ def score_texts(
     sizes = np.zeros((3, 2), np.int64)
     for used_for, *size in blocks.groupBy("role").sum("documents", "size").collect():
         sizes[used_for] = size
-    buckets = group_count(docs, sizes[:, 1].sum(), 2 * block_tokens)
+    buckets = group_count(docs, sizes[:, 1].sum(), block_tokens)
     counts = [_count_ngrams(blocks, size, buckets, fan_out) for size in range(1, order + 1)]
     distinct, distinct_retained = counts[0].agg(F.sum("distinct"), F.sum("distinct_retained")).first()
     answers = reduce(DataFrame.union, counts)
