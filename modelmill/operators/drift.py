@@ -16,7 +16,7 @@ from modelmill.functions.numbers import equal_width_bin
 from modelmill.functions.predictions import array_sum
 from modelmill.operators.cleaning import value_counts
 from modelmill.operators.joins import lookup_join
-from modelmill.operators.profiling import HISTOGRAM_BINS, count_per_bin
+from modelmill.operators.profiling import HISTOGRAM_BINS, RANGE_STATISTICS, bin_totals, numeric_profile, with_bin_counts
 from modelmill.sources.tables import materialize
 
 DRIFT_THRESHOLD = 0.01
@@ -76,14 +76,36 @@ def numeric_drift(
     edges = comparisons.select(*pair, "min_value", "max_value").fillna(0.0)
     bin_no = equal_width_bin(F.col("value"), F.col("min_value"), F.col("max_value"), bins)
     binned = lookup_join(values, edges, keys).withColumn("bin_no", bin_no)
-    counted = count_per_bin(binned, pair, range(-1, bins + 1)).withColumnRenamed("histogram", "new")
-
+    counted = binned.groupBy(*pair).agg(bin_totals("bin_no", bins).alias("new"))
     outer_bin = F.array(F.lit(0))
-    totals = comparisons.join(counted, pair, "left").select(
+    both = comparisons.join(counted, pair, "left").withColumn("old", F.concat(outer_bin, "histogram", outer_bin))
+    return _compare_counts(both, pair)
+
+
+def successive_drift(
+    rows: DataFrame, features: Sequence[str], period: str, bins: int = HISTOGRAM_BINS
+) -> DataFrame:
+    """`numeric_drift` of each feature between each period and its `baseline`, the one before it.
+
+    One pass finds the ranges. A second counts each period on its own bins and on its baseline's, and
+    the periods are compared by these saved counts. The first has a null `baseline` and no divergence.
+    """
+    timeline = Window.partitionBy("feature").orderBy(period)
+    earlier = {f"earlier_{end}": F.zeroifnull(F.lag(end).over(timeline)) for end in RANGE_STATISTICS}
+    ranges = materialize(numeric_profile(rows, features, [period], RANGE_STATISTICS).withColumns(earlier), "ranges")
+    counted = with_bin_counts(ranges, rows, features, [period], bins, own=tuple(RANGE_STATISTICS), new=tuple(earlier))
+    paired = materialize(counted, "bin-counts").withColumn("baseline", F.lag(period).over(timeline))
+    paired = paired.withColumn("old", F.when(F.isnotnull("baseline"), F.lag("own").over(timeline)))
+    return _compare_counts(paired, [period, "feature", "baseline"])
+
+
+def _compare_counts(counts: DataFrame, pair: Sequence[str]) -> DataFrame:
+    """The totals and the divergence of the bin counts `old` and `new` in each row."""
+    totals = counts.select(
         *pair,
+        "old",
         "new",
-        F.concat(outer_bin, "histogram", outer_bin).alias("old"),
-        array_sum(F.col("histogram")).cast("long").alias("baseline_count"),
+        array_sum(F.col("old")).cast("long").alias("baseline_count"),
         F.zeroifnull(array_sum(F.col("new"))).cast("long").alias("new_count"),
     )
     terms = F.zip_with(

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from modelmill.functions.columns import column, named
 from modelmill.functions.numbers import equal_width_bin, finite
-from modelmill.operators.cleaning import numeric_values, value_counts
+from modelmill.operators.cleaning import value_counts
 from modelmill.operators.joins import lookup_join, null_safe_join
 from modelmill.operators.ordering import top_per_group
 from modelmill.session import run_concurrently
@@ -24,62 +24,85 @@ _QUANTILE_RANK_ERROR = 0.0004
 _DISTINCT_SKETCH_BITS = 14
 _SKETCH_MERGE_GROUPS = 1024
 
+# SQL aggregates, in which `{0}` stands for a feature's finite values.
+RANGE_STATISTICS = {"min_value": "min({0})", "max_value": "max({0})"}
+NUMERIC_STATISTICS = {
+    "row_count": "count(*)",
+    "missing_count": "count(*) - count({0})",
+    "zero_count": "count_if({0} = 0)",
+    "mean_value": "try_divide(sum({0}), count({0}))",
+    "stddev_value": "stddev_pop({0})",
+    **RANGE_STATISTICS,
+}
+
+
+def numeric_profile(
+    rows: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str] = (),
+    statistics: Mapping[str, str] = NUMERIC_STATISTICS,
+) -> DataFrame:
+    """Counts, mean, population deviation and range, or other `statistics`, per group and feature.
 
-def numeric_profile(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Counts, mean, population deviation and range per group and feature.
-
-    Null, NaN and infinite values are missing; the other statistics describe the rest.
+    Null, NaN and infinite values are missing; the other statistics describe the rest. The features
+    are aggregated side by side, and only the result is turned into one row per feature.
     """
+    values = {f"_value_{no}": finite(column(name).cast("double")) for no, name in enumerate(features)}
+    summary = ", ".join(f"{sql} AS {name}" for name, sql in statistics.items())
+    summaries = F.array(*[F.expr(f"struct({summary.format(value)})") for value in values])
     return (
-        numeric_values(rows, features, by)
-        .groupBy(*by, "feature")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull("value")).alias("missing_count"),
-            F.count_if(F.col("value") == 0).alias("zero_count"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_pop("value").alias("stddev_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
+        rows.select(*by, *named(values))
+        .groupBy(*by)
+        .agg(F.when(F.count("*") > 0, summaries).alias("_summaries"))
+        .select(*by, F.posexplode("_summaries").alias("_position", "_summary"))
+        .select(*by, F.lit(list(features))[F.col("_position")].alias("feature"), "_summary.*")
     )
 
 
-def count_per_bin(binned: DataFrame, keys: Sequence[str], bins: range) -> DataFrame:
-    """Per key, `histogram`: the summed `weight` of each `bin_no` in `bins`, with zeros kept."""
-    cells = binned.groupBy(*keys, "bin_no").agg(F.sum("weight").alias("weight"))
-    entries = F.collect_list(F.when(F.isnotnull("bin_no"), F.struct("bin_no", "weight")))
-    histogram = F.transform(
-        F.sequence(F.lit(bins[0]), F.lit(bins[-1])),
-        lambda bin_no: F.coalesce(F.try_element_at("by_bin", bin_no), F.lit(0)),
+def bin_totals(bin_no: str, bins: int) -> Column:
+    """An aggregate: the summed `weight` below the `bins`, in each of them and above them, zeros kept."""
+    totals = (f"zeroifnull(sum(weight) FILTER (WHERE {bin_no} = {number}))" for number in range(-1, bins + 1))
+    return F.expr(f"array({', '.join(totals)})")
+
+
+def with_bin_counts(
+    profile: DataFrame,
+    rows: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str],
+    bins: int,
+    **ranges: tuple[str, str],
+) -> DataFrame:
+    """Count `rows` in one pass on several ranges that their saved `profile` holds per group and feature.
+
+    Each of the `ranges` names the profile's columns of its two ends, and becomes a column of `bin_totals`.
+    """
+    # All ranges of a group sit in one row, so an input row is joined once and not once per feature.
+    group, names = F.struct(F.lit(0), *by).alias("_group"), F.lit(list(features))
+    ends = F.struct(F.array_position(names, F.col("feature")), *[end for pair in ranges.values() for end in pair])
+    by_group = profile.groupBy(group).agg(F.sort_array(F.collect_list(ends)).alias("_ranges"))
+    values = F.array(*[finite(column(name).cast("double")) for name in features])
+    exploded = lookup_join(rows.select(*by, group, values.alias("_values")), by_group, ["_group"]).select(
+        *by, "_ranges", F.posexplode("_values").alias("_position", "_value")
+    )
+    own = F.col("_ranges")[F.col("_position")]
+    places = {name: equal_width_bin(F.col("_value"), own[low], own[high], bins) for name, (low, high) in ranges.items()}
+    counts = (
+        exploded.groupBy(*by, "_position", *named(places))
+        .agg(F.count("*").alias("weight"))
+        .groupBy(*by, names[F.col("_position")].alias("feature"))
+        .agg(*[bin_totals(name, bins).alias(name) for name in ranges])
     )
-    by_bin = cells.groupBy(*keys).agg(F.map_from_entries(entries).alias("by_bin"))
-    return by_bin.select(*keys, histogram.alias("histogram"))
+    return null_safe_join(profile, counts, [*by, "feature"])
 
 
 def numeric_histograms(
     rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), bins: int = HISTOGRAM_BINS
 ) -> DataFrame:
     """`numeric_profile` plus `histogram`, the counts in equal-width bins over each own range."""
-    keys = [*by, "feature"]
     profile = materialize(numeric_profile(rows, features, by), "numeric-profile")
-    # All ranges of a group sit in one row, so an input row is joined once and not once per feature.
-    position = F.array_position(F.lit(list(features)), F.col("feature"))
-    ranges = profile.groupBy(F.struct(F.lit(0), *by).alias("_group")).agg(
-        F.sort_array(F.collect_list(F.struct(position, "min_value", "max_value"))).alias("_ranges")
-    )
-    values = F.array(*[finite(column(name).cast("double")) for name in features])
-    grouped = rows.select(*by, F.struct(F.lit(0), *by).alias("_group"), values.alias("_values"))
-    exploded = lookup_join(grouped, ranges, ["_group"]).select(
-        *by, "_ranges", F.posexplode("_values").alias("position", "value")
-    )
-    own = F.col("_ranges")[F.col("position")]
-    bin_no = equal_width_bin(F.col("value"), own["min_value"], own["max_value"], bins)
-    binned = exploded.select(*by, "position", bin_no.alias("bin_no"), F.lit(1).alias("weight"))
-    histograms = count_per_bin(binned, [*by, "position"], range(bins)).select(
-        *by, F.lit(list(features))[F.col("position")].alias("feature"), "histogram"
-    )
-    return null_safe_join(profile, histograms, keys)
+    counted = with_bin_counts(profile, rows, features, by, bins, histogram=("min_value", "max_value"))
+    return counted.withColumn("histogram", F.slice("histogram", 2, bins))
 
 
 def quantile_profile(rows: DataFrame, features: Sequence[str], parts: int = 10) -> DataFrame:

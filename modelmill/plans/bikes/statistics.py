@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill.functions.numbers import finite
 from modelmill.operators import profiling
 from modelmill.operators.cleaning import numeric_values
-from modelmill.operators.drift import has_drifted, numeric_drift
+from modelmill.operators.drift import has_drifted, successive_drift
 from modelmill.operators.validation import infer_constraints, load_constraints, table_anomalies
 from modelmill.plans.bikes.schema import (
     KEY,
@@ -24,7 +24,7 @@ from modelmill.plans.bikes.schema import (
     split_rows,
 )
 from modelmill.session import scratch_folder
-from modelmill.sources.tables import Source, materialize, read_source, write_groups
+from modelmill.sources.tables import Source, read_source, write_groups
 
 
 def save_snapshots(spark: SparkSession, rides: Source, snapshot_path: str) -> DataFrame:
@@ -40,16 +40,10 @@ def save_snapshots(spark: SparkSession, rides: Source, snapshot_path: str) -> Da
     return write_groups(snapshots.repartition(VERSION), snapshot_path, VERSION)
 
 
-def train_values(rides: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The train rides' values per version and feature, as `numeric_drift` takes them."""
-    values = numeric_values(split_rows(rides, "train"), features, [VERSION])
-    return values.withColumn("weight", F.lit(1))
-
-
 def label_counts(rides: DataFrame) -> DataFrame:
     """How many train rides of each version have each finite duration: all that a drift check needs."""
-    values = train_values(rides, [LABEL]).dropna(subset="value")
-    return values.groupBy(VERSION, "value").agg(F.sum("weight").alias("weight"))
+    values = numeric_values(split_rows(rides, "train"), [LABEL], [VERSION]).dropna(subset="value")
+    return values.groupBy(VERSION, "value").agg(F.count("*").alias("weight"))
 
 
 def label_baselines(snapshots: DataFrame) -> DataFrame:
@@ -64,12 +58,7 @@ def drift_between_versions(rides: DataFrame, features: Sequence[str]) -> DataFra
 
     The first version has a null `baseline` and no divergence.
     """
-    histograms = profiling.numeric_histograms(split_rows(rides, "train"), features, [VERSION])
-    versions = Window.partitionBy("feature").orderBy(VERSION)
-    saved = F.struct(F.col(VERSION).alias("baseline"), "min_value", "max_value", "histogram")
-    paired = histograms.select(VERSION, "feature", F.lag(saved).over(versions).alias("before"))
-    comparisons = materialize(paired.select(VERSION, "feature", "before.*"), "baselines")
-    return numeric_drift(train_values(rides, features), comparisons, [VERSION, "feature"])
+    return successive_drift(split_rows(rides, "train"), features, VERSION)
 
 
 def gate_on_drift(spark: SparkSession, rides: Source, thresholds: Mapping[str, float]) -> DataFrame:

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from modelmill.operators import drift, profiling, validation
 from modelmill.operators.validation import Constraint
-from tests.support import INF, NAN, assert_same_rows, lines_of, table, tuples
+from tests.support import INF, NAN, assert_same_rows, lines_of, plan_of, table, tuples
 
 
 def test_histograms_cover_constant_empty_and_null_groups(spark):
@@ -14,6 +14,14 @@ def test_histograms_cover_constant_empty_and_null_groups(spark):
     )
 
 
+def test_a_profile_is_unpivoted_only_after_it_is_aggregated(spark):
+    rows = table(spark, "`a.b` double, n int", [(0.0, None), (4.0, None), (-INF, None)])
+    found = profiling.numeric_profile(rows, ["a.b", "n"])
+    assert plan_of(found).rindex("Generate") < plan_of(found).index("HashAggregate") and "Expand" not in plan_of(found)
+    assert tuples(found) == [("a.b", 3, 1, 1, 2.0, 2.0, 0.0, 4.0), ("n", 3, 3, 0, None, None, None, None)]
+    assert profiling.numeric_profile(rows.limit(0), ["n"]).isEmpty()
+
+
 def test_an_overview_handles_any_column(spark):
     rows = spark.sql(
         "SELECT * FROM VALUES (0.0D, array(1), map('a', 1), true), (-0.0D, NULL, NULL, false),"
@@ -42,6 +50,14 @@ def test_numeric_drift_runs_from_equal_to_disjoint(spark):
     assert_same_rows(tuples(found), [*expected, ("none", "old", 2, 0, None), ("half", "empty", 0, 2, None)])
 
 
+def test_each_period_is_counted_on_the_bins_of_the_one_before(spark):
+    periods = {1: [0.0, 2.0], 2: [0.0, 9.0], 4: [-1.0, 10.0, 11.0], 5: [NAN], 6: [3.0], 7: [3.0, 3.0]}
+    rows = table(spark, "period int, x double", [(k, x) for k, xs in periods.items() for x in xs])
+    found = drift.successive_drift(rows, ["x"], "period", bins=2).drop("feature")
+    unmeasured = [(1, None, None, 2, None), (5, 4, 3, 0, None), (6, 5, 0, 1, None)]
+    assert_same_rows(tuples(found), [(2, 1, 2, 2, 0.5), (4, 2, 2, 3, 1.0), (7, 6, 1, 2, 0.0), *unmeasured])
+
+
 def test_categorical_drift_skips_gaps_and_periods_without_values(spark):
     periods = {1: ["a", ""], 2: ["a", "a", "", "", None], 5: ["b"], 6: [None], 7: ["b"]}
     rows = table(spark, "period int, x string", [(k, x) for k, xs in periods.items() for x in xs])
