@@ -31,18 +31,20 @@ def lookup_join(
 
     A lookup that passes the size check is broadcast. Otherwise one pass over the keys finds the hot
     ones, null included; their facts are spread over salts and their lookup rows copied to each
-    salt. `key_source` can name a cheaper table than `facts` for that pass.
+    salt. `key_source` can name a cheaper table than `facts` for that pass. A stream cannot be read
+    ahead, so it is salted only if `key_source` is a table of keys like its own, such as past rows.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup join is 'inner' or 'left', not {how!r}")
     keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    if facts.isStreaming:
+    key_source = facts if key_source is None else key_source
+    if key_source.isStreaming:
         return facts.join(lookup, keys, how)
 
     key_hash = F.xxhash64(*keys)
-    hashes = (facts if key_source is None else key_source).select(key_hash.alias("key_hash"))
+    hashes = key_source.select(key_hash.alias("key_hash"))
     is_hot = key_hash.isin(hashes.freqItems(["key_hash"], HOT_SHARE).first()[0])
     salts = min(MAX_SALTS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # The partition id tells apart rows that are exact copies; a retried task gets the same one.

@@ -26,6 +26,19 @@ def test_a_large_lookup_spreads_hot_keys_and_loses_no_row(spark, how):
     assert placed.task.value_counts(normalize=True).max() < 0.3
 
 
+def test_a_stream_is_salted_by_the_hot_keys_of_past_rows(spark, folder):
+    facts, lookup = _skewed_facts(spark), _lookup(spark)
+    facts.write.parquet(f"{folder}/arrivals")
+    with settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        stream = spark.readStream.schema(facts.schema).parquet(f"{folder}/arrivals")
+        joined = joins.lookup_join(stream, lookup, ["key"], "left", key_source=facts.limit(900))
+        writer = joined.withColumn("task", F.spark_partition_id()).writeStream.trigger(availableNow=True)
+        writer.start(f"{folder}/joined", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
+    placed = spark.read.parquet(f"{folder}/joined")
+    assert_same_rows(tuples(placed.drop("task")), tuples(facts.join(lookup, "key", "left")))
+    assert placed.toPandas().task.value_counts(normalize=True).max() < 0.3
+
+
 def test_a_small_lookup_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(joins.lookup_join(_skewed_facts(spark), _lookup(spark), ["key"]))
 
