@@ -116,7 +116,11 @@ def shuffled_positions(
     rows: DataFrame, key: str, groups: Sequence[str] = (), seed: int | str = 0
 ) -> DataFrame:
     """Add `position`, from 0 without gaps in a seeded random order per group, and `group_size`."""
-    draw = seeded_hash(*groups, key, seed=seed)
+    return positions_by_hash(rows, key, seeded_hash(*groups, key, seed=seed), groups)
+
+
+def positions_by_hash(rows: DataFrame, key: str, draw: Column, groups: Sequence[str] = ()) -> DataFrame:
+    """`shuffled_positions` in the order of a given 64-bit hash."""
     counted = rows.withColumn("rows", F.lit(1))
     totals = running_totals(
         counted, groups, [draw, key], hash_range(draw, range_count(rows)), ["rows"]

@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill.functions import pictures
+from modelmill.functions.hashing import seeded_hash
 from modelmill.functions.numbers import parse_integer
-from modelmill.operators.ordering import shuffled_positions
+from modelmill.operators.joins import fits_broadcast
+from modelmill.operators.ordering import positions_by_hash
 from modelmill.operators.splits import stratified_split
 from modelmill.plans.images.pixels import KEY, load_images
 from modelmill.session import scratch_folder
 from modelmill.sources.tables import Source, materialize, read_source, write_table
-from modelmill.sources.tar_shards import pack_shards, read_shards
+from modelmill.sources.tar_shards import pack_by_index, pack_shards, read_shards
 from modelmill.sources.versions import Version, next_version
 
 SHARD_SIZE = 1000
@@ -32,19 +34,22 @@ def write_shards(
 
     A version holds `<split>/<split>-<n>.tar` and an `index` table, and is committed after its last
     shard. So the latest version never has a half-written shard or one left from an earlier run.
-    Samples are numbered on their keys alone, and picture bytes are joined in only to be packed.
+    Samples are numbered on their keys alone, and picture bytes are shuffled only to be packed. The
+    shards are the same whether or not the index is small enough to broadcast.
     """
     spark = images.sparkSession
     version = next_version(spark, output)
-    shard_no = F.floor(F.col("position") / shard_size)
-    numbered = shuffled_positions(assignments, KEY, ["split"], seed="shards").select(
+    draw, shard_no = seeded_hash(KEY, seed="shards"), F.floor(F.col("position") / shard_size)
+    numbered = positions_by_hash(assignments, KEY, draw, ["split"]).select(
         *assignments.columns,
         F.format_string("%06d", "position").alias("sample_key"),
         F.format_string("%s/%s-%d.tar", "split", "split", shard_no).alias("shard_path"),
     )
-    index = write_table(numbered, f"{version.folder}/index")
-    samples = images.join(index.select(KEY, "sample_key", "shard_path"), KEY)
-    pack_shards(samples, version.folder, members)
+    index = write_table(numbered, f"{version.folder}/index").select(KEY, "sample_key", "shard_path")
+    if fits_broadcast(index):
+        pack_shards(images.join(F.broadcast(index), KEY), version.folder, members)
+    else:
+        pack_by_index(images, index, KEY, draw, version.folder, members)
     version.commit(spark)
     return version
 

@@ -6,13 +6,13 @@ import io
 import itertools
 import posixpath
 import tarfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelmill.functions.columns import named
+from modelmill.functions.columns import column, named
 from modelmill.sources import files
 
 MAX_SHARD_BYTES = 2**29
@@ -34,27 +34,68 @@ def pack_shards(samples: DataFrame, folder: str, members: Mapping[str, Column])
     `members` maps each extension to its content, as bytes or text; a null member is left out. A
     task holds one shard at a time. Returns the number of shards.
     """
-    root = files.qualify(samples.sparkSession, folder)
-    extensions = list(members)
+    root, extensions = files.qualify(samples.sparkSession, folder), list(members)
 
     def pack(shard: pa.Table) -> pa.Table:
-        content = io.BytesIO()
-        with tarfile.open(fileobj=content, mode="w") as archive:
-            for sample in shard.sort_by("sample_key").to_pylist():
-                for extension in extensions:
-                    if sample[extension] is not None:
-                        member = tarfile.TarInfo(f"{sample['sample_key']}.{extension}")
-                        member.size = len(sample[extension])
-                        archive.addfile(member, io.BytesIO(sample[extension]))
-        path = shard["shard_path"][0].as_py()
-        files.write_from_task(f"{root}/{path}", content.getvalue())
-        return pa.table({"shard_path": [path]})
-
-    contents = named({extension: value.cast("binary") for extension, value in members.items()})
-    shards = samples.select("shard_path", "sample_key", *contents).groupBy("shard_path")
+        _write_shard(shard, root, extensions)
+        return shard.select(["shard_path"])[:1]
+
+    shards = samples.select("shard_path", "sample_key", *_contents(members)).groupBy("shard_path")
     return shards.applyInArrow(pack, "shard_path string").count()
 
 
+def pack_by_index(
+    rows: DataFrame, index: DataFrame, key: str, draw: Column, folder: str, members: Mapping[str, Column]
+) -> int:
+    """`pack_shards` for rows whose `shard_path` and `sample_key` are in an `index` too large to broadcast.
+
+    `draw` is a 64-bit hash of the unique `key`, and shards hold neighbouring draws. Rows meet
+    their index entries in ranges of it and are packed there. Only a shard that spans two ranges has
+    its contents shuffled again. Returns the number of such shards.
+    """
+    root, extensions = files.qualify(rows.sparkSession, folder), list(members)
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.shiftright((F.shiftright(draw, 32) + 2**31) * parts, 32).cast("int")
+    same_shard = Window.partitionBy("shard_path")
+    divided = F.min(part).over(same_shard) < F.max(part).over(same_shard)
+    entries = index.select(key, "shard_path", "sample_key", divided.alias("divided"))
+    both = rows.select(key, *_contents(members)).unionByName(entries, allowMissingColumns=True)
+    # Unlike a join on the key, a grouping leaves the rows in their ranges.
+    samples = (
+        both.withColumn("part", part)
+        .repartitionById(parts, "part")
+        .groupBy("part", key)
+        .agg(*[F.first(column(name), ignorenulls=True).alias(name) for name in both.columns[1:]])
+        .dropna(subset="shard_path")
+        .drop(key)
+    )
+
+    def pack_or_pass_on(shard: pa.Table) -> pa.Table:
+        if shard["divided"][0].as_py():
+            return shard
+        _write_shard(shard, root, extensions)
+        return shard[:0]
+
+    rest = samples.groupBy("part", "shard_path").applyInArrow(pack_or_pass_on, samples.schema)
+    return pack_shards(rest, folder, {extension: column(extension) for extension in extensions})
+
+
+def _contents(members: Mapping[str, Column]) -> list[Column]:
+    return named({extension: value.cast("binary") for extension, value in members.items()})
+
+
+def _write_shard(shard: pa.Table, root: str, extensions: Sequence[str]) -> None:
+    content = io.BytesIO()
+    with tarfile.open(fileobj=content, mode="w") as archive:
+        for sample in shard.sort_by("sample_key").to_pylist():
+            for extension in extensions:
+                if sample[extension] is not None:
+                    member = tarfile.TarInfo(f"{sample['sample_key']}.{extension}")
+                    member.size = len(sample[extension])
+                    archive.addfile(member, io.BytesIO(sample[extension]))
+    files.write_from_task(f"{root}/{shard['shard_path'][0].as_py()}", content.getvalue())
+
+
 def read_shards(spark: SparkSession, folder: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
     """One row per sample of every tar file under `folder`, with its `members` by extension.
 

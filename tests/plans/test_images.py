@@ -12,7 +12,7 @@ from modelmill.plans.images import classifiers, manifests, pixels, shards
 from modelmill.plans.images.duckdb_sql import IMPORT_REPORT
 from modelmill.plans.images.pixels import KEY, load_images
 from modelmill.sources.versions import latest_version
-from tests.support import assert_binomial, frame, table, tuples
+from tests.support import NO_BROADCASTS, assert_binomial, frame, settings, table, tuples
 
 
 def _intact(tables):
@@ -77,6 +77,16 @@ def test_shards_hold_what_their_index_says(spark, rough_tables, folder):
             assert [(member.name, archive.extractfile(member).read()) for member in archive] == expected
 
 
+def test_shards_are_the_same_when_their_index_cannot_be_broadcast(spark, rough_tables, folder):
+    def packed():
+        root = Path(shards.prepare_shards(spark, load_images(spark, rough_tables), folder, shard_size=10).folder)
+        return {path.relative_to(root): path.read_bytes() for path in root.rglob("*.tar")}
+
+    with settings(spark, NO_BROADCASTS):
+        in_ranges = packed()
+    assert len(in_ranges) > 30 and in_ranges == packed()
+
+
 def test_readers_see_no_stale_shard_and_no_stopped_run(spark, small_tables, folder, monkeypatch):
     images = load_images(spark, small_tables)
     shards.archive_images(spark, images, folder, shard_size=10)

@@ -2,8 +2,11 @@ import tarfile
 
 from pyspark.sql import functions as F
 
-from modelmill.sources.tar_shards import pack_shards, read_shards
-from tests.support import table, tuples
+from modelmill.operators.ordering import positions_by_hash
+from modelmill.sources import tar_shards
+from modelmill.sources.tables import materialize
+from modelmill.sources.tar_shards import pack_by_index, pack_shards, read_shards
+from tests.support import plan_of, table, tuples
 
 SAMPLES = [
     ("a/0.tar", "000001", b"\x00" * 700, "3"),
@@ -30,6 +33,23 @@ def test_shards_are_standard_tar_files_that_read_back(spark, tmp_path):
     ]
 
 
+def test_only_shards_that_span_two_ranges_are_shuffled_twice(spark, folder, monkeypatch):
+    rows, draw, plans = spark.range(1100), F.xxhash64("id"), []
+    names = ["concat(position div 10, '.tar') AS shard_path", "string(position) AS sample_key"]
+    index = materialize(positions_by_hash(rows.where("id < 1000"), "id", draw).selectExpr("id", *names), "index")
+
+    def watched(samples, *more):
+        plans.append(plan_of(samples))
+        return pack_shards(samples, *more)
+
+    monkeypatch.setattr(tar_shards, "pack_shards", watched)
+    assert 0 < pack_by_index(rows, index, "id", draw, folder, {"txt": F.col("id").cast("string")}) < 8
+    # One shuffle of the index alone, and one of the index with the contents.
+    assert plans[0].count("Exchange") == 2
+    packed = read_shards(spark, folder).selectExpr("bigint(string(members.txt))", "sample_key")
+    assert sorted(tuples(packed)) == sorted(tuples(index.select("id", "sample_key")))
+
+
 def test_damaged_shards_are_reported_and_the_scan_goes_on(spark, tmp_path):
     # The damage is made up for the test.
     _pack(spark, tmp_path)
