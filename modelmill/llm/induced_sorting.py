@@ -9,11 +9,14 @@ in order by naming the substrings between them and sorting the suffixes of the n
 Every tuple in a queue carries its suffix's common prefix with its neighbour, on every level. Queues
 spill to disk as sorted runs. The text and the names are mapped from disk too, but unlike in the paper
 they are read at random instead of being copied into the tuples.
+
+Queues are popped in blocks. The few induced suffixes that belong inside the block that induces them,
+the *overtakers*, are sorted into it without passing through the queue.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +32,9 @@ MAX_PREFIX = 2**15 - 2
 
 # A key is (first symbol, whether the suffix is a seed, turn) and a value (position, common prefix).
 _TURN_BITS, _PREFIX_BITS = 31, 16
-_END_TURN = 1
+_END_TURN, _OVERTAKER_TURN = 1, (1 << _TURN_BITS) - 1
+# Fewer blocks in a sweep mean fewer steps, but more overtakers in each.
+_BLOCKS_PER_SWEEP = 16
 
 
 def sorted_suffixes(text: np.ndarray, cap: int, scratch: Scratch) -> Suffixes:
@@ -120,8 +125,13 @@ class _Level:
             symbols = self.text[positions].astype(np.int64)
             return 2 * (self.alphabet - 1 - symbols if descending else symbols)
 
-        queue = DiskQueue(self.scratch, min(self.scratch.block, 1024 + len(self.text) // 64))
-        turn = 1 << _TURN_BITS
+        def targets_of(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+            positions = values >> _PREFIX_BITS
+            targets = group_at(positions - 1)
+            return np.where((targets >= keys >> _TURN_BITS) & (positions > 0), targets, nowhere)
+
+        queue = DiskQueue(self.scratch, min(self.scratch.block, 1024 + len(self.text) // _BLOCKS_PER_SWEEP))
+        turn, nowhere = _OVERTAKER_TURN, 2 * self.alphabet
         for positions, prefixes in _seen_from_other_end(seeds):
             keys = (group_at(positions) + 1) << _TURN_BITS | turn - 1 - np.arange(len(positions))
             order = keys.argsort()
@@ -137,27 +147,23 @@ class _Level:
 
         turn, count, last_group, last_position = _END_TURN + 1, 0, -1, 0
         while len((front := queue.peek(2 * count + 64))[0]):
-            groups, positions = front[0] >> _TURN_BITS, front[1] >> _PREFIX_BITS
-            targets = group_at(positions - 1)
-            induces = (targets >= groups) & (positions > 0)
-            # All suffixes can be popped together up to the first that a pushed one would precede.
-            soonest = np.minimum.accumulate(np.where(induces, targets, 2 * self.alphabet))
-            count = len(groups) - np.count_nonzero(groups[1:] > soonest[:-1])
-            queue.pop(count)
-            groups, positions, prefixes = groups[:count], positions[:count], front[1][:count].astype(np.int16)
-
-            sources = induces[:count].nonzero()[0]
+            keys, values, targets, settled = _with_overtakers(*front, targets_of)
+            groups, positions, prefixes = keys >> _TURN_BITS, values >> _PREFIX_BITS, values.astype(np.int16)
+            count, overtakes = len(keys), keys & _OVERTAKER_TURN == _OVERTAKER_TURN
+            queue.pop(count - np.count_nonzero(overtakes))
+
+            sources = (targets < nowhere).nonzero()[0]
             keys = targets[sources] << _TURN_BITS | sources
             keys.sort()
             sources = keys & ((1 << _TURN_BITS) - 1)
             values = (positions[sources] - 1) << _PREFIX_BITS
             if cap:
-                # A symbol's first seed has met only seeds, not the induced suffix now before it.
-                seams = (groups ^ _shifted(groups, last_group) == 1).nonzero()[0]
-                neighbours = _shifted(positions, last_position)[seams]
-                prefixes[seams] = 1 + self._compare(positions[seams] + 1, neighbours + 1, cap - 1)
+                # Neither an overtaker nor a symbol's first seed has met the suffix now before it.
+                seams = (overtakes | (groups ^ _shifted(groups, last_group) == 1)).nonzero()[0]
+                prefixes[seams] = self._compare(positions[seams], _shifted(positions, last_position)[seams], cap)
                 values |= minima.induce(prefixes, turn, sources, keys >> (_TURN_BITS + 1))
-            queue.push(keys + turn, values)
+            waiting = ~settled[sources]
+            queue.push(keys[waiting] + turn, values[waiting])
             yield positions, prefixes, groups & 1 == 0
             turn, last_group, last_position = turn + count, groups[-1], positions[-1]
 
@@ -206,6 +212,50 @@ class _PrefixMinima:
         return np.minimum(least + 1, self._lengths[-1])
 
 
+def _with_overtakers(keys: np.ndarray, values: np.ndarray, targets_of: Callable[..., np.ndarray]) -> arrays.Fields:
+    """The front of a queue, with the suffixes that it induces ahead of its own end in their places.
+
+    `targets_of` gives the group into which each suffix induces. Returns keys, values, those targets and
+    whether the induced suffix is in the block too. Overtakers induce in turn; once they outnumber the
+    front, the block ends with the first suffix that was not followed further.
+    """
+    targets, last_group = targets_of(keys, values), keys[-1] >> _TURN_BITS
+    roots = (targets < last_group).nonzero()[0]
+    if not len(roots):
+        return keys, values, targets, np.zeros(len(keys), bool)
+
+    size, unfollowed = len(roots), np.arange(len(roots))
+    layers = [(keys[roots], values[roots], targets[roots], unfollowed)]
+    open_values, open_targets = values[roots], targets[roots]
+    while len(unfollowed) and size - len(roots) < len(keys):
+        induced = open_targets << _TURN_BITS | _OVERTAKER_TURN, ((open_values >> _PREFIX_BITS) - 1) << _PREFIX_BITS
+        next_targets = targets_of(*induced)
+        layers.append((*induced, next_targets, unfollowed))
+        going = (next_targets < last_group).nonzero()[0]
+        open_values, open_targets = induced[1][going], next_targets[going]
+        unfollowed, size = size + going, size + len(next_targets)
+    *chained, sources = arrays.concatenate(layers)
+
+    order = _order_along_chains(chained[0], sources)
+    is_new, slots = order >= len(roots), keys.searchsorted(chained[0][order])
+    new, places = order[is_new], np.empty(size, np.int64)
+    places[order] = slots + np.cumsum(is_new) - is_new
+    count = places[unfollowed].min(initial=len(keys) + len(new) - 1) + 1
+    settled = np.zeros(count, bool)
+    settled[places[sources[new[places[new] < count]]]] = True
+    fields = zip((keys, values, targets), chained)
+    return *(np.insert(queued, slots[is_new], more[new])[:count] for queued, more in fields), settled
+
+
+def _order_along_chains(keys: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """Sort by key, then by the source's key and so on, by doubling. A chain ends in a key of its own."""
+    while True:
+        distinct, ranks = np.unique(keys, return_inverse=True)
+        if len(distinct) == len(keys):
+            return ranks.argsort()
+        keys, sources = ranks * len(keys) + ranks[sources], sources[sources]
+
+
 def _shifted(values: np.ndarray, first: int) -> np.ndarray:
     shifted = np.empty_like(values)
     shifted[0], shifted[1:] = first, values[:-1]

@@ -4,6 +4,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,6 +14,14 @@ from modelmill.llm.induced_sorting import sorted_suffixes
 from tests.llm.support import prose
 
 
+def assert_like_a_plain_sort(text, cap, memory):
+    positions, prefixes = arrays.concatenate(sorted_suffixes(np.frombuffer(text, np.uint8), cap, Scratch(memory)))
+    order = sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
+    assert positions.tolist() == order
+    shared = [len(os.path.commonprefix([text[one:], text[other:]])) for one, other in zip(order, order[1:])]
+    assert prefixes.tolist() == [0, *(min(length, cap) for length in shared)]
+
+
 @settings(deadline=None)
 @given(
     st.binary(min_size=1, max_size=60) | st.text("ab", min_size=1, max_size=150).map(str.encode),
@@ -21,12 +30,16 @@ from tests.llm.support import prose
     st.sampled_from([0, 1 << 20]),
 )
 def test_order_and_common_prefixes_match_a_plain_sort(unit, repeats, cap, memory):
-    text = unit * repeats
-    positions, prefixes = arrays.concatenate(sorted_suffixes(np.frombuffer(text, np.uint8), cap, Scratch(memory)))
-    order = sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
-    assert positions.tolist() == order
-    shared = [len(os.path.commonprefix([text[one:], text[other:]])) for one, other in zip(order, order[1:])]
-    assert prefixes.tolist() == [0, *(min(length, cap) for length in shared)]
+    assert_like_a_plain_sort(unit * repeats, cap, memory)
+
+
+@pytest.mark.parametrize("memory", [64 << 10, 64 << 20])
+@pytest.mark.parametrize("period", [1, 2, 7])
+def test_runs_that_induce_far_ahead_inside_one_block(period, memory):
+    draw = random.Random(period)
+    units = [bytes(draw.choices(range(40), k=period)) for _ in range(30)]
+    runs = [draw.choice(units) * draw.choice([1, 1, 2, 5, 200 // period]) for _ in range(200)]
+    assert_like_a_plain_sort(b"".join(runs), 100, memory)
 
 
 def test_a_shard_whose_suffix_array_far_exceeds_memory_is_sorted_on_disk():
