@@ -39,7 +39,9 @@ def write_shards(
     """
     spark = images.sparkSession
     version = next_version(spark, output)
-    draw, shard_no = seeded_hash(KEY, seed="shards"), F.floor(F.col("position") / shard_size)
+    # Every split takes the train split's order, so a picture's range follows from its key alone.
+    draw = seeded_hash(F.lit("train"), KEY, seed="shards")
+    shard_no = F.floor(F.col("position") / shard_size)
     numbered = positions_by_hash(assignments, KEY, draw, ["split"]).select(
         *assignments.columns,
         F.format_string("%06d", "position").alias("sample_key"),
