@@ -2,7 +2,8 @@
 
 A passage within k word edits of an item contains one of the item's k + 1 pieces unchanged. Pieces are
 looked up by hash in every document, and the words around each hit are verified with the bit-parallel
-edit distance of Myers (1999). No match within the budget is missed.
+edit distance of Myers (1999). No match within the budget is missed, wherever the item is cut, so the
+cuts avoid pieces that many items have in common, such as the instruction before each question.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise, starmap
 
 import numpy as np
 import pandas as pd
@@ -30,8 +32,12 @@ BLOCK_BYTES = 16 << 20
 # An item gets no edits that would leave fewer of its words than this.
 MIN_UNCHANGED_WORDS = 8
 
-# A longer piece is looked up by its first words, which finds no fewer hits.
+# A piece is looked up by a run of its words, its probe, which finds no fewer hits.
 _MAX_PROBE_WORDS = 8
+# A probe that a block has more often than this is replaced, by one of at least so many words.
+_COMMON_OCCURRENCES = 16
+_MIN_PROBE_WORDS = 3
+_HITS_AT_ONCE = 1 << 17
 # Scripts without spaces get one word per character; other non-ASCII punctuation separates words.
 _SEPARATED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\p{L}\p{M}\p{N}\x00-\x7f]"
 
@@ -48,7 +54,8 @@ def find_benchmark_items(
     Words are runs of letters and digits, compared without case or Unicode form. An item of n words
     has a budget of `floor(error_rate * n)` edits, short of leaving under eight words unchanged. Items
     of fewer than `min_words` prove nothing and are skipped. The benchmark is broadcast in blocks of
-    about `block_bytes`, with one pass over the documents for each and no shuffle.
+    about `block_bytes`, with one pass over the documents for each and no shuffle. All hits are
+    verified, a bounded number at a time.
 
     Adds `benchmark_matches`, a list of (`item_id`, least edit `distance`) by id, and `contaminated`.
 
@@ -108,9 +115,7 @@ def _index_items(items: pa.Table, error_rate: float, min_words: int) -> dict:
     sizes = words.counts
     budgets = np.minimum(np.floor(sizes * error_rate + 1e-9), sizes - MIN_UNCHANGED_WORDS).clip(0).astype(np.int64)
     pieces = (budgets + 1) * (sizes >= max(min_words, 1))
-    item, number = np.repeat(np.arange(len(sizes)), pieces), arrays.expand(0, pieces)
-    starts, ends = (sizes[item] * edge // pieces[item] for edge in (number, number + 1))
-    lengths, firsts = np.minimum(ends - starts, _MAX_PROBE_WORDS), words.bounds[item] + starts
+    item, firsts, lengths = _choose_probes(words, hashes, pieces)
 
     probes = arrays.range_hashes(hashes, firsts, firsts + lengths)
     order = np.argsort(probes)
@@ -124,28 +129,70 @@ def _index_items(items: pa.Table, error_rate: float, min_words: int) -> dict:
         "probes": pd.Index(distinct),
         "probe_bounds": arrays.bounds_of(counts),
         "piece_items": item[order],
-        "piece_starts": starts[order],
+        "piece_starts": (firsts - words.bounds[item])[order],
     }
 
 
+def _choose_probes(words: Spans, hashes: np.ndarray, pieces: np.ndarray) -> arrays.Fields:
+    """The item, first word and length of each piece's probe. An item's probes never overlap.
+
+    Items are cut evenly. One that gets a common probe that way takes the longest uncommon probes of
+    which it has enough, and keeps the even cut if there are none.
+    """
+    item, number = np.repeat(np.arange(len(pieces)), pieces), arrays.expand(0, pieces)
+    starts, ends = (words.counts[item] * edge // pieces[item] for edge in (number, number + 1))
+    firsts, lengths = words.bounds[item] + starts, np.minimum(ends - starts, _MAX_PROBE_WORDS)
+    crowded = np.unique(item[_are_common(hashes, firsts, lengths)])
+    for length in range(_MAX_PROBE_WORDS, _MIN_PROBE_WORDS - 1, -1):
+        if not len(crowded):
+            break
+        _, windows = words.windows(length)
+        uncommon = np.append(windows[~_are_common(hashes, windows, length)], len(hashes))
+        chosen = _spaced_out(uncommon, words.bounds[crowded], pieces[crowded], length)
+        fits = chosen[np.cumsum(pieces[crowded]) - 1] + length <= words.bounds[crowded + 1]
+        moved = np.isin(item, crowded[fits])
+        firsts[moved], lengths[moved] = chosen[np.repeat(fits, pieces[crowded])], length
+        crowded = crowded[~fits]
+    return item, firsts, lengths
+
+
+def _are_common(hashes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    runs, _ = pd.factorize(arrays.range_hashes(hashes, firsts, firsts + lengths))
+    return np.bincount(runs)[runs] > _COMMON_OCCURRENCES
+
+
+def _spaced_out(places: np.ndarray, starts: np.ndarray, counts: np.ndarray, gap: int) -> np.ndarray:
+    """From each start on, the earliest `count` places that lie `gap` apart; the last place fills up."""
+    chosen, slots = np.empty(counts.sum(), np.int64), arrays.bounds_of(counts)[:-1]
+    while len(slots):
+        chosen[slots] = places.take(places.searchsorted(starts), mode="clip")
+        more = counts > 1
+        starts, slots, counts = chosen[slots[more]] + gap, slots[more] + 1, counts[more] - 1
+    return chosen
+
+
 def _piece_hits(index: dict, words: Spans, hashes: np.ndarray) -> Iterator[arrays.Fields]:
-    """For each exact hit of a piece: the text, the item, and the word where the item would start."""
+    """For each exact hit of a piece: the text, the item, and the word where the item would start.
+
+    One place in a text may hit many pieces, so the hits come in parts of bounded size.
+    """
     for length in index["probe_lengths"]:
         owners, firsts = words.windows(length)
         probes = index["probes"].get_indexer(arrays.range_hashes(hashes, firsts, firsts + length))
         hits = np.flatnonzero(probes >= 0)
         begins = index["probe_bounds"][probes[hits]]
         counts = index["probe_bounds"][probes[hits] + 1] - begins
-        hits, pieces = np.repeat(hits, counts), arrays.expand(begins, counts)
-        yield owners[hits], index["piece_items"][pieces], firsts[hits] - index["piece_starts"][pieces]
+        cuts = np.flatnonzero(arrays.changes(arrays.bounds_of(counts)[:-1] // _HITS_AT_ONCE))
+        for part in starmap(slice, pairwise([*cuts.tolist(), len(hits)])):
+            at, pieces = np.repeat(hits[part], counts[part]), arrays.expand(begins[part], counts[part])
+            yield owners[at], index["piece_items"][pieces], firsts[at] - index["piece_starts"][pieces]
 
 
 def _match(broadcast: Broadcast, output: str, column: pa.Array) -> Results:
     index, (words, hashes) = broadcast.value, _normalised_words(column)
     ids, item_bounds, budgets = index["ids"], index["word_bounds"], index["budgets"]
     least: list[dict[int, int]] = [{} for _ in range(len(column))]
-    if index["probe_lengths"]:
-        owners, items, aligned = arrays.concatenate(_piece_hits(index, words, hashes))
+    for owners, items, aligned in arrays.gathered(_piece_hits(index, words, hashes), _HITS_AT_ONCE):
         starts = np.maximum(aligned - budgets[items], words.bounds[owners])
         reach = item_bounds[items + 1] - item_bounds[items] + budgets[items]
         ends, pairs = np.minimum(aligned + reach, words.bounds[owners + 1]), owners * len(ids) + items

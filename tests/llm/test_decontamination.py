@@ -1,9 +1,12 @@
 import random
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from modelmill.llm import decontamination
 from modelmill.llm.decontamination import find_benchmark_items, least_edit_distance
 from modelmill.llm.queries import benchmark_decontamination
 from tests.llm.support import by_id, documents, edited, prose
@@ -27,6 +30,15 @@ def matches(spark, texts, items, **options):
     return [[tuple(match.values()) for match in row["benchmark_matches"]] for row in rows]
 
 
+def index_of(items):
+    return decontamination._index_items(pa.table({"item_id": range(len(items)), "text": items}), 0.2, 4)
+
+
+def hits_per_part(items, texts):
+    parts = decontamination._piece_hits(index_of(items), *decontamination._normalised_words(pa.array(texts)))
+    return [len(owners) for owners, _, _ in parts]
+
+
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=30), st.integers(1, 5), st.lists(st.integers(0, 3)))
 def test_bit_parallel_distance_matches_the_table(unit, repeats, text):
     assert least_edit_distance(unit * repeats, text * repeats) == plain_distance(unit * repeats, text * repeats)
@@ -51,6 +63,41 @@ def test_every_match_within_the_budget_is_found(spark, block_bytes):
     assert found == expected and 40 < sum(map(bool, found)) < 115
 
 
+@pytest.mark.parametrize("hits_at_once", [7, 1 << 17])
+def test_items_with_a_common_passage_are_all_found(monkeypatch, hits_at_once):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
+    draw, vocabulary = random.Random(1), "abcdefghijkl"
+    common, items, texts = draw.choices(vocabulary, k=12), [], []
+    for number in range(120):
+        own = draw.choices(vocabulary, k=draw.choice([0, 3, 28, 28]))
+        items.append(common + own if number % 2 else own + common)
+    for _ in range(50):
+        words = list(draw.choice(items))
+        for _ in range(draw.randrange(len(words) // 2)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randrange(2)] = draw.choices(vocabulary, k=draw.randrange(2))
+        texts.append(draw.choices(vocabulary, k=draw.randrange(5)) + words)
+    distances = [[(at, plain_distance(item, text)) for at, item in enumerate(items)] for text in texts]
+    expected = [[(at, distance) for at, distance in own if distance <= len(items[at]) // 5] for own in distances]
+    index = index_of(list(map(" ".join, items)))
+    found = decontamination._match(SimpleNamespace(value=index), "found", pa.array(map(" ".join, texts)))["found"]
+    assert list(map(sorted, found)) == expected and 20 < sum(map(bool, found)) < 50
+    assert 3 in index["probe_lengths"]
+
+
+def test_an_instruction_before_every_question_hits_few_items():
+    instruction = prose(0, 12)
+    items = [f"{instruction} {prose(seed, 30)}" for seed in range(1, 2001)]
+    assert sum(hits_per_part(items, [f"{instruction} {prose(-5000, 30)}"])) < 100
+
+
+def test_hits_of_items_that_are_mostly_instruction_come_in_bounded_parts():
+    instruction = prose(0, 18)
+    items = [f"{instruction} {prose(seed, 2)}" for seed in range(1, 1001)]
+    sizes = hits_per_part(items, [f"{instruction} " * 500])
+    assert sum(sizes) >= 4 * 500 * len(items) and max(sizes) <= decontamination._HITS_AT_ONCE + len(items)
+
+
 def test_spelling_short_items_and_odd_items(spark):
     item, unspaced = prose(0, 20), "春眠不覺曉處處聞啼鳥夜來風雨聲"
     items = [(1, item), (1, item), (2, None), (3, "..."), (4, "yes"), (5, "one two three four five"), (None, unspaced)]
