@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise, starmap
 
 import numpy as np
@@ -26,12 +26,14 @@ from modelmill.functions.hashing import hash_bucket
 from modelmill.llm import arrays
 from modelmill.llm.corpus import Results, annotate, save_step, unused_name, whole_text
 from modelmill.llm.texts import ALPHANUMERIC, Spans, Texts
+from modelmill.operators.joins import lookup_join
 from modelmill.sources.tables import spread
 
 BLOCK_BYTES = 16 << 20
 # An item gets no edits that would leave fewer of its words than this.
 MIN_UNCHANGED_WORDS = 8
 
+_MATCHES = "benchmark_matches"
 # A piece is looked up by a run of its words, its probe, which finds no fewer hits.
 _MAX_PROBE_WORDS = 8
 # A probe that a block has more often than this is replaced, by one of at least so many words.
@@ -54,8 +56,8 @@ def find_benchmark_items(
     Words are runs of letters and digits, compared without case or Unicode form. An item of n words
     has a budget of `floor(error_rate * n)` edits, short of leaving under eight words unchanged. Items
     of fewer than `min_words` prove nothing and are skipped. The benchmark is broadcast in blocks of
-    about `block_bytes`, with one pass over the documents for each and no shuffle. All hits are
-    verified, a bounded number at a time.
+    about `block_bytes`, with one pass over the texts for each. One block needs no shuffle; several
+    write only their matches, which are joined back. All hits are verified, a bounded number at a time.
 
     Adds `benchmark_matches`, a list of (`item_id`, least edit `distance`) by id, and `contaminated`.
 
@@ -67,17 +69,30 @@ def find_benchmark_items(
     text = F.make_valid_utf8(whole_text())
     items = benchmark.select("item_id", text.alias("text"))
     blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / block_bytes))
-    found = unused_name(docs, "found")
     kind = f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, distance: int>>"
 
-    rows = spread(docs).withColumn("benchmark_matches", F.array().cast(kind))
-    for block in range(blocks):
+    def search(rows: DataFrame, block: int) -> DataFrame:
         chosen = items.where(hash_bucket("item_id", "text", buckets=blocks) == block).distinct().toArrow()
         index = docs.sparkSession.sparkContext.broadcast(_index_items(chosen, error_rate, min_words))
-        rows = save_step(rows, "benchmark-matches") if block else rows
-        rows = annotate(rows, partial(_match, index, found), f"{found} {kind}", text)
-        rows = rows.withColumn("benchmark_matches", F.sort_array(F.concat("benchmark_matches", found))).drop(found)
-    return rows.withColumn("contaminated", F.size("benchmark_matches") > 0)
+        matched = annotate(spread(rows), partial(_match, index), f"{_MATCHES} {kind}", text)
+        return matched.withColumn(_MATCHES, F.sort_array(_MATCHES))
+
+    if blocks == 1:
+        rows = search(docs, 0)
+    else:
+        rows = _with_matches_of(docs, (search(docs.select("text"), block) for block in range(blocks)))
+    return rows.withColumn("contaminated", F.size(_MATCHES) > 0)
+
+
+def _with_matches_of(docs: DataFrame, searches: Iterator[DataFrame]) -> DataFrame:
+    """The documents with all that some searches found in their texts. Copies share one saved row."""
+    key, digest = unused_name(docs, "digest"), F.sha2(whole_text(), 256)
+    hits = (search.where(F.size(_MATCHES) > 0).select(digest.alias(key), _MATCHES) for search in searches)
+    saved = reduce(DataFrame.union, (save_step(found.distinct(), "block-matches") for found in hits))
+    by_text = saved.groupBy(key).agg(F.sort_array(F.flatten(F.collect_list(_MATCHES))).alias(_MATCHES))
+    keyed = docs.drop(_MATCHES).withColumn(key, digest)
+    joined = lookup_join(keyed, save_step(by_text, "text-matches"), [key], "left")
+    return joined.withColumn(_MATCHES, F.coalesce(_MATCHES, F.array())).drop(key)
 
 
 def least_edit_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
@@ -188,7 +203,7 @@ def _piece_hits(index: dict, words: Spans, hashes: np.ndarray) -> Iterator[array
             yield owners[at], index["piece_items"][pieces], firsts[at] - index["piece_starts"][pieces]
 
 
-def _match(broadcast: Broadcast, output: str, column: pa.Array) -> Results:
+def _match(broadcast: Broadcast, column: pa.Array) -> Results:
     index, (words, hashes) = broadcast.value, _normalised_words(column)
     ids, item_bounds, budgets = index["ids"], index["word_bounds"], index["budgets"]
     least: list[dict[int, int]] = [{} for _ in range(len(column))]
@@ -203,4 +218,4 @@ def _match(broadcast: Broadcast, output: str, column: pa.Array) -> Results:
             distance = least_edit_distance(pattern.tolist(), hashes[start:end].tolist())
             if distance <= least[owner].get(item, budgets[item]):
                 least[owner][item] = distance
-    return {output: [[(ids[item], distance) for item, distance in found.items()] for found in least]}
+    return {_MATCHES: [[(ids[item], distance) for item, distance in found.items()] for found in least]}

@@ -10,7 +10,7 @@ from modelmill.llm import decontamination
 from modelmill.llm.decontamination import find_benchmark_items, least_edit_distance
 from modelmill.llm.queries import benchmark_decontamination
 from tests.llm.support import by_id, documents, edited, prose
-from tests.support import plan_of, run_sql, table
+from tests.support import NO_BROADCASTS, assert_same_rows, plan_of, run_sql, settings, table, tuples
 
 ITEMS = "item_id long, text string"
 
@@ -80,7 +80,7 @@ def test_items_with_a_common_passage_are_all_found(monkeypatch, hits_at_once):
     distances = [[(at, plain_distance(item, text)) for at, item in enumerate(items)] for text in texts]
     expected = [[(at, distance) for at, distance in own if distance <= len(items[at]) // 5] for own in distances]
     index = index_of(list(map(" ".join, items)))
-    found = decontamination._match(SimpleNamespace(value=index), "found", pa.array(map(" ".join, texts)))["found"]
+    (found,) = decontamination._match(SimpleNamespace(value=index), pa.array(map(" ".join, texts))).values()
     assert list(map(sorted, found)) == expected and 20 < sum(map(bool, found)) < 50
     assert 3 in index["probe_lengths"]
 
@@ -98,6 +98,22 @@ def test_hits_of_items_that_are_mostly_instruction_come_in_bounded_parts():
     assert sum(sizes) >= 4 * 500 * len(items) and max(sizes) <= decontamination._HITS_AT_ONCE + len(items)
 
 
+def test_several_blocks_save_no_text_and_give_the_rows_of_one(spark, monkeypatch):
+    saved, save_step = [], decontamination.save_step
+    monkeypatch.setattr(decontamination, "save_step", lambda rows, label: saved.append(rows) or save_step(rows, label))
+    items = [(number, prose(number, 20)) for number in range(6)]
+    every_item = " ".join(text for _, text in items)
+    rows = [(1, every_item, "a", "b")] * 30 + [(None, items[2][1], None, "c"), (2, None, "d", None), (3, "", "e", "f")]
+    docs = table(spark, "doc_id long, text string, benchmark_matches string, _digest string", rows)
+    benchmark = table(spark, ITEMS, items)
+    with settings(spark, NO_BROADCASTS):
+        whole = find_benchmark_items(docs, benchmark)
+        in_blocks = find_benchmark_items(docs, benchmark, block_bytes=len(every_item))
+        assert in_blocks.dtypes == whole.dtypes and in_blocks.where("contaminated").count() == 31
+        assert_same_rows(tuples(in_blocks), tuples(whole))
+    assert saved and not any("text" in step.columns for step in saved)
+
+
 def test_spelling_short_items_and_odd_items(spark):
     item, unspaced = prose(0, 20), "春眠不覺曉處處聞啼鳥夜來風雨聲"
     items = [(1, item), (1, item), (2, None), (3, "..."), (4, "yes"), (5, "one two three four five"), (None, unspaced)]
