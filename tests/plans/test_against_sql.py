@@ -3,6 +3,8 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from modelmill.plans import duckdb_sql as plans_sql
 from modelmill.plans import feature_files
@@ -115,18 +117,26 @@ STATEMENTS = {
 }
 
 
-def _compare(spark, tables, query):
-    result = query(spark, tables)
+def _without_slow_steps(rows):
+    plan = plan_of(rows)
     for slow_step in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert slow_step not in plan_of(result)
-    assert_matches_sql(result, tables, STATEMENTS[query])
+        assert slow_step not in plan
+    return rows
+
+
+def _compare(spark, tables, query):
+    assert_matches_sql(_without_slow_steps(query(spark, tables)), tables, STATEMENTS[query])
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, rough_tables):
-    """The selected comparisons, run side by side because one alone leaves most cores idle."""
+    """The selected comparisons, run side by side because one alone leaves most cores idle.
+
+    A query that writes returns only a scan of its output, so the plan of every write is checked too.
+    """
     selected = [item.callspec.params["query"] for item in request.session.items if item.path == request.path]
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrame, "write", property(lambda rows: DataFrameWriter(_without_slow_steps(rows))))
         yield {query: pool.submit(_compare, spark, rough_tables, query) for query in selected}
         pool.shutdown(cancel_futures=True)
 
