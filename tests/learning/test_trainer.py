@@ -10,7 +10,7 @@ from modelmill.learning.evaluation import evaluate
 from modelmill.learning.network import LOGISTIC, SQUARED, Network, pack, unpack
 from modelmill.learning.trained import TrainedNetwork
 from modelmill.learning.trainer import Run, Schedule, TrainingSet, resume_or_start, train, train_with_early_stopping
-from tests.support import INF, NAN, settings, table, values
+from tests.support import INF, NAN, completed_tasks, settings, table, values
 
 NETWORK = Network(LOGISTIC, dense_width=2, hidden=(16,))
 SCHEDULE = Schedule(batch_size=16, replicas=4)
@@ -133,3 +133,12 @@ def test_a_diverged_run_has_no_metrics_and_spoils_no_other(data, held_out):
 
 def test_an_empty_subset_has_no_metrics(held_out):
     assert evaluate({"": held_out.limit(0)}, [_run().model]) == [{"loss": None, "accuracy": None}]
+
+
+def test_a_search_gets_more_tasks_than_replicas_and_the_weights_of_lone_runs(spark):
+    data = TrainingSet.prepare(_quadrants(spark, 0, 500), "id", replace(SCHEDULE, replicas=1))
+    runs = [Run(TrainedNetwork.untrained(replace(NETWORK, hidden=(size,))), 0.1, size) for size in (4, 32, 8)]
+    with completed_tasks(spark) as tasks:
+        together = train(data, runs, 1)
+    assert max(tasks) >= len(runs)
+    assert together == [train(data, [run], 1)[0] for run in runs]
