@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 BatchFunction = Callable[[np.ndarray], np.ndarray]
 
-# Batches are worked on in slices, so that intermediate tensors stay small.
+# Batches are worked on and handed back in slices, so that no tensor grows with the batch.
 ROWS_PER_SLICE = 256
 
 
+def slices(values: pa.Array) -> Iterator[pa.Array]:
+    """The values in runs of `ROWS_PER_SLICE`, without copying them."""
+    return (values.slice(start, ROWS_PER_SLICE) for start in range(0, len(values), ROWS_PER_SLICE))
+
+
 def to_matrix(values: pa.Array) -> np.ndarray:
     """One matrix row per value, from scalars, equally long lists or equally long byte strings."""
     if pa.types.is_binary(values.type) or pa.types.is_large_binary(values.type):
@@ -55,9 +60,7 @@ def apply_model(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load()
         for batch in batches:
-            rows = to_matrix(batch)
-            starts = range(0, len(rows), ROWS_PER_SLICE)
-            outputs = [model(rows[start : start + ROWS_PER_SLICE]) for start in starts]
-            yield to_lists(np.concatenate(outputs, dtype=dtype))
+            for part in slices(batch):
+                yield to_lists(np.array(model(to_matrix(part)), dtype))
 
     return F.arrow_udf(run, f"array<{kind}>")(inputs)
