@@ -10,6 +10,10 @@ _MOMENTUM = 0.9
 _SQUARE_DECAY = 0.99
 _EPSILON = 1e-7
 _NEGLIGIBLE = 1e-20
+_NEGLIGIBLE_SQUARE = 1e-36
+# So many weights, with their gradients and running sums, stay in cache during an update.
+_WEIGHTS_PER_BLOCK = 2**15
+_CACHE_LINE = 64
 # A longer gradient is shortened to this, so that one outlier cannot swamp the running sums.
 _MAX_GRADIENT_NORM = 10.0
 
@@ -19,36 +23,60 @@ _TABLE_RATE_FACTOR = 5.0
 _INITIAL_ACCUMULATOR = 10.0
 
 
+def _aligned_zeros(size: int) -> np.ndarray:
+    """Zeros that start on a cache line, so that no vector instruction straddles two."""
+    memory = np.zeros(4 * size + _CACHE_LINE, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE
+    return memory[start : start + 4 * size].view(np.float32)
+
+
+def _views(flat: np.ndarray, like: Weights) -> Weights:
+    """Matrices of the same shapes that lie one after another in `flat`."""
+    parts = np.split(flat, np.cumsum([matrix.size for matrix in like.values()]))
+    return {name: part.reshape(matrix.shape) for (name, matrix), part in zip(like.items(), parts)}
+
+
 class Descent:
-    """Updates weights in place: layers with Adam, and the table slots in use with AdaGrad."""
+    """Updates its `weights`: layers with Adam, and the table slots in use with AdaGrad.
+
+    All layers lie in one array, which is updated in equal blocks however large or small the layers are.
+    """
 
     def __init__(self, network: Network, weights: Weights) -> None:
-        self.network = network
-        self.weights = weights
+        layers = {name: matrix for name, matrix in weights.items() if name.startswith("layer")}
+        size = sum(matrix.size for matrix in layers.values())
+        flat, self._gradient, total, squares = (_aligned_zeros(size) for _ in range(4))
+        np.concatenate([matrix.ravel() for matrix in layers.values()], out=flat)
+        cuts = range(_WEIGHTS_PER_BLOCK, len(flat), _WEIGHTS_PER_BLOCK)
+        self._blocks = list(zip(*(np.split(values, cuts) for values in (flat, self._gradient, total, squares))))
+        self._gradients = _views(self._gradient, layers)
+        self._flat_gradients = [gradient.ravel() for gradient in reversed(self._gradients.values())]
+        self._state = {k: np.zeros((2, *weights[k].shape), np.float32) for k in weights if k not in layers}
         self._steps = 0
-        self._state = {k: np.zeros((2, *matrix.shape), np.float32) for k, matrix in weights.items()}
+        self.network = network
+        self.weights = weights | _views(flat, layers)
 
     def step(self, batch: Batch, rate: float) -> None:
         """Take one step against the batch's gradient."""
         self._steps += 1
-        layers, tables = self.network.gradients(self.weights, batch)
-        norm = sum(np.vdot(gradient, gradient) for gradient in layers.values()) ** 0.5
+        _, tables = self.network.gradients(self.weights, batch, self._gradients)
+        norm = sum([gradient.dot(gradient) for gradient in self._flat_gradients]) ** 0.5
         if norm > _MAX_GRADIENT_NORM:
-            for gradient in layers.values():
-                gradient *= _MAX_GRADIENT_NORM / norm
-        for name, gradient in layers.items():
-            self._update_layer(name, gradient, rate)
+            self._gradient *= _MAX_GRADIENT_NORM / norm
+        for block in self._blocks:
+            self._update_block(block, rate)
         for name, (slots, gradient) in tables.items():
             self._update_slots(name, slots, gradient, rate * _TABLE_RATE_FACTOR)
 
-    def _update_layer(self, name: str, gradient: np.ndarray, rate: float) -> None:
-        """Works on decayed sums and reuses the gradient's memory, to spare passes over the layer."""
-        total, squares = self._state[name]
+    def _update_block(self, block: tuple[np.ndarray, ...], rate: float) -> None:
+        """Works on decayed sums and reuses the gradient's memory, to spare passes over the block."""
+        weights, gradient, total, squares = block
         total *= _MOMENTUM
         total += gradient
         if self._steps % 256 == 0:
             # Sums of inactive units decay into subnormal numbers, on which arithmetic is slow.
             total[np.abs(total) < _NEGLIGIBLE] = 0
+            squares[squares < _NEGLIGIBLE_SQUARE] = 0
         squares *= _SQUARE_DECAY
         squares += np.square(gradient, out=gradient)
         # Only the squares are corrected for their short history. Leaving the mean biased towards
@@ -58,7 +86,7 @@ class Descent:
         change += _EPSILON
         np.divide(total, change, out=change)
         change *= rate * (1 - _MOMENTUM) * terms**0.5
-        self.weights[name] -= change
+        weights -= change
 
     def _update_slots(self, name: str, slots: np.ndarray, gradient: np.ndarray, rate: float) -> None:
         """Rows that share a slot all compute its one new value, so the slots need no sorting."""

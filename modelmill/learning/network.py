@@ -97,18 +97,22 @@ class Network:
         """Logits, or predicted values under squared error."""
         return self.label_mean + self.label_scale * self._activations(weights, batch)[-1]
 
-    def gradients(self, weights: Weights, batch: Batch) -> tuple[Weights, dict[str, tuple]]:
-        """Gradients of the mean loss for the layers, and (slots, per-row gradients) for the tables."""
+    def gradients(self, weights: Weights, batch: Batch, out: Weights | None = None) -> tuple[Weights, dict[str, tuple]]:
+        """Gradients of the mean loss for the layers, and (slots, per-row gradients) for the tables.
+
+        The layers' gradients are written into the matrices of `out`, if it is given.
+        """
         *inputs, outputs = self._activations(weights, batch)
         slope = self._loss_slope(outputs, batch.label)
         layers, tables = {}, {}
         if self.wide_slots:
             tables["wide"] = batch.wide.ravel(), slope.repeat(batch.wide.shape[1], axis=0)
         for no in reversed(range(len(inputs))):
-            layer, share = weights[f"layer{no}"], slope / len(slope)
-            gradient = layers[f"layer{no}"] = np.empty_like(layer)
+            name, share = f"layer{no}", slope / len(slope)
+            layer = weights[name]
+            gradient = layers[name] = out[name] if out else np.empty_like(layer)
             np.dot(inputs[no].T, share, out=gradient[:-1])
-            share.sum(axis=0, out=gradient[-1])
+            np.add.reduce(share, out=gradient[-1])
             if no:
                 slope = np.dot(slope, layer[:-1].T)
                 slope *= inputs[no] > 0
