@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.columns import named
 from modelmill.learning.families import FAMILIES, Model, Problem
+from modelmill.learning.registry import RowModel
 from modelmill.learning.search import Interval, Trial, draw_trials, rank_trials
-from modelmill.learning.tabular import InputLayout
+from modelmill.learning.tabular import InputLayout, TabularModel
 from modelmill.learning.trainer import Schedule, TrainingSet
 from modelmill.operators.attribution import shapley_attributions
 from modelmill.operators.binary_metrics import operating_points, ranking_metrics
@@ -150,9 +151,17 @@ def select_model(
     return replace(models[ranked[0]["trial_no"] - 1], transform=transform), ranked
 
 
+def explain_rows(
+    model: RowModel, rows: DataFrame, keys: Sequence[str], baseline: Mapping[str, object], orders: int | None
+) -> DataFrame:
+    """The `shapley_attributions` of raw rows under a model of any family."""
+    coded = model.coded(list(baseline)) if orders and isinstance(model, TabularModel) else None
+    return shapley_attributions(spread(rows), keys, model.score, baseline, orders, coded=coded)
+
+
 def feature_importances(
     model: Model, rows: DataFrame, key: str, baseline: Mapping[str, object], orders: int | None
 ) -> DataFrame:
     """Each feature's mean absolute Shapley value, exact or estimated from `orders` orders per row."""
-    attributions = shapley_attributions(spread(rows), [key], model.score, baseline, orders)
+    attributions = explain_rows(model, rows, [key], baseline, orders)
     return attributions.groupBy("feature").agg(F.avg(F.abs("attribution")).alias("importance"))

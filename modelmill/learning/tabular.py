@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill.functions.categories import block_slots, one_hot
 from modelmill.functions.columns import as_column, named
 from modelmill.functions.predictions import decision, sigmoid
-from modelmill.learning.network import SQUARED, Network
+from modelmill.functions.tensors import BatchFunction
+from modelmill.learning.network import SQUARED, Batch, Network
 from modelmill.learning.trained import TrainedNetwork
-from modelmill.operators.transforms import FeatureTransform
+from modelmill.operators.attribution import CodedModel
+from modelmill.operators.transforms import FeatureTransform, Vocabulary, ZScore
 from modelmill.sources import files
 
 
@@ -22,6 +25,12 @@ def decaying_layers(first: int, count: int, factor: float) -> tuple[int, ...]:
     return tuple(max(2, int(first * factor**layer)) for layer in range(count))
 
 
+def _slots(ids: np.ndarray, blocks: Mapping[str, int]) -> np.ndarray:
+    """The slots that `InputLayout.inputs` gives, for a matrix with one column of ids per block."""
+    sizes = np.fromiter(blocks.values(), int)
+    return np.where((ids >= 0) & (ids < sizes), ids + (sizes.cumsum() - sizes), sizes.sum()).astype(int)
+
+
 @dataclass(frozen=True)
 class InputLayout:
     """Which transformed columns feed which part of the network. Id columns map to their sizes.
@@ -89,6 +98,31 @@ class TabularModel:
         scored = transformed.withColumn("logit", output).drop(*added)
         return scored.withColumns({"probability": probability, "predicted": decision(probability)})
 
+    def coded(self, features: Sequence[str]) -> CodedModel | None:
+        """The model in two parts, if it is a regressor with one scaled number or one id per feature."""
+        transform, layout, steps = self.transform, self.layout, self.transform.steps
+        outputs = {step.source: name for name, step in steps.items() if isinstance(step, ZScore | Vocabulary)}
+        names = [outputs.get(f"`{feature}`") for feature in features]
+        if self.trained.network.loss != SQUARED or layout.one_hot or set(names) != set(steps):
+            return None
+        parts = layout.numeric, layout.wide, layout.embedded
+        dense, wide, embedded = ([names.index(name) for name in part] for part in parts)
+        load_network = self.trained.loader()
+
+        def encode(rows: DataFrame) -> DataFrame:
+            return transform.apply(rows).withColumns(dict(zip(features, map(F.col, names))))
+
+        def load() -> BatchFunction:
+            predict = load_network()
+
+            def from_codes(codes: np.ndarray) -> np.ndarray:
+                slots = _slots(codes[:, wide], layout.wide), _slots(codes[:, embedded], layout.embedded)
+                return predict(Batch(codes[:, dense], *slots, codes[:, :0]))[:, 0]
+
+            return from_codes
+
+        return CodedModel(encode, load)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the transform, the input layout and the network."""
         self.transform.save(spark, folder)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -71,19 +71,32 @@ class TrainedNetwork:
             raise ValueError(f"a network may have up to {MAX_NETWORK_BYTES} bytes of weights")
         return cls(network, pack(network.initial_weights(seed)))
 
-    def outputs(self, inputs: Mapping[str, Column]) -> Column:
-        """The array of logits, or of predicted values, for the columns that `read_batch` names."""
+    def loader(self) -> Callable[[], Callable[[Batch], np.ndarray]]:
+        """What a task calls once to get the function from a batch to its outputs."""
         network, shared = self.network, SparkSession.active().sparkContext.broadcast(self.weights)
 
-        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def load() -> Callable[[Batch], np.ndarray]:
             # Matrix products differ in their last bits with a row's place in the batch. Computing
             # in double and rounding to single precision gives equal rows equal outputs.
             single = unpack(network, shared.value)
             weights = {name: matrix.astype(np.float64) for name, matrix in single.items()}
-            for rows in batches:
-                batch = read_batch(pa.RecordBatch.from_struct_array(rows))
+
+            def outputs_of(batch: Batch) -> np.ndarray:
                 parts = [network.predict(weights, part) for part in input_slices(batch)]
-                yield to_lists(np.concatenate(parts, dtype=np.float32).astype(np.float64))
+                return np.concatenate(parts, dtype=np.float32).astype(np.float64)
+
+            return outputs_of
+
+        return load
+
+    def outputs(self, inputs: Mapping[str, Column]) -> Column:
+        """The array of logits, or of predicted values, for the columns that `read_batch` names."""
+        load = self.loader()
+
+        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            outputs_of = load()
+            for rows in batches:
+                yield to_lists(outputs_of(read_batch(pa.RecordBatch.from_struct_array(rows))))
 
         return F.arrow_udf(predict, "array<double>")(F.struct(*named(inputs)))
 

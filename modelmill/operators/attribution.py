@@ -3,20 +3,38 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.functions.columns import column, evaluate_once
+from modelmill.functions.columns import column, evaluate_once, named
 from modelmill.functions.hashing import seeded_hash
 from modelmill.functions.numbers import finite
+from modelmill.functions.tensors import BatchFunction, to_lists, to_matrix
 from modelmill.operators.cleaning import value_counts
 from modelmill.operators.ordering import top_per_group, top_rows
 
 # Exact values score each row once for every subset of the features.
 MAX_EXACT_FEATURES = 16
 
+# A task scores the variants of so many rows at once that they hold about this many codes.
+_CODES_PER_SLICE = 2**14
+
+
+class CodedModel(NamedTuple):
+    """A model in two parts: one turns each feature into a number, and one predicts from those codes.
+
+    `encode` replaces every feature column by its code, which depends on no other feature. `load` runs
+    once per task and gives the function from a matrix of codes, in the baseline's order, to predictions.
+    """
+
+    encode: Callable[[DataFrame], DataFrame]
+    load: Callable[[], BatchFunction]
+
 
 def _one_row_per_feature(rows: DataFrame, keys: Sequence[str], contributions: Mapping[str, Column]) -> DataFrame:
     entries = [
@@ -67,13 +85,18 @@ def _all_coalitions(rows: DataFrame, count: int) -> tuple[DataFrame, list[Column
     return variants.withColumn("_size", F.bit_count("_members")), [bit == 1 for bit in bits], weights
 
 
+def _with_orders(rows: DataFrame, keys: Sequence[str], count: int, orders: int, seed: int) -> DataFrame:
+    """Each row once per random order of its own, with the features' `_ranks` in that order."""
+    draws = [F.struct(seeded_hash(*keys, "_order", F.lit(no), seed=seed), F.lit(no).alias("no")) for no in range(count)]
+    ordered = rows.withColumn("_order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+    return evaluate_once(ordered, {"_ranks": F.sort_array(F.array(*draws))["no"]})
+
+
 def _sampled_coalitions(
     rows: DataFrame, keys: Sequence[str], count: int, orders: int, seed: int
 ) -> tuple[DataFrame, list[Column], list[Column]]:
-    """The same for the beginnings of each row's own random feature orders, and for their complements."""
-    draws = [F.struct(seeded_hash(*keys, "_order", F.lit(no), seed=seed), F.lit(no).alias("no")) for no in range(count)]
-    ordered = rows.withColumn("_order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-    ranked = evaluate_once(ordered, {"_ranks": F.sort_array(F.array(*draws))["no"]})
+    """`_all_coalitions` for the beginnings of each row's own random feature orders, and for their complements."""
+    ranked = _with_orders(rows, keys, count, orders, seed)
     # Around a cycle of steps the features join in order, and then leave in the same order.
     step, cycle = F.col("_step"), 2 * count
     variants = ranked.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(cycle - 1))))
@@ -84,6 +107,46 @@ def _sampled_coalitions(
     return sized, [since < count for since in since_joining], [by_since[since] for since in since_joining]
 
 
+def _walk_orders(predict: BatchFunction, codes: np.ndarray, ranks: np.ndarray, resting: np.ndarray) -> np.ndarray:
+    """Per row: what each feature adds in its order plus in the reverse, its prediction, and the baseline's."""
+    count = codes.shape[1]
+    steps, by_step = np.arange(2 * count)[:, None], ranks[:, None, :]
+    variants = np.where((by_step < steps) & (by_step >= steps - count), codes[:, None, :], resting)
+    predicted = predict(variants.reshape(-1, count)).reshape(len(codes), -1)
+    changes = np.roll(predicted, -1, axis=1) - predicted
+    added = np.take_along_axis(changes[:, :count] - changes[:, count:], ranks, axis=1)
+    return np.column_stack([added, predicted[:, count], predicted[:, 0]])
+
+
+def _coded_totals(
+    rows: DataFrame, keys: Sequence[str], model: CodedModel, baseline: Mapping[str, object], orders: int, seed: int
+) -> DataFrame:
+    """Each key's estimates. A row is encoded once, and its variants exist only as a matrix in its task."""
+    typed = rows.withColumns({name: F.when(F.lit(True), column(name)).otherwise(baseline[name]) for name in baseline})
+    typical = {name: F.lit(value).cast(typed.schema[name].dataType) for name, value in baseline.items()}
+    all_codes, count, load = F.array(*map(column, baseline)).cast("array<double>"), len(baseline), model.load
+    resting = np.array(model.encode(rows.sparkSession.range(1).select(named(typical))).select(all_codes).first()[0])
+    size = max(1, _CODES_PER_SLICE // (2 * count**2))
+
+    def walk(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        predict = load()
+        for batch in batches:
+            codes, ranks = map(to_matrix, batch)
+            parts = [slice(start, start + size) for start in range(0, len(codes), size)]
+            yield to_lists(np.concatenate([_walk_orders(predict, codes[part], ranks[part], resting) for part in parts]))
+
+    ranked, walked = _with_orders(model.encode(typed), keys, count, orders, seed), F.col("_walked")
+    return (
+        ranked.select(*keys, F.arrow_udf(walk, "array<double>")(all_codes, "_ranks").alias("_walked"))
+        .groupBy(*keys)
+        .agg(
+            *[(F.sum(walked[no]) / (2 * orders)).alias(name) for no, name in enumerate(baseline)],
+            F.max(walked[count]).alias("predicted"),
+            F.max(walked[count + 1]).alias("baseline_prediction"),
+        )
+    )
+
+
 def shapley_attributions(
     rows: DataFrame,
     keys: Sequence[str],
@@ -91,6 +154,7 @@ def shapley_attributions(
     baseline: Mapping[str, object],
     orders: int | None = None,
     seed: int = 0,
+    coded: CodedModel | None = None,
 ) -> DataFrame:
     """Shapley values of a model that can only be called (Strumbelj and Kononenko, 2014).
 
@@ -101,10 +165,15 @@ def shapley_attributions(
     Without `orders` the values are exact. Otherwise they are unbiased estimates from that many feature
     orders and their reverses. Each row draws its own orders from its keys, so errors average out over
     rows. Either way a row's values add up to its prediction minus the baseline's.
+
+    `coded` is the same model as a `CodedModel`, which gives the same estimates for much less work.
     """
     if orders is not None and orders < 1:
         raise ValueError(f"estimates need at least one order, not {orders}")
     count, narrow = len(baseline), rows.select(*keys, *map(column, baseline))
+    if orders and coded:
+        totals = _coded_totals(narrow, keys, coded, baseline, orders, seed)
+        return _one_row_per_feature(totals, keys, {name: column(name) for name in baseline})
     variants, members, weights = (
         _sampled_coalitions(narrow, keys, count, orders, seed) if orders else _all_coalitions(narrow, count)
     )
