@@ -49,6 +49,8 @@ _UPDATE_SCHEMA = "run long, replica long, rows long, weights binary"
 # No task, and not the application either, averages more weights than this at once.
 _MAX_MERGED_BYTES = 4 * MAX_NETWORK_BYTES
 _MAX_FAN_IN = 32
+# The application takes the replicas' weights unaveraged only up to this size, which spares a stage.
+_MAX_UNMERGED_BYTES = 2**20
 # With a few tasks for each core, the short ones fill the time that the long ones leave.
 _TASKS_PER_CORE = 3
 # A share is one row group, which Spark never divides among tasks.
@@ -288,11 +290,16 @@ def _descend_and_merge(rows: DataFrame, schedule: Schedule, runs: Sequence[Run])
     updates = reduce(DataFrame.union, map(updates_of, teams))
     size = sum(network.size_in_bytes() for network in networks)
     fan_in = min(_MAX_MERGED_BYTES // size, _MAX_FAN_IN)
-    span = fan_in
-    while span < schedule.replicas:
-        groups = updates.groupBy("run", F.floor(F.col("replica") / span))
-        updates = groups.applyInArrow(lambda group: _average(group, networks), _UPDATE_SCHEMA)
+    # Hashed tables are mostly empty and travel packed, so what counts is the size of the packed weights.
+    sent = schedule.replicas * sum(len(run.model.weights) for run in runs)
+    span, wanted = 1, fan_in if sent <= _MAX_UNMERGED_BYTES else 1
+    while span * wanted < schedule.replicas:
         span *= fan_in
+        tasks = min(context.defaultParallelism, len(runs) * math.ceil(schedule.replicas / span))
+        grouped = updates.withColumn("branch", F.floor(F.col("replica") / span)).repartition(tasks, "run", "branch")
+        updates = grouped.groupBy("run", "branch").applyInArrow(
+            lambda group: _average(group.drop_columns("branch"), networks), _UPDATE_SCHEMA
+        )
 
     collected = updates.toArrow()
     shared.destroy()

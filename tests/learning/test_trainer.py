@@ -142,3 +142,18 @@ def test_a_search_gets_more_tasks_than_replicas_and_the_weights_of_lone_runs(spa
         together = train(data, runs, 1)
     assert max(tasks) >= len(runs)
     assert together == [train(data, [run], 1)[0] for run in runs]
+
+
+def test_the_application_receives_one_copy_of_a_large_network_per_merge(data, monkeypatch):
+    run = Run(TrainedNetwork.untrained(replace(NETWORK, hidden=(400, 400))), 0.01)
+    collect, received = type(data.rows).toArrow, []
+
+    def recording(rows):
+        received.append(collect(rows))
+        return received[-1]
+
+    monkeypatch.setattr(type(data.rows), "toArrow", recording)
+    in_tasks = train(data, [run], 1)
+    assert [len(updates) for updates in received] == [1]
+    monkeypatch.setattr(trainer, "_MAX_UNMERGED_BYTES", 2**30)
+    assert train(data, [run], 1) == in_tasks and len(received[-1]) == SCHEDULE.replicas
