@@ -7,6 +7,7 @@ at a time inside tasks.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.columns import as_column
 from modelmill.functions.hashing import uniform
-from modelmill.functions.tensors import apply_model, to_byte_strings, to_matrix
+from modelmill.functions.tensors import apply_model, slices, to_byte_strings, to_matrix
 
 SIDE = 32
 CHANNELS = 3
@@ -115,4 +116,8 @@ def resized_crop(pixels: Column | str, crop: Column | str) -> Column:
         chosen = to_matrix(pictures).reshape(-1, CHANNELS).take(sources.ravel(), axis=0)
         return to_byte_strings(chosen.reshape(-1, PIXEL_BYTES))
 
-    return F.arrow_udf(resample, "binary")(pixels, crop)
+    def resample_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for pictures, crops in batches:
+            yield from map(resample, slices(pictures), slices(crops))
+
+    return F.arrow_udf(resample_batches, "binary")(pixels, crop)

@@ -33,3 +33,13 @@ def _peak_bytes(function, batch, expected):
 def test_normalising_a_batch_takes_less_memory_than_its_bytes(pixels):
     expected = pictures.normalize(pixels.reshape(len(pixels), -1, 3).transpose(0, 2, 1).reshape(pixels.shape))
     assert _peak_bytes(pictures.normalized_tensor("pixels"), to_byte_strings(pixels), expected) < pixels.nbytes
+
+
+def test_cropping_a_batch_takes_less_memory_than_its_bytes(pixels):
+    whole = {"crop_top": 0, "crop_left": 0, "crop_height": 32, "crop_width": 32}
+    crops = pa.array([{**whole, "flipped": no % 3 == 0} for no in range(len(pixels))])
+    crops = pa.StructArray.from_arrays([crops.field(name) for name in (*whole, "flipped")], [*whole, "flipped"])
+    expected = pixels.reshape(-1, 32, 32, 3).copy()
+    expected[::3] = expected[::3, :, ::-1]
+    resample, batch = pictures.resized_crop("pixels", "crop"), (to_byte_strings(pixels), crops)
+    assert _peak_bytes(resample, batch, expected.reshape(pixels.shape)) < pixels.nbytes
