@@ -36,6 +36,33 @@ def _views(flat: np.ndarray, like: Weights) -> Weights:
     return {name: part.reshape(matrix.shape) for (name, matrix), part in zip(like.items(), parts)}
 
 
+class _Table:
+    """AdaGrad on the slots of a table that a step uses."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self._values, self._width = values, values.shape[1]
+        self._columns = np.arange(self._width)[:, None]
+        self._sums, self._squares = np.zeros((2, *values.shape), np.float32)
+        # Copying a short row as one value is several times faster than copying its cells.
+        self._row = np.dtype(f"V{self._width * values.itemsize}")
+        self._by_row = [matrix.view(self._row).ravel() for matrix in (values, self._sums, self._squares)]
+        self._zeros = np.zeros(1, self._row)
+
+    def update(self, slots: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        """Rows that share a slot all compute its one new value, so the slots need no sorting."""
+        values, sums, squares = self._by_row
+        cells = slots if self._width == 1 else (self._columns + slots * self._width).ravel()
+        np.add.at(self._sums.ravel(), cells, gradient.T.ravel())
+        summed = self._sums.take(slots, axis=0)
+        sums.put(slots, self._zeros)
+        accumulated = self._squares.take(slots, axis=0) + summed * summed
+        squares.put(slots, accumulated.view(self._row))
+        change = rate * summed / np.sqrt(accumulated + _INITIAL_ACCUMULATOR)
+        updated = self._values.take(slots, axis=0)
+        updated -= change
+        values.put(slots, updated.view(self._row))
+
+
 class Descent:
     """Updates its `weights`: layers with Adam, and the table slots in use with AdaGrad.
 
@@ -51,7 +78,7 @@ class Descent:
         self._blocks = list(zip(*(np.split(values, cuts) for values in (flat, self._gradient, total, squares))))
         self._gradients = _views(self._gradient, layers)
         self._flat_gradients = [gradient.ravel() for gradient in reversed(self._gradients.values())]
-        self._state = {k: np.zeros((2, *weights[k].shape), np.float32) for k in weights if k not in layers}
+        self._tables = {k: _Table(matrix) for k, matrix in weights.items() if k not in layers and matrix.size}
         self._steps = 0
         self.network = network
         self.weights = weights | _views(flat, layers)
@@ -66,7 +93,7 @@ class Descent:
         for block in self._blocks:
             self._update_block(block, rate)
         for name, (slots, gradient) in tables.items():
-            self._update_slots(name, slots, gradient, rate * _TABLE_RATE_FACTOR)
+            self._tables[name].update(slots, gradient, rate * _TABLE_RATE_FACTOR)
 
     def _update_block(self, block: tuple[np.ndarray, ...], rate: float) -> None:
         """Works on decayed sums and reuses the gradient's memory, to spare passes over the block."""
@@ -87,15 +114,3 @@ class Descent:
         np.divide(total, change, out=change)
         change *= rate * (1 - _MOMENTUM) * terms**0.5
         weights -= change
-
-    def _update_slots(self, name: str, slots: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-        """Rows that share a slot all compute its one new value, so the slots need no sorting."""
-        sums, squares = self._state[name].reshape(2, -1)
-        width = gradient.shape[1]
-        cells = (slots[:, None] * width + np.arange(width)).ravel()
-        np.add.at(sums, cells, gradient.ravel())
-        summed = sums[cells]
-        sums[cells] = 0
-        squares[cells] = accumulated = squares[cells] + summed * summed
-        change = rate * summed / np.sqrt(accumulated + _INITIAL_ACCUMULATOR)
-        self.weights[name].reshape(-1)[cells] -= change

@@ -30,7 +30,7 @@ from modelmill.functions.histories import PATIENCE
 from modelmill.learning import checkpoints
 from modelmill.learning.descent import Descent
 from modelmill.learning.evaluation import evaluate
-from modelmill.learning.network import Network, pack, unpack, weighted_sum
+from modelmill.learning.network import Batch, Network, pack, unpack, weighted_sum
 from modelmill.learning.trained import (
     MAX_NETWORK_BYTES,
     EpochMetrics,
@@ -57,6 +57,8 @@ _TASKS_PER_CORE = 3
 _ONE_ROW_GROUP = {"parquet.block.size": 2**30}
 # The rate falls linearly over a share, down to this share of it.
 _FINAL_RATE_SHARE = 0.02
+# Rows are gathered and converted for many steps at once, in blocks of about this many values.
+_VALUES_PER_BLOCK = 2**16
 
 
 @dataclass(frozen=True)
@@ -245,6 +247,17 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
         yield replica, pa.concat_batches(list(own))
 
 
+def _mini_batches(share: Batch, order: np.ndarray, batch_size: int) -> Iterator[Batch]:
+    """The share's rows in this order, as the network input of one step after another."""
+    size = batch_size * max(1, _VALUES_PER_BLOCK // (batch_size * sum(part.shape[1] for part in share)))
+    for first in range(0, len(order), size):
+        dense, wide, embedded, label = as_network_input(share.take(order[first : first + size]))
+        wide, embedded = wide.astype(np.intp), embedded.astype(np.intp)
+        for start in range(0, len(dense), batch_size):
+            rows = slice(start, start + batch_size)
+            yield Batch(dense[rows], wide[rows], embedded[rows], label[rows])
+
+
 def _descend(
     batches: Iterator[pa.RecordBatch],
     courses: Mapping[int, tuple[Network, float, list[int]]],
@@ -257,10 +270,9 @@ def _descend(
         for number, (network, learning_rate, seed) in courses.items():
             descent = Descent(network, unpack(network, weights[number]))
             order = np.random.default_rng([*seed, replica]).permutation(len(rows))
-            for start in range(0, len(rows), batch_size):
-                rate = learning_rate * max(1 - start / len(rows), _FINAL_RATE_SHARE)
-                with np.errstate(over="ignore", invalid="ignore"):
-                    descent.step(as_network_input(share.take(order[start : start + batch_size])), rate)
+            with np.errstate(over="ignore", invalid="ignore"):
+                for step, batch in enumerate(_mini_batches(share, order, batch_size)):
+                    descent.step(batch, learning_rate * max(1 - step * batch_size / len(rows), _FINAL_RATE_SHARE))
             update = {"run": number, "replica": replica, "rows": len(rows), "weights": pack(descent.weights)}
             yield pa.RecordBatch.from_pylist([update])
 

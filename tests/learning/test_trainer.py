@@ -1,14 +1,16 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from modelmill.functions.hashing import uniform
 from modelmill.learning import checkpoints, trainer
+from modelmill.learning.descent import Descent
 from modelmill.learning.evaluation import evaluate
 from modelmill.learning.network import LOGISTIC, SQUARED, Network, pack, unpack
-from modelmill.learning.trained import TrainedNetwork
+from modelmill.learning.trained import TrainedNetwork, as_network_input
 from modelmill.learning.trainer import Run, Schedule, TrainingSet, resume_or_start, train, train_with_early_stopping
 from tests.support import INF, NAN, completed_tasks, settings, table, values
 
@@ -157,3 +159,13 @@ def test_the_application_receives_one_copy_of_a_large_network_per_merge(data, mo
     assert [len(updates) for updates in received] == [1]
     monkeypatch.setattr(trainer, "_MAX_UNMERGED_BYTES", 2**30)
     assert train(data, [run], 1) == in_tasks and len(received[-1]) == SCHEDULE.replicas
+
+
+def test_rows_are_converted_in_blocks_and_every_step_gets_its_own(monkeypatch):
+    count, conversions, steps = 50_003, [], []
+    rows = pa.record_batch({"dense": np.arange(float(count)), "label": np.zeros(count), "replica": [0] * count})
+    monkeypatch.setattr(trainer, "as_network_input", lambda batch: conversions.append(1) or as_network_input(batch))
+    monkeypatch.setattr(Descent, "step", lambda descent, batch, rate: steps.append(batch.dense[:, 0]))
+    list(trainer._descend(iter([rows]), {0: (NETWORK, 0.1, [5])}, [_run().model.weights], 10))
+    assert [len(step) for step in steps] == [10] * 5000 + [3] and len(conversions) == 2
+    np.testing.assert_array_equal(np.concatenate(steps), np.random.default_rng([5, 0]).permutation(count))
