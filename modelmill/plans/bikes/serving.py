@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.learning.registry import BASELINE_FILE, load_model
-from modelmill.operators.attribution import shapley_attributions
+from modelmill.learning.selection import explain_rows
 from modelmill.plans.auto_model import build_duration_model
 from modelmill.plans.bikes.schema import labelled_splits, load_rides
 from modelmill.plans.feature_files import scan_requests
 from modelmill.session import scratch_folder
 from modelmill.sources import files
 from modelmill.sources.landing import Lines, archived_lines
-from modelmill.sources.tables import small_table, spread, write_table
+from modelmill.sources.tables import small_table, write_table
 from modelmill.sources.versions import latest_version
 
 _INSTANCE = ("line_id", "instance_no")
@@ -37,7 +37,7 @@ def answer_requests(
     if not explain:
         return predictions
     baseline = files.read_json(spark, f"{folder}/{BASELINE_FILE}")
-    attributions = shapley_attributions(spread(instances), _INSTANCE, model.score, baseline, orders)
+    attributions = explain_rows(model, instances, _INSTANCE, baseline, orders)
     return write_table(attributions, f"{output}/attributions")
 
 

@@ -1,13 +1,19 @@
+import json
+
 import numpy as np
 import pytest
 
 from modelmill.learning import selection
 from modelmill.learning.network import SQUARED, pack
+from modelmill.learning.registry import BASELINE_FILE
 from modelmill.learning.tabular import InputLayout, TabularModel
 from modelmill.learning.trained import TrainedNetwork
 from modelmill.operators.attribution import shapley_attributions
 from modelmill.operators.transforms import FeatureTransform, Vocabulary, ZScore
-from tests.support import NAN, assert_same_rows, plan_of, table, tuples
+from modelmill.plans.bikes import serving
+from modelmill.sources import files
+from modelmill.sources.versions import export_model
+from tests.support import NAN, assert_same_rows, lines_of, plan_of, table, tuples
 
 BASELINE = {"euclidean": 2.5, "bike_id": "1", "prcp": None, "loc_cross": "a"}
 
@@ -42,3 +48,16 @@ def test_a_coded_network_gets_the_values_of_one_that_is_only_called(model, rides
 def test_a_network_s_importances_take_no_table_row_per_coalition(model, rides):
     assert "_step" in plan_of(shapley_attributions(rides, ["id"], model.score, BASELINE, 1))
     assert "_step" not in plan_of(selection.feature_importances(model, rides, "id", BASELINE, 1))
+
+
+def test_requests_are_explained_without_a_table_row_per_coalition(spark, model, folder, monkeypatch):
+    version = export_model(spark, model, f"{folder}/models")
+    files.write_json(spark, f"{version.folder}/{BASELINE_FILE}", BASELINE)
+    # This request is made up for the test.
+    requests = lines_of(spark, [json.dumps({"euclidean": 9.0, "bike_id": "1", "prcp": 2.0, "loc_cross": "b"})])
+    monkeypatch.setattr(serving, "write_table", lambda rows, path: rows)
+    answers = serving.answer_requests(spark, f"{folder}/models", requests, f"{folder}/answers")
+    assert "_step" not in plan_of(answers)
+    found = answers.toPandas().set_index("feature")
+    assert len(found) == len(BASELINE) and found.attribution["bike_id"] == 0
+    assert found.attribution.sum() == pytest.approx((found.predicted - found.baseline_prediction).iloc[0])
