@@ -15,7 +15,7 @@ from modelmill.plans.bikes.duckdb_sql import RIDES_OF_RENTALS
 from modelmill.plans.bikes.schema import CONDITIONS, LABEL, load_rides
 from modelmill.plans.duckdb_sql import REQUEST_INSTANCES
 from tests.plans.test_bikes import rides_of
-from tests.support import NAN, frame, rmse, table, values
+from tests.support import NAN, frame, plan_of, rmse, table, values
 
 
 def _line(spark, split):
@@ -108,3 +108,20 @@ def test_each_version_with_a_unique_fit_is_ranked_on_all_test_rides(spark, table
     assert set(
         values(found.groupBy("model_dir", "slice_spec").sum("example_count"), "sum(example_count)")
     ) == {len(test)}
+
+
+def test_a_scheduled_run_explains_its_network_without_a_table_row_per_coalition(spark, tables, folder, monkeypatch):
+    write, plans = auto_model.write_table, {}
+
+    def recording(rows, path):
+        plans[path] = plan_of(rows)
+        return write(rows, path)
+
+    monkeypatch.setattr(auto_model, "write_table", recording)
+    monkeypatch.setattr(selection, "candidates_for", lambda budget: [("wide_and_deep", {"hidden": [8], "epochs": 1})])
+    sources = [f"{tables}/{name}.parquet" for name in ("bike_rentals", "daily_weather")]
+    scheduled.select_on_window(spark, *sources, "2019-07-01", folder)
+    path = f"{folder}/run-20190701T000000/importances"
+    assert "_step" not in plans[path]
+    importances = values(spark.read.parquet(path), "importance")
+    assert len(importances) == 16 and min(importances) >= 0 and max(importances) > 0
