@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -20,6 +21,7 @@ from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
     LinearRegression,
+    LinearRegressionModel,
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +30,12 @@ from pyspark.sql import functions as F
 from modelmill.functions.columns import named
 from modelmill.functions.predictions import decision
 from modelmill.learning.network import LOGISTIC, SQUARED
+from modelmill.learning.regressors import LinearTerms, TreeRegressor, Trees
 from modelmill.learning.tabular import InputLayout, TabularModel
 from modelmill.learning.trained import TrainedNetwork
 from modelmill.learning.trainer import Run, TrainingSet, train
-from modelmill.operators.transforms import FeatureTransform, ZScore
+from modelmill.operators.attribution import CodedModel
+from modelmill.operators.transforms import FeatureTransform, Vocabulary, ZScore
 
 # These keep the few inputs of a narrow table from being hashed to one slot.
 _SPARE_SLOTS = 2**14
@@ -60,6 +64,20 @@ class MllibModel:
             outputs = {"probability": probability, "predicted": decision(probability)}
         return scored.select(*rows.columns, *named(outputs))
 
+    def coded(self, features: Sequence[str]) -> CodedModel | None:
+        """The model in two parts, if it is a regressor with one scaled number or one id per feature."""
+        names, learned, arrays = self.transform.code_names(features), self.stages.stages[-1], None
+        if names and isinstance(learned, TreeRegressor):
+            arrays = Trees.of(self.stages, names)
+        elif names and isinstance(learned, LinearRegressionModel):
+            steps = self.transform.steps.items()
+            sizes = {k: len(step.values) + step.extra_buckets for k, step in steps if isinstance(step, Vocabulary)}
+            arrays = LinearTerms.of(self.stages, names, sizes)
+        if arrays is None:
+            return None
+        shared = SparkSession.active().sparkContext.broadcast(arrays)
+        return CodedModel(partial(self.transform.encode, features=features), lambda: shared.value.predict)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the transform and the MLlib stages."""
         self.transform.save(spark, folder)
@@ -99,8 +117,13 @@ def _linear(problem: Problem, penalty: float, tolerance: float = 1e-4) -> Model:
         learner = LinearRegression(regParam=strength, solver="l-bfgs")
     else:
         learner = LogisticRegression(regParam=penalty)
-    stages = [hasher, learner.setStandardization(False).setTol(tolerance).setMaxIter(_UNLIMITED)]
-    return MllibModel(_ALREADY_ENCODED, Pipeline(stages=stages).fit(problem.shuffled.rows))
+    # MLlib reads its input up to three times, and needs the memory for a copy of its own.
+    hashed = hasher.transform(problem.shuffled.rows).select("label", "features").persist(StorageLevel.DISK_ONLY)
+    try:
+        fitted = learner.setStandardization(False).setTol(tolerance).setMaxIter(_UNLIMITED).fit(hashed)
+    finally:
+        hashed.unpersist()
+    return MllibModel(_ALREADY_ENCODED, PipelineModel([hasher, fitted]))
 
 
 def _trees(regressor: type, classifier: type, problem: Problem, **settings: Any) -> Model:

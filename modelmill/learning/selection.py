@@ -13,7 +13,7 @@ from modelmill.functions.columns import named
 from modelmill.learning.families import FAMILIES, Model, Problem
 from modelmill.learning.registry import RowModel
 from modelmill.learning.search import Interval, Trial, draw_trials, rank_trials
-from modelmill.learning.tabular import InputLayout, TabularModel
+from modelmill.learning.tabular import InputLayout
 from modelmill.learning.trainer import Schedule, TrainingSet
 from modelmill.operators.attribution import shapley_attributions
 from modelmill.operators.binary_metrics import operating_points, ranking_metrics
@@ -155,7 +155,7 @@ def explain_rows(
     model: RowModel, rows: DataFrame, keys: Sequence[str], baseline: Mapping[str, object], orders: int | None
 ) -> DataFrame:
     """The `shapley_attributions` of raw rows under a model of any family."""
-    coded = model.coded(list(baseline)) if orders and isinstance(model, TabularModel) else None
+    coded = model.coded(list(baseline)) if orders and isinstance(model, Model) else None
     return shapley_attributions(spread(rows), keys, model.score, baseline, orders, coded=coded)
 
 

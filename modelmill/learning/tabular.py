@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from modelmill.functions.tensors import BatchFunction
 from modelmill.learning.network import SQUARED, Batch, Network
 from modelmill.learning.trained import TrainedNetwork
 from modelmill.operators.attribution import CodedModel
-from modelmill.operators.transforms import FeatureTransform, Vocabulary, ZScore
+from modelmill.operators.transforms import FeatureTransform
 from modelmill.sources import files
 
 
@@ -100,18 +101,13 @@ class TabularModel:
 
     def coded(self, features: Sequence[str]) -> CodedModel | None:
         """The model in two parts, if it is a regressor with one scaled number or one id per feature."""
-        transform, layout, steps = self.transform, self.layout, self.transform.steps
-        outputs = {step.source: name for name, step in steps.items() if isinstance(step, ZScore | Vocabulary)}
-        names = [outputs.get(f"`{feature}`") for feature in features]
-        if self.trained.network.loss != SQUARED or layout.one_hot or set(names) != set(steps):
+        layout, names = self.layout, self.transform.code_names(features)
+        if self.trained.network.loss != SQUARED or layout.one_hot or names is None:
             return None
         parts = layout.numeric, layout.wide, layout.embedded
         dense, wide, embedded = ([names.index(name) for name in part] for part in parts)
         load_network = self.trained.loader()
 
-        def encode(rows: DataFrame) -> DataFrame:
-            return transform.apply(rows).withColumns(dict(zip(features, map(F.col, names))))
-
         def load() -> BatchFunction:
             predict = load_network()
 
@@ -121,7 +117,7 @@ class TabularModel:
 
             return from_codes
 
-        return CodedModel(encode, load)
+        return CodedModel(partial(self.transform.encode, features=features), load)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the transform, the input layout and the network."""

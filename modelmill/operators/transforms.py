@@ -241,6 +241,16 @@ class FeatureTransform:
         flags = [name for name in outputs if isinstance(result.schema[name].dataType, BooleanType)]
         return result.withColumns({name: F.col(name).cast("int") for name in flags})
 
+    def code_names(self, features: Sequence[str]) -> list[str] | None:
+        """Each feature's output, if the steps are just one scaled number or one id per feature."""
+        outputs = {step.source: name for name, step in self.steps.items() if isinstance(step, ZScore | Vocabulary)}
+        names = [outputs.get(f"`{feature}`") for feature in features]
+        return names if set(names) == set(self.steps) else None
+
+    def encode(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Replace each feature by the output that `code_names` gives for it."""
+        return self.apply(rows).withColumns(dict(zip(features, map(F.col, self.code_names(features)))))
+
     def _described(self) -> dict[str, dict[str, Any]]:
         return {k: {"kind": type(step).__name__, **asdict(step)} for k, step in self.steps.items()}
 
